@@ -85,14 +85,11 @@ def _one_hot_slots(dictionary: Levels, columns: Sequence[str]) -> list[str]:
 def feature_matrix(
     staff: DataFrame, target: Target, features: Features, prices: DataFrame | None = None
 ) -> FeatureMatrix:
-    """Compute the target, drop incomplete rows, trim, then encode and scale over the rows that are left.
-
-    A null in a one-hot column is allowed and sets none of its slots.
-    """
+    """Compute the target, drop incomplete rows, trim, then encode and scale over the rows that are left."""
     _require_columns(staff, features.columns)
     rows, skipped = with_target(staff, target, prices)
     rows = rows.withColumns({name: fractional_service_years(F.col(name)) for name in features.service_text})
-    rows = rows.dropna(subset=["target", *features.numeric, *features.coded])
+    rows = rows.dropna(subset=["target", *features.required])
     if target.percentiles:
         rows = trim(rows, "target", *target.percentiles)
 

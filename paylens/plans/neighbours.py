@@ -46,7 +46,8 @@ def knn_pay_label(spark: SparkSession, source: str, counts: Sequence[int] = FEW_
     """The pay label of client 1.5's held-out and not yet reviewed employees by their neighbours' vote, for several k."""
     points = _points_1_5(spark, source)
     trains = F.col("label").isNotNull() & ~every_nth("id", 5)
-    return classify(points.where(trains), points.where(~trains), counts).select(
+    votes = classify(points.where(trains), points.where(~trains), counts)
+    return votes.dropna(subset=["predicted"]).select(
         F.col("id").alias("employee"),
         "k",
         F.col("label").alias("pay_label"),

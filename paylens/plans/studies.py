@@ -59,7 +59,7 @@ STUDY_A = Study(
 STUDY_EXTRA = Study(
     "staff_extra",
     Target("salary_annual_35_ft", ("total_allowances",), places=2, percentiles=CENTRAL_90, scaled=True),
-    Features(one_hot=("main_band_range",), numeric=("age", "length_of_service", "pay_point")),
+    Features(one_hot=("main_band_range",), numeric=("age", "length_of_service", "pay_point"), one_hot_nulls=False),
 )
 BENCHMARK_STUDY_EXTRA = Study(
     "staff_extra",

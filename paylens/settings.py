@@ -68,6 +68,7 @@ class Features:
         service_text: Those numeric columns that hold text such as '3 years 4 months'.
         scale_numeric: Scale the numeric slots to [0, 1].
         scale_coded: Scale the coded slots to [0, 1].
+        one_hot_nulls: Keep rows with a null in a one-hot column, with none of its slots set.
     """
 
     one_hot: Sequence[str] = ()
@@ -76,6 +77,7 @@ class Features:
     service_text: Sequence[str] = ()
     scale_numeric: bool = True
     scale_coded: bool = True
+    one_hot_nulls: bool = True
 
     def __post_init__(self):
         lists = (self.one_hot, self.numeric, self.coded, self.service_text)
@@ -88,6 +90,11 @@ class Features:
     def columns(self) -> list[str]:
         return [*self.one_hot, *self.numeric, *self.coded]
 
+    @property
+    def required(self) -> list[str]:
+        """The columns without which a row is left out."""
+        return [*self.numeric, *self.coded] if self.one_hot_nulls else self.columns
+
 
 @dataclass(frozen=True)
 class Study:

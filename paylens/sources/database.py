@@ -4,8 +4,11 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+STAGING_ATTEMPTS = 3
+
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -41,8 +44,8 @@ class Database:
 
     def read_query(self, query: str, key: str | None = None, names: Sequence[str] = ()) -> DataFrame:
         """The result of a query, optionally under other column names. Give ``key`` unless the result is small."""
-        rows = self._read(f"({query}) answer", key)
-        return rows.toDF(*names) if names else rows
+        columns = f"({', '.join(map(_quoted, names))})" if names else ""
+        return self._read(f"({query}) answer{columns}", key)
 
     def create_table(self, table: str, rows: DataFrame, key: str) -> None:
         """Write ``rows`` in parallel to a new table in which ``key`` is unique."""
@@ -51,25 +54,37 @@ class Database:
         self._execute(f"CREATE UNIQUE INDEX {_quoted(table + '_key')} ON {_quoted(table)} ({_quoted(key)})")
 
     def upsert(self, table: str, rows: DataFrame, key: str) -> None:
-        """Insert new keys and overwrite the given columns of known ones, all or nothing.
-
-        Tasks fill a staging table, which one statement then merges. A task that is run again after its commit
-        leaves copies there; the unique key refuses them before the target is touched.
-        """
-        staging = f"staging_{uuid.uuid4().hex}"
+        """Insert new keys and overwrite the given columns of known ones. One statement does it, all or nothing."""
         columns = [_quoted(name) for name in rows.columns]
         changes = ", ".join(f"{name} = s.{name}" for name in columns if name != _quoted(key))
-        try:
-            self.create_table(staging, rows, key)
+        with self._staged(rows, key) as staging:
             self._execute(
                 f"MERGE INTO {_quoted(table)} t USING {_quoted(staging)} s ON t.{_quoted(key)} = s.{_quoted(key)} "
                 f"WHEN MATCHED THEN UPDATE SET {changes} "
                 f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) "
                 f"VALUES ({', '.join(f's.{name}' for name in columns)})"
             )
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, key: str) -> Iterator[str]:
+        """A temporary table that holds each of ``rows`` once.
+
+        A task that loses its executor just after committing is run again and writes its rows twice. The unique
+        key detects that, and the rows are then written afresh to another table.
+        """
+        names = [f"staging_{uuid.uuid4().hex}" for _ in range(STAGING_ATTEMPTS)]
+        try:
+            for name in names:
+                try:
+                    self.create_table(name, rows, key)
+                    break
+                except Py4JJavaError:
+                    if name == names[-1]:
+                        raise
+            yield name
         finally:
-            if staging in self.tables():
-                self._execute(f"DROP TABLE {_quoted(staging)}")
+            for name in set(names) & set(self.tables()):
+                self._execute(f"DROP TABLE {_quoted(name)}")
 
     def _read(self, relation: str, key: str | None) -> DataFrame:
         reader = self._spark.read.option("fetchsize", 10_000)

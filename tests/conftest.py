@@ -69,3 +69,8 @@ def as_if_large(monkeypatch, session_setting):
     monkeypatch.setattr("paylens.models.components.BLOCKS_PER_MERGE", 4)
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(params=["source", "awkward_source"])
+def any_source(request) -> str:
+    return request.getfixturevalue(request.param)

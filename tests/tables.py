@@ -15,7 +15,9 @@ PEOPLE_TABLES = tuple(f"{kind}_{client}" for kind in ("payroll", "staff") for cl
 TABLES = (*PEOPLE_TABLES, "extract_files", "site_list", "price_pages", "city_docs")
 
 # Made up for the tests: texts that differ only in ways that careless code overlooks.
-AWKWARD_TEXTS = ("", " ", "a=b", "Émile", "Émile", "female", 'say "hi",\nthen go', "\U0001f600", "～", "NaN")
+AWKWARD_TEXTS = (
+    "", " ", "a=b", "\u00c9mile", "E\u0301mile", "female", 'say "hi",\nthen go', "\U0001f600", "\uff5e", "NaN"
+)
 
 
 def load(folder: str, name: str) -> pd.DataFrame:
@@ -110,7 +112,8 @@ def assert_same_rows(found, expected) -> None:
 
 def read_export(folder: Path) -> pd.DataFrame:
     """A CSV export with every field as text."""
-    return pd.concat(pd.read_csv(part, dtype=str, keep_default_na=False) for part in sorted(folder.glob("*.csv")))
+    parts = [pd.read_csv(part, dtype=str, keep_default_na=False) for part in sorted(folder.glob("*.csv"))]
+    return pd.concat(parts, ignore_index=True)
 
 
 def read_figures(folder: Path, name: str) -> dict:
