@@ -34,6 +34,7 @@ SECTIONS = {
         loading.load_client_extra,
         loading.anonymise_client_x,
         loading.load_all_clients,
+        loading.database_table_sync,
         loading.compile_clients,
     ),
     "Cost of living": (
@@ -67,7 +68,9 @@ SECTIONS = {
     "Distributions": (
         distributions.group_mean_pay,
         distributions.category_counts_by_gender,
+        distributions.band_counts_by_gender,
         distributions.pay_box_summary,
+        distributions.pay_box_by_feature,
         distributions.pay_density,
         distributions.pay_scatter_bins,
         distributions.approx_pay_quantiles,
@@ -88,6 +91,8 @@ SECTIONS = {
         regression.lasso_path,
         regression.ridge_path,
         regression.select_features,
+        regression.select_features_by_client,
+        regression.pay_label_drivers,
         regression.bayesian_ridge_fit,
         regression.sgd_linear_fit,
         regression.boosted_pay_model,
@@ -120,6 +125,7 @@ SECTIONS = {
         factors.correlation_matrix,
         factors.pca_two_components,
         factors.pca_retain_variance,
+        factors.pay_range_map,
         factors.pca_contributions,
         factors.sampling_adequacy,
         factors.parallel_analysis,

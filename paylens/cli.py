@@ -10,8 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from paylens.catalog import JOBS, SECTIONS
+from paylens.plans.studies import STUDIES
 from paylens.runtime import build_session
-from paylens.settings import SettingsError, require
+from paylens.settings import SettingsError, Study, require
 from paylens.sources.outputs import Outputs
 
 PREVIEW_ROWS = 20
@@ -19,6 +20,9 @@ PREVIEW_ROWS = 20
 
 def _overridden(default: object, given: object) -> object:
     """A setting from JSON. An object changes only the named fields of its default, at any depth."""
+    if isinstance(default, Study) and isinstance(given, str):
+        require(given in STUDIES, f"no standard study for {given!r}; choose from {list(STUDIES)}")
+        return STUDIES[given]
     if dataclasses.is_dataclass(default):
         return dataclasses.replace(default, **_overrides(vars(default), given))
     if isinstance(default, datetime.date):

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 TAG = rf"</?[A-Za-z]{_ATTRIBUTES}"
-UNSEEN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
-TITLE = rf"(?is)<title(?=[\s>]){_ATTRIBUTES}(.*?)</title\s*>"
-ROW_START = rf"(?i)<tr(?=[\s>]){_ATTRIBUTES}"
-ROW_END = r"(?i)</tr\s*>"
-CELL = rf"(?is)<td(?=[\s>]){_ATTRIBUTES}(.*?)(?=</td\s*>|<t[dh][\s>]|\z)"
+UNSEEN = r"<(?is:!--.*?-->|script\b.*?</script\s*>|style\b.*?</style\s*>)"
+FIRST_TITLE = rf"(?is)\A(?:[^<]++|{UNSEEN}|<(?!title[\s>]))*+<title{_ATTRIBUTES}(.*?)</title\s*>"
+ROW_START = rf"<(?i:tr)(?=[\s>]){_ATTRIBUTES}"
+UP_TO_ROW_END = r"(?i)\A(?:[^<]++|<(?!/tr\s*>))*+"
+CELL = rf"(?i)<td(?=[\s>]){_ATTRIBUTES}((?:[^<]++|<(?!/td\s*>|t[dh][\s>]))*+)"
 
 
 def visible_markup(page: Column) -> Column:
@@ -22,8 +22,8 @@ def visible_markup(page: Column) -> Column:
 
 
 def page_title(page: Column) -> Column:
-    """The text of the first title element; null if there is none."""
-    return F.get(F.regexp_extract_all(page, F.lit(TITLE), 1), 0)
+    """The text of the first title element outside comments, scripts and styles; null if there is none."""
+    return F.get(F.regexp_extract_all(page, F.lit(FIRST_TITLE), 1), 0)
 
 
 def split_at_rows(page: Column) -> Column:
@@ -40,7 +40,7 @@ def has_heading(markup: Column, heading: str) -> Column:
 
 def row_cells(piece: Column) -> Column:
     """The markup inside each td of the row with which ``piece`` begins."""
-    return F.regexp_extract_all(F.split(piece, ROW_END, 2)[0], F.lit(CELL), 1)
+    return F.regexp_extract_all(F.regexp_extract(piece, UP_TO_ROW_END, 0), F.lit(CELL), 1)
 
 
 def _decode(texts: pa.Array) -> pa.Array:

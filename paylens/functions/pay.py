@@ -14,6 +14,10 @@ OVERPAID_ABOVE = -0.45
 
 PAY_THRESHOLD = 0.1
 
+# How pay labels and genders are written where a model needs numbers.
+LABEL_CODES = {"underpaid": -1, "fairly_paid": 0, "overpaid": 1}
+GENDER_CODES = {"Female": 2, "Male": 1}
+
 
 def full_time_week(hourly: Column) -> Column:
     return hourly * FULL_TIME_HOURS
@@ -68,4 +72,5 @@ def recode(value: Column, codes: dict) -> Column:
 
 
 def pay_label(scaled_difference: Column) -> Column:
-    return recode(numeric_pay_label(scaled_difference), {-1: "underpaid", 0: "fairly_paid", 1: "overpaid"})
+    """'underpaid', 'fairly_paid' or 'overpaid'."""
+    return recode(numeric_pay_label(scaled_difference), {code: label for label, code in LABEL_CODES.items()})

@@ -50,11 +50,11 @@ def add(first: Any, second: Any) -> Any:
     return first + second
 
 
-def _packed(value: Any) -> pa.RecordBatch:
+def _pickled(value: Any) -> pa.RecordBatch:
     return pa.record_batch({"value": pa.array([pickle.dumps(value)], pa.binary())})
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
+def _unpickled(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
     return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["value"])
 
 
@@ -64,11 +64,11 @@ def _merged(values: Iterator[Any], merge: Callable) -> list[Any]:
 
 
 def _gather(partials: DataFrame, tasks: int, merge: Callable) -> Any:
-    """Merge one packed result per task. Tasks merge them in tiers until at most ``FAN_IN`` are left to collect."""
+    """Merge one pickled result per task. Tasks merge them in tiers until at most ``FAN_IN`` are left to collect."""
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         partials = partials.withColumn("task", F.spark_partition_id()).repartition(tasks, "task").mapInArrow(
-            lambda batches: map(_packed, _merged(_unpacked(batches), merge)), "value binary"
+            lambda batches: map(_pickled, _merged(_unpickled(batches), merge)), "value binary"
         )
     results = _merged((pickle.loads(row.value) for row in partials.collect()), merge)
     return results[0] if results else None
@@ -78,7 +78,7 @@ def summarise(rows: DataFrame, point: Column, summary: Callable[[np.ndarray], An
     """The merged ``summary`` of all batches of the array column ``point``, from a single pass; None without rows."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_packed, _merged((summary(as_matrix(batch["point"])) for batch in batches), merge))
+        return map(_pickled, _merged((summary(as_matrix(batch["point"])) for batch in batches), merge))
 
     partials = checkpoint(rows.select(point.alias("point")).mapInArrow(of_task, "value binary"))
     return _gather(partials, partials.rdd.getNumPartitions(), merge)
@@ -88,17 +88,18 @@ class Blocks:
     """Rows dealt at random to evenly sized tasks and cached there as matrices, for fits that take many passes.
 
     Use it as a context manager, which frees the cache. A lost executor's blocks are rebuilt from their lineage.
+    ``pack`` may turn each matrix into the arrays that the passes really need, which are then cached instead.
     """
 
-    def __init__(self, rows: DataFrame, point: Column, key: str = "employee"):
+    def __init__(self, rows: DataFrame, point: Column, key: str = "employee", pack: Callable = np.asarray):
         self.size = rows.count()
         self._tasks = task_count(rows.sparkSession, self.size, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
         dealt = rows.select(F.xxhash64(key).alias("draw"), point.alias("point")).repartition(self._tasks, "draw")
-        self._blocks = (
-            dealt.sortWithinPartitions("draw")
-            .mapInArrow(lambda batches: (_packed(as_matrix(batch["point"])) for batch in batches), "value binary")
-            .persist()
-        )
+
+        def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_pickled(pack(as_matrix(batch["point"]))) for batch in batches)
+
+        self._blocks = dealt.sortWithinPartitions("draw").mapInArrow(as_blocks, "value binary").persist()
 
     def __enter__(self) -> Self:
         return self
@@ -107,9 +108,9 @@ class Blocks:
         self._blocks.unpersist()
 
     def _map(self, function: Callable[[Iterator], Iterator]) -> DataFrame:
-        return self._blocks.mapInArrow(lambda batches: map(_packed, function(_unpacked(batches))), "value binary")
+        return self._blocks.mapInArrow(lambda batches: map(_pickled, function(_unpickled(batches))), "value binary")
 
-    def sum(self, summary: Callable[[np.ndarray], Any]) -> Any:
+    def sum(self, summary: Callable) -> Any:
         """The sum of ``summary`` over all blocks; None without rows."""
         return _gather(self._map(lambda blocks: _merged(map(summary, blocks), add)), self._tasks, add)
 
@@ -122,7 +123,7 @@ class Blocks:
 
         return _gather(self._map(of_task), self._tasks, add)
 
-    def update(self, change: Callable[[np.ndarray], np.ndarray]) -> None:
+    def update(self, change: Callable) -> None:
         """Replace every block by ``change`` of it, cutting the lineage."""
         changed = checkpoint(self._map(lambda blocks: map(change, blocks))).persist()
         self._blocks.unpersist()
@@ -130,6 +131,12 @@ class Blocks:
 
 
 def distinct_sample(rows: DataFrame, point: Column, size: int) -> np.ndarray:
-    """Up to ``size`` different points, drawn repeatably. Fits use them only to choose where to start."""
-    points = rows.select(point.alias("point")).distinct().orderBy(F.xxhash64("point")).limit(size)
-    return np.array([row.point for row in points.collect()])
+    """Up to ``size`` different points: those with the lowest hashes. Fits use them only to choose where to start."""
+
+    def lowest(*parts: np.ndarray) -> np.ndarray:
+        hashed = np.vstack(parts)
+        return hashed[np.unique(hashed[:, 0], return_index=True)[1][:size]]
+
+    with_hash = F.array_prepend("point", F.xxhash64("point").cast("double"))
+    found = summarise(rows.select(point.alias("point")), with_hash, lowest, merge=lowest)
+    return np.zeros((0, 0)) if found is None else found[:, 1:]

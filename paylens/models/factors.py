@@ -30,6 +30,12 @@ def projection(columns: Sequence[str], fitted_on: Moments, axis: np.ndarray) ->
     return row_sum((F.col(name) - mean) * weight for name, mean, weight in terms)
 
 
+def dot(point: Column, axis: np.ndarray) -> Column:
+    """The scalar product of an array column with an axis."""
+    products = F.zip_with(point, F.lit(axis), lambda value, weight: value * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def sampling_adequacy(correlation: np.ndarray) -> list[float | None]:
     """The Kaiser-Meyer-Olkin measure of each variable and then of all; None throughout for a singular matrix."""
     width = len(correlation)

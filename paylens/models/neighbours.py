@@ -7,7 +7,7 @@
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -72,7 +72,8 @@ class NeighbourIndex:
     @classmethod
     def build(cls, points: DataFrame, search: Search) -> Self:
         points = _with_defaults(points, label=F.lit(""), tag=F.lit(0))
-        copies = Window.partitionBy("point", "tag").orderBy("id")
+        # Leading with the hash lets the sort compare numbers instead of arrays.
+        copies = Window.partitionBy(F.xxhash64("point"), "point", "tag").orderBy("id")
         ranked = points.select("id", "point", "label", F.col("tag").cast("long")).withColumn(
             "copy", F.row_number().over(copies)
         )
@@ -170,7 +171,7 @@ def _search_cell(search: Search, queries: pa.Table, points: pa.Table) -> pa.Tabl
 def _closest(
     search: Search, origins: np.ndarray, own_tags: np.ndarray, reach: np.ndarray, targets: np.ndarray, tags: np.ndarray
 ) -> np.ndarray:
-    """The k best targets of each origin as rounded distance + i × position. Complex numbers sort in just that order."""
+    """Each origin's k best targets as rounded distance + i × position, which sorts by one and then the other."""
     tree = CellTree.grow(targets, LEAF_POINTS, search.metric)
     leaves = members_by_cell(tree.locate(targets))
     boxes = {
@@ -200,37 +201,6 @@ def _closest(
     return np.sort(best, axis=1)
 
 
-def vote(found: DataFrame, counts: Sequence[int]) -> DataFrame:
-    """A row per query and ``k`` in ``counts`` with the ``predicted`` label of the k nearest and its ``vote_share``.
-
-    A tied vote goes to the first label by code point. One search for the largest k serves all smaller ones.
-    """
-    labels = F.col("labels")
-
-    def standing(label: Column, place: Column) -> Column:
-        votes_so_far = place + 1 - F.size(F.array_remove(F.slice(labels, 1, place + 1), label))
-        return F.struct((-votes_so_far).alias("minus_votes"), label.alias("label"))
-
-    winner = F.col("winner")
-    return (
-        found.withColumn("labels", F.col("neighbours.label"))
-        .withColumn("standings", F.transform(labels, standing))
-        .withColumn("k", F.explode(F.lit(list(counts))))
-        .withColumn("winner", F.array_min(F.slice("standings", 1, F.col("k"))))
-        .select(
-            *found.drop("neighbours").columns,
-            "k",
-            winner.label.alias("predicted"),
-            F.try_divide(-winner.minus_votes, F.least("k", F.size("standings"))).alias("vote_share"),
-        )
-    )
-
-
-def classify(train: DataFrame, queries: DataFrame, counts: Sequence[int], metric: Metric = METRICS["euclidean"]):
-    """The ``vote`` of each query's nearest training rows."""
-    return vote(NeighbourIndex.build(train, Search(max(counts), metric)).nearest(queries), counts)
-
-
 def others_only(found: DataFrame, k: int) -> DataFrame:
     """After a search of points among themselves for k + 1 neighbours, keep the k that are not the point itself."""
     others = F.filter("neighbours", lambda neighbour: neighbour.id != F.col("id"))

@@ -2,13 +2,13 @@
 
 The ``gap`` of that split is the longest edge of the minimum spanning tree. No group's shortest way out can be
 longer, so the longest one seen so far is a floor for the gap, and every pair closer than the floor may be merged at
-once. A first search for a few neighbours thus merges nearly everything; the few groups left look for their
-nearest foreign point until all are one.
+once. A first search for a few neighbours and a walk through each cell thus merge nearly everything; the few
+groups left look for their nearest foreign point until all are one.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.models.cells import Metric
@@ -19,6 +19,7 @@ from paylens.operators.upsert import stack
 from paylens.runtime import checkpoint
 
 FIRST_NEIGHBOURS = 8
+GRID_SHARE_OF_FLOOR = 0.25
 PLACES = 9
 
 
@@ -38,7 +39,8 @@ def top_split(rows: DataFrame, metric: Metric) -> DataFrame:
     near = checkpoint(near.select(F.col("id").alias("source"), F.col("cell").alias("block"), "neighbours"))
     gap = _longest(near.select(F.inline(F.slice("neighbours", 1, 1))))
     edges = near.select("source", "block", F.inline("neighbours")).withColumnRenamed("id", "target")
-    fragments = _merged(index, index.points.withColumn("tag", F.col("id")), _shorter(edges, gap))
+    edges = _shorter(edges, gap).select("source", "target", "block").unionByName(_short_steps(index, gap))
+    fragments = _merged(index, index.points.withColumn("tag", F.col("id")), edges)
 
     groups, links = fragments, []
     while (exits := _ways_out(index, groups, gap)) is not None:
@@ -61,6 +63,20 @@ def _shorter(edges: DataFrame, than: _Length) -> DataFrame:
     return edges.where(F.col("rounded") < than.rounded)
 
 
+def _short_steps(index: NeighbourIndex, floor: _Length) -> DataFrame:
+    """The steps below the floor on a walk through each cell along a coarse grid.
+
+    They tie together the tight clumps, such as people of one age and grade, that nearest neighbours never leave.
+    """
+    grid_box = F.transform("point", lambda value: F.rint(value / (floor.distance * GRID_SHARE_OF_FLOOR)))
+    walk = Window.partitionBy("cell").orderBy(grid_box, "id")
+    steps = index.points.withColumn("last", F.lag(F.struct("id", "point")).over(walk))
+    length = _distance(F.col("point"), F.col("last.point"), index.search.metric)
+    return steps.where(index.search.slack(length) < floor.rounded).select(
+        F.col("id").alias("source"), F.col("last.id").alias("target"), F.col("cell").alias("block")
+    )
+
+
 def _merged(index: NeighbourIndex, points: DataFrame, edges: DataFrame) -> DataFrame:
     """The points after groups that the edges connect have been given one tag."""
     if edges.isEmpty():
@@ -94,7 +110,7 @@ def _ways_out(index: NeighbourIndex, points: DataFrame, floor: _Length) -> DataF
 
 
 def _shortest_per_group(index: NeighbourIndex, askers: DataFrame) -> DataFrame:
-    """Per ``tag``, the askers' shortest edge to a foreign point, with that point as ``found`` and its ``target`` tag."""
+    """Per ``tag``, the askers' shortest edge to a foreign point, that point as ``found``, and its ``target`` tag."""
     finds = index.nearest(askers).select("tag", "cell", F.inline("neighbours"))
     shortest = finds.groupBy("tag").agg(F.min(F.struct("rounded", "distance", "id", "cell")).alias("edge"))
     ends = index.points.select("id", F.col("tag").alias("target"), F.col("point").alias("found"))

@@ -14,6 +14,6 @@ def with_surrogates(rows: DataFrame, columns: Sequence[str], key: str) -> DataFr
     Null gets a label too, since a missing team can give a person away as well as a named one.
     """
     stacked = by_level(rows, columns, key, keep_nulls=True)
-    levels = Levels.of(stacked, columns, first_seen=F.min(key)).coded(order_by="first_seen")
+    levels = Levels.of(stacked, columns, first_seen=F.min(key)).coded("first_seen")
     labels = {name: F.concat(F.lit(f"{name}_"), (F.col(f"code_{name}") + 1).cast("string")) for name in columns}
     return levels.attach(rows, "code", spread_by=key).withColumns(labels).select(*rows.columns)

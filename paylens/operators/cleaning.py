@@ -23,18 +23,22 @@ def first_copies(rows: DataFrame, position: str) -> DataFrame:
 def mark_repeats(rows: DataFrame, position: str, name: str) -> DataFrame:
     """Add ``name``: the position of the first copy of a row that repeats an earlier one, else null.
 
-    Rows are compared by their SHA-256, so finding the repeats shuffles digests instead of wide rows.
+    Only hashes are shuffled to find the rows that may have a copy, and only those rows are compared in full.
     """
     content = [
         without_negative_zero(F.col(column)).alias(column) if kind == "double" else column
         for column, kind in rows.dtypes
         if column != position
     ]
-    digested = rows.withColumn("_digest", F.sha2(F.to_json(F.struct(*content)), 256))
-    copies = digested.groupBy("_digest").agg(F.min(position).alias(name), F.count("*").alias("_copies"))
-    repeated = checkpoint(copies.where(F.col("_copies") > 1).drop("_copies"))
-    marked = join_lookup(digested, repeated, ["_digest"], spread_by=position)
-    return marked.withColumn(name, F.when(F.col(name) < F.col(position), F.col(name))).drop("_digest")
+    whole = F.struct(*content)
+    hashed = rows.withColumn("_hash", F.xxhash64(whole))
+    shared_hashes = checkpoint(hashed.groupBy("_hash").agg(F.count("*").alias("_alike")).where(F.col("_alike") > 1))
+    suspects = join_lookup(hashed, shared_hashes, ["_hash"], position).where(F.col("_alike").isNotNull())
+    suspects = checkpoint(suspects.select(position, F.to_json(whole).alias("_content")))
+
+    firsts = checkpoint(suspects.groupBy("_content").agg(F.min(position).alias(name)))
+    repeats = join_lookup(suspects, firsts, ["_content"], position).where(F.col(name) < F.col(position))
+    return join_lookup(rows, checkpoint(repeats.drop("_content")), [position], position)
 
 
 def mark_listed(rows: DataFrame, column: str, allowed: DataFrame, spread_by: str) -> DataFrame:

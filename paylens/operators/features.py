@@ -1,7 +1,8 @@
 """From a staff table and settings to a target and a feature array per employee."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from paylens.operators.cost_of_living import restated, with_price_differences
 from paylens.operators.levels import Levels, by_level
 from paylens.operators.outliers import trim
 from paylens.operators.profiles import numeric_text_profile
-from paylens.operators.scaling import Scale, column_statistics
+from paylens.operators.scaling import Scale, column_statistics, numeric_columns
 from paylens.settings import Features, Target, require
 
 MAX_ONE_HOT_SLOTS = 10_000
@@ -27,6 +28,14 @@ class FeatureMatrix:
     slots: Sequence[str]
     skipped_benefits: Sequence[str]
 
+    def only(self, slots: Sequence[str]) -> Self:
+        """The matrix with just the named slots."""
+        require(slots, "no feature was selected")
+        unknown = sorted(set(slots) - set(self.slots))
+        require(not unknown, f"the features have no slots {unknown}")
+        kept = F.array(*[F.col("features")[self.slots.index(name)] for name in slots])
+        return replace(self, rows=self.rows.withColumn("features", kept), slots=slots)
+
 
 def _require_columns(rows: DataFrame, columns: Sequence[str]) -> None:
     missing = sorted(set(columns) - set(rows.columns))
@@ -40,7 +49,7 @@ def _benefit_amounts(rows: DataFrame, benefits: Sequence[str]) -> dict[str, Colu
     profile = numeric_text_profile(rows, texts).collect() if texts else []
     skipped = {column.column_name for column in profile if not column.convertible}
     usable = [name for name in benefits if name not in skipped]
-    return {name: decimal_number(F.col(name)) if name in texts else F.col(name) for name in usable}
+    return {name: decimal_number(F.col(name)) if name in texts else F.col(name).cast("double") for name in usable}
 
 
 def with_target(rows: DataFrame, target: Target, prices: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
@@ -64,8 +73,11 @@ def with_target(rows: DataFrame, target: Target, prices: DataFrame | None = None
 
 
 def label_codes(rows: DataFrame, columns: Sequence[str]) -> Levels:
-    """The dictionary that numbers each column's non-null values from 0 in code point order."""
-    return Levels.of(by_level(rows, columns), columns).coded()
+    """The dictionary that numbers each column's non-null values from 0: text by code point, numbers by size."""
+    levels = Levels.of(by_level(rows, columns), columns)
+    if numeric := numeric_columns(rows.select(*columns)):
+        return levels.coded(F.when(F.col("feature").isin(numeric), F.col("level").try_cast("double")), "level")
+    return levels.coded("level")
 
 
 def _one_hot(code: Column, width: int) -> Column:

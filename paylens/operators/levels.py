@@ -59,13 +59,13 @@ class Levels:
         small = [name for name, total in zip(rising, accumulate(map(sizes.get, rising))) if fits_broadcast(total)]
         return cls(table, counts, small)
 
-    def coded(self, order_by: str = "level") -> Self:
-        """Add ``code``, which counts each feature's levels from 0 in the order of a column."""
+    def coded(self, *order_by: str | Column) -> Self:
+        """Add ``code``, which counts each feature's levels from 0 in the given order."""
         is_small = F.col("feature").isin(*self.small)
-        place = F.row_number().over(Window.partitionBy("feature").orderBy(order_by)).cast("long") - 1
+        place = F.row_number().over(Window.partitionBy("feature").orderBy(*order_by)).cast("long") - 1
         table = self.table.where(is_small).withColumn("code", place)
         if len(self.small) < len(self.counts):
-            table = table.unionByName(place_in_group(self.table.where(~is_small), ["feature"], [order_by], "code"))
+            table = table.unionByName(place_in_group(self.table.where(~is_small), ["feature"], order_by, "code"))
         return replace(self, table=checkpoint(table))
 
     def attach(self, rows: DataFrame, figure: str, spread_by: str = "employee") -> DataFrame:

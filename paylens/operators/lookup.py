@@ -45,6 +45,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     """
     if fits_broadcast(lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0):
         return join_matching_nulls(rows, F.broadcast(lookup), keys, "left")
+    if spread_by in keys:
+        return join_matching_nulls(rows, lookup, keys, "left")
     return salted_lookup(rows, lookup, keys, spread_by, key_counts=rows.groupBy(*keys).count())
 
 

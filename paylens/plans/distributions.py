@@ -14,7 +14,7 @@ from paylens.plans.studies import MONTHLY_PAY, PEERS_A, with_figures_and_bands
 from paylens.runtime import checkpoint
 from paylens.sources.tables import read_table
 
-# Client a's columns that get a table of mean pay, a count chart and a density chart.
+# Client a's columns that get a table of mean pay, a count chart, a density chart and a box plot.
 MEAN_FEATURES = tuple(name for name in PEERS_A if name != "company_tenure")
 COUNTED_FEATURES = (
     "division", "groups", "area", "team", "location", "status", "category", "notice_rule", "ethnic_origin",
@@ -23,6 +23,11 @@ COUNTED_FEATURES = (
     "post_name", "city", "role_level", "career_level", "hours_per_week",
 )
 DENSITY_FEATURES = ("city", "division", "status", "category", "work_style", "contract", "benefit_level")
+BOX_FEATURES = (
+    "city", "division", "groups", "location", "marital_status", "payroll", "payroll_name", "qualified_solicitor",
+    "work_style",
+)
+COUNTED_BANDS = ("service_band", "tenure_band", "tenure_band_gapless", "pay_band", "pay_band_gapless", "has_bonus")
 
 # The measures that are plotted against monthly pay, with their bin widths.
 SCATTER_WIDTHS = {"service_years": 1, "career_level": 1, "total_gross": 500, "ees_nic": 50, "company_tenure": 1}
@@ -45,12 +50,21 @@ def group_mean_pay(spark: SparkSession, source: str, features: Sequence[str] = M
     return levels.agg(F.count("*").alias("employees"), F.avg("salary").alias("mean_salary"))
 
 
+def _counts_by_gender(staff: DataFrame, features: Sequence[str]) -> DataFrame:
+    stacked = by_level(staff.where(F.col("gender").isNotNull()), features, "gender")
+    return stacked.groupBy("feature", "level", "gender").agg(F.count("*").alias("employees"))
+
+
 def category_counts_by_gender(
     spark: SparkSession, source: str, features: Sequence[str] = COUNTED_FEATURES
 ) -> DataFrame:
     """Client a's head counts by gender for every value of the descriptive columns."""
-    stacked = by_level(_staff(spark, source).where(F.col("gender").isNotNull()), features, "gender")
-    return stacked.groupBy("feature", "level", "gender").agg(F.count("*").alias("employees"))
+    return _counts_by_gender(_staff(spark, source), features)
+
+
+def band_counts_by_gender(spark: SparkSession, source: str) -> DataFrame:
+    """Client a's head counts by gender in each band of service, tenure and monthly pay, and with or without bonus."""
+    return _counts_by_gender(with_figures_and_bands(_staff(spark, source)), COUNTED_BANDS)
 
 
 def pay_box_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -59,6 +73,12 @@ def pay_box_summary(spark: SparkSession, source: str) -> DataFrame:
     return box_summary(with_figures_and_bands(_staff(spark, source)).dropna(subset=by), by, "salary")
 
 
+def pay_box_by_feature(spark: SparkSession, source: str, features: Sequence[str] = BOX_FEATURES) -> DataFrame:
+    """Box-plot figures of client a's monthly pay by gender, for every value of several descriptive columns."""
+    stacked = by_level(_paid_staff(spark, source).where(F.col("gender").isNotNull()), features, "gender", "salary")
+    return box_summary(stacked, ["feature", "level", "gender"], "salary")
+
+
 def pay_density(
     spark: SparkSession, source: str, features: Sequence[str] = DENSITY_FEATURES, points: int = 200
 ) -> DataFrame:
@@ -73,7 +93,8 @@ def pay_density(
 
 def pay_scatter_bins(spark: SparkSession, source: str) -> DataFrame:
     """Two-dimensional head counts of client a's monthly pay against five measures, in place of scatter plots."""
-    staff = with_figures_and_bands(_staff(spark, source)).withColumn("total_gross", decimal_number(F.col("total_gross")))
+    staff = with_figures_and_bands(_staff(spark, source))
+    staff = staff.withColumn("total_gross", decimal_number(F.col("total_gross")))
     x_bins = {name: bin_start(F.col(name), width) for name, width in SCATTER_WIDTHS.items()}
     return scatter_counts(staff, x_bins, bin_start(F.col("salary"), PAY_BIN_WIDTH), "salary_from")
 

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the distribution jobs."""
 
-from paylens.plans.distributions import COUNTED_FEATURES, MEAN_FEATURES
+from paylens.plans.distributions import BOX_FEATURES, COUNTED_BANDS, COUNTED_FEATURES, MEAN_FEATURES
+from paylens.plans.preparation_sql import BANDS
 from paylens.plans.studies_sql import SALARIED_STAFF, SERVICE_YEARS, five_year_band, number_in, stacked
 
 GROUP_MEANS = f"""
@@ -13,6 +14,12 @@ SELECT feature, level, gender, count(*) AS employees
 FROM ({stacked("staff_a", COUNTED_FEATURES, "gender")}) WHERE gender IS NOT NULL GROUP BY ALL
 """
 
+BAND_COUNTS = f"""
+WITH banded AS (SELECT bands.*, gender FROM ({BANDS}) bands JOIN staff_a USING (employee))
+SELECT feature, level, gender, count(*) AS employees
+FROM ({stacked("banded", COUNTED_BANDS, "gender")}) WHERE gender IS NOT NULL GROUP BY ALL
+"""
+
 
 def _box_figures(rows: str, by: str) -> str:
     return f"""
@@ -38,6 +45,10 @@ SERVICE_BOX_FIGURES = _box_figures(
     "service_band, gender",
 )
 
+FEATURE_BOX_FIGURES = _box_figures(
+    stacked(f"({SALARIED_STAFF} AND gender IS NOT NULL)", BOX_FEATURES, "gender, salary"), "feature, level, gender"
+)
+
 SCATTER_COUNTS = f"""
 WITH paid AS ({SALARIED_STAFF}), measures AS (
     SELECT salary, 'service_years' AS measure, {SERVICE_YEARS} AS x, 1 AS width FROM paid

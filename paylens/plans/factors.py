@@ -1,6 +1,7 @@
-"""Jobs that look for structure in client 1.5's figures: correlations, principal components and factors."""
+"""Jobs that look for structure in employees' figures: correlations, principal components and factors."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import combinations
 from typing import NamedTuple
 
@@ -8,14 +9,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.functions.bands import broad_range
 from paylens.functions.numbers import as_point
 from paylens.models import factors
 from paylens.models.moments import moments
-from paylens.operators.peers import norm_columns, peer_means
 from paylens.operators.sampling import every_nth
-from paylens.plans.studies import FIGURES_1_5, INDEPENDENT_FIGURES_1_5, PEERS_1_5, measured_staff_1_5
+from paylens.plans.studies import (
+    FIGURES_1_5,
+    SCORED_FIGURES_1_5,
+    STUDY_1_4,
+    measured_staff_1_5,
+    prepare,
+    scored_staff_1_5,
+)
+from paylens.settings import Study
 from paylens.sources.outputs import Outputs
-from paylens.sources.tables import figures_table, read_table
+from paylens.sources.tables import figures_table
 
 
 class Correlations(NamedTuple):
@@ -26,14 +35,12 @@ class Correlations(NamedTuple):
 
 def scored_correlations(spark: SparkSession, source: str) -> Correlations:
     """Correlations among the independent figures and the peer means of complete rows, leaving out constants."""
-    staff = read_table(spark, source, "staff_1_5").dropna(subset=[*INDEPENDENT_FIGURES_1_5, *PEERS_1_5])
-    scored = peer_means(staff, "annual_salary", PEERS_1_5).attach(staff, "norm_salary")
-    variables = [*INDEPENDENT_FIGURES_1_5, *norm_columns(PEERS_1_5)]
-    found = moments(scored, as_point(variables))
+    found = moments(scored_staff_1_5(spark, source), as_point(SCORED_FIGURES_1_5))
     if not found:
         return Correlations([], np.zeros((0, 0)), 0)
     kept = np.flatnonzero(found.varies)
-    return Correlations([variables[place] for place in kept], found.correlation[np.ix_(kept, kept)], found.size)
+    variables = [SCORED_FIGURES_1_5[place] for place in kept]
+    return Correlations(variables, found.correlation[np.ix_(kept, kept)], found.size)
 
 
 def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
@@ -78,6 +85,21 @@ def pca_retain_variance(spark: SparkSession, source: str, variance: float = 0.95
     return stacked.select("employee", "component", is_test.alias("is_test"), "score", "variance_share")
 
 
+def pay_range_map(spark: SparkSession, source: str, study: Study = STUDY_1_4) -> DataFrame:
+    """Every employee on the first two principal components of a study's features, with their broad pay range.
+
+    Ranges that lie apart on this map are ones that the features can explain.
+    """
+    rows = prepare(spark, source, replace(study, target=replace(study.target, scaled=False))).rows
+    scores = []
+    if found := moments(rows, F.col("features")):
+        _, axes = factors.principal_axes(found.scatter)
+        scores = [factors.dot(F.col("features"), axis) - float(axis @ found.mean) for axis in axes[:2]]
+    first, second, *_ = [*scores, F.lit(0.0), F.lit(0.0)]
+    pay_range = broad_range(F.col("target")).alias("broad_range")
+    return rows.select("employee", first.alias("pc_1"), second.alias("pc_2"), pay_range)
+
+
 def pca_contributions(spark: SparkSession, source: str, output: str | None = None, dimensions: int = 5) -> DataFrame:
     """What each variable contributes to the leading principal dimensions. All eigenvalues are reported."""
     found = scored_correlations(spark, source)

@@ -1,20 +1,19 @@
 """Jobs that learn justifiable pay, salary ranges and pay labels with random forests."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.bands import narrow_range
 from paylens.functions.numbers import as_point
-from paylens.functions.pay import PAY_THRESHOLD, pay_status, recode
+from paylens.functions.pay import GENDER_CODES, PAY_THRESHOLD, pay_status, recode
 from paylens.models import linear
 from paylens.models.classification import accuracy, class_report
 from paylens.models.forests import Forest, classify, regress
 from paylens.operators.equity import equity_summary
+from paylens.operators.features import FeatureMatrix
 from paylens.operators.sampling import every_nth, in_test_set
 from paylens.operators.scaling import column_statistics
 from paylens.plans.regression import report_fit, report_selection
@@ -39,31 +38,28 @@ LABEL_MODELS = {
     "tree": Forest(trees=1, smallest_leaf=1, bins=128),
     "forest": Forest(trees=10, smallest_leaf=1, bins=128, subset="sqrt"),
 }
-GENDER_CODES = {"Female": 2, "Male": 1}
 
 
 def _judge_pay(
-    rows: DataFrame, slots: Sequence[str], train: Column, test: Column, forest: Forest, threshold: float, outputs: Outputs
+    matrix: FeatureMatrix, train: Column, test: Column, forest: Forest, threshold: float, outputs: Outputs
 ) -> DataFrame:
     """Add ``actual``, ``predicted`` and ``status`` to all rows, and report the fit and the outcome by gender."""
-    scored, importances = regress(rows.where(train), rows, forest)
-    scored = scored.withColumnRenamed("target", "actual")
+    scored, importances = regress(matrix.rows.where(train), matrix.rows, forest)
+    scored = checkpoint(scored.drop("features").withColumnRenamed("target", "actual"))
     scored = scored.withColumn("status", pay_status(F.col("actual"), F.col("predicted"), threshold))
     report_fit(outputs, scored, train=train, test=test, all=F.lit(True))
-    outputs.figures("importances", dict(zip(slots, importances)))
+    outputs.figures("importances", dict(zip(matrix.slots, importances)))
     outputs.table("by_gender", equity_summary(scored))
     return scored
 
 
-def _selected_slots(rows: DataFrame, slots: Sequence[str], is_test: Column, outputs: Outputs) -> list[int]:
-    """The slots that the best lasso or ridge fit of the scaled target selects; all of them if it selects none."""
-    scale = column_statistics(rows, ["target"])["target"].min_max
-    scaled = rows.withColumn("target", scale.apply(F.col("target")))
-    selected = []
-    if candidates := linear.selection_candidates(*linear.train_and_test(scaled, is_test)):
-        report_selection(outputs, slots, candidates)
-        selected = np.flatnonzero(linear.best_candidate(candidates).selected).tolist()
-    return selected or list(range(len(slots)))
+def _with_selected_slots(matrix: FeatureMatrix, is_test: Column, outputs: Outputs) -> FeatureMatrix:
+    """Keep the slots that the best lasso or ridge fit of the scaled target selects; all if it selects none."""
+    scale = column_statistics(matrix.rows, ["target"])["target"].min_max
+    scaled = matrix.rows.withColumn("target", scale.apply(F.col("target")))
+    candidates = linear.selection_candidates(*linear.train_and_test(scaled, is_test))
+    selected = report_selection(outputs, matrix.slots, candidates) if candidates else []
+    return matrix.only(selected) if selected else matrix
 
 
 def forest_pay_status(
@@ -81,10 +77,8 @@ def forest_pay_status(
     matrix, outputs = prepare(spark, source, study), Outputs(spark, output, "forest_pay_status")
     rows = checkpoint(matrix.rows.select("employee", "gender", "target", "features"))
     is_test = in_test_set("employee", TEST_SHARE, forest.seed)
-    selected = _selected_slots(rows, matrix.slots, is_test, outputs)
-    rows = rows.withColumn("features", F.array(*[F.col("features")[slot] for slot in selected]))
-    slots = [matrix.slots[slot] for slot in selected]
-    scored = _judge_pay(rows, slots, ~is_test, is_test, forest, pay_threshold, outputs)
+    selected = _with_selected_slots(replace(matrix, rows=rows), is_test, outputs)
+    scored = _judge_pay(selected, ~is_test, is_test, forest, pay_threshold, outputs)
     return scored.select("employee", "gender", "actual", is_test.alias("is_test"), "predicted", "status")
 
 
@@ -105,8 +99,8 @@ def male_benchmark_pay_status(
     matrix, outputs = prepare(spark, source, study), Outputs(spark, output, "male_benchmark_pay_status")
     in_group, held_out = F.col(train_column).eqNullSafe(train_value), in_test_set("employee", TEST_SHARE, forest.seed)
     sides = [(in_group & ~held_out).alias("is_train"), (in_group & held_out).alias("is_test")]
-    rows = checkpoint(matrix.rows.select("employee", "gender", "target", "features", *sides))
-    scored = _judge_pay(rows, matrix.slots, F.col("is_train"), F.col("is_test"), forest, pay_threshold, outputs)
+    matrix = replace(matrix, rows=checkpoint(matrix.rows.select("employee", "gender", "target", "features", *sides)))
+    scored = _judge_pay(matrix, F.col("is_train"), F.col("is_test"), forest, pay_threshold, outputs)
     return scored.select("employee", "gender", "actual", "is_train", "predicted", "status")
 
 

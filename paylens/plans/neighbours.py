@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from paylens.functions.numbers import as_point, rounded
 from paylens.models.cells import METRICS, Metric
 from paylens.models.classification import accuracy, class_names, class_report, confusion_counts
-from paylens.models.neighbours import NeighbourIndex, Search, classify, others_only
+from paylens.models.neighbours import NeighbourIndex, Search, others_only
+from paylens.models.voting import classify
 from paylens.operators.features import label_codes
 from paylens.operators.levels import Levels
 from paylens.operators.lookup import join_lookup
@@ -43,7 +44,7 @@ def _for_every_k(figures: DataFrame, most_neighbours: int) -> DataFrame:
 
 
 def knn_pay_label(spark: SparkSession, source: str, counts: Sequence[int] = FEW_NEIGHBOURS) -> DataFrame:
-    """The pay label of client 1.5's held-out and not yet reviewed employees by their neighbours' vote, for several k."""
+    """The pay label of client 1.5's held-out and unreviewed employees by their neighbours' vote, for several k."""
     points = _points_1_5(spark, source)
     trains = F.col("label").isNotNull() & ~every_nth("id", 5)
     votes = classify(points.where(trains), points.where(~trains), counts)
@@ -162,10 +163,11 @@ def salary_range_knn(spark: SparkSession, source: str, most_neighbours: int = 10
     rows = _with_role_point(staff, label_codes(staff, ROLE_1_4), "employee").select(
         F.col("employee").alias("id"), "point", "label", every_nth("employee", 2).alias("is_test")
     )
-    cases = checkpoint(rows.groupBy("point", "label", "is_test").agg(F.min("id").alias("id"), F.count("*").alias("size")))
-    votes = classify(rows.where(~is_test), cases, range(1, most_neighbours + 1), ROLE_METRIC)
+    cases = rows.groupBy("point", "label", "is_test").agg(F.min("id").alias("id"), F.count("*").alias("size"))
+    votes = classify(rows.where(~is_test), checkpoint(cases), range(1, most_neighbours + 1), ROLE_METRIC)
     figures = votes.groupBy("k").agg(
-        accuracy(~is_test, F.col("size")).alias("train_accuracy"), accuracy(is_test, F.col("size")).alias("test_accuracy")
+        accuracy(~is_test, F.col("size")).alias("train_accuracy"),
+        accuracy(is_test, F.col("size")).alias("test_accuracy"),
     )
     return _for_every_k(figures, most_neighbours)
 
@@ -180,4 +182,5 @@ def score_new_extract(spark: SparkSession, source: str, k: int = 2) -> DataFrame
 
     cases = checkpoint(lines.groupBy("point").agg(F.min("line_no").alias("id")))
     ranges = classify(train, cases, [k], ROLE_METRIC).select("point", F.col("predicted").alias("predicted_range"))
-    return join_lookup(lines, checkpoint(ranges), ["point"], "line_no").select("line_no", "predicted_range", "unseen_level")
+    scored = join_lookup(lines, checkpoint(ranges), ["point"], "line_no")
+    return scored.select("line_no", "predicted_range", "unseen_level")

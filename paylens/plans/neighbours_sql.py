@@ -53,7 +53,8 @@ FOLD_ACCURACIES = f"""
 WITH points AS (
     SELECT *, ((row_number() OVER (PARTITION BY label ORDER BY id) - 1) % 5 + 1)::INT AS fold FROM ({_REVIEWED})
 ), scores AS (
-    SELECT k, fold, avg((votes.label = predicted)::INT) AS accuracy, avg(accuracy) OVER (PARTITION BY k) AS mean_accuracy
+    SELECT k, fold, avg((votes.label = predicted)::INT) AS accuracy,
+           avg(accuracy) OVER (PARTITION BY k) AS mean_accuracy
     FROM ({_label_votes("q.fold <> t.fold", 1, 24)}) votes JOIN points USING (id) GROUP BY k, fold
 )
 SELECT *, k = first(k) OVER (ORDER BY round(mean_accuracy, 9) DESC, k) AS is_best FROM scores

@@ -1,4 +1,4 @@
-"""Jobs around two neural pay models for client a: a 'fair' one, blind to protected attributes, and one that sees 'all'."""
+"""Two neural pay models for client a: a 'fair' one, blind to protected attributes, and one that sees 'all'."""
 
 from functools import partial
 from typing import NamedTuple
@@ -102,7 +102,8 @@ def fair_vs_all_pay(
         for model, network in _fit_on_everyone(examples, epochs, seed).items()
     ]
     label = F.when(F.col("fair_prediction") > F.col("actual"), "underpaid").otherwise("overpaid")
-    scored = checkpoint(examples.rows.select("employee", "gender", "actual", *predictions)).withColumn("pay_label", label)
+    scored = checkpoint(examples.rows.select("employee", "gender", "actual", *predictions))
+    scored = scored.withColumn("pay_label", label)
 
     by, outputs = ["pay_label", "gender"], Outputs(spark, output, "fair_vs_all_pay")
     outputs.table("dictionary", examples.dictionary)
@@ -176,7 +177,7 @@ def _explain(examples: Examples, model: str, network: Network, size: int, centre
 
     drawn = sample(rows, "employee", size, f"{model} {seed}")
     drawn = drawn.repartition(rows.sparkSession.sparkContext.defaultParallelism, "employee")
-    explained = drawn.select("employee", values.alias("values"), _in_pounds(examples, model, network).alias("prediction"))
+    explained = drawn.withColumns({"values": values, "prediction": _in_pounds(examples, model, network)})
     return explained.select("*", F.posexplode("values").alias("slot", "value")).select(
         F.lit(model).alias("model"),
         "employee",

@@ -127,5 +127,5 @@ def feature_matrix_1_4(
 
 
 def feature_matrix_a(spark: SparkSession, source: str, output: str | None = None, study: Study = STUDY_A) -> DataFrame:
-    """Client a's trimmed pay at the base city's prices with encoded features. Slots and skipped benefits are reported."""
+    """Client a's trimmed pay at the base city's prices with encoded features. Reports slots and skipped benefits."""
     return _published_matrix(spark, source, study, Outputs(spark, output, "feature_matrix_a"))

@@ -8,10 +8,16 @@ from paylens.operators.lookup import join_lookup
 from paylens.plans.studies import MONTHLY_PAY, read_prices
 from paylens.runtime import checkpoint, spread
 from paylens.settings import BASE_CITY
-from paylens.sources.city_documents import nest_by_category, read_documents, to_documents, unreadable_documents
+from paylens.sources.city_documents import (
+    DOCUMENT_TABLE,
+    nest_by_category,
+    read_documents,
+    to_documents,
+    unreadable_documents,
+)
 from paylens.sources.outputs import Outputs
 from paylens.sources.price_pages import choose_pages, fetch_log, price_rows
-from paylens.sources.tables import read_table
+from paylens.sources.tables import TABLE_SUFFIX, read_table
 
 
 def page_price_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -22,7 +28,8 @@ def page_price_rows(spark: SparkSession, source: str) -> DataFrame:
 def build_city_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The current prices of each city by category, also written as one JSON document per city.
 
-    Only each city's chosen page is parsed. Cities for which both addresses were refused are reported.
+    Only each city's chosen page is parsed. Cities for which both addresses were refused are reported. The documents
+    are also written as a table, so the output folder can serve as the source of the city comparisons.
     """
     pages = read_table(spark, source, "price_pages")
     cities = checkpoint(choose_pages(fetch_log(pages)))
@@ -31,7 +38,8 @@ def build_city_documents(spark: SparkSession, source: str, output: str | None =
     categories = checkpoint(nest_by_category(price_rows(chosen)))
 
     outputs = Outputs(spark, output, "build_city_documents")
-    outputs.documents("documents", to_documents(found, categories), by="city")
+    documents = outputs.table(DOCUMENT_TABLE + TABLE_SUFFIX, to_documents(found, categories))
+    outputs.documents("documents", spread(documents, "city"), by="city")
     outputs.table("cities_not_found", cities.where(F.col("page_id").isNull()).select("city"))
     return categories
 

@@ -17,7 +17,8 @@ WITH lists AS (
 SELECT city, (row_number() OVER (PARTITION BY city ORDER BY section_no, category_no, place))::INT AS entry_no,
        if(category = 'Rent Per Month', 'rent', 'consumer') AS basket, category,
        entry ->> 'Type' AS item_type,
-       CASE WHEN json_type(entry, 'Cost') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (entry ->> 'Cost')::DOUBLE END AS cost,
+       CASE WHEN json_type(entry, 'Cost') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN (entry ->> 'Cost')::DOUBLE END AS cost,
        entry ->> 'Range' AS price_range
 FROM entries
 WHERE category IN ('Restaurants', 'Markets', 'Clothing And Shoes', 'Transportation', 'Sports And Leisure',

@@ -9,9 +9,11 @@ from paylens.functions import bands
 from paylens.functions.dates import whole_service_years
 from paylens.functions.numbers import decimal_number
 from paylens.operators.features import FeatureMatrix, feature_matrix, with_target
+from paylens.operators.peers import norm_columns, peer_means
 from paylens.runtime import spread
 from paylens.settings import Features, Study, Target
 from paylens.sources.city_documents import city_prices, read_documents
+from paylens.sources.outputs import read_figures
 from paylens.sources.tables import read_table
 
 MONTHLY_PAY = "salary_per_month_35ft"
@@ -34,6 +36,7 @@ FIGURES_1_5 = (
     "job_group", "years_service", "age",
 )
 INDEPENDENT_FIGURES_1_5 = tuple(name for name in FIGURES_1_5 if name not in ("hourly_salary", "total_package"))
+SCORED_FIGURES_1_5 = (*INDEPENDENT_FIGURES_1_5, *norm_columns(PEERS_1_5))
 
 PACKAGE_1_4 = Target("annual_salary", ("total_allowances", "bonus_annual", "commission_annual"), "weekly_hours")
 EXACT_PACKAGE_1_4 = replace(PACKAGE_1_4, places=None)
@@ -44,6 +47,15 @@ STUDY_1_4 = Study(
     Features(one_hot=("category",), numeric=("age",), coded=("team", "division")),
 )
 ROLE_STUDY_1_4 = replace(STUDY_1_4, features=Features(one_hot=ROLE_1_4, numeric=("age",)))
+STUDY_1_5 = Study(
+    "staff_1_5",
+    Target("annual_salary", ("total_bonus",), percentiles=CENTRAL_90),
+    Features(
+        one_hot=("division", "category"),
+        numeric=("age", "years_service"),
+        coded=("job_group", "post_name", "job_level"),
+    ),
+)
 STUDY_A = Study(
     "staff_a",
     Target(MONTHLY_PAY, ("total_bonus_amount",), location="location", percentiles=CENTRAL_90),
@@ -69,6 +81,9 @@ BENCHMARK_STUDY_EXTRA = Study(
     ),
 )
 
+# Each client's standard study.
+STUDIES = {"1.4": STUDY_1_4, "1.5": STUDY_1_5, "a": STUDY_A, "extra": STUDY_EXTRA}
+
 
 def read_prices(spark: SparkSession, source: str) -> DataFrame:
     return city_prices(spread(read_documents(spark, source), "city"))
@@ -77,7 +92,8 @@ def read_prices(spark: SparkSession, source: str) -> DataFrame:
 def prepare(spark: SparkSession, source: str, study: Study) -> FeatureMatrix:
     """The feature matrix of a study. City prices are read only if its target needs them."""
     prices = read_prices(spark, source) if study.target.location else None
-    return feature_matrix(read_table(spark, source, study.table), study.target, study.features, prices)
+    matrix = feature_matrix(read_table(spark, source, study.table), study.target, study.features, prices)
+    return matrix.only(read_figures(spark, study.selection, "selection")["selected"]) if study.selection else matrix
 
 
 def with_package(rows: DataFrame, target: Target, name: str) -> DataFrame:
@@ -96,6 +112,12 @@ def measured_staff_1_5(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "staff_1_5").dropna(subset=FIGURES_1_5)
 
 
+def scored_staff_1_5(spark: SparkSession, source: str) -> DataFrame:
+    """Client 1.5's employees who have all independent figures and peer columns, with their peers' mean salaries."""
+    staff = read_table(spark, source, "staff_1_5").dropna(subset=[*INDEPENDENT_FIGURES_1_5, *PEERS_1_5])
+    return peer_means(staff, "annual_salary", PEERS_1_5).attach(staff, "norm_salary")
+
+
 def with_figures_and_bands(staff_a: DataFrame) -> DataFrame:
     """Client a's rows with their text figures as numbers, and with bands for service, tenure and monthly pay."""
     texts = {name: decimal_number(F.col(name)) for name in ("role_level", "career_level", "hours_per_week")}

@@ -63,7 +63,8 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work. Large scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores, key) if is_small else scan
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

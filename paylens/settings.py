@@ -98,11 +98,15 @@ class Features:
 
 @dataclass(frozen=True)
 class Study:
-    """A stored table with the target and features to model on it."""
+    """A stored table with the target and features to model on it.
+
+    ``selection`` may name the output folder of a ``select_features`` run; only the slots chosen there are then used.
+    """
 
     table: str
     target: Target
     features: Features
+    selection: str | None = None
 
     def __post_init__(self):
         require(self.table, "name the table")

@@ -38,6 +38,10 @@ class Database:
                     names.append(found.getString("TABLE_NAME"))
         return sorted(names)
 
+    def count(self, table: str) -> int:
+        """The number of rows in a table, counted by the database."""
+        return self.read_query(f"SELECT COUNT(*) AS row_count FROM {_quoted(table)}").first()[0]
+
     def read_table(self, table: str, key: str) -> DataFrame:
         """A whole table, read in parallel over ranges of the whole-number column ``key``."""
         return self._read(_quoted(table), key)

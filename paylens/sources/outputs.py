@@ -49,3 +49,11 @@ class Outputs:
         text = json.dumps(figures, ensure_ascii=False)
         log.info("%s: %s", name, text)
         Folder(self._spark, self.folder).create_text(f"{name}.json", text)
+
+
+def read_figures(spark: SparkSession, folder: str, name: str) -> dict:
+    """Figures that an earlier run kept in its output folder."""
+    outputs, file_name = Folder(spark, folder), f"{name}.json"
+    if not outputs.exists(file_name):
+        raise FileNotFoundError(f"{folder} holds no {file_name}")
+    return json.loads(outputs.read_text(file_name))

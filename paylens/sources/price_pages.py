@@ -34,7 +34,7 @@ SECOND_ADDRESS_ENDING = "-United-Kingdom"
 
 def is_usable(html: Column) -> Column:
     """Whether the page has a title and that title is no refusal."""
-    return F.coalesce(~page_title(visible_markup(html)).contains(REFUSAL_WORD), F.lit(False))
+    return F.coalesce(~page_title(html).contains(REFUSAL_WORD), F.lit(False))
 
 
 def _section(category: str, rows: int) -> Column:

@@ -26,7 +26,7 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "database_table_sync"])
 def test_empty_tables_give_empty_results(spark, empty_source, name):
     assert len(JOBS[name](spark, empty_source).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
@@ -53,11 +53,13 @@ def test_nested_settings_change_only_what_they_name(spark, small_source, tmp_pat
     [
         (["pay_rise"], "no such job"),
         (["load_all_clients"], "--store"),
+        (["database_table_sync"], "JDBC address"),
+        (["ridge_path", "--settings", '{"study": "1.6"}'], "no standard study"),
         (["equity_report", "--settings", '{"threshold": 1}'], "unknown settings ['threshold']"),
         (["lasso_path", "--settings", '{"study": {"target": {"salary": ""}}}'], "name the salary column"),
     ],
 )
-def test_mistakes_get_a_short_message(capsys, small_source, arguments, complaint):
+def test_mistakes_get_a_short_message(spark, capsys, small_source, arguments, complaint):
     with pytest.raises(SystemExit):
         main(["run", *arguments, "--source", small_source])
     assert complaint in capsys.readouterr().err

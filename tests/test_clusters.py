@@ -94,7 +94,8 @@ def test_single_linkage_split_is_exact(spark, any_source):
 
 def blobs() -> np.ndarray:
     random = np.random.default_rng(0)
-    return np.repeat(random.uniform(0, 100, (9, 3)), [150, 120, 90, 40, 30, 20, 12, 2, 1], axis=0) + random.random((465, 3))
+    centres = np.repeat(random.uniform(0, 100, (9, 3)), [150, 120, 90, 40, 30, 20, 12, 2, 1], axis=0)
+    return centres + random.random(centres.shape)
 
 
 @pytest.mark.parametrize(

@@ -83,7 +83,7 @@ def test_label_trees_beat_the_best_salary_threshold(spark, any_source):
 def test_votes_add_up_across_waves(spark, monkeypatch):
     monkeypatch.setattr("paylens.models.forests.FITS_PER_WAVE", 2)
     rows = spark.range(400).selectExpr(
-        "id AS employee", "array(double(id % 2), 7D) AS features", "10D * (id % 2) + 5 AS target", "string(id % 2) label"
+        "id employee", "array(double(id % 2), 7D) features", "10D * (id % 2) + 5 target", "string(id % 2) label"
     )
     amounts, importances = regress(rows, rows, Forest(trees=110))
     assert amounts.where("abs(predicted - target) < 1e-9").count() == 400
@@ -92,6 +92,17 @@ def test_votes_add_up_across_waves(spark, monkeypatch):
     assert classify(rows.where("label = '1'"), rows, Forest(trees=2)).rows.where("predicted = '1'").count() == 400
 
 
+def test_many_valued_features_are_cut_into_intervals_wherever_they_lie(spark):
+    rows = spark.range(3000).selectExpr(
+        "id AS employee",
+        "array(id / 3000, id % 2, pmod(xxhash64(id), 1000), 7) AS features",
+        "10 * features[0] + 5 * features[1] + features[2] / 100 AS target",
+    )
+    scored = regress(rows.where("employee % 3 > 0"), rows.where("employee % 3 = 0"), Forest(8, bins=8)).rows.toPandas()
+    assert scored.predicted.nunique() <= 8 * 2 * 8
+    assert r_squared(scored.target, scored.predicted) > 0.95
+
+
 def test_tree_counts_are_checked():
     assert Forest(trees=10_000).trees == 10_000
     with pytest.raises(SettingsError, match="10,000 trees"):

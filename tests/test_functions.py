@@ -44,14 +44,20 @@ CASES = {
     "tenure": (bands.tenure_band, "double", {-1.0: "<1", 0.5: "<1", 5.5: "1-5", 25.9: "21-25", 26.0: "25<"}),
     "legacy pay bands": (bands.legacy_pay_band, "double", {8999.99: "8000-9000", 9000.0: "15000<", 1e4: "10000-15000"}),
     "pay bands": (bands.pay_band, "double", {1499.99: "<1500", 1500.0: "1500-2000", 9e3: "9000-10000", 15e3: "15000<"}),
-    "narrow ranges": (bands.narrow_range, "double", {39999.9: "30 - 40", 4e4: "40 - 50", -5.0: "0 - 10", -1e4: "-10 - 0"}),
+    "narrow ranges": (
+        bands.narrow_range, "double", {39999.9: "30 - 40", 4e4: "40 - 50", -5.0: "0 - 10", -1e4: "-10 - 0"}
+    ),
     "broad ranges": (bands.broad_range, "double", {9999.0: None, 39999.0: "10 - 39", 22e4: "220 - 9999", 1e7: None}),
     "pay labels": (
         pay.pay_label, "double", {-0.61: "underpaid", -0.6: "fairly_paid", -0.45: "fairly_paid", -0.44: "overpaid"}
     ),
-    "site cities": (text.site_city, "string", {"Leeds - Mill": "Leeds", "Hub York": "York", "Port-Ash Quay": "Port-Ash"}),
+    "site cities": (
+        text.site_city, "string", {"Leeds - Mill": "Leeds", "Hub York": "York", "Port-Ash Quay": "Port-Ash"}
+    ),
     "city keys": (text.city_key, "string", {"Éire Desk": "éire", " Leeds": "", "YORK": "york"}),
-    "headers": (text.column_name, "string", {"PT?": "pt", "Total Bonus\n(Recipients\nonly)": "total_bonus_recipients_only"}),
+    "headers": (
+        text.column_name, "string", {"PT?": "pt", "Total Bonus\n(Recipients\nonly)": "total_bonus_recipients_only"}
+    ),
     "cell texts": (
         markup.cell_text,
         "string",

@@ -53,7 +53,8 @@ def test_routing(spark, source, tmp_path):
         (number, client, status, len(records) if status == "ok" else None)
         for number, client, status, _, records in delivered(source)
     ]
-    assert sorted(cleaning.route_extract_files(spark, source, tmp_path).drop("clean_name").collect()) == sorted(expected)
+    routed = cleaning.route_extract_files(spark, source, tmp_path)
+    assert sorted(routed.drop("clean_name").collect()) == sorted(expected)
     set_aside = pd.read_parquet(tmp_path / "set_aside")
     refused = [(number, status) for number, _, status, _ in expected if status != "ok"]
     assert sorted(zip(set_aside.file_id, set_aside.status)) == sorted(refused)
@@ -70,7 +71,8 @@ def test_typed_records(spark, source):
                 else None
                 for name, kind in EXTRACT_COLUMNS["1.4"].items()
             ]
-            verdict = "bad_width" if len(record) != 22 else "ok" if values.count(None) == record.count("") else "bad_number"
+            all_read = values.count(None) == record.count("")
+            verdict = "bad_width" if len(record) != 22 else "ok" if all_read else "bad_number"
             expected.append((number, place, verdict, *values))
     assert sorted(cleaning.read_extract_files(spark, source).collect()) == sorted(expected)
 

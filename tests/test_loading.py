@@ -5,7 +5,6 @@ import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
 
 from paylens.operators.upsert import SchemaMismatch
 from paylens.plans import loading, loading_sql
@@ -19,7 +18,7 @@ from tests.tables import assert_same_rows, load, read_export, read_figures, run_
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     StoredTable(spark, tmp_path).replace(spark.range(3), "first")
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
         StoredTable(spark, tmp_path).replace(failing, "second")
     table = StoredTable(spark, tmp_path)
@@ -42,13 +41,15 @@ def test_the_same_extract_loads_once_and_a_new_one_builds_on_it(spark, small_sou
     assert table.read().dropna(subset="pay_label").select("load_action").distinct().collect() == [("kept",)]
 
     line = {"division": "Newly Formed", "full_pay_relevant_employee": True}
-    second = loading.load_client_1_5(spark, write_rows(tmp_path / "next", small_source, "payroll_1_5", [line]), tmp_path)
+    next_source = write_rows(tmp_path / "next", small_source, "payroll_1_5", [line])
+    second = loading.load_client_1_5(spark, next_source, tmp_path)
     assert second.where("load_action <> 'kept'").select("employee", "division").collect() == [(1, "Newly Formed")]
     assert_same_rows(*[table.where("employee > 1").drop("load_action") for table in (second, first)])
 
 
 def test_a_failed_client_is_reported_and_a_restart_completes_the_run(spark, small_source, tmp_path):
-    source, store = shutil.copytree(small_source, tmp_path / "source", copy_function=shutil.copyfile), tmp_path / "store"
+    source, store = tmp_path / "source", tmp_path / "store"
+    shutil.copytree(small_source, source, copy_function=shutil.copyfile)
     load(small_source, "staff_a").drop(columns="city").to_parquet(source / "staff_a.parquet")
     with pytest.raises(ExceptionGroup, match=r"\['a', 'x'\] failed") as failure:
         loading.load_all_clients(spark, source, store)
@@ -76,7 +77,8 @@ def test_published_files_hold_only_surrogates(spark, awkward_source, tmp_path):
 
 def test_compilation_is_exported_with_its_shared_columns(spark, small_source, tmp_path):
     assert loading.compile_clients(spark, small_source, tmp_path).count() == len(read_export(tmp_path / "compiled"))
-    assert read_figures(tmp_path, "shared_columns")["columns"] == ["category", "division", "employee", "gender", "location"]
+    shared = read_figures(tmp_path, "shared_columns")["columns"]
+    assert shared == ["category", "division", "employee", "gender", "location"]
 
 
 @pytest.fixture

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from paylens.models.cells import Metric
-from paylens.models.neighbours import NeighbourIndex, Search, classify
+from paylens.models.neighbours import NeighbourIndex, Search
+from paylens.models.voting import classify
 from paylens.plans import neighbours
 from paylens.plans.studies import FIGURES_1_5
 from tests.tables import load
@@ -77,8 +78,8 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, any_source, as_i
     points = staff.to_numpy()
     tenth = pd.Series([np.partition(np.linalg.norm(points - point, axis=1), 10)[10] for point in points], staff.index)
     found = neighbours.approx_nearest_neighbours(spark, any_source).toPandas()
-    true_distances = np.linalg.norm(staff.loc[found.employee].to_numpy() - staff.loc[found.neighbour].to_numpy(), axis=1)
-    np.testing.assert_allclose(found.distance, true_distances)
+    offsets = staff.loc[found.employee].to_numpy() - staff.loc[found.neighbour].to_numpy()
+    np.testing.assert_allclose(found.distance, np.linalg.norm(offsets, axis=1))
     assert found.groupby("employee").neighbour.nunique().to_dict() == dict.fromkeys(staff.index, 10)
     assert (found.employee != found.neighbour).all()
     assert np.mean(found.distance.to_numpy() <= tenth[found.employee].to_numpy() + 1e-6) > 0.95

@@ -102,7 +102,10 @@ def test_attributions_are_close_to_exact_shapley_values(spark):
 def test_attributions_add_up_to_the_prediction(spark, source, tmp_path):
     explained = networks.pay_attribution(spark, source, tmp_path, epochs=10).toPandas()
     employees = explained.groupby(["model", "employee"]).agg(
-        inputs=("feature", "nunique"), total=("attribution", "sum"), base=("base_value", "max"), to=("prediction", "max")
+        inputs=("feature", "nunique"),
+        total=("attribution", "sum"),
+        base=("base_value", "max"),
+        to=("prediction", "max"),
     )
     assert employees.inputs.value_counts().to_dict() == {20: 400, 30: 400}
     np.testing.assert_allclose(employees.base + employees.total, employees.to, rtol=1e-7)

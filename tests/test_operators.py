@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators.cleaning import complete_rows, mark_repeats
 from paylens.operators.equity import equity_summary
-from paylens.operators.features import feature_matrix
+from paylens.operators.features import feature_matrix, label_codes
 from paylens.operators.lookup import join_lookup
 from paylens.operators.ordering import number_rows, place_in_group
 from paylens.operators.outliers import flag_outliers, trim
@@ -44,7 +44,7 @@ def test_group_quantiles_are_exact_across_ranges(spark, as_if_large):
 
 def test_rows_exactly_on_a_bound_or_fence(spark):
     assert trim(spark.range(61), "id", 0.05, 0.95).agg(F.min("id"), F.max("id")).first() == (3, 57)
-    rows = spark.createDataFrame([(pay,) for pay in (-4.0, -1.0, 2.0, 3.0, 3.0, 3.0, 4.0, 6.9, 9.9, None)], "pay double")
+    rows = spark.createDataFrame([-4.0, -1.0, 2.0, 3.0, 3.0, 3.0, 4.0, 6.9, 9.9, None], "double").toDF("pay")
     flags = {row.pay: (row.possible, row.probable) for row in flag_outliers(rows, "pay").collect() if row.possible}
     assert flags == {-4.0: (True, True), -1.0: (True, False), 9.9: (True, False)}
 
@@ -92,13 +92,15 @@ def test_upsert_replaces_by_name_and_keeps_rows_between_the_incoming_keys(spark)
 
 
 def test_equal_differences_scale_to_the_bottom_and_rows_without_peers_get_no_label(spark):
-    rows = spark.createDataFrame([(1, 0.0, 5.0), (2, -0.0, 5.0), (3, None, 9.0)], "employee long, age double, pay double")
+    staff = [(1, 0.0, 5.0), (2, -0.0, 5.0), (3, None, 9.0)]
+    rows = spark.createDataFrame(staff, "employee long, age double, pay double")
     scored = score_against_peers(rows, "pay", ["age"]).select("employee", "sd", "pay_label")
     assert sorted(scored.collect()) == [(1, -1.0, "underpaid"), (2, -1.0, "underpaid"), (3, None, None)]
 
 
 def test_summary_without_men_has_no_ratios(spark):
-    rows = spark.createDataFrame([(None, 0.1, 2.0, "under")] * 3, "gender string, actual double, predicted double, status string")
+    staff = [(None, 0.1, 2.0, "under")] * 3
+    rows = spark.createDataFrame(staff, "gender string, actual double, predicted double, status string")
     found = equity_summary(rows).select("gender_group", "under_count", "actual_ratio", "r2")
     assert sorted(found.collect()) == [("All", 3, None, None), ("Other", 3, None, None)]
 
@@ -112,6 +114,15 @@ def test_scaling_is_undone_and_constants_scale_to_zero(spark):
             assert error < 1e-12 and (size == 0) == (name == "flat")
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_numbers_are_coded_by_size_and_text_by_code_point(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rows = spark.createDataFrame([(10, "10"), (9, "9"), (-1, "a"), (None, "B")], "grade int, team string")
+    codes = label_codes(rows, rows.columns).table.orderBy("feature", "code")
+    assert [row.level for row in codes.collect()] == ["-1", "9", "10", "10", "9", "B", "a"]
+
+
 def test_feature_matrix_follows_its_settings(spark):
     staff = spark.createDataFrame(
         [
