@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one with settings given as JSON."""
+"""The command line: list the jobs or a folder's tables, or run a job with settings given as JSON."""
 
 import argparse
 import dataclasses
@@ -14,6 +14,7 @@ from paylens.plans.studies import STUDIES
 from paylens.runtime import build_session
 from paylens.settings import SettingsError, Study, require
 from paylens.sources.outputs import Outputs
+from paylens.sources.tables import list_tables
 
 PREVIEW_ROWS = 20
 
@@ -80,13 +81,15 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     describe = commands.add_parser("describe", help="show what a job does and its settings")
     run = commands.add_parser("run", help="run a job and show the first rows of its result")
+    tables = commands.add_parser("tables", help="list the tables in a source folder")
     for command in (describe, run):
         command.add_argument("job", help="a name from 'paylens list'")
-    run.add_argument("--source", required=True, help="the folder with the input tables")
+    for command in (run, tables):
+        command.add_argument("--source", required=True, help="the folder with the input tables")
+        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     run.add_argument("--output", help="a new folder for the result, exports and reports")
     run.add_argument("--store", help="the folder in which loads and streams keep their tables")
     run.add_argument("--settings", default="{}", help="a JSON object, or the path of a file that holds one")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
 
@@ -96,9 +99,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("paylens").setLevel(logging.INFO)
     try:
-        require(options.command == "list" or options.job in JOBS, "no such job; see 'paylens list'")
+        require("job" not in options or options.job in JOBS, "no such job; see 'paylens list'")
         if options.command == "list":
             _list_jobs()
+        elif options.command == "tables":
+            print(*list_tables(build_session(options.master), options.source), sep="\n")
         elif options.command == "describe":
             _describe(JOBS[options.job])
         else:

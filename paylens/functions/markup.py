@@ -7,13 +7,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Possessive quantifiers keep the matcher from recursing, so pages may be of any length.
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 TAG = rf"</?[A-Za-z]{_ATTRIBUTES}"
 UNSEEN = r"<(?is:!--.*?-->|script\b.*?</script\s*>|style\b.*?</style\s*>)"
 FIRST_TITLE = rf"(?is)\A(?:[^<]++|{UNSEEN}|<(?!title[\s>]))*+<title{_ATTRIBUTES}(.*?)</title\s*>"
 ROW_START = rf"<(?i:tr)(?=[\s>]){_ATTRIBUTES}"
-UP_TO_ROW_END = r"(?i)\A(?:[^<]++|<(?!/tr\s*>))*+"
-CELL = rf"(?i)<td(?=[\s>]){_ATTRIBUTES}((?:[^<]++|<(?!/td\s*>|t[dh][\s>]))*+)"
+
+# Each match must go on from the last one without passing the end of the row.
+NEXT_CELL = rf"(?i)\G(?:[^<]++|<(?!/tr\s*>|td[\s>]))*+<td{_ATTRIBUTES}((?:[^<]++|<(?!/t[dr]\s*>|t[dh][\s>]))*+)"
 
 
 def visible_markup(page: Column) -> Column:
@@ -40,7 +42,7 @@ def has_heading(markup: Column, heading: str) -> Column:
 
 def row_cells(piece: Column) -> Column:
     """The markup inside each td of the row with which ``piece`` begins."""
-    return F.regexp_extract_all(F.regexp_extract(piece, UP_TO_ROW_END, 0), F.lit(CELL), 1)
+    return F.regexp_extract_all(piece, F.lit(NEXT_CELL), 1)
 
 
 def _decode(texts: pa.Array) -> pa.Array:

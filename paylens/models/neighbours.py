@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from paylens.models.blocks import as_lists, as_matrix, per_row
 from paylens.models.cells import METRICS, CellTree, Extents, Metric, members_by_cell
 from paylens.operators.sampling import draw
-from paylens.runtime import checkpoint, task_count
+from paylens.runtime import checkpoint, shuffle_partitions, task_count
 
 FEWEST_POINTS_PER_CELL = 1000
 MOST_POINTS_PER_CELL = 100_000
@@ -127,9 +127,8 @@ class NeighbourIndex:
         )
         # Fresh aliases keep the two sides apart for the analyzer when the points are their own queries.
         copies = copies.select(*[F.col(name).alias(name) for name in ("cell", "slice", "id", "point", "label", "tag")])
-        left, right = (
-            side.repartition(2 * self.tree.cells, "cell", "slice").groupBy("cell", "slice") for side in (sliced, copies)
-        )
+        tasks = max(2 * self.tree.cells, shuffle_partitions(queries.sparkSession))
+        left, right = (side.repartition(tasks, "cell", "slice").groupBy("cell", "slice") for side in (sliced, copies))
         schema = StructType([*sliced.schema, *StructType.fromDDL(added)])
         return left.cogroup(right).applyInArrow(lambda asked, points: search(asked, points), schema)
 

@@ -157,9 +157,10 @@ def _adam_epochs(state: _State, inputs: np.ndarray, targets: np.ndarray, epochs:
 def loss_gradient(network: Network, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The gradient of the mean squared error, laid out like the network's weights."""
     hidden, hidden_bias, output, output_bias = network.layers
-    active = np.maximum(inputs @ hidden + hidden_bias, 0)
-    at_output = (active @ output + output_bias - targets) * (2 / len(targets))
-    at_hidden = (active > 0) * at_output[:, None] * output
-    return np.concatenate(
-        [(inputs.T @ at_hidden).ravel(), at_hidden.sum(axis=0), at_output @ active, at_output.sum(keepdims=True)]
-    )
+    units = inputs @ hidden
+    units += hidden_bias
+    firing = (units > 0).astype(units.dtype)
+    units *= firing
+    slopes = (units @ output + output_bias - targets) * (2 / len(targets))
+    of_hidden, of_hidden_bias = (inputs.T * slopes) @ firing * output, slopes @ firing * output
+    return np.concatenate([of_hidden.ravel(), of_hidden_bias, slopes @ units, slopes.sum(keepdims=True)])

@@ -16,7 +16,7 @@ from paylens.models.components import connected_components
 from paylens.models.neighbours import NeighbourIndex, Search, others_only
 from paylens.operators.lookup import join_lookup
 from paylens.operators.upsert import stack
-from paylens.runtime import checkpoint
+from paylens.runtime import checkpoint, written
 
 FIRST_NEIGHBOURS = 8
 GRID_SHARE_OF_FLOOR = 0.25
@@ -83,7 +83,7 @@ def _merged(index: NeighbourIndex, points: DataFrame, edges: DataFrame) -> DataF
         return points
     roots = checkpoint(connected_components(edges.select("source", "target", "block"), index.tree.cells))
     tagged = join_lookup(points, roots.withColumnRenamed("node", "tag"), ["tag"], "id")
-    return checkpoint(tagged.withColumn("tag", F.coalesce("root", "tag")).drop("root"))
+    return written(tagged.withColumn("tag", F.coalesce("root", "tag")).drop("root"), "linked-points")
 
 
 def _ways_out(index: NeighbourIndex, points: DataFrame, floor: _Length) -> DataFrame | None:

@@ -47,6 +47,11 @@ def mark_listed(rows: DataFrame, column: str, allowed: DataFrame, spread_by: str
     return join_lookup(rows, lookup, [column], spread_by).fillna({"listed": False})
 
 
+def only_listed(rows: DataFrame, column: str, allowed: DataFrame, spread_by: str) -> DataFrame:
+    """The rows whose value in the column is in ``allowed``, a one-column table of distinct values."""
+    return mark_listed(rows, column, allowed, spread_by).where("listed").select(*rows.columns)
+
+
 def round_numbers(rows: DataFrame, places: int = 2) -> DataFrame:
     """Round every floating-point column, halves to even."""
     return rows.withColumns({name: rounded(F.col(name), places) for name, kind in rows.dtypes if kind == "double"})

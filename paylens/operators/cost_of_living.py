@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.text import city_key
 from paylens.operators.lookup import join_lookup
-from paylens.runtime import checkpoint
+from paylens.runtime import checkpoint, shuffle_partitions
 
 ITEM = ["basket", "category", "item_type"]
 BASKET_NAMES = ("consumer", "rent")
@@ -56,7 +56,7 @@ def compare_cities(prices: DataFrame) -> DataFrame:
     cities = first.agg(F.approx_count_distinct("city_1")).first()[0]
     blocks = max(1, math.ceil(cities / CITIES_PER_BLOCK))
     tile = ["block_1", "block_2"]
-    partitions = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(prices.sparkSession)
 
     def tiled(side: DataFrame, city: str, own: str, other: str) -> DataFrame:
         placed = side.withColumn(own, F.pmod(F.hash(city), F.lit(blocks)))

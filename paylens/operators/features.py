@@ -14,7 +14,7 @@ from paylens.operators.cost_of_living import restated, with_price_differences
 from paylens.operators.levels import Levels, by_level
 from paylens.operators.outliers import trim
 from paylens.operators.profiles import numeric_text_profile
-from paylens.operators.scaling import Scale, column_statistics, numeric_columns
+from paylens.operators.scaling import Scale, min_max_scales, numeric_columns
 from paylens.settings import Features, Target, require
 
 MAX_ONE_HOT_SLOTS = 10_000
@@ -107,7 +107,7 @@ def feature_matrix(
 
     scaled = [*(features.numeric if features.scale_numeric else []), *(["target"] if target.scaled else [])]
     values = {name: F.col(name).cast("double") for name in (*features.numeric, "target")}
-    values |= {name: found.min_max.apply(values[name]) for name, found in column_statistics(rows, scaled).items()}
+    values |= {name: scale.apply(values[name]) for name, scale in min_max_scales(rows, scaled).items()}
 
     parts, slots = [], []
     if features.one_hot or features.coded:

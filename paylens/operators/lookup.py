@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from paylens.functions.numbers import row_sum
-from paylens.runtime import checkpoint
+from paylens.runtime import checkpoint, shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 10_000
@@ -41,7 +41,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     """Add the columns of ``lookup``, which has at most one row per key, to all ``rows``. Null is a key too.
 
     The lookup is measured first, so pass one that is stored or checkpointed. It is broadcast if it is small
-    and shuffled otherwise; then the rows of the busiest keys are spread out by the column ``spread_by``.
+    and shuffled otherwise; then the rows of the busiest keys are spread out by the column ``spread_by``,
+    unless that is the key itself.
     """
     if fits_broadcast(lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0):
         return join_matching_nulls(rows, F.broadcast(lookup), keys, "left")
@@ -59,7 +60,7 @@ def salted_lookup(
     into that many slices, and its lookup row is copied to each. What is broadcast is a hash and a number for at
     most ``HOT_KEYS`` keys; every other key holds less than one in ``HOT_KEYS`` of the rows.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     counts = checkpoint(key_counts.groupBy(key_hash.alias("_hash")).agg(F.sum("count").alias("count")))
     total = counts.agg(F.sum("count")).first()[0] or 1

@@ -1,6 +1,6 @@
 """Scaling of numeric columns, with statistics that can be kept to scale new rows and to undo it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -46,12 +46,21 @@ class ColumnStatistics(NamedTuple):
 
 def column_statistics(rows: DataFrame, columns: Sequence[str]) -> dict[str, ColumnStatistics]:
     """The statistics of each column's non-null values, from one pass. They are all 0 for an empty column."""
+    found = _per_column(rows, columns, F.min, F.max, F.avg, F.stddev_pop, F.stddev_samp)
+    return {name: ColumnStatistics(*figures) for name, figures in found.items()}
+
+
+def min_max_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    """The scale that maps each column onto [0, 1]. This costs a fraction of the full statistics."""
+    return {name: Scale(low, high - low) for name, (low, high) in _per_column(rows, columns, F.min, F.max).items()}
+
+
+def _per_column(rows: DataFrame, columns: Sequence[str], *aggregates: Callable) -> dict[str, list[float]]:
     if not columns:
         return {}
-    aggregates = (F.min, F.max, F.avg, F.stddev_pop, F.stddev_samp)
-    figures = [F.array(*[aggregate(F.col(name).cast("double")) for aggregate in aggregates]) for name in columns]
-    found = rows.agg(*figures).first()
-    return {name: ColumnStatistics(*[value or 0.0 for value in values]) for name, values in zip(columns, found)}
+    numbers = rows.withColumns({name: F.col(name).cast("double") for name in columns})
+    found = numbers.agg(*[F.array(*[aggregate(name) for aggregate in aggregates]) for name in columns]).first()
+    return {name: [value or 0.0 for value in values] for name, values in zip(columns, found)}
 
 
 def standardised_point(rows: DataFrame, columns: Sequence[str]) -> Column:

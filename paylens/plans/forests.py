@@ -15,7 +15,6 @@ from paylens.models.forests import Forest, classify, regress
 from paylens.operators.equity import equity_summary
 from paylens.operators.features import FeatureMatrix
 from paylens.operators.sampling import every_nth, in_test_set
-from paylens.operators.scaling import column_statistics
 from paylens.plans.regression import report_fit, report_selection
 from paylens.plans.studies import (
     BENCHMARK_STUDY_EXTRA,
@@ -54,10 +53,8 @@ def _judge_pay(
 
 
 def _with_selected_slots(matrix: FeatureMatrix, is_test: Column, outputs: Outputs) -> FeatureMatrix:
-    """Keep the slots that the best lasso or ridge fit of the scaled target selects; all if it selects none."""
-    scale = column_statistics(matrix.rows, ["target"])["target"].min_max
-    scaled = matrix.rows.withColumn("target", scale.apply(F.col("target")))
-    candidates = linear.selection_candidates(*linear.train_and_test(scaled, is_test))
+    """Keep the slots that the best lasso or ridge fit selects; all if it selects none."""
+    candidates = linear.selection_candidates(*linear.train_and_test(matrix.rows, is_test))
     selected = report_selection(outputs, matrix.slots, candidates) if candidates else []
     return matrix.only(selected) if selected else matrix
 

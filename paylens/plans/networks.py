@@ -18,7 +18,7 @@ from paylens.operators.ordering import number_rows
 from paylens.operators.outliers import flag_outliers, without_probable
 from paylens.operators.quantiles import group_quantiles, ranked_values
 from paylens.operators.sampling import sample
-from paylens.operators.scaling import Scale, column_statistics
+from paylens.operators.scaling import Scale, min_max_scales
 from paylens.operators.upsert import stack
 from paylens.plans.studies import MONTHLY_PAY, with_figures_and_bands
 from paylens.runtime import checkpoint, concurrently
@@ -61,7 +61,7 @@ def network_examples(spark: SparkSession, source: str) -> Examples:
     coded = dictionary.attach(staff, "code").select("employee", F.col("gender").alias("stated"), "actual", *numbers)
     coded = checkpoint(coded.fillna(0.0, inputs))
 
-    scales = {name: found.min_max for name, found in column_statistics(coded, ["actual", *inputs]).items()}
+    scales = min_max_scales(coded, ["actual", *inputs])
     rows = coded.select(
         "employee",
         F.col("stated").alias("gender"),

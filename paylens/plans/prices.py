@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.operators.cleaning import only_listed
 from paylens.operators.cost_of_living import compare_cities, compare_items, restated, with_price_differences
-from paylens.operators.lookup import join_lookup
 from paylens.plans.studies import MONTHLY_PAY, read_prices
 from paylens.runtime import checkpoint, spread
 from paylens.settings import BASE_CITY
@@ -16,7 +16,7 @@ from paylens.sources.city_documents import (
     unreadable_documents,
 )
 from paylens.sources.outputs import Outputs
-from paylens.sources.price_pages import choose_pages, fetch_log, price_rows
+from paylens.sources.price_pages import choose_pages, fetch_log, latest_pages, price_rows
 from paylens.sources.tables import TABLE_SUFFIX, read_table
 
 
@@ -31,10 +31,10 @@ def build_city_documents(spark: SparkSession, source: str, output: str | None =
     Only each city's chosen page is parsed. Cities for which both addresses were refused are reported. The documents
     are also written as a table, so the output folder can serve as the source of the city comparisons.
     """
-    pages = read_table(spark, source, "price_pages")
+    pages = checkpoint(latest_pages(read_table(spark, source, "price_pages")))
     cities = checkpoint(choose_pages(fetch_log(pages)))
     found = cities.dropna(subset=["page_id"])
-    chosen = join_lookup(pages, found.select("page_id", "outcome"), ["page_id"], "page_id").dropna(subset=["outcome"])
+    chosen = only_listed(spread(pages, "page_id"), "page_id", found.select("page_id"), spread_by="page_id")
     categories = checkpoint(nest_by_category(price_rows(chosen)))
 
     outputs = Outputs(spark, output, "build_city_documents")

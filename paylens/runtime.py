@@ -54,6 +54,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a Parquet table in the shared folder, for loops that join their last result again.
+
+    A checkpoint would pass on the optimizer's size estimate, which every join multiplies. After a few turns of the
+    loop that number has so many digits that planning takes longer than the work.
+    """
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """One task per core, but fewer if they would fall below ``fewest_rows`` and more if above ``most_rows``."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest_rows))

@@ -12,6 +12,8 @@ from paylens.functions.markup import (
     split_at_rows,
     visible_markup,
 )
+from paylens.operators.cleaning import only_listed
+from paylens.runtime import checkpoint
 
 # The sections of a price page, with the number of table rows that belong to each.
 CATEGORY_ROWS = {
@@ -73,13 +75,24 @@ def price_rows(pages: DataFrame) -> DataFrame:
     )
 
 
+def _is_second_address() -> Column:
+    return F.col("url").endswith(SECOND_ADDRESS_ENDING)
+
+
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """The latest fetch of each address of each city, once. They are picked out without reading any page."""
+    addresses = pages.groupBy(F.lower("city"), _is_second_address())
+    latest = addresses.agg(F.max(F.struct("fetched_at", "page_id")).alias("fetch")).select("fetch.page_id")
+    return only_listed(pages, "page_id", checkpoint(latest), spread_by="page_id").dropDuplicates(["page_id"])
+
+
 def fetch_log(pages: DataFrame) -> DataFrame:
     """All that is needed to choose among the fetches of a city, without the pages themselves."""
     return pages.select(
         "page_id",
         "fetched_at",
         F.lower("city").alias("city"),
-        F.col("url").endswith(SECOND_ADDRESS_ENDING).alias("second_address"),
+        _is_second_address().alias("second_address"),
         is_usable(F.col("html")).alias("usable"),
     )
 

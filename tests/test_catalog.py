@@ -7,7 +7,7 @@ import pytest
 
 from paylens.catalog import JOBS
 from paylens.cli import main
-from tests.tables import read_figures
+from tests.tables import TABLES, read_figures
 
 # Reports that have a row per column, setting or total even when there is nothing to count.
 ROWS_WITHOUT_DATA = {
@@ -39,6 +39,11 @@ def test_every_job_is_listed_and_described(capsys):
         assert job.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+def test_a_folders_tables_are_listed(spark, capsys, empty_source):
+    main(["tables", "--source", empty_source])
+    assert capsys.readouterr().out.split() == sorted(TABLES)
+
+
 def test_nested_settings_change_only_what_they_name(spark, small_source, tmp_path):
     settings = {"study": {"target": {"scaled": True}, "features": {"one_hot": [], "coded": ["team"]}}}
     (tmp_path / "settings.json").write_text(json.dumps(settings))

@@ -9,7 +9,7 @@ from paylens.models.forests import Forest, classify, regress
 from paylens.plans import forests
 from paylens.plans.studies import FIGURES_1_5
 from paylens.settings import SettingsError
-from tests.tables import assert_same_rows, load, r_squared, read_figures
+from tests.tables import assert_same_rows, load, r_squared, read_figures, write_rows
 
 
 def check_statuses(scored: pd.DataFrame) -> None:
@@ -39,6 +39,18 @@ def test_justifiable_pay_and_its_reports(spark, source, tmp_path):
     assert list(read_figures(tmp_path, "importances")) == read_figures(tmp_path, "selection")["selected"]
 
 
+def test_a_modest_difference_between_categories_survives_feature_selection(spark, small_source, tmp_path):
+    salaries = {"Associate": 50_000.0, "Partner": 200_000.0, "Senior Associate": 70_000.0}
+    plain = {"weekly_hours": 35.0, "total_allowances": 0.0, "bonus_annual": 0.0, "commission_annual": 0.0}
+    staff = [
+        plain | {"employee": number, "category": category, "annual_salary": salaries[category]}
+        for number, category in enumerate([*salaries] * 100)
+    ]
+    folder = write_rows(tmp_path, small_source, "staff_1_4", staff)
+    scored = forests.forest_pay_status(spark, folder, forest=Forest(8)).toPandas()
+    np.testing.assert_allclose(scored.predicted, scored.actual)
+
+
 def test_benchmark_learns_from_men_only(spark, source):
     scored = forests.male_benchmark_pay_status(spark, source).toPandas()
     scored = scored.merge(load(source, "staff_extra").drop(columns="gender"))
