@@ -13,8 +13,9 @@ from paylens.catalog import JOBS, SECTIONS
 from paylens.plans.studies import STUDIES
 from paylens.runtime import build_session
 from paylens.settings import SettingsError, Study, require
+from paylens.sources.files import Folder
 from paylens.sources.outputs import Outputs
-from paylens.sources.tables import list_tables
+from paylens.sources.tables import is_database, list_tables
 
 PREVIEW_ROWS = 20
 
@@ -69,6 +70,8 @@ def _run(job: Callable, options: argparse.Namespace) -> None:
         settings["output"] = options.output
 
     spark = build_session(options.master)
+    require(is_database(options.source) or Folder(spark, options.source).exists(), f"{options.source} does not exist")
+    require(not options.output or not Folder(spark, options.output).entries(), f"{options.output} is not empty")
     result = job(spark, options.source, **settings)
     if options.output:
         result = Outputs(spark, options.output, job.__name__).table("result", result)
@@ -81,11 +84,11 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     describe = commands.add_parser("describe", help="show what a job does and its settings")
     run = commands.add_parser("run", help="run a job and show the first rows of its result")
-    tables = commands.add_parser("tables", help="list the tables in a source folder")
+    tables = commands.add_parser("tables", help="list the tables in a source")
     for command in (describe, run):
         command.add_argument("job", help="a name from 'paylens list'")
     for command in (run, tables):
-        command.add_argument("--source", required=True, help="the folder with the input tables")
+        command.add_argument("--source", required=True, help="the folder with the input tables, or a JDBC address")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     run.add_argument("--output", help="a new folder for the result, exports and reports")
     run.add_argument("--store", help="the folder in which loads and streams keep their tables")

@@ -9,9 +9,10 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylens.functions.pay import recode
 from paylens.models.blocks import Blocks, per_row
 from paylens.models.classification import class_names
 from paylens.models.kmeans import starting_centres
@@ -78,8 +79,9 @@ def _block_expectations(mixtures: Mapping[tuple[int, int], Mixture], block: np.n
 
 def _fit_classes(examples: DataFrame, classes: int, seed: int) -> list[Mixture]:
     """The best mixture of each class, from rows whose ``point`` is the class number followed by the variables."""
-    place = F.row_number().over(Window.partitionBy(F.col("point")[0]).orderBy(draw("employee", seed), "employee"))
-    drawn = examples.withColumn("place", place).where(F.col("place") <= START_SAMPLE).collect()
+    number = F.col("point")[0]
+    shares = {label: START_SAMPLE / size for label, size in examples.groupBy(number).count().collect()}
+    drawn = examples.where(draw("employee", seed) < recode(number, shares)).collect()
     drawn = np.array(sorted(row.point for row in drawn))
     moving = {
         (label, components): _start(drawn[drawn[:, 0] == label, 1:], components, seed)

@@ -73,16 +73,23 @@ class Levels:
 
         All small features probe the same broadcast, so the rows are not shuffled for them. ``rows`` may be a stream.
         """
-        keyed = self.table.withColumn("_key", _level_key(F.col("feature"), F.col("level")))
-        shared = F.broadcast(keyed.where(F.col("feature").isin(*self.small)).select("_key", figure))
+        shared = F.broadcast(self._keyed(*self.small).select("_key", figure))
         attached = rows
         for feature in sorted(self.counts, key=lambda name: name in self.small):
             key, name = _level_key(F.lit(feature), level_text(rows, feature)), f"{figure}_{feature}"
             if feature in self.small:
                 attached = attached.join(shared.toDF(f"_{name}", name), key == F.col(f"_{name}"), "left")
             else:
-                own = keyed.where(F.col("feature") == feature)
-                lookup = own.select("_key", F.col(figure).alias(name))
-                key_counts = own.select("_key", F.col("employees").alias("count"))
-                attached = salted_lookup(attached.withColumn("_key", key), lookup, ["_key"], spread_by, key_counts)
+                lookup = self._keyed(feature).select("_key", F.col(figure).alias(name))
+                counts = self._likely_counts(feature) if rows.isStreaming else rows.groupBy(key.alias("_key")).count()
+                attached = salted_lookup(attached.withColumn("_key", key), lookup, ["_key"], spread_by, counts)
         return attached.select(*rows.columns, *[f"{figure}_{feature}" for feature in self.counts])
+
+    def _keyed(self, *features: str) -> DataFrame:
+        own = self.table.where(F.col("feature").isin(*features))
+        return own.withColumn("_key", _level_key(F.col("feature"), F.col("level")))
+
+    def _likely_counts(self, feature: str) -> DataFrame:
+        """A stream cannot be counted ahead. Its levels are taken to be as common as here, and null as all together."""
+        keys = F.array("_key", _level_key(F.lit(feature), F.lit(None)))
+        return self._keyed(feature).select(F.explode(keys).alias("_key"), F.col("employees").alias("count"))

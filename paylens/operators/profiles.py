@@ -24,7 +24,9 @@ def _per_column(rows: DataFrame, columns: Sequence[str], figures: Callable[[Colu
 
 def fill_profile(rows: DataFrame) -> DataFrame:
     """Per column, the table's ``row_count`` and the ``filled_count`` of rows where the column is not null."""
-    return _per_column(rows, rows.columns, lambda value: {"row_count": F.count("*"), "filled_count": F.count(value)})
+    counts = rows.agg(F.count("*").alias("row_count"), F.array(*map(F.count, rows.columns)).alias("filled"))
+    filled = F.explode(F.map_from_arrays(F.lit(rows.columns), "filled")).alias("column_name", "filled_count")
+    return counts.select("row_count", filled).select("column_name", "row_count", "filled_count")
 
 
 def numeric_text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paylens.operators.ordering import place_in_group
 
 _RESOLUTION = 1 << 53
+_CEILINGS = [8.0**-step for step in range(1, 14)]
 
 
 def draw(key: str, seed: int | str) -> Column:
@@ -16,8 +17,15 @@ def draw(key: str, seed: int | str) -> Column:
 
 
 def sample(rows: DataFrame, key: str, size: int, seed: int | str = 0) -> DataFrame:
-    """Exactly ``size`` rows, or all if there are fewer. Each task passes on only its own best ``size``."""
-    return rows.orderBy(draw(key, seed), key).limit(size)
+    """Exactly ``size`` rows, those with the lowest draws, or all if there are fewer.
+
+    A pass over the keys first finds a ceiling that enough draws stay under. Only those rows are then ranked, instead
+    of the best ``size`` of each of many thousand tasks.
+    """
+    number = draw(key, seed)
+    counts = rows.select(number.alias("draw")).agg(*[F.count_if(F.col("draw") < top) for top in _CEILINGS]).first()
+    ceiling = min((top for top, count in zip(_CEILINGS, counts) if count >= size), default=1.0)
+    return rows.where(number < ceiling).orderBy(number, key).limit(size)
 
 
 def in_test_set(key: str, share: float, seed: int | str = 0) -> Column:

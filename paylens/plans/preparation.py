@@ -10,7 +10,7 @@ from paylens.functions.bands import broad_range, narrow_range
 from paylens.operators.features import label_codes, with_target
 from paylens.operators.outliers import flag_outliers, trim, without_probable
 from paylens.operators.sampling import deal_folds, draw, in_test_set, sample
-from paylens.operators.scaling import column_statistics, numeric_columns
+from paylens.operators.scaling import ColumnStatistics, column_statistics, numeric_columns
 from paylens.plans.studies import (
     CENTRAL_90,
     MONTHLY_PAY,
@@ -21,7 +21,7 @@ from paylens.plans.studies import (
     with_figures_and_bands,
 )
 from paylens.settings import Study, Target
-from paylens.sources.outputs import Outputs
+from paylens.sources.outputs import Outputs, read_figures
 from paylens.sources.tables import read_table
 
 # Client a's text columns that models use as inputs.
@@ -76,10 +76,19 @@ def sample_employees(spark: SparkSession, source: str, size: int = 400, seed: in
     return sample(staff, "employee", size, seed)
 
 
-def scale_numeric_columns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Each of client 1.5's figures scaled to [0, 1] and to z-scores. The statistics are kept for new rows."""
+def scale_numeric_columns(
+    spark: SparkSession, source: str, output: str | None = None, statistics_from: str | None = None
+) -> DataFrame:
+    """Each of client 1.5's figures scaled to [0, 1] and to z-scores. The statistics are kept in the output folder.
+
+    To scale new rows as earlier ones were, give that run's output folder as ``statistics_from``.
+    """
     staff = read_table(spark, source, "staff_1_5")
-    statistics = column_statistics(staff, numeric_columns(staff.drop("employee")))
+    if statistics_from:
+        kept = read_figures(spark, statistics_from, "statistics")
+        statistics = {name: ColumnStatistics(**figures) for name, figures in kept.items()}
+    else:
+        statistics = column_statistics(staff, numeric_columns(staff.drop("employee")))
     Outputs(spark, output, "scale_numeric_columns").figures(
         "statistics", {name: found._asdict() for name, found in statistics.items()}
     )

@@ -1,5 +1,7 @@
 """Jobs on the cost of living: from fetched pages to price documents, city comparisons and restated salaries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def page_price_rows(spark: SparkSession, source: str) -> DataFrame:
 
 
 def build_city_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The current prices of each city by category, also written as one JSON document per city.
+    """The current prices of each city by category, also written as one line of JSON per city.
 
     Only each city's chosen page is parsed. Cities for which both addresses were refused are reported. The documents
     are also written as a table, so the output folder can serve as the source of the city comparisons.
@@ -39,7 +41,7 @@ def build_city_documents(spark: SparkSession, source: str, output: str | None =
 
     outputs = Outputs(spark, output, "build_city_documents")
     documents = outputs.table(DOCUMENT_TABLE + TABLE_SUFFIX, to_documents(found, categories))
-    outputs.documents("documents", spread(documents, "city"), by="city")
+    outputs.lines("documents", documents.select("doc"))
     outputs.table("cities_not_found", cities.where(F.col("page_id").isNull()).select("city"))
     return categories
 
@@ -54,10 +56,16 @@ def city_price_table(spark: SparkSession, source: str, output: str | None = None
     return read_prices(spark, source)
 
 
-def compare_all_cities(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """By how many percent each city is dearer than each other, for consumer goods, rent and both."""
+def compare_all_cities(
+    spark: SparkSession, source: str, output: str | None = None, cities: Sequence[str] = ()
+) -> DataFrame:
+    """By how many percent each city is dearer than each other, for consumer goods, rent and both.
+
+    Name some ``cities`` to compare just those, such as the two ends of a relocation.
+    """
     _report_unreadable(spark, source, Outputs(spark, output, "compare_all_cities"))
-    return compare_cities(read_prices(spark, source))
+    prices = read_prices(spark, source)
+    return compare_cities(prices.where(F.col("city").isin([city.lower() for city in cities])) if cities else prices)
 
 
 def compare_city_items(spark: SparkSession, source: str, base_city: str = BASE_CITY) -> DataFrame:

@@ -40,9 +40,9 @@ class Outputs:
         writers = {name: rows.write.options(**CSV_EXPORT) for name, rows in exports.items()}
         concurrently(self._spark, [partial(writer.csv, f"{self.folder}/{name}") for name, writer in writers.items()])
 
-    def documents(self, name: str, documents: DataFrame, by: str) -> None:
-        """Write a text column as one file per value of the column ``by``."""
-        documents.write.partitionBy(by).text(f"{self.folder}/{name}")
+    def lines(self, name: str, texts: DataFrame) -> None:
+        """Write a table of one text column with a line per row."""
+        texts.write.text(f"{self.folder}/{name}")
 
     def figures(self, name: str, figures: Mapping) -> None:
         """Log a few figures and keep them as a JSON file."""

@@ -1,4 +1,4 @@
-"""Parquet tables in a source folder, and small tables of computed figures."""
+"""The tables of a source, and small tables of computed figures."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,20 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paylens.sources.database import Database
 from paylens.sources.files import Folder
+from paylens.sources.stored import StoredTable
 
 TABLE_SUFFIX = ".parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name``, stored as one Parquet file or as a folder of them."""
-    return spark.read.parquet(f"{folder}/{name}{TABLE_SUFFIX}")
+def is_database(source: str) -> bool:
+    return str(source).startswith("jdbc:")
 
 
-def list_tables(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the tables in a folder."""
-    names = [entry.name for entry in Folder(spark, folder).entries()]
-    return [name.removesuffix(TABLE_SUFFIX) for name in names if name.endswith(TABLE_SUFFIX)]
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """The table ``name``: its latest version if a load has stored one in ``source``, else its Parquet file or folder.
+
+    For staff tables, ``source`` may also be the JDBC address of a database.
+    """
+    if is_database(source):
+        return Database(spark, source).read_table(name, key="employee")
+    stored = StoredTable(spark, f"{source}/{name}")
+    if stored.exists():
+        return stored.read().drop("load_action")
+    return spark.read.parquet(f"{source}/{name}{TABLE_SUFFIX}")
+
+
+def list_tables(spark: SparkSession, source: str) -> list[str]:
+    """The names of the tables that ``read_table`` finds in ``source``."""
+    if is_database(source):
+        return Database(spark, source).tables()
+    names = [entry.name for entry in Folder(spark, source).entries()]
+    tables = [name for name in names if name.endswith(TABLE_SUFFIX) or StoredTable(spark, f"{source}/{name}").exists()]
+    return sorted({name.removesuffix(TABLE_SUFFIX) for name in tables})
 
 
 def figures_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

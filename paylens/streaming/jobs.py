@@ -15,7 +15,7 @@ from paylens.operators.equity import gender_pay
 from paylens.operators.peers import peer_means, with_expected_pay
 from paylens.plans.clients import RENAMES_1_4
 from paylens.plans.studies import EXACT_PACKAGE_1_4, PEERS_1_4, with_package
-from paylens.runtime import new_folder
+from paylens.runtime import cached, new_folder
 from paylens.sources.price_pages import choose_pages, fetch_log
 from paylens.sources.schemas import PRICE_PAGE_COLUMNS, extract_table, stored_extract_columns
 from paylens.sources.stored import StoredTable
@@ -39,6 +39,23 @@ def _keep_current(aggregates: DataFrame, folder: str, key: str, pace: Pace) -> D
     return table.read()
 
 
+def _screened(lines: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each line's person columns and, if it is not accepted, the whole line with its reason as ``refused``."""
+    reason = (
+        F.when(F.col("payroll_number").isNull(), "no_payroll_number")
+        .when(F.col("hourly_equivalent").isNull(), "no_hourly_rate")
+        .when(~F.col("listed"), "site")
+    )
+    refused = F.when(reason.isNotNull(), F.struct(*lines.columns, reason.alias("reason"))).alias("refused")
+    return mark_listed(lines, "location", sites, "line_no").select("payroll_number", *PERSON_COLUMNS, refused)
+
+
+def _latest_per_person(lines: DataFrame) -> DataFrame:
+    latest = lines.groupBy("payroll_number").agg(F.max(F.struct(*PERSON_COLUMNS)).alias("line"))
+    annual = rounded(full_time_year(F.col("line.hourly_equivalent")), 2)
+    return latest.select("payroll_number", "line.*", annual.alias("salary_annual_35ft")).fillna({"gender": "Unknown"})
+
+
 def stream_upsert_payroll(spark: SparkSession, source: str, store: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Client a's people as their highest accepted line describes them, however late or often lines arrive.
 
@@ -47,20 +64,12 @@ def stream_upsert_payroll(spark: SparkSession, source: str, store: str | None =
     folder, sites = _job_folder(spark, store, "people_a"), read_table(spark, source, "site_list")
     people = CurrentTable(spark, f"{folder}/table", "payroll_number", newest_by="line_no", most_parts=8)
     set_aside = StoredTable(spark, f"{folder}/set_aside")
-    reason = (
-        F.when(F.col("payroll_number").isNull(), "no_payroll_number")
-        .when(F.col("hourly_equivalent").isNull(), "no_hourly_rate")
-        .when(~F.col("listed"), "site")
-    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = mark_listed(batch, "location", sites, "line_no").withColumn("reason", reason).drop("listed")
-        accepted = lines.where(F.col("reason").isNull()).fillna({"gender": "Unknown"})
-        latest = accepted.groupBy("payroll_number").agg(F.max(F.struct(*PERSON_COLUMNS)).alias("line"))
-        annual = rounded(full_time_year(F.col("line.hourly_equivalent")), 2)
-        people.upsert(latest.select("payroll_number", "line.*", annual.alias("salary_annual_35ft")), batch_id)
-        if set_aside.version.label != (label := f"batch {batch_id}"):
-            set_aside.append(lines.where(F.col("reason").isNotNull()), label)
+        with cached(_screened(batch, sites)) as lines:
+            people.upsert(_latest_per_person(lines.where(F.col("refused").isNull())), batch_id)
+            if set_aside.version.label != (label := f"batch {batch_id}"):
+                set_aside.append(lines.where(F.col("refused").isNotNull()).select("refused.*"), label)
 
     run(_arriving_lines(spark, source, "a", pace).writeStream.foreachBatch(apply), folder, pace)
     return people.read()

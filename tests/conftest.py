@@ -6,18 +6,15 @@ import pytest
 from paylens.runtime import CHECKPOINT_SETTING, build_session
 from tests.tables import write_awkward_tables, write_empty_tables
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
-    # A failed task gets a second attempt, as on a cluster. The tests' many short jobs run faster without the JVM's
-    # optimising compiler.
+    # A failed task gets a second attempt, as on a cluster.
     session = build_session("local[*,2]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={work}/derby.log",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work}/derby.log",
         "spark.sql.warehouse.dir": f"{work}/warehouse",
         CHECKPOINT_SETTING: f"{work}/shared",
     })

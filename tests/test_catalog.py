@@ -59,6 +59,8 @@ def test_nested_settings_change_only_what_they_name(spark, small_source, tmp_pat
         (["pay_rise"], "no such job"),
         (["load_all_clients"], "--store"),
         (["database_table_sync"], "JDBC address"),
+        (["high_earners", "--source", "no such folder"], "does not exist"),
+        (["high_earners", "--output", "."], "is not empty"),
         (["ridge_path", "--settings", '{"study": "1.6"}'], "no standard study"),
         (["equity_report", "--settings", '{"threshold": 1}'], "unknown settings ['threshold']"),
         (["lasso_path", "--settings", '{"study": {"target": {"salary": ""}}}'], "name the salary column"),
@@ -66,5 +68,5 @@ def test_nested_settings_change_only_what_they_name(spark, small_source, tmp_pat
 )
 def test_mistakes_get_a_short_message(spark, capsys, small_source, arguments, complaint):
     with pytest.raises(SystemExit):
-        main(["run", *arguments, "--source", small_source])
+        main(["run", "--source", small_source, *arguments])
     assert complaint in capsys.readouterr().err

@@ -1,11 +1,11 @@
-"""Sketches, densities, samples and folds against exact figures."""
+"""Sketches, densities, samples, folds and scales against exact figures."""
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from paylens.plans import distributions, preparation, quality
-from tests.tables import assert_same_rows, load
+from tests.tables import assert_same_rows, load, write_rows
 
 
 def test_densities_are_close_to_the_exact_kernel_sum(spark, any_source):
@@ -78,3 +78,12 @@ def test_draws_ignore_row_order_and_file_layout(spark, source, tmp_path, as_if_l
     assert_same_rows(job(spark, tmp_path), job(spark, source))
     with pytest.raises(AssertionError):
         assert_same_rows(job(spark, source, seed=1), job(spark, source))
+
+
+def test_new_rows_are_scaled_with_kept_statistics(spark, small_source, tmp_path):
+    preparation.scale_numeric_columns(spark, small_source, tmp_path / "first")
+    newcomer = write_rows(tmp_path / "new", small_source, "staff_1_5", [{"age": 90}])
+    scaled = preparation.scale_numeric_columns(spark, newcomer, statistics_from=tmp_path / "first")
+    found, ages = scaled.where("column_name = 'age'").first(), load(small_source, "staff_1_5").age
+    assert found.min_max == pytest.approx((90 - ages.min()) / (ages.max() - ages.min()))
+    assert found.z_sample == pytest.approx((90 - ages.mean()) / ages.std())

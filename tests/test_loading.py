@@ -7,12 +7,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from paylens.operators.upsert import SchemaMismatch
-from paylens.plans import loading, loading_sql
+from paylens.plans import equity, equity_sql, loading, loading_sql, preparation
 from paylens.plans.clients import IDENTIFYING_X
 from paylens.settings import SettingsError
 from paylens.sources.database import Database
 from paylens.sources.stored import StoredTable
-from paylens.sources.tables import read_table
+from paylens.sources.tables import list_tables, read_table
 from tests.tables import assert_same_rows, load, read_export, read_figures, run_sql, write_rows
 
 
@@ -47,6 +47,13 @@ def test_the_same_extract_loads_once_and_a_new_one_builds_on_it(spark, small_sou
     assert_same_rows(*[table.where("employee > 1").drop("load_action") for table in (second, first)])
 
 
+def test_analyses_read_what_a_load_has_stored(spark, small_source, tmp_path):
+    loaded = loading.load_client_1_4(spark, small_source, tmp_path / "store")
+    loaded.write.parquet(f"{tmp_path}/copy/staff_1_4.parquet")
+    assert list_tables(spark, tmp_path / "store") == ["staff_1_4"]
+    assert_same_rows(*[preparation.package_ranges(spark, tmp_path / name) for name in ("store", "copy")])
+
+
 def test_a_failed_client_is_reported_and_a_restart_completes_the_run(spark, small_source, tmp_path):
     source, store = tmp_path / "source", tmp_path / "store"
     shutil.copytree(small_source, source, copy_function=shutil.copyfile)
@@ -98,6 +105,14 @@ def test_a_database_load_gives_the_same_table_as_a_stored_one(spark, small_sourc
     assert_same_rows(stored.drop("pay_label"), expected.drop_columns("load_action"))
 
 
+def test_analyses_read_staff_from_a_database(spark, small_source):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    staff = read_table(spark, small_source, "staff_1_4")
+    Database(spark, f"{url};create=true").create_table("staff_1_4", staff, "employee")
+    assert list_tables(spark, url) == ["staff_1_4"]
+    assert_same_rows(equity.equity_report(spark, url), run_sql(small_source, equity_sql.EQUITY_FIGURES))
+
+
 def test_a_refused_upsert_changes_nothing(spark, database):
     database.create_table("pay", spark.range(4).selectExpr("id", "1.5D AS rate"), "id")
     with pytest.raises(Py4JJavaError, match="duplicate key"):

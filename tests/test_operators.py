@@ -58,11 +58,23 @@ def test_numbering_has_no_gaps_across_ranges(spark, as_if_large):
     assert_same_rows(place_in_group(rows, ["team"], ["key"], "number").drop("team"), expected.drop(columns="team"))
 
 
+def largest_task(rows) -> int:
+    return max(rows.rdd.glom().map(len).collect())
+
+
 def test_a_large_lookup_spreads_hot_and_null_keys(spark, as_if_large):
     rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     joined = join_lookup(rows, spark.range(20_000).selectExpr("id AS key", "-id AS value"), ["key"], spread_by="id")
     assert_same_rows(joined, rows.withColumn("value", F.expr("if(key < 20000, -key, NULL)")))
-    assert max(joined.rdd.glom().map(len).collect()) < 7000
+    assert largest_task(joined) < 7000
+
+
+def test_a_large_dictionary_spreads_null_and_unseen_levels(spark, as_if_large):
+    dictionary = label_codes(spark.range(1000, 2000).selectExpr("string(id) AS team"), ["team"])
+    team = F.expr("CASE employee % 3 WHEN 0 THEN 'new' WHEN 1 THEN string(1000 + employee % 1000) END")
+    coded = dictionary.attach(spark.range(30_000).toDF("employee").withColumn("team", team), "code")
+    assert coded.where("code_team <=> if(employee % 3 = 1, employee % 1000, NULL)").count() == 30_000
+    assert largest_task(coded) < 7000
 
 
 def test_sparse_columns_are_blanked_from_forty_percent(spark):
