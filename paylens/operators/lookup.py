@@ -14,6 +14,9 @@ BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 10_000
 BYTES_PER_FIELD = 16
 
+# Slices land in partitions at random, so they must be much smaller than a partition for the loads to even out.
+SLICES_PER_PARTITION = 32
+
 
 def row_bytes(table: DataFrame) -> Column:
     """A generous estimate of the memory that a row of numbers, texts and numeric arrays takes."""
@@ -56,20 +59,20 @@ def salted_lookup(
 ) -> DataFrame:
     """A shuffled left join in which no task receives much more than its share of the rows.
 
-    ``key_counts`` gives the expected ``count`` of rows per key. A key with more than one partition's worth is cut
-    into that many slices, and its lookup row is copied to each. What is broadcast is a hash and a number for at
-    most ``HOT_KEYS`` keys; every other key holds less than one in ``HOT_KEYS`` of the rows.
+    ``key_counts`` gives the expected ``count`` of rows per key. The rows of a busy key are cut into slices, and its
+    lookup row is copied to each. What is broadcast is a hash and a number for at most ``HOT_KEYS`` keys;
+    every other key holds less than one in ``HOT_KEYS`` of the rows.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    all_slices = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
     key_hash = F.xxhash64(*keys)
-    counts = checkpoint(key_counts.groupBy(key_hash.alias("_hash")).agg(F.sum("count").alias("count")))
+    counts = checkpoint(key_counts.groupBy(key_hash.alias("_key_hash")).agg(F.sum("count").alias("count")))
     total = counts.agg(F.sum("count")).first()[0] or 1
-    slices = counts.select("_hash", F.ceil(F.col("count") / total * partitions * 4).alias("_slices"))
-    hot = F.broadcast(slices.where(F.col("_slices") > 1).orderBy(F.desc("_slices"), "_hash").limit(HOT_KEYS))
+    slices = counts.select("_key_hash", F.ceil(F.col("count") / total * all_slices).alias("_slices"))
+    hot = F.broadcast(slices.where(F.col("_slices") > 1).orderBy(F.desc("_slices"), "_key_hash").limit(HOT_KEYS))
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
-        sliced = table.join(hot, key_hash == F.col("_hash"), "left").fillna({"_slices": 1})
-        return sliced.withColumn("_salt", salt).drop("_hash", "_slices")
+        sliced = table.join(hot, key_hash == F.col("_key_hash"), "left").fillna({"_slices": 1})
+        return sliced.withColumn("_salt", salt).drop("_key_hash", "_slices")
 
     spread_rows = salted(rows, F.pmod(F.xxhash64(spread_by), F.col("_slices")))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))

@@ -1,6 +1,7 @@
 """How jobs run: what they read and shuffle, and that they survive lost tasks and caches."""
 
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.models.blocks import Blocks, distinct_sample
+from paylens.models.forests import Forest
 from paylens.operators.ordering import number_rows, place_in_group
-from paylens.plans import distributions, equity, neighbours, preparation, prices
+from paylens.plans import distributions, equity, forests, neighbours, preparation, prices
 from paylens.runtime import CHECKPOINT_SETTING, checkpoint, new_folder
 from paylens.sources.files import Folder
+from tests.tables import assert_same_rows
 
 
 @pytest.fixture
@@ -41,6 +44,18 @@ def test_large_tables_pass_through_no_single_task_and_no_cross_join(spark, small
     assert not re.search("SinglePartition|NestedLoop|Cartesian", plan_of(job(spark, small_source)))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [prices.build_city_documents, distributions.pay_density, partial(forests.salary_range_forest, forest=Forest(3))],
+)
+def test_the_way_for_large_tables_gives_the_same_rows(spark, awkward_source, request, job):
+    expected = job(spark, awkward_source).toPandas()
+    request.getfixturevalue("as_if_large")
+    found = job(spark, awkward_source).toPandas()
+    as_text = dict.fromkeys(expected.select_dtypes("object"), str)
+    assert_same_rows(found.astype(as_text), expected.astype(as_text))
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, but each task's first attempt dies after it has passed some of them on."""
 
