@@ -143,7 +143,10 @@ def parallel_analysis(spark: SparkSession, source: str, replicates: int = 5000,
 
 
 def factor_loadings(spark: SparkSession, source: str, output: str | None = None, factor_count: int = 5) -> DataFrame:
-    """Unrotated factor loadings and communalities of the scored table. Their ranges are reported."""
+    """Unrotated factor loadings and communalities of the scored table. Their ranges are reported.
+
+    So are variables whose communality exceeds 1: a sign of more factors than the correlations can support.
+    """
     found, rows = scored_correlations(spark, source), []
     if found.variables:
         loadings = factors.factor_loadings(found.matrix, factor_count)
@@ -151,6 +154,7 @@ def factor_loadings(spark: SparkSession, source: str, output: str | None = None,
         Outputs(spark, output, "factor_loadings").figures("ranges", {
             "loading": [loadings.min(), loadings.max()],
             "communality": [communalities.min(), communalities.max()],
+            "above_one": [name for name, shared in zip(found.variables, communalities) if shared > 1],
         })
         rows = [
             (variable, number, loading, communality)

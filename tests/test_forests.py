@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.models.forests import Forest, classify, regress
+from paylens.models.forests import Forest, classify, held_out_predictions, regress
 from paylens.plans import forests
 from paylens.plans.studies import FIGURES_1_5
 from paylens.settings import SettingsError
@@ -115,6 +115,17 @@ def test_many_valued_features_are_cut_into_intervals_wherever_they_lie(spark):
     assert r_squared(scored.target, scored.predicted) > 0.95
 
 
+def test_a_folds_own_targets_never_reach_the_trees_that_it_shares(spark):
+    rows = spark.range(1200).selectExpr("id AS employee", "array(double(id % 7)) AS features", "id % 6 + 1 AS dealt")
+    plain, spoilt = (
+        held_out_predictions(rows.withColumn("target", F.expr(target)), F.col("dealt"), 6, Forest(9, depth=4))
+        for target in ("features[0]", "if(dealt = 2, 1e6, features[0])")
+    )
+    assert plain.where("abs(predicted - target) < 1e-9").count() == 1200
+    assert_same_rows(*[scored.where("fold = 2").drop("target") for scored in (spoilt, plain)])
+    assert spoilt.where("fold <> 2 AND predicted > 1000").count() == 1000
+
+
 def test_tree_counts_are_checked():
     assert Forest(trees=10_000).trees == 10_000
     with pytest.raises(SettingsError, match="10,000 trees"):
