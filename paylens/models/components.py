@@ -1,4 +1,4 @@
-"""Connected components of a graph whose edges mostly stay inside known blocks, such as cells of space."""
+"""Connected components of a graph of any size and shape."""
 
 import math
 
@@ -7,37 +7,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.runtime import checkpoint
+from paylens.operators.lookup import salted_lookup
+from paylens.runtime import written
 
-BLOCKS_PER_MERGE = 32
+EDGES_PER_BLOCK = 500_000
 
 
-def _label_block(edges: pa.Table) -> pa.Table:
-    """Each node of one block's edges with the lowest node that those edges connect it to."""
-    nodes, ends = np.unique([edges["source"].to_numpy(), edges["target"].to_numpy()], return_inverse=True)
-    roots = np.arange(len(nodes))
-    while not np.array_equal(*(pairs := roots[ends.reshape(2, -1)])):
-        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+def lowest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1, the lowest one that the edges (first, second) connect it to."""
+    roots = np.arange(size)
+    while not np.array_equal(left := roots[first], right := roots[second]):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(roots, jumped := roots[roots]):
             roots = jumped
-    return pa.table({"node": nodes, "root": nodes[roots], "block": np.full(len(nodes), edges["block"][0].as_py())})
+    return roots
+
+
+def _label_block(edges: pa.Table) -> pa.Table:
+    """Each node of one block's edges with the node of lowest rank that those edges connect it to."""
+    both_ranks = np.concatenate([edges["source_rank"], edges["target_rank"]])
+    ranks, places, ends = np.unique(both_ranks, return_index=True, return_inverse=True)
+    nodes = np.concatenate([edges["source"], edges["target"]])[places]
+    roots = lowest_connected(len(nodes), *ends.reshape(2, -1))
+    return pa.table({"node": nodes, "root": nodes[roots], "root_rank": ranks[roots]})
 
 
-def connected_components(edges: DataFrame, blocks: int) -> DataFrame:
-    """(node, root) for every node of the (source, target, block) edges; connected nodes share a root.
+def connected_components(edges: DataFrame, tier: int = 0) -> DataFrame:
+    """(node, root) for every node of the (source, target) edges; connected nodes share a root, which is one of them.
 
-    Each block is contracted on its own. Only the links between its components and those of other blocks go on to
-    the next tier, where neighbouring blocks are taken together, so a few tiers suffice whatever the graph's diameter.
+    Edges are dealt at random into blocks of about ``EDGES_PER_BLOCK``, so a node of any degree overloads no task.
+    Each block is contracted on its own, every node joins the lowest of its roots, and the edges left between those
+    form the next tier. Nodes are ranked afresh in each tier, which removes a steady share of them even on a chain.
     """
-    local = checkpoint(edges.groupBy("block").applyInArrow(_label_block, "node long, root long, block long"))
-    if blocks <= 1:
+    edges = written(edges.select("source", "target").distinct(), "edges")
+    blocks = max(1, math.ceil(edges.count() / EDGES_PER_BLOCK))
+    dealt = edges.withColumns({
+        "source_rank": F.xxhash64(F.lit(tier), "source"),
+        "target_rank": F.xxhash64(F.lit(tier), "target"),
+        "block": F.pmod(F.xxhash64(F.lit(tier), "source", "target"), F.lit(blocks)),
+    })
+    local = written(dealt.groupBy("block").applyInArrow(_label_block, "node long, root long, root_rank long"), "roots")
+    if blocks == 1:
         return local.select("node", "root")
-    anchors = local.groupBy("node").agg(F.min("root").alias("anchor"))
-    bridges = local.join(anchors, "node").where(F.col("root") != F.col("anchor")).select(
-        F.col("root").alias("source"),
-        F.col("anchor").alias("target"),
-        F.floor(F.col("block") / BLOCKS_PER_MERGE).alias("block"),
-    )
-    above = connected_components(bridges.distinct(), math.ceil(blocks / BLOCKS_PER_MERGE))
-    joined = anchors.join(above.withColumnRenamed("node", "anchor"), "anchor", "left")
-    return joined.select("node", F.coalesce("root", "anchor").alias("root"))
+
+    anchors = written(local.groupBy("node").agg(F.min_by("root", "root_rank").alias("root")), "anchors")
+    between = local.select(F.col("node").alias("source"), F.col("root").alias("target"))
+    for end in ("source", "target"):
+        between = _relabelled(between, end, anchors).distinct()
+    above = connected_components(between.where(F.col("source") != F.col("target")), tier + 1)
+    return written(_relabelled(anchors, "root", above), "roots")
+
+
+def _relabelled(pairs: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """The two-column table ``pairs`` with the nodes in ``column`` replaced by their roots, where they have one."""
+    (other,) = set(pairs.columns) - {column}
+    lookup = roots.select(F.col("node").alias(column), F.col("root").alias("label"))
+    found = salted_lookup(pairs, lookup, [column], other, pairs.groupBy(column).count())
+    return found.withColumn(column, F.coalesce("label", column)).drop("label")

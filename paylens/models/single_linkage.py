@@ -36,18 +36,18 @@ def top_split(rows: DataFrame, metric: Metric) -> DataFrame:
 
     index = NeighbourIndex.build(distinct, Search(FIRST_NEIGHBOURS + 1, metric, PLACES))
     near = others_only(index.nearest(index.points.select("id", "point", "cell")), FIRST_NEIGHBOURS)
-    near = checkpoint(near.select(F.col("id").alias("source"), F.col("cell").alias("block"), "neighbours"))
+    near = checkpoint(near.select(F.col("id").alias("source"), "neighbours"))
     gap = _longest(near.select(F.inline(F.slice("neighbours", 1, 1))))
-    edges = near.select("source", "block", F.inline("neighbours")).withColumnRenamed("id", "target")
-    edges = _shorter(edges, gap).select("source", "target", "block").unionByName(_short_steps(index, gap))
-    fragments = _merged(index, index.points.withColumn("tag", F.col("id")), edges)
+    edges = near.select("source", F.inline("neighbours")).withColumnRenamed("id", "target")
+    edges = _shorter(edges, gap).select("source", "target").unionByName(_short_steps(index, gap))
+    fragments = _merged(index.points.withColumn("tag", F.col("id")), edges)
 
     groups, links = fragments, []
     while (exits := _ways_out(index, groups, gap)) is not None:
         links.append(exits)
         gap = max(gap, _longest(exits))
-        groups = _merged(index, groups, exits)
-    groups = _merged(index, fragments, _shorter(stack(links), gap)).select("id", "tag").join(distinct, "id")
+        groups = _merged(groups, exits)
+    groups = _merged(fragments, _shorter(stack(links), gap)).select("id", "tag").join(distinct, "id")
 
     sizes = groups.groupBy("tag").agg(F.sum("copies").alias("size"), F.min("id").alias("first"))
     largest = sizes.orderBy(F.desc("size"), "first").first().tag
@@ -73,15 +73,15 @@ def _short_steps(index: NeighbourIndex, floor: _Length) -> DataFrame:
     steps = index.points.withColumn("last", F.lag(F.struct("id", "point")).over(walk))
     length = _distance(F.col("point"), F.col("last.point"), index.search.metric)
     return steps.where(index.search.slack(length) < floor.rounded).select(
-        F.col("id").alias("source"), F.col("last.id").alias("target"), F.col("cell").alias("block")
+        F.col("id").alias("source"), F.col("last.id").alias("target")
     )
 
 
-def _merged(index: NeighbourIndex, points: DataFrame, edges: DataFrame) -> DataFrame:
+def _merged(points: DataFrame, edges: DataFrame) -> DataFrame:
     """The points after groups that the edges connect have been given one tag."""
     if edges.isEmpty():
         return points
-    roots = checkpoint(connected_components(edges.select("source", "target", "block"), index.tree.cells))
+    roots = connected_components(edges)
     tagged = join_lookup(points, roots.withColumnRenamed("node", "tag"), ["tag"], "id")
     return written(tagged.withColumn("tag", F.coalesce("root", "tag")).drop("root"), "linked-points")
 
@@ -106,13 +106,13 @@ def _ways_out(index: NeighbourIndex, points: DataFrame, floor: _Length) -> DataF
         reaches = checkpoint(members.groupBy("tag").agg(index.search.slack(nearest_member).alias("reach")))
         members = join_lookup(askers, reaches, ["tag"], "id").dropna(subset=["reach"])
         exits = checkpoint(exits.unionByName(_shortest_per_group(index, members)))
-    return exits.select(F.col("tag").alias("source"), "target", F.col("cell").alias("block"), "rounded", "distance")
+    return exits.select(F.col("tag").alias("source"), "target", "rounded", "distance")
 
 
 def _shortest_per_group(index: NeighbourIndex, askers: DataFrame) -> DataFrame:
     """Per ``tag``, the askers' shortest edge to a foreign point, that point as ``found``, and its ``target`` tag."""
-    finds = index.nearest(askers).select("tag", "cell", F.inline("neighbours"))
-    shortest = finds.groupBy("tag").agg(F.min(F.struct("rounded", "distance", "id", "cell")).alias("edge"))
+    finds = index.nearest(askers).select("tag", F.inline("neighbours"))
+    shortest = finds.groupBy("tag").agg(F.min(F.struct("rounded", "distance", "id")).alias("edge"))
     ends = index.points.select("id", F.col("tag").alias("target"), F.col("point").alias("found"))
     return shortest.select("tag", "edge.*").join(ends, "id").drop("id")
 

@@ -67,7 +67,7 @@ def as_if_large(monkeypatch, session_setting):
     monkeypatch.setattr("paylens.models.blocks.MOST_ROWS_PER_TASK", 100)
     monkeypatch.setattr("paylens.models.neighbours.MOST_POINTS_PER_CELL", 40)
     monkeypatch.setattr("paylens.models.neighbours.QUERIES_PER_TASK", 50)
-    monkeypatch.setattr("paylens.models.components.BLOCKS_PER_MERGE", 4)
+    monkeypatch.setattr("paylens.models.components.EDGES_PER_BLOCK", 200)
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 

@@ -116,12 +116,20 @@ def test_one_distinct_point_is_not_split(spark):
 
 
 def test_components_of_long_chains_scattered_over_blocks(spark, as_if_large):
-    edges = spark.range(997).selectExpr("id AS source", "id + 3 AS target", "pmod(xxhash64(id), 20) AS block")
-    found = connected_components(edges, blocks=20).toPandas()
+    edges = spark.range(997).selectExpr("id AS source", "id + 3 AS target")
+    found = connected_components(edges).toPandas()
     assert sorted(found.node) == list(range(1000))
     assert found.root.nunique() == 3 and (found.root % 3 == found.node % 3).all()
 
 
+def test_components_of_a_hub_beside_many_pairs(spark, as_if_large):
+    spokes = spark.range(1, 600).selectExpr("0L AS source", "id AS target")
+    pairs = spark.range(1000, 1600, 2).selectExpr("id AS source", "id + 1 AS target")
+    found = connected_components(spokes.union(pairs).union(pairs)).toPandas()
+    groups = sorted(sorted(group.node) for _, group in found.groupby("root"))
+    assert groups == [list(range(600)), *([node, node + 1] for node in range(1000, 1600, 2))]
+
+
 @pytest.mark.parametrize("linkage, combine", [("complete", np.max), ("average", np.mean)])
 def test_linkage_trees_are_exact_on_few_distinct_points(spark, linkage, combine):
     distinct = np.random.default_rng(0).random((30, 3))
