@@ -7,12 +7,19 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.chat_format import format_conversations
+from paylens.llm.chat_layouts import as_record, canonical_turns, recognise_layouts
 from paylens.llm.decontamination import find_contamination
+from paylens.llm.html_extraction import extract_main_text
 from paylens.llm.language_id import fit_language_profiles, identify_languages
+from paylens.llm.language_model import fit_language_model, score_documents
+from paylens.llm.licenses import scan_licenses
 from paylens.llm.line_dedup import remove_boilerplate
 from paylens.llm.packing import SequenceLimits, pack_examples
+from paylens.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, measure_quality
 from paylens.llm.simhash import near_duplicate_groups
 from paylens.llm.tokens import token_ids
+from paylens.runtime import written
 from paylens.sources.tables import read_table
 
 FOLDS = 5
@@ -25,6 +32,46 @@ def in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)
 
 
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation as training text, with the spans that bear loss."""
+    records = read_table(spark, source, "conversations").withColumn("record", as_record("role", "text"))
+    return format_conversations(canonical_turns(recognise_layouts(records), position="turn"))
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    texts = extract_main_text(read_table(spark, source, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """The log10 probability of every document under a recurrent model trained on all documents outside fold 1."""
+    docs = read_table(spark, source, "documents")
+    model = fit_language_model(docs.where(~in_fold(1)))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", in_fold(1).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """The licences that each document names, and where the three base phrases stand in it."""
+    scanned = scan_licenses(read_table(spark, source, "documents"))
+    labels = [F.array_join(name, ",").alias(name) for name in ("base_labels", "labels")]
+    return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", *labels, "score")
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's measures and verdict, at cutoffs certified to reject at most 5% of a language's good ones."""
+    docs = read_table(spark, source, "documents").select("doc_id", "lang", "text")
+    measured = written(measure_quality(docs).drop("text"), "quality-measures")
+    labels = read_table(spark, source, "labels").groupBy("doc_id").agg((F.max("quality") > 0).alias("is_good"))
+    judged = apply_cutoffs(measured, calibrate_cutoffs(measured.join(labels, "doc_id"), "is_good"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *measures, "base_failed", "kept", failed_rules)
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """The language of every document, learned from the labelled documents outside fold 0."""
     docs = read_table(spark, source, "documents")
