@@ -9,6 +9,7 @@ gets its part of that symbol's probability by its count in the whole training co
 The network has a fixed size. The counts grow with the corpus and stay in a table.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -46,6 +47,7 @@ WEIGHTS_PER_ROW = 4096
 PARTIAL_SCORES = pa.struct({
     "n_tokens": pa.int64(),
     "n_common": pa.int64(),
+    "n_uncommon": pa.int64(),
     "common_log_counts": pa.float64(),
     "symbol_score": pa.float64(),
     "rare_words": pa.list_(pa.binary()),
@@ -125,13 +127,16 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_column: str = "doc
     sums = rare.groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts")
     )
+    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
+    unseen_words = F.col("n_uncommon") - F.coalesce("n_rare", F.lit(0))
     log_counts = F.col("common_log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
+    log_counts += unseen_words * math.log10(SMOOTHING)
     whole_mass = model.tokens + SMOOTHING * (model.distinct + 1)
     return scored.join(sums, "row", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * float(np.log10(whole_mass))).alias("base_score"),
+        n_known.alias("n_known"),
+        (log_counts - F.col("n_tokens") * math.log10(whole_mass)).alias("base_score"),
         (log_counts + F.col("symbol_score")).alias("score"),
     )
 
@@ -239,6 +244,7 @@ def _partial_scores(shared: Broadcast, texts: pa.Array) -> pa.Array:
     return as_struct(
         n_tokens=n_tokens,
         n_common=n_common + int(lexicon.masses[END] > SMOOTHING),
+        n_uncommon=n_tokens - 1 - n_common,
         common_log_counts=per_text(np.append(np.log10(lexicon.counts + SMOOTHING), 0)[places])
         + np.log10(lexicon.masses[END]),
         symbol_score=(per_text(network.log_likelihoods(stream)) - per_text(np.log(lexicon.masses)[stream])) / np.log(10),
