@@ -15,10 +15,9 @@ from paylens.llm.language_id import fit_language_profiles, identify_languages
 from paylens.llm.language_model import fit_language_model, score_documents
 from paylens.llm.licenses import scan_licenses
 from paylens.llm.line_dedup import remove_boilerplate
-from paylens.llm.packing import SequenceLimits, pack_examples
+from paylens.llm.packing import SequenceLimits, pack_texts
 from paylens.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, measure_quality
 from paylens.llm.simhash import near_duplicate_groups
-from paylens.llm.tokens import token_ids
 from paylens.runtime import written
 from paylens.sources.tables import read_table
 
@@ -115,8 +114,7 @@ def packed_documents(spark: SparkSession, source: str, tokenizer_file: str | Non
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """The pieces of (doc_id, text) rows, each ended by id 0, with their ids. A null text is just that end."""
-    examples = docs.select("doc_id", token_ids(docs.sparkSession, "text", tokenizer_file).alias("token_ids"))
-    return pack_examples(examples, SEQUENCE_LIMITS, most_padding=MOST_PADDING).select(
+    return pack_texts(docs, SEQUENCE_LIMITS, tokenizer_file=tokenizer_file, most_padding=MOST_PADDING).select(
         "doc_id",
         "start",
         "length",

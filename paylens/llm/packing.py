@@ -5,8 +5,7 @@ dot-product heuristic: of the examples that still fit, the next is the one whose
 room that is left, with scarce resources weighing more. Each task packs its own rows, so nothing is shuffled.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.batches import as_binary, bounded_runs, byte_lengths, joined_bytes, offsets_of, ranges
-from paylens.llm.tokens import ID_TYPE
+from paylens.llm.batches import as_binary, bounded_runs, byte_lengths, joined_bytes, offsets_of, ranges, sliced
+from paylens.llm.tokens import ID_TYPE, SLICE_BYTES, shared_encoder
 
 # A pool is the set of examples that compete for the same sequences.
 POOL_EXAMPLES = 4096
@@ -50,19 +49,47 @@ def pack_examples(
     Repeated rows and null ids are packed like any other, ties go by a hash of the id, and other columns are ignored.
     The result depends on how rows are partitioned but not on their order, so a repeated task gives the same pieces.
     """
-    capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens or limits.tokens])
-    if capacity.min() < 1 or limits.loss_tokens == 0:
-        raise ValueError("every limit must be at least 1")
     rows = examples.select(
         F.col(id_column).alias("id"),
         F.col(token_ids).alias("token_ids"),
         (F.col(loss_mask) if loss_mask else F.lit(None).cast("binary")).alias("loss_mask"),
     )
-    mixed = rows.sortWithinPartitions(F.xxhash64("id"), "id", "token_ids", "loss_mask")
+    return _packed(rows, iter, limits, most_padding).withColumnRenamed("id", id_column)
+
+
+def pack_texts(
+    docs: DataFrame,
+    limits: SequenceLimits = SequenceLimits(),
+    id_column: str = "doc_id",
+    text: str = "text",
+    tokenizer_file: str | None = None,
+    end_id: int = 0,
+    most_padding: int | None = None,
+) -> DataFrame:
+    """``pack_examples`` for plain texts, each ended by ``end_id``; a null text is just that end.
+
+    The worker that packs also tokenizes, so a task needs one worker and the ids cross to the JVM only once.
+    """
+    new_encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
+
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = new_encoder()
+        for batch in sliced(batches, "text", SLICE_BYTES):
+            ids, masks = encoder.encode(batch["text"]), pa.nulls(len(batch), pa.binary())
+            yield pa.record_batch({"id": batch["id"], "task": batch["task"], "token_ids": ids, "loss_mask": masks})
+
+    rows = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(text).alias("text"))
+    return _packed(rows, tokenized, limits, most_padding).withColumnRenamed("id", id_column)
+
+
+def _packed(rows: DataFrame, as_examples: Callable, limits: SequenceLimits, most_padding: int | None) -> DataFrame:
+    capacity = np.array([*limits[:2], limits.tokens if limits.loss_tokens is None else limits.loss_tokens])
+    if capacity.min() < 1:
+        raise ValueError("every limit must be at least 1")
+    mixed = rows.sortWithinPartitions(F.xxhash64("id"), *rows.columns).withColumn("task", F.spark_partition_id())
     schema = f"""id {rows.schema["id"].dataType.simpleString()}, start long, length long, example_tokens long,
         loss_tokens long, sequence_id long, offset long, token_ids binary, loss_mask binary"""
-    pack = partial(_pack_partition, capacity=capacity, most_padding=most_padding)
-    return mixed.withColumn("task", F.spark_partition_id()).mapInArrow(pack, schema).withColumnRenamed("id", id_column)
+    return mixed.mapInArrow(lambda batches: _pack_partition(as_examples(batches), capacity, most_padding), schema)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:

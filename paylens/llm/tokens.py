@@ -1,12 +1,13 @@
 """Token ids of texts, stored as little-endian unsigned 32-bit integers in a binary column."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -20,23 +21,27 @@ CHUNKS_PER_CALL = 256
 REMEMBERED_CHUNKS = 500_000
 
 
-def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str | None = None, end_id: int = 0) -> Column:
-    """The ids of each whole text, without added special tokens, followed by ``end_id``. Null counts as empty.
+def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None, end_id: int = 0) -> Callable[[], "Encoder"]:
+    """A function with which each task makes its own ``Encoder``.
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library, by default one in the folder ``$TOKENIZER_DIR``. It is
     read where the session runs and broadcast, so executors need no copy.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
     definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    return lambda: Encoder(Tokenizer.from_str(definition.value), end_id)
+
+
+def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str | None = None, end_id: int = 0) -> Column:
+    """The ids of each whole text, without added special tokens, followed by ``end_id``. Null counts as empty."""
+    new_encoder = shared_encoder(spark, tokenizer_file, end_id)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Tokenizer.from_str(definition.value))
+        encoder = new_encoder()
         for texts in batches:
-            for run in bounded_runs(byte_lengths(texts), SLICE_BYTES):
-                yield encoder.encode(texts[run].fill_null("")).cast(pa.binary())
+            yield from (encoder.encode(texts[run]) for run in bounded_runs(byte_lengths(texts), SLICE_BYTES))
 
-    ids = F.arrow_udf(encode, "binary")(F.make_valid_utf8(text))
-    return F.concat(ids, F.lit(np.array([end_id], ID_TYPE).tobytes()))
+    return F.arrow_udf(encode, "binary")(F.make_valid_utf8(text))
 
 
 class Encoder:
@@ -46,18 +51,24 @@ class Encoder:
     into chunks, and the ids of recent chunks are remembered. Other kinds of tokenizer get the texts as they are.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, end_id: int):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._by_chunk = tokenizer, _splits_before_spaces(tokenizer)
         self._chunks = self._chunk_ids = pa.array([], pa.large_binary())
+        self._end = np.array([end_id], ID_TYPE).tobytes()
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_chunk:
-            return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+        if self._by_chunk:
+            ids = self._encode_by_chunk(texts).cast(pa.binary())
+        else:
+            ids = pa.array([self._ids(text or "").tobytes() for text in texts.to_pylist()], pa.binary())
+        return pc.binary_join_element_wise(ids, self._end, b"")
+
+    def _encode_by_chunk(self, texts: pa.Array) -> pa.Array:
         if len(self._chunks) > REMEMBERED_CHUNKS:
             # The chunks that were met first are mostly the common ones.
             self._chunks, self._chunk_ids = (kept[: REMEMBERED_CHUNKS // 2] for kept in (self._chunks, self._chunk_ids))
