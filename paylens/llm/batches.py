@@ -5,11 +5,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Arrow batches of ``BATCH_BYTES``, unless it has a setting of its own.
+
+    Spark's default suits rows of numbers. With texts every batch is full, and each running task keeps several copies
+    of one outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -24,10 +36,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive runs whose sizes add up to ``limit`` at most. An element above the limit stands alone."""
+    """Consecutive runs, each ending with the element that brings its summed size to ``limit``."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        stop = min(len(sizes), int(np.searchsorted(offsets, offsets[start] + limit)))
         yield slice(start, stop)
         start = stop
 
@@ -49,18 +61,31 @@ def as_binary(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most ``limit`` bytes of ``column``, or a single row."""
+    """The same rows in batches that hold ``limit`` bytes of ``column``, and at most one row more."""
     return (batch[run] for batch in batches for run in bounded_runs(byte_lengths(batch[column]), limit))
 
 
+def map_texts(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts. Workers outlive their tasks, so each gives back the memory it used."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
 def over_texts(function: Callable[..., pa.Array], kind: pa.DataType, limit: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function of a text column and any others, which ``function`` receives in bounded slices."""
 
     def apply(*columns: pa.Array) -> pa.Array:
         runs = bounded_runs(byte_lengths(columns[0]), limit)
-        results = (function(*(column[run] for column in columns)).cast(kind) for run in runs)
+        results = [function(*(column[run] for column in columns)).cast(kind) for run in runs]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([pa.array([], kind), *results])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(kind))
 
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.batches import SLICE_BYTES, as_struct, offsets_of, over_texts, ranges, sliced
+from paylens.llm.batches import SLICE_BYTES, as_struct, map_texts, offsets_of, over_texts, ranges, sliced
 from paylens.llm.columns import with_fields
 from paylens.llm.words import AT_NON_LETTERS, Words
 
@@ -61,7 +61,7 @@ def fit_language_profiles(docs: DataFrame, text: str = "text", label: str = "lan
     most_languages = MOST_MODEL_BYTES // (4 * BUCKETS)
     if docs.select(label).distinct().count() > most_languages:
         raise ValueError(f"column {label} holds more than {most_languages} different languages")
-    partial = labelled.mapInArrow(_count_grams, "lang string, bucket int, count long")
+    partial = map_texts(labelled, _count_grams, "lang string, bucket int, count long")
     found = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
 
     sizes = found.group_by("lang").aggregate([("count", "sum")])

@@ -25,7 +25,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.batches import SLICE_BYTES, as_struct, bounded_runs, byte_lengths, offsets_of, over_texts, sliced
+from paylens.llm.batches import as_struct, bounded_runs, byte_lengths, map_texts, offsets_of, over_texts, sliced
 from paylens.llm.gru import END, GatedNetwork
 from paylens.llm.words import AT_WHITE_SPACE, Words
 from paylens.models.blocks import as_lists
@@ -35,8 +35,8 @@ END_TOKEN = b""
 SMOOTHING = 0.5
 ENDING_BYTES = 3
 LONGEST_COMMON_WORD = 64
-STREAM_BYTES = 12 << 20
-COUNTING_BYTES = 8 << 20
+STREAM_BYTES = 10 << 20
+SPLITTING_BYTES = 5 << 20
 
 # A pass over the corpus has rounds, after each of which the tasks' networks are averaged. These are the shares of the
 # documents seen by then: the early rounds are short, because networks that are far apart average badly.
@@ -95,7 +95,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", settings: ModelSetti
     untrained and knows no word.
     """
     texts = docs.select(F.col(text).alias("text"))
-    partial_counts = texts.mapInArrow(_count_words, "word binary, count long")
+    partial_counts = map_texts(texts, _count_words, "word binary, count long")
     word_counts = written(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     tokens, distinct = word_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     lexicon = _lexicon(word_counts, tokens, settings)
@@ -142,7 +142,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_column: str = "doc
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text", COUNTING_BYTES):
+    for batch in sliced(batches, "text", STREAM_BYTES):
         codes, distinct = Words.of(batch["text"], AT_WHITE_SPACE).encoded()
         yield pa.record_batch({
             "word": pa.concat_arrays([distinct, pa.array([END_TOKEN])]),
@@ -196,7 +196,7 @@ class _Tokens(NamedTuple):
 
 def _tokens(texts: pa.Array, lexicon: Lexicon) -> _Tokens:
     streams, places, rare_words = [], [], []
-    for run in bounded_runs(byte_lengths(texts), 2 * SLICE_BYTES):
+    for run in bounded_runs(byte_lengths(texts), SPLITTING_BYTES):
         words = Words.of(texts[run], AT_WHITE_SPACE)
         codes, distinct = words.encoded()
         listed = pc.index_in(distinct, lexicon.words).fill_null(-1).to_numpy()
@@ -211,7 +211,7 @@ def _tokens(texts: pa.Array, lexicon: Lexicon) -> _Tokens:
 def _train_round(texts: DataFrame, lexicon: Lexicon, network: GatedNetwork, squares: np.ndarray, rate: float) -> None:
     """Set the network and ``squares`` to the mean of the tasks' copies, merged slice by slice over the cluster."""
     shared = _broadcast(texts, lexicon, network, squares)
-    copies = texts.mapInArrow(partial(_train_copy, shared, rate), "slice long, tokens double, values array<float>")
+    copies = map_texts(texts, partial(_train_copy, shared, rate), "slice long, tokens double, values array<float>")
     mean = vector_to_array(Summarizer.mean(array_to_vector("values"), F.col("tokens")), "float32")
     slices = copies.groupBy("slice").agg(mean.alias("values")).toArrow().sort_by("slice")
     shared.unpersist()

@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.batches import as_binary, bounded_runs, byte_lengths, joined_bytes, offsets_of, ranges, sliced
+from paylens.llm.batches import (
+    as_binary,
+    bounded_runs,
+    byte_lengths,
+    joined_bytes,
+    map_texts,
+    offsets_of,
+    ranges,
+    sliced,
+)
 from paylens.llm.tokens import ID_TYPE, SLICE_BYTES, shared_encoder
 
 # A pool is the set of examples that compete for the same sequences.
@@ -89,7 +98,7 @@ def _packed(rows: DataFrame, as_examples: Callable, limits: SequenceLimits, most
     mixed = rows.sortWithinPartitions(F.xxhash64("id"), *rows.columns).withColumn("task", F.spark_partition_id())
     schema = f"""id {rows.schema["id"].dataType.simpleString()}, start long, length long, example_tokens long,
         loss_tokens long, sequence_id long, offset long, token_ids binary, loss_mask binary"""
-    return mixed.mapInArrow(lambda batches: _pack_partition(as_examples(batches), capacity, most_padding), schema)
+    return map_texts(mixed, lambda batches: _pack_partition(as_examples(batches), capacity, most_padding), schema)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:
