@@ -36,5 +36,5 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def row_key(*columns: Column | str) -> Column:
-    """A 128-bit hash that stands for the values of ``columns`` in joins. It is never null."""
-    return F.struct(F.xxhash64(*columns).alias("high"), F.xxhash64(F.lit(1), *columns).alias("low"))
+    """A 16-byte hash that stands for the values of ``columns`` in joins. It is never null."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), *columns)), 16, "0") for half in range(2))))

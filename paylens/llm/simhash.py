@@ -79,10 +79,11 @@ def drop_near_duplicates(
         fingerprint(text, shingle_words).alias("fingerprint"),
     )
     groups = _fingerprint_groups(written(prints, "fingerprints"), F.col("rank"), max_distance, shard_size)
-    kept = groups.groupBy("root").agg(F.min("first")["key"].alias(key))
-    # Repeats go before the shuffle, so the join meets each key once and reuses that partitioning.
+    kept = groups.groupBy("root").agg(F.min("first")["key"].alias(key)).select(key)
+    # Repeats go before the shuffle, so the join meets each key once and reuses that partitioning. A semi join would
+    # be moved ahead of that step by the optimizer, and shuffle the texts a second time.
     unique = docs.withColumn(key, row_key(id_column, text)).dropDuplicates([key])
-    return unique.join(kept.hint("merge"), key, "left_semi").drop(key)
+    return unique.join(kept.hint("merge"), key).drop(key)
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
