@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.operators.lookup import salted_lookup
-from paylens.runtime import written
+from paylens.runtime import WorkFolder, written
 
 EDGES_PER_BLOCK = 500_000
 
@@ -39,23 +39,24 @@ def connected_components(edges: DataFrame, tier: int = 0) -> DataFrame:
     Each block is contracted on its own, every node joins the lowest of its roots, and the edges left between those
     form the next tier. Nodes are ranked afresh in each tier, which removes a steady share of them even on a chain.
     """
-    edges = written(edges.select("source", "target").distinct(), "edges")
-    blocks = max(1, math.ceil(edges.count() / EDGES_PER_BLOCK))
-    dealt = edges.withColumns({
-        "source_rank": F.xxhash64(F.lit(tier), "source"),
-        "target_rank": F.xxhash64(F.lit(tier), "target"),
-        "block": F.pmod(F.xxhash64(F.lit(tier), "source", "target"), F.lit(blocks)),
-    })
-    local = written(dealt.groupBy("block").applyInArrow(_label_block, "node long, root long, root_rank long"), "roots")
-    if blocks == 1:
-        return local.select("node", "root")
-
-    anchors = written(local.groupBy("node").agg(F.min_by("root", "root_rank").alias("root")), "anchors")
-    between = local.select(F.col("node").alias("source"), F.col("root").alias("target"))
-    for end in ("source", "target"):
-        between = _relabelled(between, end, anchors).distinct()
-    above = connected_components(between.where(F.col("source") != F.col("target")), tier + 1)
-    return written(_relabelled(anchors, "root", above), "roots")
+    with WorkFolder(edges.sparkSession, "components") as work:
+        edges = work.write(edges.select("source", "target").distinct())
+        blocks = max(1, math.ceil(edges.count() / EDGES_PER_BLOCK))
+        dealt = edges.withColumns({
+            "source_rank": F.xxhash64(F.lit(tier), "source"),
+            "target_rank": F.xxhash64(F.lit(tier), "target"),
+            "block": F.pmod(F.xxhash64(F.lit(tier), "source", "target"), F.lit(blocks)),
+        })
+        roots = dealt.groupBy("block").applyInArrow(_label_block, "node long, root long, root_rank long")
+        if blocks > 1:
+            local = work.write(roots)
+            anchors = work.write(local.groupBy("node").agg(F.min_by("root", "root_rank").alias("root")))
+            between = local.select(F.col("node").alias("source"), F.col("root").alias("target"))
+            for end in ("source", "target"):
+                between = _relabelled(between, end, anchors).distinct()
+            above = connected_components(between.where(F.col("source") != F.col("target")), tier + 1)
+            roots = _relabelled(anchors, "root", above)
+        return written(roots.select("node", "root"), "roots")
 
 
 def _relabelled(pairs: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from paylens.functions.numbers import row_sum
 from paylens.runtime import checkpoint, shuffle_partitions
@@ -19,13 +19,15 @@ SLICES_PER_PARTITION = 32
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """A generous estimate of the memory that a row of numbers, texts and numeric arrays takes."""
+    """A generous estimate of the memory that a row of numbers, texts, structs and arrays of those takes."""
     sizes = [F.lit(BYTES_PER_FIELD * len(table.columns))]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
         elif isinstance(field.dataType, ArrayType):
             sizes.append(F.coalesce(F.array_size(field.name), F.lit(0)) * BYTES_PER_FIELD)
+        if isinstance(getattr(field.dataType, "elementType", field.dataType), StructType):
+            sizes.append(2 * F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)))
     return row_sum(size.cast("long") for size in sizes)
 
 

@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,9 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -64,15 +69,37 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class WorkFolder:
+    """A new folder in the shared one for intermediate tables. It is removed with all of them when the session's
+    process ends, or, used as a context manager, at the end of the block.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._path, self._numbers = spark, new_folder(spark, label), count()
+        self._own = spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        self._system = self._own.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system.mkdirs(self._own)
+        self._system.deleteOnExit(self._own)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._system.delete(self._own, True)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        path = f"{self._path}/{next(self._numbers)}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def written(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` as a Parquet table in the shared folder, for loops that join their last result again.
+    """``rows`` as a Parquet table in the shared folder, for as long as the session lasts.
 
-    A checkpoint would pass on the optimizer's size estimate, which every join multiplies. After a few turns of the
-    loop that number has so many digits that planning takes longer than the work.
+    Unlike a checkpoint, it can be read column by column, and it does not pass on the optimizer's size estimate. Every
+    join multiplies that, so after a few turns of a loop planning would take longer than the work.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return WorkFolder(rows.sparkSession, label).write(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,6 +1,7 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,18 @@ class Folder:
         found = self._system.listStatus(self._child(name)) if self.exists(name) else []
         return sorted(Entry(item.getPath().getName(), item.getLen(), item.getModificationTime()) for item in found)
 
+    def files(self, name: str) -> Iterator[Entry]:
+        """The file ``name``, or all files at any depth under it, each named by its path and in sorted order."""
+        if not self.exists(name):
+            return
+        status = self._system.getFileStatus(self._child(name))
+        if status.isFile():
+            yield Entry(name, status.getLen(), status.getModificationTime())
+            return
+        for item in sorted(self._system.listStatus(self._child(name)), key=lambda item: item.getPath().getName()):
+            path = f"{name}/{item.getPath().getName()}"
+            yield from [Entry(path, item.getLen(), item.getModificationTime())] if item.isFile() else self.files(path)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

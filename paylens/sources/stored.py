@@ -39,7 +39,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"nothing has been stored in {self._path}")
-        return self._spark.read.parquet(*[f"{self._path}/{part}" for part in self.version.parts])
+        return self._read(self.version.parts)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -48,6 +48,16 @@ class StoredTable:
     def append(self, rows: DataFrame, label: str) -> None:
         self._publish(rows, label, kept=self.version.parts)
 
+    def accumulate(self, rows: DataFrame, label: str) -> None:
+        """Append, merging parts as a binary counter carries: n writes leave log n parts and move a row that often."""
+        kept = self.version.parts[: (self.version.number + 1).bit_count() - 1]
+        if merged := self.version.parts[len(kept) :]:
+            rows = rows.unionByName(self._read(merged))
+        self._publish(rows, label, kept)
+
+    def _read(self, parts: Sequence[str]) -> DataFrame:
+        return self._spark.read.parquet(*[f"{self._path}/{part}" for part in parts])
+
     def _publish(self, rows: DataFrame, label: str, kept: Sequence[str]) -> None:
         part = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/{part}")

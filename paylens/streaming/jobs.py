@@ -69,7 +69,7 @@ def stream_upsert_payroll(spark: SparkSession, source: str, store: str | None =
         with cached(_screened(batch, sites)) as lines:
             people.upsert(_latest_per_person(lines.where(F.col("refused").isNull())), batch_id)
             if set_aside.version.label != (label := f"batch {batch_id}"):
-                set_aside.append(lines.where(F.col("refused").isNotNull()).select("refused.*"), label)
+                set_aside.accumulate(lines.where(F.col("refused").isNotNull()).select("refused.*"), label)
 
     run(_arriving_lines(spark, source, "a", pace).writeStream.foreachBatch(apply), folder, pace)
     return people.read()

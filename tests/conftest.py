@@ -23,16 +23,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def source() -> str:
     """A folder with a few thousand rows per table."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_source() -> str:
     """A folder with a few hundred rows per table."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +72,7 @@ def as_if_large(monkeypatch, session_setting):
     monkeypatch.setattr("paylens.models.blocks.FAN_IN", 2)
     monkeypatch.setattr("paylens.models.blocks.MOST_ROWS_PER_TASK", 100)
     monkeypatch.setattr("paylens.models.neighbours.MOST_POINTS_PER_CELL", 40)
+    monkeypatch.setattr("paylens.models.neighbours.MAX_CELLS", 6)
     monkeypatch.setattr("paylens.models.neighbours.QUERIES_PER_TASK", 50)
     monkeypatch.setattr("paylens.models.components.EDGES_PER_BLOCK", 200)
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
