@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.numbers import rounded, without_negative_zero
@@ -14,10 +14,29 @@ from paylens.runtime import checkpoint
 SPARSE_SHARE = 0.4
 
 
-def first_copies(rows: DataFrame, position: str) -> DataFrame:
-    """Of rows that are equal in everything but ``position``, the one with the lowest."""
-    others = [name for name in rows.columns if name != position]
-    return rows.groupBy(*others).agg(F.min(position).alias(position)).select(*rows.columns)
+def _content(rows: DataFrame, position: str) -> Column:
+    return F.struct(*[
+        without_negative_zero(F.col(column)).alias(column) if kind == "double" else column
+        for column, kind in rows.dtypes
+        if column != position
+    ])
+
+
+def first_copies(rows: DataFrame, position: str, carried: Sequence[str] = ()) -> DataFrame:
+    """Of rows that are equal in everything but ``position``, the lowest position, with the ``carried`` columns.
+
+    ``gaps`` has a character for each column of ``rows``, 1 where it is null; see ``is_gap``. The other columns are
+    compared by a 128-bit hash, so they are never shuffled.
+    """
+    gaps = F.concat(*[F.when(F.isnull(name), "1").otherwise("0") for name in rows.columns]).alias("gaps")
+    hashes = [F.xxhash64(F.lit(half), _content(rows, position)).alias(f"_hash_{half}") for half in range(2)]
+    narrow = rows.select(position, *carried, gaps, *hashes)
+    return narrow.groupBy(narrow.columns[1:]).agg(F.min(position).alias(position)).select(position, *carried, "gaps")
+
+
+def is_gap(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` is null, read from the ``gaps`` that ``first_copies`` gives for ``rows``."""
+    return F.substring("gaps", rows.columns.index(column) + 1, 1) == "1"
 
 
 def mark_repeats(rows: DataFrame, position: str, name: str) -> DataFrame:
@@ -25,12 +44,7 @@ def mark_repeats(rows: DataFrame, position: str, name: str) -> DataFrame:
 
     Only hashes are shuffled to find the rows that may have a copy, and only those rows are compared in full.
     """
-    content = [
-        without_negative_zero(F.col(column)).alias(column) if kind == "double" else column
-        for column, kind in rows.dtypes
-        if column != position
-    ]
-    whole = F.struct(*content)
+    whole = _content(rows, position)
     hashed = rows.withColumn("_hash", F.xxhash64(whole))
     shared_hashes = checkpoint(hashed.groupBy("_hash").agg(F.count("*").alias("_alike")).where(F.col("_alike") > 1))
     suspects = join_lookup(hashed, shared_hashes, ["_hash"], position).where(F.col("_alike").isNotNull())
@@ -80,12 +94,13 @@ class NullCounts:
         sparse = self.sparse
         return [name for name in self.nulls if name not in sparse]
 
+    def blanked(self, table: DataFrame) -> DataFrame:
+        """A sparse column stays in place as nulls, so the schema does not depend on the data."""
+        sparse = [field for field in table.schema if field.name in self.sparse]
+        return table.withColumns({field.name: F.lit(None).cast(field.dataType) for field in sparse})
 
-def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Blank those of ``columns`` that are sparse, then drop the rows that lack any of the others.
 
-    A sparse column stays in place as nulls, so the schema does not depend on the data.
-    """
+def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Blank those of ``columns`` that are sparse, then drop the rows that lack any of the others."""
     counts = NullCounts.of(rows, columns)
-    blanks = {name: F.lit(None).cast(rows.schema[name].dataType) for name in counts.sparse}
-    return rows.dropna(subset=counts.required).withColumns(blanks)
+    return counts.blanked(rows.dropna(subset=counts.required))

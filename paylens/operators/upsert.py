@@ -1,11 +1,13 @@
 """Merging rows into a table by key, and stacking tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Widen = Callable[[DataFrame], DataFrame]
+
 
 class SchemaMismatch(ValueError):
     """The rows to load do not have the stored table's columns."""
@@ -18,14 +20,21 @@ def check_schema(stored: DataFrame, incoming: DataFrame, not_loaded: Sequence[st
         raise SchemaMismatch(f"only stored: {sorted(expected - found)}; only incoming: {sorted(found - expected)}")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str, not_loaded: Sequence[str] = ()) -> DataFrame:
+def as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: str, not_loaded: Sequence[str] = (), widen: Widen = as_they_are
+) -> DataFrame:
     """The table after ``incoming`` has replaced or joined its rows, with each row's ``load_action``.
 
     ``key`` is unique and never null on both sides. A replaced row keeps nothing, so its ``not_loaded`` columns
     become null. Stored rows outside the incoming key range are passed through without a shuffle, and if the
     incoming keys fill their range, the stored rows inside it are not read at all but for their key.
+    ``incoming`` may be narrow if ``widen`` adds its other columns, which then take no part in the matching.
     """
-    check_schema(stored, incoming, not_loaded)
+    check_schema(stored, widen(incoming), not_loaded)
     lowest, highest, size = incoming.agg(F.min(key), F.max(key), F.count("*")).first()
     in_range = F.col(key).between(lowest, highest) if size else F.lit(False)
 
@@ -33,7 +42,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, not_loaded: Sequenc
     if not (isinstance(lowest, int) and highest - lowest + 1 == size):
         kept = kept.unionByName(stored.where(in_range).join(incoming.select(key), key, "left_anti"))
     known = stored.where(in_range).select(key, F.lit("updated").alias("load_action"))
-    loaded = incoming.join(known, key, "left").fillna({"load_action": "inserted"})
+    loaded = widen(incoming.join(known, key, "left").fillna({"load_action": "inserted"}))
     return kept.withColumn("load_action", F.lit("kept")).unionByName(loaded, allowMissingColumns=True)
 
 

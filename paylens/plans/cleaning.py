@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators.levels import by_level
 from paylens.plans import clients
-from paylens.runtime import checkpoint, spread
+from paylens.runtime import checkpoint, spread, written
 from paylens.sources.deliveries import route_files, typed_records
 from paylens.sources.extracts import read_extract
 from paylens.sources.outputs import Outputs
@@ -52,7 +52,7 @@ def clean_client_1_5(
 def clean_client_a(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Client a's lines without repeats, foreign sites and gaps, exported whole, without ethnicity and without tax."""
     extract = read_extract(spark, source, "a")
-    cleaned = clients.clean_a(extract, read_table(spark, source, "site_list"))
+    cleaned = written(spread(clients.clean_a(extract, read_table(spark, source, "site_list")), "line_no"), "cleaned-a")
     export = clients.with_amount_markers(cleaned)
     outputs = Outputs(spark, output, "clean_client_a")
     outputs.figures("size", {"before": _size(extract), "after": _size(cleaned)})

@@ -21,7 +21,7 @@ from paylens.operators.peers import (
 )
 from paylens.operators.profiles import rows_at_minimum
 from paylens.operators.quantiles import group_quantiles, ranked_values
-from paylens.plans.clients import clean_a
+from paylens.plans.clients import canonical_a, kept_lines_a
 from paylens.plans.loading import compiled
 from paylens.plans.studies import (
     CENTRAL_90,
@@ -116,7 +116,8 @@ def extract_to_gender_ratio(
     spark: SparkSession, source: str, base_city: str = BASE_CITY, percentiles: Sequence[float] = CENTRAL_90
 ) -> DataFrame:
     """From client a's raw extract to gender pay ratios per division, before and after allowing for cost of living."""
-    cleaned = clean_a(read_extract(spark, source, "a"), read_table(spark, source, "site_list"))
+    needed = ["division", "gender", "hourly_equivalent", "total_bonus_amount"]
+    cleaned = canonical_a(*kept_lines_a(read_extract(spark, source, "a"), read_table(spark, source, "site_list"), needed))
     lines = cleaned.select(F.col("line_no").alias("employee"), "division", "gender", "location", MONTHLY_PAY)
     target = Target(MONTHLY_PAY, location="location", base_city=base_city)
     adjusted = checkpoint(with_target(lines, target, read_prices(spark, source))[0])

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from paylens.models.blocks import Blocks, distinct_sample
 from paylens.models.forests import Forest
 from paylens.operators.ordering import number_rows, place_in_group
-from paylens.plans import distributions, equity, forests, neighbours, preparation, prices
-from paylens.runtime import CHECKPOINT_SETTING, checkpoint, new_folder
+from paylens.plans import cleaning, distributions, equity, forests, loading, neighbours, preparation, prices
+from paylens.runtime import CHECKPOINT_SETTING, WorkFolder, checkpoint, new_folder
 from paylens.sources.files import Folder
 from tests.tables import assert_same_rows
 
@@ -56,6 +56,28 @@ def test_the_way_for_large_tables_gives_the_same_rows(spark, awkward_source, req
     assert_same_rows(found.astype(as_text), expected.astype(as_text))
 
 
+def wide_shuffles(spark, job) -> int:
+    """The number of exchanges that carry the long work patterns, in all the plans that a job runs."""
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList
+
+    def finished() -> dict[int, str]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = executions().takeRight(100)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(latest.apply, range(latest.size()))}
+
+    before = max(finished(), default=-1)
+    job().write.format("noop").mode("append").save()
+    plans = "".join(plan for number, plan in finished().items() if number > before)
+    return len(re.findall(r"ShuffleQueryStage\nOutput .*wp_description", plans))
+
+
+@pytest.mark.parametrize(
+    "job, expected", [(cleaning.clean_client_a, 1), (loading.load_client_a, 1), (equity.extract_to_gender_ratio, 0)]
+)
+def test_client_a_moves_its_wide_rows_once_at_most(spark, small_source, as_if_large, job, expected):
+    assert wide_shuffles(spark, partial(job, spark, small_source)) == expected
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, but each task's first attempt dies after it has passed some of them on."""
 
@@ -98,3 +120,11 @@ def test_working_files_go_to_the_shared_folder(spark):
     kept = checkpoint(spark.range(3))
     assert shared in spark.sparkContext.getCheckpointDir() and new_folder(spark, "store").startswith(shared)
     assert Folder(spark, spark.sparkContext.getCheckpointDir()).entries() and kept.count() == 3
+
+
+def test_a_work_folder_is_freed_after_its_block(spark):
+    shared = Folder(spark, spark.conf.get(CHECKPOINT_SETTING))
+    with WorkFolder(spark, "short-lived") as work:
+        assert work.write(spark.range(3)).count() == 3
+        assert any(entry.name.startswith("short-lived") for entry in shared.entries())
+    assert not any(entry.name.startswith("short-lived") for entry in shared.entries())

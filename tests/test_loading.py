@@ -3,6 +3,7 @@
 import shutil
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -47,6 +48,30 @@ def test_the_same_extract_loads_once_and_a_new_one_builds_on_it(spark, small_sou
     assert_same_rows(*[table.where("employee > 1").drop("load_action") for table in (second, first)])
 
 
+@pytest.mark.parametrize("client, name", [("1.4", "payroll_1_4"), ("x", "staff_a")])
+def test_files_added_or_replaced_deep_inside_a_table_are_loaded(spark, small_source, tmp_path, client, name):
+    rows, month = pq.read_table(f"{small_source}/{name}.parquet"), tmp_path / f"{name}.parquet" / "y=2022" / "m=4"
+    month.mkdir(parents=True)
+    shutil.copyfile(f"{small_source}/staff_1_4.parquet", tmp_path / "staff_1_4.parquet")
+
+    def counts(store: str):
+        return loading.load_all_clients(spark, tmp_path, tmp_path / store, [client]).first()
+
+    loaded = []
+    for file, part in [("p0", rows[:80]), ("p1", rows[80:160]), ("p1", rows[80:])]:
+        pq.write_table(part, month / f"{file}.parquet")
+        loaded.append(counts("store"))
+    assert loaded[0].rows_loaded < loaded[1].rows_loaded < loaded[2].rows_loaded == counts("fresh").rows_loaded
+    assert counts("store") == loaded[2]
+
+
+def test_accumulated_parts_stay_few(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    for batch in range(6):
+        table.accumulate(spark.range(batch, batch + 1), f"batch {batch}")
+    assert len(table.version.parts) == 2 and sorted(row.id for row in table.read().collect()) == list(range(6))
+
+
 def test_analyses_read_what_a_load_has_stored(spark, small_source, tmp_path):
     loaded = loading.load_client_1_4(spark, small_source, tmp_path / "store")
     loaded.write.parquet(f"{tmp_path}/copy/staff_1_4.parquet")
