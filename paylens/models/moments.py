@@ -2,24 +2,46 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.models.blocks import summarise
+from paylens.models.blocks import as_matrix, summarise
+from paylens.operators.features import Encoding
 
 # A column whose range is below this share of its size is constant but for float noise.
 NOISE = 1e-12
 
 
+class SparseScatter:
+    """The cross products about the mean of one-hot slots followed by numbers, without a slots × slots matrix.
+
+    Only the pairs of slots that occur together are kept, and their means are taken out when a product is formed.
+    """
+
+    def __init__(self, size: int, pairs: np.ndarray, counts: np.ndarray, with_numbers: np.ndarray, numbers: np.ndarray):
+        self._size, self._counts, self._with_numbers, self._numbers = size, counts, with_numbers, numbers
+        self._first, self._second, self._together = np.hstack([pairs, pairs[[1, 0, 2]]])
+
+    def diagonal(self) -> np.ndarray:
+        return np.concatenate([self._counts * (1 - self._counts / self._size), self._numbers.diagonal()])
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        of_slots, of_numbers = np.split(vector, [len(self._counts)])
+        slots = self._counts * (of_slots - self._counts @ of_slots / self._size) + self._with_numbers @ of_numbers
+        slots += np.bincount(self._first, self._together * of_slots[self._second], len(slots))
+        return np.concatenate([slots, of_slots @ self._with_numbers + self._numbers @ of_numbers])
+
+
 class Moments(NamedTuple):
     """``scatter`` holds the cross products about the mean, which stay accurate where raw sums would cancel."""
 
     size: int
     mean: np.ndarray
-    scatter: np.ndarray
+    scatter: np.ndarray | SparseScatter
     minimum: np.ndarray
     maximum: np.ndarray
 
@@ -82,3 +104,32 @@ def moments_by(rows: DataFrame, point: Column, splits: Sequence[Column]) -> list
 def moments(rows: DataFrame, point: Column) -> Moments | None:
     """The moments of the array column ``point``; None without rows."""
     return moments_by(rows, point, [F.lit(0)])[0].get(0)
+
+
+def sparse_moments_by(rows: DataFrame, point: Column, encoding: Encoding, split: Column) -> dict[int, Moments]:
+    """The moments of each numbered part of a compact array column, as if it had a value for every slot."""
+    rows = rows.select(split.cast("int").alias("part"), point.alias("point"))
+    (parts,) = moments_by(rows, encoding.numbers("point"), [F.col("part")])
+    if not parts or not encoding.level_slots:
+        return parts
+
+    # Summing about a rough centre keeps large numbers with a small spread from cancelling.
+    centre = pooled(parts.values()).mean
+    offsets = [F.col("point")[encoding.level_columns + place] - value for place, value in enumerate(centre.tolist())]
+    pairs = combinations_with_replacement(encoding.levels("point"), 2)
+    paired = rows.select("*", F.inline(F.array(*[F.struct((a - 1).alias("a"), (b - 1).alias("b")) for a, b in pairs])))
+    sums = F.array(*map(F.sum, offsets)).alias("sums")
+    found = paired.where("a >= 0 AND b >= 0").groupBy("part", "a", "b").agg(F.count("*"), sums).toArrow()
+    numbers, pairs = found["part"].to_numpy(), np.array(found.columns[1:4], np.int64)
+    sums = as_matrix(found["sums"]) if len(found) else np.zeros((0, len(centre)))
+
+    def widened(part: Moments, own: np.ndarray) -> Moments:
+        alone = own & (pairs[0] == pairs[1])
+        counts, with_numbers = np.zeros(encoding.level_slots), np.zeros((encoding.level_slots, len(centre)))
+        counts[pairs[0, alone]], with_numbers[pairs[0, alone]] = pairs[2, alone], sums[alone]
+        with_numbers -= np.outer(counts, part.mean - centre)
+        scatter = SparseScatter(part.size, pairs[:, own & ~alone], counts, with_numbers, part.scatter)
+        lowest, highest = np.append(counts == part.size, part.minimum), np.append(counts > 0, part.maximum)
+        return Moments(part.size, np.append(counts / part.size, part.mean), scatter, lowest, highest)
+
+    return {number: widened(part, numbers == number) for number, part in parts.items()}

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from itertools import compress
+from typing import NamedTuple, Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,24 +19,62 @@ from paylens.operators.profiles import numeric_text_profile
 from paylens.operators.scaling import Scale, min_max_scales, numeric_columns
 from paylens.settings import Features, Target, require
 
-MAX_ONE_HOT_SLOTS = 10_000
+
+class Encoding(NamedTuple):
+    """How to read compact features, which take one entry per column however many levels a column has.
+
+    Each of the first ``level_columns`` entries names the one-hot slot that is set, counting from 1, or is 0 if none
+    is. There are ``level_slots`` such slots in all. The other entries are the values of the slots after those.
+    """
+
+    level_columns: int = 0
+    level_slots: int = 0
+
+    def levels(self, features: str) -> list[Column]:
+        return [F.col(features)[place].cast("int") for place in range(self.level_columns)]
+
+    def numbers(self, features: str) -> Column:
+        return F.slice(features, self.level_columns + 1, F.size(features))
+
+    def dense(self, features: str) -> Column:
+        """The array with a value for every slot."""
+        pieces, done = [], F.lit(0)
+        for level in self.levels(features):
+            mark = F.array_append(F.array_repeat(F.lit(0.0), level - done - 1), F.lit(1.0))
+            pieces.append(F.when(level > 0, mark).otherwise(F.array()))
+            done = F.greatest(done, level)
+        return F.concat(*pieces, F.array_repeat(F.lit(0.0), self.level_slots - done), self.numbers(features))
 
 
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """Employees with their ``target`` and ``features``, beside the columns they came with."""
+    """Employees with their ``target`` and compact ``features``, beside the columns they came with."""
 
     rows: DataFrame
     slots: Sequence[str]
+    encoding: Encoding
     skipped_benefits: Sequence[str]
 
+    @property
+    def dense_rows(self) -> DataFrame:
+        """The rows with a value for every slot in ``features``."""
+        return self.rows.withColumn("features", self.encoding.dense("features"))
+
     def only(self, slots: Sequence[str]) -> Self:
-        """The matrix with just the named slots."""
+        """The matrix with just the named slots, in their present order."""
         require(slots, "no feature was selected")
         unknown = sorted(set(slots) - set(self.slots))
         require(not unknown, f"the features have no slots {unknown}")
-        kept = F.array(*[F.col("features")[self.slots.index(name)] for name in slots])
-        return replace(self, rows=self.rows.withColumn("features", kept), slots=slots)
+        is_kept = np.array(list(map(set(slots).__contains__, self.slots)))
+        of_levels, of_numbers = np.split(is_kept, [self.encoding.level_slots])
+        renumbered = F.from_json(F.lit(str([0, *(np.cumsum(of_levels) * of_levels).tolist()])), "array<double>")
+        features = F.array(
+            *[renumbered[level] for level in self.encoding.levels("features")],
+            *[F.col("features")[self.encoding.level_columns + int(place)] for place in np.flatnonzero(of_numbers)],
+        )
+        encoding = self.encoding._replace(level_slots=int(of_levels.sum()))
+        rows = self.rows.withColumn("features", features)
+        return replace(self, rows=rows, slots=list(compress(self.slots, is_kept)), encoding=encoding)
 
 
 def _require_columns(rows: DataFrame, columns: Sequence[str]) -> None:
@@ -80,15 +120,7 @@ def label_codes(rows: DataFrame, columns: Sequence[str]) -> Levels:
     return levels.coded("level")
 
 
-def _one_hot(code: Column, width: int) -> Column:
-    zero, place = F.lit(0.0), code.cast("int")
-    marked = F.concat(F.array_repeat(zero, place - 1), F.array(F.lit(1.0)), F.array_repeat(zero, width - place))
-    return F.when(code > 0, marked).otherwise(F.array_repeat(zero, width))
-
-
 def _one_hot_slots(dictionary: Levels, columns: Sequence[str]) -> list[str]:
-    width = sum(dictionary.counts[name] for name in columns)
-    require(width <= MAX_ONE_HOT_SLOTS, f"{list(columns)} have {width} levels; use the largest as coded features")
     levels = dictionary.table.where(F.col("feature").isin(*columns) & (F.col("code") > 0)).collect()
     levels.sort(key=lambda row: (columns.index(row.feature), row.code))
     return [f"{row.feature}_{row.level}" for row in levels]
@@ -109,16 +141,17 @@ def feature_matrix(
     values = {name: F.col(name).cast("double") for name in (*features.numeric, "target")}
     values |= {name: scale.apply(values[name]) for name, scale in min_max_scales(rows, scaled).items()}
 
-    parts, slots = [], []
+    slots, slots_before = [], 0
     if features.one_hot or features.coded:
         dictionary = label_codes(rows, [*features.one_hot, *features.coded])
-        rows = dictionary.attach(rows, "code")
+        rows, slots = dictionary.attach(rows, "code"), _one_hot_slots(dictionary, features.one_hot)
         last_code = {name: max(count - 1, 0) for name, count in dictionary.counts.items()}
-        parts = [_one_hot(F.col(f"code_{name}"), last_code[name]) for name in features.one_hot]
-        slots = _one_hot_slots(dictionary, features.one_hot)
+        for name in features.one_hot:
+            values[name] = F.when(F.col(f"code_{name}") > 0, F.col(f"code_{name}") + float(slots_before)).otherwise(0.0)
+            slots_before += last_code[name]
         for name in features.coded:
             values[name] = Scale(0.0, last_code[name] if features.scale_coded else 1.0).apply(F.col(f"code_{name}"))
 
-    plain = [*features.numeric, *features.coded]
-    array = F.concat(*parts, F.array(*[values[name] for name in plain]))
-    return FeatureMatrix(rows.withColumns({"target": values["target"], "features": array}), [*slots, *plain], skipped)
+    rows = rows.withColumns({"target": values["target"], "features": F.array(*map(values.get, features.columns))})
+    encoding = Encoding(len(features.one_hot), len(slots))
+    return FeatureMatrix(rows, [*slots, *features.numeric, *features.coded], encoding, skipped)

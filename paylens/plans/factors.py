@@ -1,5 +1,6 @@
 """Jobs that look for structure in employees' figures: correlations, principal components and factors."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import combinations
@@ -55,31 +56,35 @@ def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     return figures_table(spark, rows, "column_1 string, column_2 string, row_count bigint, correlation double")
 
 
-def _components(fit_on: DataFrame) -> list[tuple[Column, float]]:
-    """The score and variance share of each principal component of the standardised figures."""
-    found = moments(fit_on, as_point(FIGURES_1_5))
+def components(fit_on: DataFrame, variables: Sequence[str], of_sample: bool = False) -> list[tuple[Column, float]]:
+    """The score and variance share of each principal component of the standardised variables.
+
+    They are standardised by their population deviation, or with ``of_sample`` by their sample deviation.
+    """
+    found = moments(fit_on, as_point(variables))
     if not found:
-        return [(F.lit(None).cast("double"), 0.0)] * len(FIGURES_1_5)
+        return [(F.lit(None).cast("double"), 0.0)] * len(variables)
     eigenvalues, axes = factors.principal_axes(found.correlation)
     shares = eigenvalues / (eigenvalues.sum() or 1)
-    return [(factors.projection(FIGURES_1_5, found, axis), float(share)) for axis, share in zip(axes, shares)]
+    axes = axes * math.sqrt(1 - of_sample / found.size)
+    return [(factors.projection(variables, found, axis), float(share)) for axis, share in zip(axes, shares)]
 
 
 def pca_two_components(spark: SparkSession, source: str) -> DataFrame:
     """Every employee on the first two principal components, with their pay label: a map of the workforce."""
     staff = measured_staff_1_5(spark, source)
-    (first, _), (second, _), *_ = _components(staff)
+    (first, _), (second, _), *_ = components(staff, FIGURES_1_5)
     return staff.select("employee", first.alias("pc_1"), second.alias("pc_2"), "pay_label")
 
 
 def pca_retain_variance(spark: SparkSession, source: str, variance: float = 0.95) -> DataFrame:
     """Everyone's scores on the fewest components that keep a share of the variance, fitted on training rows only."""
     staff, is_test = measured_staff_1_5(spark, source), every_nth("employee", 7)
-    components = _components(staff.where(~is_test))
-    kept = 1 + np.searchsorted(np.cumsum([share for _, share in components]), variance)
+    fitted = components(staff.where(~is_test), FIGURES_1_5)
+    kept = 1 + np.searchsorted(np.cumsum([share for _, share in fitted]), variance)
     scores = [
         F.struct(F.lit(number).alias("component"), score.alias("score"), F.lit(share).alias("variance_share"))
-        for number, (score, share) in enumerate(components[:kept], start=1)
+        for number, (score, share) in enumerate(fitted[:kept], start=1)
     ]
     stacked = staff.select("employee", F.inline(F.array(*scores))).where(F.col("variance_share") > 0)
     return stacked.select("employee", "component", is_test.alias("is_test"), "score", "variance_share")
@@ -90,7 +95,7 @@ def pay_range_map(spark: SparkSession, source: str, study: Study = STUDY_1_4) ->
 
     Ranges that lie apart on this map are ones that the features can explain.
     """
-    rows = prepare(spark, source, replace(study, target=replace(study.target, scaled=False))).rows
+    rows = prepare(spark, source, replace(study, target=replace(study.target, scaled=False))).dense_rows
     scores = []
     if found := moments(rows, F.col("features")):
         _, axes = factors.principal_axes(found.scatter)

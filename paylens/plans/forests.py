@@ -10,19 +10,27 @@ from paylens.functions.bands import narrow_range
 from paylens.functions.numbers import as_point
 from paylens.functions.pay import GENDER_CODES, PAY_THRESHOLD, pay_status, recode
 from paylens.models import linear
+from paylens.models.boosting import Boosting
 from paylens.models.classification import accuracy, class_report
-from paylens.models.forests import Forest, classify, regress
+from paylens.models.forests import Forest, Lesson, classify, regress
 from paylens.operators.equity import equity_summary
 from paylens.operators.features import FeatureMatrix
 from paylens.operators.sampling import every_nth, in_test_set
-from paylens.plans.regression import report_fit, report_selection
+from paylens.plans.regression import (
+    COMPARED_FOREST,
+    TEST_EVERY,
+    cross_validate,
+    report_fit,
+    report_selection,
+    stored_matrix,
+)
 from paylens.plans.studies import (
     BENCHMARK_STUDY_EXTRA,
     FIGURES_1_5,
+    GROUP_STUDY_EXTRA,
     PACKAGE_1_4,
     ROLE_STUDY_1_4,
     measured_staff_1_5,
-    prepare,
 )
 from paylens.runtime import checkpoint, concurrently
 from paylens.settings import Study
@@ -30,33 +38,34 @@ from paylens.sources.outputs import Outputs
 from paylens.sources.tables import figures_table
 
 TEST_SHARE = 0.25
-PAY_FOREST = Forest(trees=500)
-RANGE_FOREST = Forest(trees=100, depth=12, subset="sqrt")
+PAY_FOREST = Forest(trees=500, smallest_leaf=5)
+RANGE_FOREST = Forest(trees=100, subset="sqrt")
 RANGE_STUDY = replace(ROLE_STUDY_1_4, target=PACKAGE_1_4)
-LABEL_MODELS = {
-    "tree": Forest(trees=1, smallest_leaf=1, bins=128),
-    "forest": Forest(trees=10, smallest_leaf=1, bins=128, subset="sqrt"),
-}
+LABEL_MODELS = {"tree": Forest(trees=1), "forest": Forest(trees=10, subset="sqrt")}
 
 
-def _judge_pay(
-    matrix: FeatureMatrix, train: Column, test: Column, forest: Forest, threshold: float, outputs: Outputs
-) -> DataFrame:
-    """Add ``actual``, ``predicted`` and ``status`` to all rows, and report the fit and the outcome by gender."""
-    scored, importances = regress(matrix.rows.where(train), matrix.rows, forest)
+def _trains(is_test: Column) -> Column:
+    return F.col("in_group") & ~is_test
+
+
+def _judge_pay(matrix: FeatureMatrix, is_test: Column, forest: Forest, threshold: float, outputs: Outputs) -> DataFrame:
+    """Add ``actual``, ``predicted`` and ``status`` to all rows, and report the fit and the outcome by gender.
+
+    A matrix without slots gives nothing to learn from, so its predictions are null.
+    """
+    lesson = Lesson(_trains(is_test) & F.lit(bool(matrix.slots)), F.lit(True))
+    scored, importances = regress(matrix.rows, [lesson], forest, matrix.encoding)
     scored = checkpoint(scored.drop("features").withColumnRenamed("target", "actual"))
     scored = scored.withColumn("status", pay_status(F.col("actual"), F.col("predicted"), threshold))
-    report_fit(outputs, scored, train=train, test=test, all=F.lit(True))
+    report_fit(outputs, scored, train=_trains(is_test), test=_trains(~is_test), all=F.lit(True))
     outputs.figures("importances", dict(zip(matrix.slots, importances)))
     outputs.table("by_gender", equity_summary(scored))
     return scored
 
 
-def _with_selected_slots(matrix: FeatureMatrix, is_test: Column, outputs: Outputs) -> FeatureMatrix:
-    """Keep the slots that the best lasso or ridge fit selects; all if it selects none."""
-    candidates = linear.selection_candidates(*linear.train_and_test(matrix.rows, is_test))
-    selected = report_selection(outputs, matrix.slots, candidates) if candidates else []
-    return matrix.only(selected) if selected else matrix
+def _selected_slots(matrix: FeatureMatrix, is_test: Column, outputs: Outputs) -> list[str]:
+    sides = linear.train_and_test(matrix.rows.where("in_group"), is_test, matrix.encoding)
+    return report_selection(outputs, matrix.slots, linear.selection_candidates(*sides))
 
 
 def forest_pay_status(
@@ -69,13 +78,14 @@ def forest_pay_status(
 ) -> DataFrame:
     """Each employee's justifiable package from a forest on selected features, and whether they are paid it.
 
-    Reports the selection, R², feature importances, and counts, ratios and totals by gender.
+    Reports the selection, R², feature importances, and counts, ratios and totals by gender. If no feature is
+    selected, all are used, and the report ``features`` says so.
     """
-    matrix, outputs = prepare(spark, source, study), Outputs(spark, output, "forest_pay_status")
-    rows = checkpoint(matrix.rows.select("employee", "gender", "target", "features"))
+    matrix, outputs = stored_matrix(spark, source, study, "gender"), Outputs(spark, output, "forest_pay_status")
     is_test = in_test_set("employee", TEST_SHARE, forest.seed)
-    selected = _with_selected_slots(replace(matrix, rows=rows), is_test, outputs)
-    scored = _judge_pay(selected, ~is_test, is_test, forest, pay_threshold, outputs)
+    selected = _selected_slots(matrix, is_test, outputs)
+    outputs.figures("features", {"used": selected or matrix.slots, "none_selected": not selected})
+    scored = _judge_pay(matrix.only(selected) if selected else matrix, is_test, forest, pay_threshold, outputs)
     return scored.select("employee", "gender", "actual", is_test.alias("is_test"), "predicted", "status")
 
 
@@ -84,21 +94,50 @@ def male_benchmark_pay_status(
     source: str,
     output: str | None = None,
     study: Study = BENCHMARK_STUDY_EXTRA,
-    train_column: str = "gender",
-    train_value: str = "Male",
     forest: Forest = PAY_FOREST,
     pay_threshold: float = PAY_THRESHOLD,
 ) -> DataFrame:
-    """What everyone would earn if paid as one group is, by default the men, and whether they earn that.
+    """What everyone would earn if paid as the study's training group is, by default the men, and whether they do.
 
     Reports R², feature importances, and counts, ratios and totals by gender.
     """
-    matrix, outputs = prepare(spark, source, study), Outputs(spark, output, "male_benchmark_pay_status")
-    in_group, held_out = F.col(train_column).eqNullSafe(train_value), in_test_set("employee", TEST_SHARE, forest.seed)
-    sides = [(in_group & ~held_out).alias("is_train"), (in_group & held_out).alias("is_test")]
-    matrix = replace(matrix, rows=checkpoint(matrix.rows.select("employee", "gender", "target", "features", *sides)))
-    scored = _judge_pay(matrix, F.col("is_train"), F.col("is_test"), forest, pay_threshold, outputs)
-    return scored.select("employee", "gender", "actual", "is_train", "predicted", "status")
+    matrix, outputs = stored_matrix(spark, source, study, "gender"), Outputs(spark, output, "male_benchmark_pay_status")
+    is_test = in_test_set("employee", TEST_SHARE, forest.seed)
+    scored = _judge_pay(matrix, is_test, forest, pay_threshold, outputs)
+    return scored.select("employee", "gender", "actual", _trains(is_test).alias("is_train"), "predicted", "status")
+
+
+def benchmark_group_study(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    study: Study = GROUP_STUDY_EXTRA,
+    forest: Forest = PAY_FOREST,
+    pay_threshold: float = PAY_THRESHOLD,
+    folds: int = 10,
+    repeats: int = 3,
+    boosting: Boosting = Boosting(),
+    compared_forest: Forest = COMPARED_FOREST,
+) -> DataFrame:
+    """A whole study on one group, by default the men: select features, compare regressors, then score everyone.
+
+    The forest learns from the selected features only; with none, nobody gets a prediction. Reports the eight
+    selection fits, the cross-validated comparison on all features, R², and counts, ratios and totals by gender.
+    """
+    matrix, outputs = stored_matrix(spark, source, study, "gender"), Outputs(spark, output, "benchmark_group_study")
+    outputs.table("comparison", cross_validate(matrix, folds, repeats, boosting, compared_forest, forest.seed))
+    is_test = every_nth("employee", TEST_EVERY)
+    selected = _selected_slots(matrix, is_test, outputs)
+    narrowed = matrix.only(selected) if selected else replace(matrix, slots=[])
+    return _judge_pay(narrowed, is_test, forest, pay_threshold, outputs).select(
+        "employee",
+        "gender",
+        "actual",
+        _trains(is_test).alias("is_train"),
+        F.lit(sorted(selected)).cast("array<string>").alias("selected_features"),
+        "predicted",
+        "status",
+    )
 
 
 def salary_range_forest(
@@ -109,9 +148,9 @@ def salary_range_forest(
     forest: Forest = RANGE_FOREST,
 ) -> DataFrame:
     """The salary range of every even employee as learnt from the odd ones. Reports how well each range is found."""
-    matrix, is_test = prepare(spark, source, study), every_nth("employee", 2)
-    rows = checkpoint(matrix.rows.select("employee", "features", narrow_range(F.col("target")).alias("label")))
-    scored = classify(rows.where(~is_test), rows.where(is_test), forest).rows
+    matrix, is_test = stored_matrix(spark, source, study), every_nth("employee", 2)
+    rows, lesson = matrix.rows.withColumn("label", narrow_range(F.col("target"))), Lesson(_trains(is_test), is_test)
+    scored = checkpoint(classify(rows, [lesson], forest, matrix.encoding).rows.drop("features"))
     Outputs(spark, output, "salary_range_forest").table("class_report", class_report(scored))
     return scored.select("employee", F.col("label").alias("actual_range"), F.col("predicted").alias("predicted_range"))
 
@@ -125,7 +164,7 @@ def pay_label_trees(spark: SparkSession, source: str) -> DataFrame:
     )
 
     def ranking(model: str) -> list[tuple]:
-        scored, importances = classify(rows, rows, LABEL_MODELS[model])
+        scored, importances = classify(rows, [Lesson(F.lit(True), F.lit(True))], LABEL_MODELS[model])
         size, correct = scored.agg(F.count("*"), accuracy()).first()
         return [(model, feature, size, importance, correct) for feature, importance in zip(features, importances)]
 

@@ -125,7 +125,7 @@ def split_and_folds(spark: SparkSession, source: str, folds: int = 5, seed: int
 def _published_matrix(spark: SparkSession, source: str, study: Study, outputs: Outputs) -> DataFrame:
     matrix = prepare(spark, source, study)
     outputs.figures("layout", {"slots": matrix.slots, "skipped_benefits": matrix.skipped_benefits})
-    return matrix.rows.select("employee", "target", "features")
+    return matrix.dense_rows.select("employee", "target", "features")
 
 
 def feature_matrix_1_4(

@@ -11,7 +11,7 @@ from paylens.functions.numbers import decimal_number
 from paylens.operators.features import FeatureMatrix, feature_matrix, with_target
 from paylens.operators.peers import norm_columns, peer_means
 from paylens.runtime import spread
-from paylens.settings import Features, Study, Target
+from paylens.settings import Features, Study, Target, require
 from paylens.sources.city_documents import city_prices, read_documents
 from paylens.sources.outputs import read_figures
 from paylens.sources.tables import read_table
@@ -79,6 +79,14 @@ BENCHMARK_STUDY_EXTRA = Study(
     Features(
         numeric=("service_start_date", "pay_point"), coded=("main_band_range",), scale_numeric=False, scale_coded=False
     ),
+    train_column="gender",
+    train_value="Male",
+)
+GROUP_STUDY_EXTRA = replace(
+    BENCHMARK_STUDY_EXTRA,
+    features=Features(
+        one_hot=("main_band_range",), numeric=("service_start_date", "pay_point"), scale_numeric=False, one_hot_nulls=False
+    ),
 )
 
 # Each client's standard study.
@@ -90,9 +98,16 @@ def read_prices(spark: SparkSession, source: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession, source: str, study: Study) -> FeatureMatrix:
-    """The feature matrix of a study. City prices are read only if its target needs them."""
+    """The feature matrix of a study, with ``in_group`` for the rows that models may learn from.
+
+    City prices are read only if the target needs them.
+    """
     prices = read_prices(spark, source) if study.target.location else None
-    matrix = feature_matrix(read_table(spark, source, study.table), study.target, study.features, prices)
+    staff, in_group = read_table(spark, source, study.table), F.lit(True)
+    if study.train_column:
+        require(study.train_column in staff.columns, f"the table lacks the column {study.train_column}")
+        in_group = F.col(study.train_column).eqNullSafe(study.train_value)
+    matrix = feature_matrix(staff.withColumn("in_group", in_group), study.target, study.features, prices)
     return matrix.only(read_figures(spark, study.selection, "selection")["selected"]) if study.selection else matrix
 
 

@@ -1,5 +1,6 @@
 """What a modelling job predicts and from which columns. Incomplete settings are refused when they are made."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,14 @@ class SettingsError(ValueError):
     """The settings of a job are incomplete or do not fit its table."""
 
 
+class UnconvergedFit(UserWarning):
+    """A fit was still moving when it reached its limit of steps."""
+
+
+def warn_unconverged(fit: str, steps: int) -> None:
+    warnings.warn(f"{fit} did not converge within {steps} steps; its last state is used", UnconvergedFit, stacklevel=2)
+
+
 def require(condition: object, message: str) -> None:
     if not condition:
         raise SettingsError(message)
@@ -101,12 +110,17 @@ class Study:
     """A stored table with the target and features to model on it.
 
     ``selection`` may name the output folder of a ``select_features`` run; only the slots chosen there are then used.
+    With ``train_column``, models are fitted and judged only on the rows that have ``train_value`` there, while
+    encoding and scoring still cover everyone.
     """
 
     table: str
     target: Target
     features: Features
     selection: str | None = None
+    train_column: str | None = None
+    train_value: str | None = None
 
     def __post_init__(self):
         require(self.table, "name the table")
+        require(not self.train_column or self.train_value is not None, "train_column needs a train_value")

@@ -5,11 +5,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.models.forests import Forest, classify, held_out_predictions, regress
+from paylens.models.boosting import Boosting
+from paylens.models.forests import Forest, Lesson, classify, regress
+from paylens.models.splits import bootstrap_weights
+from paylens.operators.features import Encoding
 from paylens.plans import forests
 from paylens.plans.studies import FIGURES_1_5
 from paylens.settings import SettingsError
-from tests.tables import assert_same_rows, load, r_squared, read_figures, write_rows
+from tests.tables import assert_same_rows, greedy_tree, load, r_squared, read_figures, write_rows
+
+QUICK_COMPARISON = {"folds": 2, "repeats": 1, "boosting": Boosting(trees=2), "compared_forest": Forest(2)}
+
+
+def everyone() -> list[Lesson]:
+    return [Lesson(F.lit(True), F.lit(True))]
 
 
 def check_statuses(scored: pd.DataFrame) -> None:
@@ -93,15 +102,17 @@ def test_label_trees_beat_the_best_salary_threshold(spark, any_source):
 
 
 def test_votes_add_up_across_waves(spark, monkeypatch):
-    monkeypatch.setattr("paylens.models.forests.FITS_PER_WAVE", 2)
+    monkeypatch.setattr("paylens.models.forests.NODES_PER_WAVE", 25)
+    monkeypatch.setattr("paylens.models.forests.NODE_ROWS", 800)
     rows = spark.range(400).selectExpr(
         "id employee", "array(double(id % 2), 7D) features", "10D * (id % 2) + 5 target", "string(id % 2) label"
     )
-    amounts, importances = regress(rows, rows, Forest(trees=110))
+    amounts, importances = regress(rows, everyone(), Forest(trees=110))
     assert amounts.where("abs(predicted - target) < 1e-9").count() == 400
     assert importances.tolist() == pytest.approx([1, 0])
-    assert classify(rows, rows, Forest(trees=60)).rows.where("predicted = label").count() == 400
-    assert classify(rows.where("label = '1'"), rows, Forest(trees=2)).rows.where("predicted = '1'").count() == 400
+    assert classify(rows, everyone(), Forest(trees=60)).rows.where("predicted = label").count() == 400
+    one_class = [Lesson(F.expr("label = '1'"), F.lit(True))]
+    assert classify(rows, one_class, Forest(trees=2)).rows.where("predicted = '1'").count() == 400
 
 
 def test_many_valued_features_are_cut_into_intervals_wherever_they_lie(spark):
@@ -110,20 +121,99 @@ def test_many_valued_features_are_cut_into_intervals_wherever_they_lie(spark):
         "array(id / 3000, id % 2, pmod(xxhash64(id), 1000), 7) AS features",
         "10 * features[0] + 5 * features[1] + features[2] / 100 AS target",
     )
-    scored = regress(rows.where("employee % 3 > 0"), rows.where("employee % 3 = 0"), Forest(8, bins=8)).rows.toPandas()
+    is_test = F.expr("employee % 3 = 0")
+    scored = regress(rows, [Lesson(~is_test, is_test)], Forest(8, bins=8)).rows.toPandas()
     assert scored.predicted.nunique() <= 8 * 2 * 8
     assert r_squared(scored.target, scored.predicted) > 0.95
 
 
-def test_a_folds_own_targets_never_reach_the_trees_that_it_shares(spark):
-    rows = spark.range(1200).selectExpr("id AS employee", "array(double(id % 7)) AS features", "id % 6 + 1 AS dealt")
-    plain, spoilt = (
-        held_out_predictions(rows.withColumn("target", F.expr(target)), F.col("dealt"), 6, Forest(9, depth=4))
-        for target in ("features[0]", "if(dealt = 2, 1e6, features[0])")
+@pytest.fixture(scope="module")
+def mixed_rows() -> pd.DataFrame:
+    """A column of five levels and two numbers. A third of the rows have the same features."""
+    random = np.random.default_rng(0)
+    features = random.integers(0, [5, 12, 12], (900, 3)).astype(float)
+    features[::3] = features[0]
+    target = 9 * (features[:, 0] == 2) + features[:, 1] * np.sin(features[:, 2]) + random.normal(size=900)
+    return pd.DataFrame({"employee": range(900), "features": list(features), "target": target, "label": target // 4}).astype(
+        {"label": str}
     )
-    assert plain.where("abs(predicted - target) < 1e-9").count() == 1200
-    assert_same_rows(*[scored.where("fold = 2").drop("target") for scored in (spoilt, plain)])
-    assert spoilt.where("fold <> 2 AND predicted > 1000").count() == 1000
+
+
+def test_a_single_tree_is_the_greedy_tree_on_one_hot_slots(spark, mixed_rows):
+    features = np.stack(mixed_rows.features)
+    slots = np.column_stack([np.eye(5)[features[:, 0].astype(int), 1:], features[:, 1:]])
+    for depth in (4, None):
+        scored = regress(spark.createDataFrame(mixed_rows), everyone(), Forest(1, depth), Encoding(1, 4)).rows.toPandas()
+        expected = greedy_tree(slots, mixed_rows.target.to_numpy(), depth or 999)
+        np.testing.assert_allclose(scored.sort_values("employee").predicted, expected, atol=1e-9)
+
+
+@pytest.mark.parametrize("learn, forest", [(regress, Forest(3)), (classify, Forest(3, depth=5, subset="sqrt"))])
+def test_trees_are_the_same_wherever_their_nodes_are_split(spark, mixed_rows, monkeypatch, learn, forest):
+    rows = spark.createDataFrame(mixed_rows)
+    lessons = [Lesson(F.expr("employee % 4 > 0"), F.lit(True)), Lesson(F.expr("employee < 90"), F.expr("employee > 850"))]
+    in_tasks = learn(rows, lessons, forest, Encoding(1, 4))
+    monkeypatch.setattr("paylens.models.forests.NODE_ROWS", 200)
+    by_spark = learn(rows.repartition(3), lessons, forest, Encoding(1, 4))
+    assert_same_rows(in_tasks.rows, by_spark.rows)
+    np.testing.assert_allclose(in_tasks.importances, by_spark.importances)
+
+
+def test_the_bootstrap_draws_employees_one_by_one():
+    weights = bootstrap_weights(5, np.arange(100_000))
+    assert (weights.mean(), weights.var(), np.mean(weights == 0)) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
+    assert abs(np.corrcoef(weights, bootstrap_weights(6, np.arange(100_000)))[0, 1]) < 0.02
+
+
+def test_each_folds_forest_learns_from_all_other_folds_and_never_its_own(spark):
+    rows = spark.range(1200).selectExpr("id AS employee", "array(double(id % 7)) AS features", "id % 6 AS fold")
+    lessons = [Lesson(F.col("fold") != fold, F.col("fold") == fold) for fold in range(6)]
+    spoilt = regress(rows.withColumn("target", F.expr("if(fold = 2, 1e3, features[0])")), lessons, Forest(9)).rows
+    assert spoilt.where("model = fold").count() == spoilt.count() == 1200
+    assert spoilt.where("fold = 2 AND abs(predicted - features[0]) < 1e-9").count() == 200
+    assert spoilt.where("fold <> 2 AND predicted > 100").count() == 1000
+
+
+def test_twelve_thousand_teams(spark, source, tmp_path):
+    staff = pd.concat([load(source, "staff_1_4")] * 6, ignore_index=True)
+    staff.assign(employee=staff.index, team=staff.index.astype(str)).to_parquet(tmp_path / "staff_1_4.parquet")
+    scored = forests.forest_pay_status(spark, tmp_path, tmp_path / "out", forest=Forest(20, smallest_leaf=5)).toPandas()
+    assert len(read_figures(tmp_path / "out", "selection")["fits"][0]["fit"]) > 12_000
+    scored["category"] = staff.category[scored.employee].to_numpy()
+    check_against_group_means(scored[~scored.is_test], scored[scored.is_test], "category")
+    ranges = forests.salary_range_forest(spark, tmp_path, forest=Forest(8, subset="sqrt")).toPandas()
+    assert (ranges.actual_range == ranges.predicted_range).mean() > ranges.actual_range.value_counts(normalize=True).max()
+
+
+def test_a_group_study_selects_compares_and_scores_on_the_men_only(spark, source, tmp_path):
+    staff = load(source, "staff_extra")
+    staff.loc[staff.gender != "Male", "total_allowances"] += 1e6
+    staff.to_parquet(tmp_path / "staff_extra.parquet")
+    scored = forests.benchmark_group_study(spark, source, tmp_path / "out", **QUICK_COMPARISON).toPandas()
+    spoilt = forests.benchmark_group_study(spark, tmp_path, tmp_path / "spoilt", **QUICK_COMPARISON).toPandas()
+    assert_same_rows(*(table[["employee", "predicted"]] for table in (scored, spoilt)))
+    assert_same_rows(*(pd.read_parquet(tmp_path / name / "comparison") for name in ("out", "spoilt")))
+
+    scored = scored.merge(staff.drop(columns="gender"))
+    men = scored[scored.gender == "Male"]
+    assert scored.is_train.equals((scored.gender == "Male") & (scored.employee % 4 != 0))
+    check_statuses(scored)
+    check_against_group_means(men[men.is_train], men[~men.is_train], "main_band_range")
+
+    features = pd.get_dummies(scored[["service_start_date", "pay_point", "main_band_range"]], drop_first=True)
+    centred = features[scored.is_train].astype(float).pipe(lambda own: own - own.mean())
+    report = read_figures(tmp_path / "out", "selection")
+    for fit in report["fits"][4:]:
+        weights = np.linalg.solve(centred.T @ centred + fit["alpha"] * np.eye(len(centred.T)), centred.T @ men.actual[men.is_train])
+        np.testing.assert_allclose([fit["fit"][name] for name in features], weights, rtol=1e-6, atol=1e-6)
+    assert {tuple(names) for names in scored.selected_features} == {tuple(sorted(report["selected"]))}
+
+
+def test_a_group_study_without_test_rows_selects_and_predicts_nothing(spark, small_source, tmp_path):
+    load(small_source, "staff_extra").query("employee % 4 != 0").to_parquet(tmp_path / "staff_extra.parquet", index=False)
+    scored = forests.benchmark_group_study(spark, tmp_path, tmp_path / "out", **QUICK_COMPARISON)
+    assert scored.select("selected_features", "predicted", "status").distinct().collect() == [([], None, None)]
+    assert read_figures(tmp_path / "out", "selection")["selected"] == []
 
 
 def test_tree_counts_are_checked():
