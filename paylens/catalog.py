@@ -14,6 +14,7 @@ from paylens.plans import (
     prices,
     quality,
     regression,
+    reviews,
 )
 from paylens.streaming import jobs as streams
 
@@ -44,6 +45,7 @@ SECTIONS = {
         prices.compare_all_cities,
         prices.compare_city_items,
         prices.cost_of_living_salary,
+        prices.refresh_cost_of_living,
     ),
     "Data quality": (
         quality.stored_column_catalog,
@@ -101,6 +103,7 @@ SECTIONS = {
     "Forests": (
         forests.forest_pay_status,
         forests.male_benchmark_pay_status,
+        forests.benchmark_group_study,
         forests.salary_range_forest,
         forests.pay_label_trees,
     ),
@@ -109,6 +112,7 @@ SECTIONS = {
         networks.neural_loss_history,
         networks.neural_cross_validation,
         networks.pay_attribution,
+        networks.explain_all_employees,
     ),
     "Nearest neighbours": (
         neighbours.knn_pay_label,
@@ -136,9 +140,13 @@ SECTIONS = {
         clusters.kmeans_two_clusters,
         clusters.cluster_silhouette,
         clusters.single_linkage_split,
-        clusters.linkage_tree_cuts,
+        clusters.bisecting_tree_cuts,
         clusters.mixture_discriminant,
     ),
+    "Reviews of the scored table": (
+        reviews.load_score_classify_1_5,
+        reviews.score_and_cluster_1_5,
+    ),
     "Streams": (
         streams.stream_upsert_payroll,
         streams.stream_gender_pay_ratio,

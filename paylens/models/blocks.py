@@ -89,11 +89,14 @@ class Blocks:
 
     Use it as a context manager, which frees the cache. A lost executor's blocks are rebuilt from their lineage.
     ``pack`` may turn each matrix into the arrays that the passes really need, which are then cached instead.
+    A fit whose result depends on how rows are dealt names its own number of ``tasks``.
     """
 
-    def __init__(self, rows: DataFrame, point: Column, key: str = "employee", pack: Callable = np.asarray):
+    def __init__(
+        self, rows: DataFrame, point: Column, key: str = "employee", pack: Callable = np.asarray, tasks: int | None = None
+    ):
         self.size = rows.count()
-        self._tasks = task_count(rows.sparkSession, self.size, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+        self._tasks = tasks or task_count(rows.sparkSession, self.size, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
         dealt = rows.select(F.xxhash64(key).alias("draw"), point.alias("point")).repartition(self._tasks, "draw")
 
         def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,35 +12,21 @@ NO_TAGS = (np.iinfo(np.int64).max, np.iinfo(np.int64).min)
 
 
 class Metric(NamedTuple):
-    """Manhattan (``power`` 1) or Euclidean (2) distance.
-
-    The last ``level_axes`` coordinates are level codes. They count as their one-hot slots would, with code 0 as the
-    level that has no slot, so a column needs one coordinate however many levels it has.
-    """
+    """Manhattan (``power`` 1) or Euclidean (2) distance."""
 
     power: int
-    level_axes: int = 0
 
     def between(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Distances between points that lie along the last axis; the other axes broadcast."""
-        width, total = first.shape[-1], 0.0
-        for axis in range(width):
-            a, b = first[..., axis], second[..., axis]
-            if axis >= width - self.level_axes:
-                total += (a != b) * (np.sign(a) + np.sign(b))
-            else:
-                total += np.square(a - b) if self.power == 2 else np.abs(a - b)
+        total = 0.0
+        for axis in range(first.shape[-1]):
+            gaps = first[..., axis] - second[..., axis]
+            total += np.square(gaps) if self.power == 2 else np.abs(gaps)
         return np.sqrt(total) if self.power == 2 else total
 
-    def capped(self, gaps: np.ndarray) -> np.ndarray:
-        """The least that coordinate gaps can count for: different codes may be as close as 1."""
-        plain = gaps.shape[-1] - self.level_axes
-        gaps[..., plain:] = np.minimum(gaps[..., plain:], 1)
-        return gaps
-
     def to_box(self, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """A distance that no point inside the box can undercut."""
-        gaps = self.capped(np.maximum(np.maximum(low - points, points - high), 0))
+        gaps = np.maximum(np.maximum(low - points, points - high), 0)
         return np.sqrt(np.einsum("ij,ij->i", gaps, gaps)) if self.power == 2 else gaps.sum(axis=1)
 
 
@@ -59,7 +45,7 @@ class CellTree(NamedTuple):
     cell: np.ndarray
 
     @classmethod
-    def grow(cls, points: np.ndarray, leaf_size: int, metric: Metric) -> Self:
+    def grow(cls, points: np.ndarray, leaf_size: int) -> Self:
         """Halve the points along their widest axis until each part has at most ``leaf_size`` or is one point."""
         axes, cuts, uppers, pending = [], [], [], [(points, None)]
         while pending:
@@ -67,7 +53,7 @@ class CellTree(NamedTuple):
             if parent is not None:
                 uppers[parent] = len(uppers)
             axis, cut = 0, 0.0
-            if len(part) > leaf_size and (widths := metric.capped((part - part[0]).std(axis=0))).any():
+            if len(part) > leaf_size and (widths := (part - part[0]).std(axis=0)).any():
                 axis = widths.argmax()
                 values = part[:, axis]
                 cut = max(np.partition(values, len(part) // 2)[len(part) // 2], values[values > values.min()].min())

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from paylens.functions.numbers import row_sum
 from paylens.models.blocks import per_row
 from paylens.models.moments import Moments
+from paylens.settings import warn_unconverged
 
 SINGULAR_BELOW = 1e-10
 FACTOR_STARTS = 24
 FACTOR_TRIAL_STEPS = 250
 FACTOR_FINAL_STEPS = 5000
+FACTOR_TOLERANCE = 1e-7
 
 
 def principal_axes(correlation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +56,7 @@ def _principal_axis_steps(correlation: np.ndarray, communalities: np.ndarray, fa
         eigenvalues, vectors = np.linalg.eigh(correlation * (1 - identity) + communalities[:, None] * identity)
         loadings = (vectors * np.sqrt(np.maximum(eigenvalues, 0))[:, None])[:, :, ::-1][:, :, :factors]
         before, communalities = communalities, np.sum(loadings**2, axis=2)
-        if np.abs(communalities - before).max() < 1e-7:
+        if np.abs(communalities - before).max() < FACTOR_TOLERANCE:
             break
     return loadings
 
@@ -71,6 +73,9 @@ def factor_loadings(correlation: np.ndarray, factors: int, seed: int = 0) -> np.
     trials = _principal_axis_steps(correlation, starts, factors, FACTOR_TRIAL_STEPS)
     best = min(trials, key=lambda trial: squared_residuals(correlation, trial))
     (loadings,) = _principal_axis_steps(correlation, np.sum(best**2, axis=1)[None], factors, FACTOR_FINAL_STEPS)
+    (further,) = _principal_axis_steps(correlation, np.sum(loadings**2, axis=1)[None], factors, 1)
+    if np.abs(np.sum(further**2 - loadings**2, axis=1)).max() >= FACTOR_TOLERANCE:
+        warn_unconverged("the factor analysis", FACTOR_FINAL_STEPS)
     loadings = loadings * np.where(loadings.sum(axis=0) < 0, -1, 1)
     return np.pad(loadings, [(0, 0), (0, factors - loadings.shape[1])])
 

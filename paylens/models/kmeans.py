@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from paylens.models.blocks import Blocks
+from paylens.settings import warn_unconverged
 
 START_SAMPLE = 2048
 START_TRIALS = 3
@@ -97,6 +98,8 @@ def fit_kmeans(blocks: Blocks, starts: Sequence[np.ndarray], order_axis: int, to
             for number, found in latest.items()
             if step == 0 or found.possible_gain > tolerance * found.errors.sum()
         }
+    if moving:
+        warn_unconverged("k-means", MAX_PASSES)
     return list(results.values())
 
 

@@ -1,17 +1,15 @@
-"""Silhouettes and linkage trees without all-pairs distances.
+"""Silhouettes without all-pairs distances.
 
-Both are defined on every pair of rows. Here all rows are first condensed into some hundred tight micro-clusters
+A silhouette is defined on every pair of rows. Here all rows are first condensed into some hundred tight micro-clusters
 (size, mean and variance), which then stand in for their members. With no more distinct points than
 micro-clusters the results are exact.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from paylens.models.blocks import Blocks
-from paylens.models.cells import Metric
 from paylens.models.kmeans import from_sums, nearest_centre, spread_out, squared_distances, sums_about_centres
 
 SEEDS = 512
@@ -24,7 +22,6 @@ def _slots(seeds: np.ndarray, centres: np.ndarray, points: np.ndarray) -> np.nda
 class MicroClusters(NamedTuple):
     """The rows that share both their nearest seed and their nearest centre; ``slots`` lists the pairs that occur."""
 
-    seeds: np.ndarray
     centres: np.ndarray
     slots: np.ndarray
     sizes: np.ndarray
@@ -32,67 +29,28 @@ class MicroClusters(NamedTuple):
     variances: np.ndarray
 
     @classmethod
-    def of(cls, blocks: Blocks, sample: np.ndarray, centres: np.ndarray | None = None, seed: int = 0) -> Self:
+    def of(cls, blocks: Blocks, sample: np.ndarray, centres: np.ndarray, seed: int = 0) -> Self:
         """Condense all rows in one pass. No micro-cluster straddles the k-means clusters around ``centres``."""
         seeds = spread_out(sample, SEEDS, np.random.default_rng(seed))
-        centres = seeds[:1] if centres is None else centres
         anchors = np.repeat(seeds, len(centres), axis=0)
         sums = blocks.sum(lambda points: sums_about_centres(anchors, _slots(seeds, centres, points), points))
         slots = np.flatnonzero(sums[:, 0])
         found = from_sums(anchors[slots], sums[slots])
         variances = found.errors / found.sizes - np.sum((found.means - found.centres) ** 2, axis=1)
-        return cls(seeds, centres, slots, found.sizes, found.means, np.maximum(variances, 0))
+        return cls(centres, slots, found.sizes, found.means, np.maximum(variances, 0))
 
-    @property
-    def by_centre(self) -> np.ndarray:
-        """The grouping that puts each micro-cluster with its k-means centre."""
-        return self.slots % len(self.centres)
-
-    def owners(self, points: np.ndarray) -> np.ndarray:
-        """The micro-cluster of each point."""
-        return np.searchsorted(self.slots, _slots(self.seeds, self.centres, points)).clip(max=len(self.slots) - 1)
-
-    def silhouettes(self, groupings: Sequence[np.ndarray], points: np.ndarray) -> np.ndarray:
-        """Each point's Euclidean silhouette under each grouping of the micro-clusters.
+    def silhouettes(self, points: np.ndarray) -> np.ndarray:
+        """Each point's Euclidean silhouette among the clusters around the centres.
 
         The mean distance to a micro-cluster's members is taken to be their root mean square distance.
         """
         summed = np.sqrt(squared_distances(points, self.means) + self.variances) * self.sizes
-        owners, rows, columns = self.owners(points), np.arange(len(points)), []
-        for grouping in groupings:
-            members = np.eye(grouping.max() + 1)[grouping]
-            own, sizes, totals = grouping[owners], self.sizes @ members, summed @ members
-            inside = totals[rows, own] / np.maximum(sizes[own] - 1, 1)
-            others = np.divide(totals, sizes, out=np.full_like(totals, np.inf), where=sizes > 0)
-            others[rows, own] = np.inf
-            outside = others.min(axis=1)
-            larger = np.maximum(inside, outside)
-            defined = (sizes[own] > 1) & (larger > 0) & np.isfinite(larger)
-            columns.append(np.divide(outside - inside, larger, out=np.zeros(len(points)), where=defined))
-        return np.column_stack(columns)
-
-    def describe(self, grouping: np.ndarray) -> list[tuple[int, np.ndarray, float]]:
-        """The exact size, mean and within-cluster sum of squares of each group."""
-        groups = []
-        for group in range(grouping.max() + 1):
-            sizes, means, variances = (part[grouping == group] for part in (self.sizes, self.means, self.variances))
-            mean = sizes @ means / sizes.sum()
-            groups.append((int(sizes.sum()), mean, float(sizes @ (variances + np.sum((means - mean) ** 2, axis=1)))))
-        return groups
-
-    def tree_cuts(self, linkage: str, metric: Metric, most_groups: int) -> dict[int, np.ndarray]:
-        """The groupings at 1 to ``most_groups`` groups of the 'complete' or 'average' linkage tree, largest first."""
-        gaps = metric.between(self.means[:, None], self.means[None])
-        np.fill_diagonal(gaps, np.inf)
-        roots, sizes, cuts = np.arange(len(gaps)), self.sizes.copy(), {}
-        for count in range(len(gaps), 0, -1):
-            if count <= most_groups:
-                cuts[count] = np.argsort(np.argsort(-sizes, kind="stable"))[roots]
-            if count > 1:
-                kept, gone = pair = list(np.unravel_index(gaps.argmin(), gaps.shape))
-                joined = {"complete": gaps[pair].max(axis=0), "average": np.average(gaps[pair], 0, sizes[pair])}
-                gaps[kept] = gaps[:, kept] = joined[linkage]
-                gaps[gone] = gaps[:, gone] = np.inf
-                sizes[pair] = sizes[pair].sum(), 0
-                roots[roots == gone] = kept
-        return dict(sorted(cuts.items()))
+        members, rows = np.eye(len(self.centres))[self.slots % len(self.centres)], np.arange(len(points))
+        own, sizes, totals = nearest_centre(self.centres, points), self.sizes @ members, summed @ members
+        inside = totals[rows, own] / np.maximum(sizes[own] - 1, 1)
+        others = np.divide(totals, sizes, out=np.full_like(totals, np.inf), where=sizes > 0)
+        others[rows, own] = np.inf
+        outside = others.min(axis=1)
+        larger = np.maximum(inside, outside)
+        defined = (sizes[own] > 1) & (larger > 0) & np.isfinite(larger)
+        return np.divide(outside - inside, larger, out=np.zeros(len(points)), where=defined)

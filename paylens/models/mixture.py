@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from paylens.functions.pay import recode
 from paylens.models.blocks import Blocks, per_row
-from paylens.models.classification import class_names
+from paylens.models.classification import MOST_CLASSES, class_names
 from paylens.models.kmeans import starting_centres
 from paylens.operators.sampling import draw
 from paylens.operators.scaling import standardised_point
+from paylens.settings import warn_unconverged
 
 MOST_COMPONENTS = 5
 START_SAMPLE = 1000
@@ -98,6 +99,8 @@ def _fit_classes(examples: DataFrame, classes: int, seed: int) -> list[Mixture]:
                 likelihoods[key] = likelihood
             if not moving:
                 break
+        else:
+            warn_unconverged("a Gaussian mixture", MAX_PASSES)
     by_bic = sorted(fitted, key=lambda key: fitted[key].bic(likelihoods[key]))
     return [next(fitted[key] for key in by_bic if key[0] == label) for label in range(classes)]
 
@@ -108,9 +111,11 @@ def _verdicts(mixtures: Sequence[Mixture], points: np.ndarray) -> np.ndarray:
     return np.column_stack([scores.argmax(axis=1), posteriors])
 
 
-def discriminate(train: DataFrame, rows: DataFrame, variables: Sequence[str], seed: int = 0) -> DataFrame:
+def discriminate(
+    train: DataFrame, rows: DataFrame, variables: Sequence[str], seed: int = 0, most_classes: int = MOST_CLASSES
+) -> DataFrame:
     """Learn ``label`` on ``train``; add to ``rows`` the ``predicted`` class, its ``posterior`` and ``components``."""
-    names = class_names(train)
+    names = class_names(train, most_classes)
     classes, point = F.lit(names).cast("array<string>"), standardised_point(train, variables)
     mixtures, verdict = [], F.lit(None).cast("array<double>")
     if names:

@@ -32,6 +32,7 @@ QUERIES_PER_STEP = 16_384
 LEAF_POINTS = 96
 
 NEIGHBOURS = "array<struct<rounded: double, id: bigint, distance: double, label: string>>"
+NO_NEIGHBOURS = pa.list_(pa.struct({"rounded": "double", "id": "int64", "distance": "double", "label": "string"}))
 
 
 class Search(NamedTuple):
@@ -50,15 +51,23 @@ def _with_defaults(rows: DataFrame, **defaults: Column) -> DataFrame:
     return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
 
 
+def lowest_copies(points: DataFrame, k: int) -> DataFrame:
+    """Of the rows with the same ``point`` and ``tag``, those with the k lowest ids."""
+    # Leading with the hash lets the sort compare numbers instead of arrays.
+    copies = Window.partitionBy(F.xxhash64("point"), "point", "tag").orderBy("id")
+    return points.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k).drop("copy")
+
+
 class NeighbourIndex:
     """Points (``id``, ``point``, optionally ``label`` and ``tag``) placed in cells, ready to be searched.
 
     A query never finds points with its own ``tag``, which serves to keep folds or clusters apart. Only the cuts and
-    boxes of the cells are broadcast; ``MAX_CELLS`` bounds their number.
+    boxes of the cells are broadcast, and ``MAX_CELLS`` bounds their number. Where that leaves cells too full for one
+    task, each is split into ``shards`` at random, and a query that visits a cell visits all of them.
     """
 
-    def __init__(self, points: DataFrame, search: Search, tree: CellTree | None, width: int):
-        self.search, self.tree, self._width = search, tree, width
+    def __init__(self, points: DataFrame, search: Search, tree: CellTree | None, width: int, shards: int = 1):
+        self.search, self.tree, self._width, self._shards = search, tree, width, shards
         if tree is None:
             return
         self._context = points.sparkSession.sparkContext
@@ -72,12 +81,7 @@ class NeighbourIndex:
     @classmethod
     def build(cls, points: DataFrame, search: Search) -> Self:
         points = _with_defaults(points, label=F.lit(""), tag=F.lit(0))
-        # Leading with the hash lets the sort compare numbers instead of arrays.
-        copies = Window.partitionBy(F.xxhash64("point"), "point", "tag").orderBy("id")
-        ranked = points.select("id", "point", "label", F.col("tag").cast("long")).withColumn(
-            "copy", F.row_number().over(copies)
-        )
-        points = checkpoint(ranked.where(F.col("copy") <= search.k).drop("copy"))
+        points = checkpoint(lowest_copies(points.select("id", "point", "label", F.col("tag").cast("long")), search.k))
         size, width = points.agg(F.count("*"), F.max(F.size("point"))).first()
         if not size:
             return cls(points, search, None, 0)
@@ -85,11 +89,12 @@ class NeighbourIndex:
         cells = min(task_count(points.sparkSession, size, FEWEST_POINTS_PER_CELL, MOST_POINTS_PER_CELL), MAX_CELLS)
         drawn = points.where(draw("id", "cells") < cells * SAMPLE_PER_CELL / size).select("point")
         sample = as_matrix(drawn.toArrow()["point"])
-        return cls(points, search, CellTree.grow(sample, math.ceil(1.4 * len(sample) / cells), search.metric), width)
+        tree = CellTree.grow(sample, math.ceil(1.4 * len(sample) / cells))
+        return cls(points, search, tree, width, shards=math.ceil(size / cells / MOST_POINTS_PER_CELL))
 
     def retagged(self, points: DataFrame, search: Search) -> Self:
         """An index on the same cells, over this one's ``points`` after their tags have changed."""
-        return type(self)(points, search, self.tree, self._width)
+        return type(self)(points, search, self.tree, self._width, self._shards)
 
     def nearest(self, queries: DataFrame, thoroughness: float = 1.0) -> DataFrame:
         """Add ``neighbours``, nearest first, to queries with a unique ``id``, a ``point`` and any other columns.
@@ -100,8 +105,10 @@ class NeighbourIndex:
         if self.tree is None:
             return queries.withColumn("neighbours", F.array().cast(NEIGHBOURS))
         asking = self._located(_with_defaults(queries, tag=F.lit(-1), reach=F.lit(math.inf)))
-        at_home = partial(_search_home, self.search, self._cuts, self._boxes, thoroughness)
+        at_home = partial(_search_home, self.search, self._cuts, self._boxes, self._shards, thoroughness)
+        asking = asking.withColumn("cell", F.col("cell") * self._shards)
         found = checkpoint(self._by_cell(asking, at_home, f"neighbours {NEIGHBOURS}, further array<bigint>"))
+        found = found.withColumn("cell", F.floor(F.col("cell") / self._shards))
 
         unsettled = found.where(F.size("further") > 0)
         visits = unsettled.select("id", "point", "tag", "reach", F.explode("further").alias("cell"))
@@ -119,28 +126,34 @@ class NeighbourIndex:
         return _with_defaults(rows, cell=per_row(lambda points: CellTree(*cuts.value).locate(points), "long", "point"))
 
     def _by_cell(self, queries: DataFrame, search: Callable, added: str) -> DataFrame:
-        """Bring each cell's queries and points together. A cell with very many queries is searched in slices."""
+        """Bring each shard's queries and points together. One with very many queries is searched in slices.
+
+        Here ``cell`` numbers the shards: those of one cell follow one another.
+        """
+        shard = F.col("cell") * self._shards + F.pmod(F.xxhash64("id"), F.lit(self._shards))
         slices = F.broadcast(queries.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("slices")))
         sliced = queries.join(slices, "cell").withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")))
-        copies = self.points.join(slices, "cell").withColumn(
+        copies = self.points.withColumn("cell", shard).join(slices, "cell").withColumn(
             "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
         )
         # Fresh aliases keep the two sides apart for the analyzer when the points are their own queries.
         copies = copies.select(*[F.col(name).alias(name) for name in ("cell", "slice", "id", "point", "label", "tag")])
-        tasks = max(2 * self.tree.cells, shuffle_partitions(queries.sparkSession))
+        tasks = max(2 * self.tree.cells * self._shards, shuffle_partitions(queries.sparkSession))
         left, right = (side.repartition(tasks, "cell", "slice").groupBy("cell", "slice") for side in (sliced, copies))
         schema = StructType([*sliced.schema, *StructType.fromDDL(added)])
         return left.cogroup(right).applyInArrow(lambda asked, points: search(asked, points), schema)
 
 
 def _search_home(
-    search: Search, cuts: Broadcast, boxes: Broadcast, thoroughness: float, queries: pa.Table, points: pa.Table
+    search: Search, cuts: Broadcast, boxes: Broadcast, shards: int, thoroughness: float, queries: pa.Table, points: pa.Table
 ) -> pa.Table:
-    """Search the queries' own cell and list the ``further`` cells that may hold nearer points."""
+    """Search the first shard of the queries' own cell and list the ``further`` shards that may hold nearer points."""
     found = _search_cell(search, queries, points)
     extents = Extents(CellTree(*cuts.value), *boxes.value)
     reach = found["reach"].to_numpy() * thoroughness
-    visits = dict(extents.near(as_matrix(found["point"]), found["tag"].to_numpy(), reach, search.metric))
+    near = extents.near(as_matrix(found["point"]), found["tag"].to_numpy(), reach, search.metric)
+    visits = {cell * shards + shard: asking for cell, asking in near for shard in range(shards)}
+    visits |= {queries["cell"][0].as_py() + shard: np.arange(len(found)) for shard in range(1, shards)}
     visitors = np.concatenate([np.zeros(0, np.intp), *visits.values()])
     cells = np.repeat(np.array(list(visits), np.int64), [len(asking) for asking in visits.values()])
     further = as_lists(cells[np.argsort(visitors)], np.bincount(visitors, minlength=len(found)))
@@ -149,6 +162,8 @@ def _search_home(
 
 def _search_cell(search: Search, queries: pa.Table, points: pa.Table) -> pa.Table:
     """Add each query's ``neighbours`` among the points, and lower its ``reach`` to what the k-th of them allows."""
+    if not len(points):
+        return queries.append_column("neighbours", pa.array([[]] * len(queries), NO_NEIGHBOURS))
     points = points.sort_by("id").combine_chunks()
     origins, targets = as_matrix(queries["point"]), as_matrix(points["point"])
     reach = queries["reach"].to_numpy().copy()
@@ -171,7 +186,7 @@ def _closest(
     search: Search, origins: np.ndarray, own_tags: np.ndarray, reach: np.ndarray, targets: np.ndarray, tags: np.ndarray
 ) -> np.ndarray:
     """Each origin's k best targets as rounded distance + i × position, which sorts by one and then the other."""
-    tree = CellTree.grow(targets, LEAF_POINTS, search.metric)
+    tree = CellTree.grow(targets, LEAF_POINTS)
     leaves = members_by_cell(tree.locate(targets))
     boxes = {
         leaf: (targets[members].min(axis=0), targets[members].max(axis=0), tags[members].min(), tags[members].max())

@@ -1,10 +1,13 @@
-"""Regression networks with one hidden layer, trained by local Adam steps and periodic averaging.
+"""Regression networks with one hidden layer, trained by local Adam steps and averaging.
 
-Every task trains a copy on its own random share of the rows for a few epochs; the copies are then averaged,
-weighted by their rows. Several networks, such as the folds of a cross-validation, share each pass.
+Several copies each take one epoch on their own random share of the rows, and are then averaged, weighted by their
+rows. The shares depend on the employees and the settings only, so a seed gives the same network on any cluster.
+Several networks, such as the folds of a cross-validation, share each pass.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -13,17 +16,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.models.blocks import Blocks
+from paylens.settings import require
 
 HIDDEN_UNITS = 144
 INITIAL_DEVIATION = 0.05
-EPOCHS_PER_PASS = 5
-LEARNING_RATE = 0.002
 ADAM_DECAYS = (0.9, 0.999)
-STEPS_PER_EPOCH = 24
-BATCH_ROWS = (16, 256)
 SCORING_ROWS = 8192
 
 
+@dataclass(frozen=True)
+class Training:
+    """How networks are trained.
+
+    Attributes:
+        batch_rows: The rows behind each Adam step of a copy.
+        learning_rate: Adam's step size.
+        copies: The number of copies that are averaged after each epoch.
+        most_rows_per_copy: A table with more rows per copy than this gets more copies, so that each fits in a task.
+    """
+
+    batch_rows: int = 16
+    learning_rate: float = 0.004
+    copies: int = 8
+    most_rows_per_copy: int = 500_000
+    seed: int = 0
+
+    def __post_init__(self):
+        require(min(self.batch_rows, self.copies, self.most_rows_per_copy) >= 1, "batches and copies need some rows")
+
+
 class Network(NamedTuple):
     """All weights in one vector, of which the layers are views."""
 
@@ -55,38 +76,47 @@ class Trained(NamedTuple):
 
 
 class _State(NamedTuple):
-    """The weights after each of the latest epochs, and Adam's running moments and step count."""
+    """The weights, and Adam's running moments and step count."""
 
-    epochs: np.ndarray
+    weights: np.ndarray
     first_moment: np.ndarray
     second_moment: np.ndarray
     steps: float
 
 
 def train_networks(
-    rows: DataFrame, fold: Column, courses: Sequence[Course], epochs: int, patience: int | None = None, seed: int = 0
+    rows: DataFrame,
+    fold: Column,
+    courses: Sequence[Course],
+    epochs: int,
+    patience: int | None = None,
+    training: Training = Training(),
 ) -> list[Trained]:
     """Train one network per course to predict ``target`` from ``features``.
 
     With ``patience``, a network stops once so many epochs in a row have brought no new lowest held-out error.
+    Each pass scores the weights that the last epoch ended with, and trains the next.
     """
-    states = {number: _initial_state(len(course.slots), seed) for number, course in enumerate(courses)}
-    results = [Trained(Network(state.epochs[-1]), []) for state in states.values()]
+    states = {number: _initial_state(len(course.slots), training.seed) for number, course in enumerate(courses)}
+    results = [Trained(Network(state.weights), []) for state in states.values()]
     point = F.concat(F.array(F.col("target"), fold), "features").cast("array<float>")
-    with Blocks(rows, point) as blocks:
+    copies = max(training.copies, math.ceil(rows.count() / training.most_rows_per_copy))
+    with Blocks(rows, point, tasks=copies) as blocks:
         done = 0
         while states and blocks.size:
-            more = min(EPOCHS_PER_PASS, epochs - done)
-            scored = (EPOCHS_PER_PASS if done else 0) if patience else (0 if more else 1)
+            is_last = done == epochs
+            is_scored = is_last or bool(patience and done)
             work = [(courses[number], state) for number, state in states.items()]
-            outcomes = blocks.sum_by_task(partial(_local_pass, work, scored, more, (seed, done)))
+            outcomes = blocks.sum_by_task(partial(_local_pass, work, training, is_scored, None if is_last else done))
             for (number, state), (sizes, errors, weighted_state) in zip(list(states.items()), outcomes):
-                results[number] = _recorded(results[number], _last(state.epochs, scored), sizes, errors, patience)
-                if not more or _out_of_patience(results[number].losses, patience):
+                if is_scored:
+                    losses = tuple(total / size if size else None for total, size in zip(errors, sizes))
+                    results[number] = Trained(Network(state.weights), [*results[number].losses, losses])
+                if is_last or _out_of_patience(results[number].losses, patience):
                     del states[number]
                 elif sizes[0]:
                     states[number] = _State(*[part / sizes[0] for part in weighted_state])
-            done += more
+            done += 1
     return results
 
 
@@ -94,20 +124,7 @@ def _initial_state(inputs: int, seed: int) -> _State:
     weights = np.random.default_rng(seed).normal(0, INITIAL_DEVIATION, (inputs + 2) * HIDDEN_UNITS + 1)
     _, hidden_bias, _, output_bias = Network(weights).layers
     hidden_bias[:] = output_bias[:] = 0
-    return _State(weights[None], np.zeros_like(weights), np.zeros_like(weights), 0.0)
-
-
-def _last(epochs: np.ndarray, count: int) -> np.ndarray:
-    return epochs[max(len(epochs) - count, 0) :]
-
-
-def _recorded(result: Trained, epochs: np.ndarray, sizes: Sequence[int], errors: Sequence, patience: int | None):
-    """``result`` extended by the scored epochs, up to the one at which patience runs out."""
-    for weights, sums in zip(epochs, errors):
-        if not _out_of_patience(result.losses, patience):
-            losses = tuple(float(total / size) if size else None for total, size in zip(sums, sizes))
-            result = Trained(Network(weights), [*result.losses, losses])
-    return result
+    return _State(weights, np.zeros_like(weights), np.zeros_like(weights), 0.0)
 
 
 def _out_of_patience(losses: Sequence[tuple], patience: int | None) -> bool:
@@ -115,16 +132,18 @@ def _out_of_patience(losses: Sequence[tuple], patience: int | None) -> bool:
     return bool(patience and losses) and len(held_out) - 1 - int(np.argmin(held_out)) >= patience
 
 
-def _local_pass(work: Sequence[tuple[Course, _State]], scored: int, epochs: int, seed: tuple, rows: np.ndarray):
-    """On one task's rows: score each network's last ``scored`` averaged epochs, then train it further."""
+def _local_pass(
+    work: Sequence[tuple[Course, _State]], training: Training, is_scored: bool, epoch: int | None, rows: np.ndarray
+) -> list:
+    """On one copy's rows: score each network if asked to, then train it for the numbered ``epoch`` if there is one."""
     outcomes = []
     for course, state in work:
         held_out = rows[:, 1] == course.held_out
         inputs = rows[:, 2:].take(course.slots, axis=1)
         sides = [(inputs[side], rows[side, 0]) for side in (~held_out, held_out)]
         sizes = [len(targets) for _, targets in sides]
-        errors = [[_squared_error(weights, *side) for side in sides] for weights in _last(state.epochs, scored)]
-        trained = _adam_epochs(state, *sides[0], epochs, np.random.default_rng(seed))
+        errors = [_squared_error(state.weights, *side) for side in sides if is_scored]
+        trained = [] if epoch is None else _adam_epoch(state, *sides[0], training, epoch)
         outcomes.append([sizes, errors, [np.asarray(part, float) * sizes[0] for part in trained]])
     return outcomes
 
@@ -135,23 +154,19 @@ def _squared_error(weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray)
     return sum(float(np.sum((network.predict(inputs[part]) - targets[part]) ** 2, dtype=float)) for part in parts)
 
 
-def _adam_epochs(state: _State, inputs: np.ndarray, targets: np.ndarray, epochs: int, random: np.random.Generator):
-    weights, first, second = (part.astype(np.float32) for part in (state.epochs[-1], *state[1:3]))
+def _adam_epoch(state: _State, inputs: np.ndarray, targets: np.ndarray, training: Training, epoch: int) -> _State:
+    weights, first, second = (part.astype(np.float32) for part in state[:3])
     steps, (first_decay, second_decay) = float(state.steps), ADAM_DECAYS
-    batch_rows = int(np.clip(len(targets) // STEPS_PER_EPOCH, *BATCH_ROWS))
-    after_epochs = []
-    for _ in range(epochs):
-        order = random.permutation(len(targets))
-        for batch in np.array_split(order, max(len(order) // batch_rows, 1)) if len(order) else ():
-            gradient = loss_gradient(Network(weights), inputs[batch], targets[batch])
-            steps += 1
-            # The tiny terms keep the moments of dead units from decaying into slow subnormal numbers.
-            first += (1 - first_decay) * (gradient - first) + 1e-20
-            second += (1 - second_decay) * (gradient * gradient - second) + 1e-30
-            rate = LEARNING_RATE * (1 - second_decay**steps) ** 0.5 / (1 - first_decay**steps)
-            weights -= rate * first / (np.sqrt(second) + 1e-7)
-        after_epochs.append(weights.copy())
-    return _State(np.array(after_epochs), first, second, steps)
+    order = np.random.default_rng([training.seed, epoch]).permutation(len(targets))
+    for batch in np.array_split(order, math.ceil(len(order) / training.batch_rows)) if len(order) else ():
+        gradient = loss_gradient(Network(weights), inputs[batch], targets[batch])
+        steps += 1
+        # The tiny terms keep the moments of dead units from decaying into slow subnormal numbers.
+        first += (1 - first_decay) * (gradient - first) + 1e-20
+        second += (1 - second_decay) * (gradient * gradient - second) + 1e-30
+        rate = training.learning_rate * (1 - second_decay**steps) ** 0.5 / (1 - first_decay**steps)
+        weights -= rate * first / (np.sqrt(second) + 1e-7)
+    return _State(weights, first, second, steps)
 
 
 def loss_gradient(network: Network, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.models.blocks import as_lists
-from paylens.models.cells import METRICS, Metric
 from paylens.models.neighbours import NeighbourIndex, Search
 
 LEADERS = "array<struct<label: string, votes: bigint>>"
@@ -45,8 +44,6 @@ def vote(found: DataFrame, counts: Sequence[int]) -> DataFrame:
     )
 
 
-def classify(
-    train: DataFrame, queries: DataFrame, counts: Sequence[int], metric: Metric = METRICS["euclidean"]
-) -> DataFrame:
-    """The ``vote`` of each query's nearest training rows."""
-    return vote(NeighbourIndex.build(train, Search(max(counts), metric)).nearest(queries), counts)
+def classify(train: DataFrame, queries: DataFrame, counts: Sequence[int]) -> DataFrame:
+    """The ``vote`` of each query's nearest training rows by Euclidean distance."""
+    return vote(NeighbourIndex.build(train, Search(max(counts))).nearest(queries), counts)

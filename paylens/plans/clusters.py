@@ -1,16 +1,20 @@
 """Jobs that group client 1.5's employees by their figures, and judge the groups."""
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions.numbers import as_point
+from paylens.functions.numbers import as_point, row_sum
 from paylens.models import kmeans
 from paylens.models.blocks import Blocks, distinct_sample, per_row
 from paylens.models.cells import METRICS
-from paylens.models.classification import confusion_counts
+from paylens.models.classification import MOST_CLASSES, confusion_counts
 from paylens.models.kmeans import nearest_centre
 from paylens.models.microclusters import MicroClusters
 from paylens.models.mixture import discriminate
@@ -25,7 +29,6 @@ from paylens.sources.tables import figures_table, read_table
 
 SALARY_AXIS = FIGURES_1_5.index("annual_salary")
 SEEDING_SAMPLE = 4096
-LINKAGES = ("complete", "average")
 
 
 def kmeans_elbow(spark: SparkSession, source: str, most_clusters: int = 19, seed: int = 0) -> DataFrame:
@@ -46,24 +49,31 @@ def kmeans_elbow(spark: SparkSession, source: str, most_clusters: int = 19, seed
     return figures_table(spark, rows, schema)
 
 
-def kmeans_two_clusters(spark: SparkSession, source: str, output: str | None = None, seed: int = 0) -> DataFrame:
-    """Each employee's place in a lower (0) or higher (1) paid cluster of the standardised figures."""
-    staff = measured_staff_1_5(spark, source)
-    point = standardised_point(staff, FIGURES_1_5)
-    with Blocks(staff, point) as blocks:
+def with_two_clusters(rows: DataFrame, variables: Sequence[str], by: str, outputs: Outputs, seed: int) -> DataFrame:
+    """Add ``cluster_no``, 0 for the k-means cluster that is lower in ``by``, and the ``distance`` to its mean.
+
+    The variables are standardised first. The two centres are reported.
+    """
+    point = standardised_point(rows, variables)
+    with Blocks(rows, point) as blocks:
         if not blocks.size:
-            return figures_table(spark, [], "employee bigint, annual_salary double, cluster_no int, distance double")
-        fit = kmeans.split_in_two(blocks, distinct_sample(staff, point, kmeans.START_SAMPLE), SALARY_AXIS, seed)
-    Outputs(spark, output, "kmeans_two_clusters").figures(
-        "centres", {number: dict(zip(FIGURES_1_5, mean)) for number, mean in enumerate(fit.means)}
-    )
+            return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
+        fit = kmeans.split_in_two(blocks, distinct_sample(rows, point, kmeans.START_SAMPLE), variables.index(by), seed)
+    outputs.figures("centres", {number: dict(zip(variables, mean)) for number, mean in enumerate(fit.means)})
 
     def place(points: np.ndarray) -> np.ndarray:
         numbers = nearest_centre(fit.centres, points)
         return np.column_stack([numbers, np.linalg.norm(points - fit.means[numbers], axis=1)])
 
-    placed = staff.withColumn("place", per_row(place, "array<double>", point))
-    return placed.select("employee", "annual_salary", *_cluster_and("distance"))
+    placed = rows.withColumn("place", per_row(place, "array<double>", point))
+    return placed.select(*rows.columns, *_cluster_and("distance"))
+
+
+def kmeans_two_clusters(spark: SparkSession, source: str, output: str | None = None, seed: int = 0) -> DataFrame:
+    """Each employee's place in a lower (0) or higher (1) paid cluster of the standardised figures."""
+    outputs = Outputs(spark, output, "kmeans_two_clusters")
+    placed = with_two_clusters(measured_staff_1_5(spark, source), FIGURES_1_5, "annual_salary", outputs, seed)
+    return placed.select("employee", "annual_salary", "cluster_no", "distance")
 
 
 def _cluster_and(figure: str) -> list[Column]:
@@ -81,7 +91,7 @@ def cluster_silhouette(spark: SparkSession, source: str, seed: int = 0) -> DataF
         summary = MicroClusters.of(blocks, sample, centres, seed)
 
     def place(points: np.ndarray) -> np.ndarray:
-        return np.column_stack([nearest_centre(centres, points), summary.silhouettes([summary.by_centre], points)])
+        return np.column_stack([nearest_centre(centres, points), summary.silhouettes(points)])
 
     placed = staff.withColumn("place", per_row(place, "array<double>", point))
     scored = checkpoint(placed.select("employee", *_cluster_and("silhouette")))
@@ -100,52 +110,52 @@ def single_linkage_split(spark: SparkSession, source: str) -> DataFrame:
     return stack(concurrently(spark, [partial(split, metric) for metric in METRICS]))
 
 
-def linkage_tree_cuts(
+def bisecting_tree_cuts(
     spark: SparkSession, source: str, output: str | None = None, most_clusters: int = 10, seed: int = 0
 ) -> DataFrame:
-    """The clusters of complete and average linkage under two metrics at each count, with error and silhouette.
+    """A top-down hierarchy of the standardised figures, cut at each count from two, with error and silhouette.
 
-    The trees are built on micro-clusters of all employees. ``is_best`` marks the count with the highest silhouette,
-    and everyone's side of each two-group cut is written out.
+    The largest clusters are halved by k-means. The silhouette is by squared Euclidean distance, which needs no pairs.
+    ``is_best`` marks the count at which it is highest, and everyone's side of the two-group cut is written out.
     """
+    staff = measured_staff_1_5(spark, source)
+    points = checkpoint(staff.select("employee", standardised_point(staff, FIGURES_1_5).alias("point")))
+    # MLlib starts a split with noise in proportion to the centre's length, so the centre must not be the origin.
+    rows = points.withColumn("features", array_to_vector(F.transform("point", lambda value: value + 1)))
+
+    def cut(count: int) -> tuple[int, tuple[DataFrame, list, float]]:
+        placed = BisectingKMeans(k=count, seed=seed, predictionCol="cluster_no").fit(rows).transform(rows)
+        axes = [F.col("point")[axis] for axis in range(len(FIGURES_1_5))]
+        figures = F.count("*"), F.array(*map(F.avg, axes)), row_sum(map(F.var_pop, axes)) * F.count("*")
+        groups = sorted(placed.groupBy("cluster_no").agg(*figures).collect())
+        silhouette = ClusteringEvaluator(predictionCol="cluster_no").evaluate(placed) if len(groups) > 1 else 0.0
+        return len(groups), (placed, groups, silhouette)
+
+    counts = range(2, points.select("point").distinct().limit(most_clusters).count() + 1)
+    cuts = dict(concurrently(spark, [partial(cut, count) for count in counts]))
+    if 2 in cuts:
+        Outputs(spark, output, "bisecting_tree_cuts").table("two_groups", cuts[2][0].select("employee", "cluster_no"))
+    best = max(cuts, key=lambda k: cuts[k][2], default=None)
+    found = [
+        (k, *group, sum(error for *_, error in groups), silhouette, k == best)
+        for k, (_, groups, silhouette) in cuts.items()
+        for group in groups
+    ]
     schema = (
-        "linkage string, metric string, k int, cluster_no int, employees bigint, centre array<double>, sse double, "
-        "total_sse double, silhouette double, is_best boolean"
+        "k int, cluster_no int, employees bigint, centre array<double>, sse double, total_sse double, "
+        "silhouette double, is_best boolean"
     )
-    staff = measured_staff_1_5(spark, source)
-    point = standardised_point(staff, FIGURES_1_5)
-    with Blocks(staff, point) as blocks:
-        if not blocks.size:
-            return figures_table(spark, [], schema)
-        summary = MicroClusters.of(blocks, distinct_sample(staff, point, SEEDING_SAMPLE), seed=seed)
-        trees = {
-            (linkage, name): summary.tree_cuts(linkage, metric, most_clusters)
-            for linkage in LINKAGES
-            for name, metric in METRICS.items()
-        }
-        groupings = [grouping for cuts in trees.values() for grouping in cuts.values()]
-        silhouettes = blocks.sum(lambda points: summary.silhouettes(groupings, points).sum(axis=0)) / blocks.size
-
-    rows = []
-    for (tree, cuts), scores in zip(trees.items(), silhouettes.reshape(len(trees), -1)):
-        for k, grouping in cuts.items():
-            groups = summary.describe(grouping)
-            overall = (sum(error for *_, error in groups), scores[k - 1], k - 1 == scores.argmax())
-            rows += [(*tree, k, number, *group, *overall) for number, group in enumerate(groups)]
-
-    halves = np.column_stack([cuts.get(2, cuts[1]) for cuts in trees.values()])
-    sides = staff.withColumn("sides", per_row(lambda points: halves[summary.owners(points)], "array<long>", point))
-    names = [F.col("sides")[place].alias("_".join(tree)) for place, tree in enumerate(trees)]
-    Outputs(spark, output, "linkage_tree_cuts").table("two_groups", sides.select("employee", *names))
-    return figures_table(spark, rows, schema)
+    return figures_table(spark, found, schema)
 
 
-def mixture_discriminant(spark: SparkSession, source: str, output: str | None = None, seed: int = 0) -> DataFrame:
+def mixture_discriminant(
+    spark: SparkSession, source: str, output: str | None = None, most_classes: int = MOST_CLASSES, seed: int = 0
+) -> DataFrame:
     """The pay label of held-out employees from a Gaussian mixture per label. The confusion table is reported."""
     staff = read_table(spark, source, "staff_1_5")
     rows = staff.select("employee", F.col("pay_label").alias("label"), *INDEPENDENT_FIGURES_1_5).dropna()
     is_test = every_nth("employee", 5)
-    scored = discriminate(rows.where(~is_test), rows.where(is_test), INDEPENDENT_FIGURES_1_5, seed)
+    scored = discriminate(rows.where(~is_test), rows.where(is_test), INDEPENDENT_FIGURES_1_5, seed, most_classes)
     scored = checkpoint(scored.drop(*INDEPENDENT_FIGURES_1_5))
     Outputs(spark, output, "mixture_discriminant").table("confusion", confusion_counts(scored))
     return scored.withColumnsRenamed({"label": "pay_label", "predicted": "predicted_label"})

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.numbers import as_point, rounded
-from paylens.models.cells import METRICS, Metric
-from paylens.models.classification import accuracy, class_names, class_report, confusion_counts
+from paylens.models.cells import METRICS
+from paylens.models.classification import accuracy, class_report, confusion_counts
 from paylens.models.neighbours import NeighbourIndex, Search, others_only
-from paylens.models.voting import classify
+from paylens.models.role_neighbours import nearest_by_role
+from paylens.models.voting import classify, vote
 from paylens.operators.features import label_codes
 from paylens.operators.levels import Levels
 from paylens.operators.lookup import join_lookup
@@ -24,7 +25,6 @@ from paylens.runtime import checkpoint, concurrently
 from paylens.sources.extracts import read_extract
 
 FEW_NEIGHBOURS = (2, 3, 4, 5, 6)
-ROLE_METRIC = Metric(2, level_axes=len(ROLE_1_4))
 
 
 def _points_1_5(spark: SparkSession, source: str) -> DataFrame:
@@ -84,12 +84,8 @@ def knn_confusion_matrix(spark: SparkSession, source: str, counts: Sequence[int]
     """Full confusion tables of the pay-label neighbour classifier, with the number of mistakes for each k."""
     points, is_test = _reviewed_points_1_5(spark, source), every_nth("id", 5)
     found = confusion_counts(classify(points.where(~is_test), points.where(is_test), counts), by=["k"])
-    labels = F.lit(class_names(points)).cast("array<string>")
-    cells = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(counts))).alias("k"),
-        F.explode(labels).alias("true_label"),
-        F.explode(labels).alias("predicted_label"),
-    )
+    labels = points.select("label").distinct().select(F.explode(F.lit(list(counts))).alias("k"), "label")
+    cells = labels.toDF("k", "true_label").join(labels.toDF("k", "predicted_label"), "k")
     wrong = F.when(F.col("true_label") != F.col("predicted_label"), F.col("employees")).otherwise(0)
     table = cells.join(found, cells.columns, "left").fillna({"employees": 0})
     return table.withColumn("misclassified", F.sum(wrong).over(Window.partitionBy("k")))
@@ -164,8 +160,8 @@ def salary_range_knn(spark: SparkSession, source: str, most_neighbours: int = 10
         F.col("employee").alias("id"), "point", "label", every_nth("employee", 2).alias("is_test")
     )
     cases = rows.groupBy("point", "label", "is_test").agg(F.min("id").alias("id"), F.count("*").alias("size"))
-    votes = classify(rows.where(~is_test), checkpoint(cases), range(1, most_neighbours + 1), ROLE_METRIC)
-    figures = votes.groupBy("k").agg(
+    found = nearest_by_role(rows.where(~is_test), checkpoint(cases), len(ROLE_1_4), most_neighbours)
+    figures = vote(found, range(1, most_neighbours + 1)).groupBy("k").agg(
         accuracy(~is_test, F.col("size")).alias("train_accuracy"),
         accuracy(is_test, F.col("size")).alias("test_accuracy"),
     )
@@ -181,6 +177,7 @@ def score_new_extract(spark: SparkSession, source: str, k: int = 2) -> DataFrame
     lines = _with_role_point(extract, dictionary, "line_no")
 
     cases = checkpoint(lines.groupBy("point").agg(F.min("line_no").alias("id")))
-    ranges = classify(train, cases, [k], ROLE_METRIC).select("point", F.col("predicted").alias("predicted_range"))
+    found = nearest_by_role(train, cases, len(ROLE_1_4), k)
+    ranges = vote(found, [k]).select("point", F.col("predicted").alias("predicted_range"))
     scored = join_lookup(lines, checkpoint(ranges), ["point"], "line_no")
     return scored.select("line_no", "predicted_range", "unseen_level")

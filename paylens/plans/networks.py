@@ -11,7 +11,7 @@ from paylens.models import kmeans
 from paylens.models.attribution import shapley_values
 from paylens.models.blocks import Blocks, distinct_sample, per_row
 from paylens.models.moments import moments_by, pooled
-from paylens.models.network import Course, Network, train_networks
+from paylens.models.network import Course, Network, Training, train_networks
 from paylens.operators.distributions import QUARTILES
 from paylens.operators.features import label_codes
 from paylens.operators.ordering import number_rows
@@ -21,7 +21,7 @@ from paylens.operators.sampling import sample
 from paylens.operators.scaling import Scale, min_max_scales
 from paylens.operators.upsert import stack
 from paylens.plans.studies import MONTHLY_PAY, with_figures_and_bands
-from paylens.runtime import checkpoint, concurrently
+from paylens.runtime import checkpoint, concurrently, task_count
 from paylens.sources.outputs import Outputs
 from paylens.sources.tables import figures_table, read_table
 
@@ -38,6 +38,8 @@ FURTHER_INPUTS = (
 INPUTS = {"fair": FAIR_INPUTS, "all": FAIR_INPUTS + FURTHER_INPUTS}
 
 EPOCHS = 70
+# Explaining a row takes milliseconds, so these tasks are far smaller than those of a scan.
+EXPLAINED_ROWS_PER_TASK = (50, 100_000)
 
 
 class Examples(NamedTuple):
@@ -80,8 +82,8 @@ def _inputs_of(model: str) -> Column:
     return F.slice("features", 1, len(INPUTS[model]))
 
 
-def _fit_on_everyone(examples: Examples, epochs: int, seed: int) -> dict[str, Network]:
-    trained = train_networks(examples.rows, F.lit(0), [_course(model) for model in INPUTS], epochs, seed=seed)
+def _fit_on_everyone(examples: Examples, epochs: int, training: Training) -> dict[str, Network]:
+    trained = train_networks(examples.rows, F.lit(0), [_course(model) for model in INPUTS], epochs, training=training)
     return {model: result.network for model, result in zip(INPUTS, trained)}
 
 
@@ -90,7 +92,7 @@ def _in_pounds(examples: Examples, model: str, network: Network) -> Column:
 
 
 def fair_vs_all_pay(
-    spark: SparkSession, source: str, output: str | None = None, epochs: int = EPOCHS, seed: int = 0
+    spark: SparkSession, source: str, output: str | None = None, epochs: int = EPOCHS, training: Training = Training()
 ) -> DataFrame:
     """Monthly pay as both networks predict it, and whether each employee earns less than the fair prediction.
 
@@ -99,7 +101,7 @@ def fair_vs_all_pay(
     examples = network_examples(spark, source)
     predictions = [
         _in_pounds(examples, model, network).alias(f"{model}_prediction")
-        for model, network in _fit_on_everyone(examples, epochs, seed).items()
+        for model, network in _fit_on_everyone(examples, epochs, training).items()
     ]
     label = F.when(F.col("fair_prediction") > F.col("actual"), "underpaid").otherwise("overpaid")
     scored = checkpoint(examples.rows.select("employee", "gender", "actual", *predictions))
@@ -117,15 +119,14 @@ def _in_employee_order(spark: SparkSession, source: str) -> tuple[DataFrame, int
 
 
 def neural_loss_history(
-    spark: SparkSession, source: str, epochs: int = 200, patience: int = 10, seed: int = 0
+    spark: SparkSession, source: str, epochs: int = 200, patience: int = 10, training: Training = Training()
 ) -> DataFrame:
     """Both networks' error per epoch on the first 70% of employees and on the rest, until the latter stops falling."""
     rows, size = _in_employee_order(spark, source)
-    training = size * 7 // 10
-    validates = (F.col("place") > training).cast("int")
-    trained = train_networks(rows, validates, [_course(model, held_out=1) for model in INPUTS], epochs, patience, seed)
+    learners, courses = size * 7 // 10, [_course(model, held_out=1) for model in INPUTS]
+    trained = train_networks(rows, (F.col("place") > learners).cast("int"), courses, epochs, patience, training)
     history = [
-        (model, epoch, training, size - training, *losses)
+        (model, epoch, learners, size - learners, *losses)
         for model, result in zip(INPUTS, trained)
         for epoch, losses in enumerate(result.losses, start=1)
     ]
@@ -144,7 +145,7 @@ def _consecutive_fold(size: int, folds: int) -> Column:
 
 
 def neural_cross_validation(
-    spark: SparkSession, source: str, folds: int = 10, epochs: int = EPOCHS, seed: int = 0
+    spark: SparkSession, source: str, folds: int = 10, epochs: int = EPOCHS, training: Training = Training()
 ) -> DataFrame:
     """Both networks' held-out error per fold, beside that of predicting the mean: what protected attributes add."""
     rows, size = _in_employee_order(spark, source)
@@ -156,7 +157,7 @@ def neural_cross_validation(
         return own.scatter[0, 0] / own.size + (own.mean[0] - others.mean[0]) ** 2 if others else None
 
     runs = [(model, fold) for model in INPUTS for fold in parts]
-    trained = train_networks(rows, fold_of_row, [_course(*run) for run in runs], epochs, seed=seed)
+    trained = train_networks(rows, fold_of_row, [_course(*run) for run in runs], epochs, training=training)
     scores = [
         (model, fold, parts[fold].size, result.losses[-1][1], baseline(fold))
         for (model, fold), result in zip(runs, trained)
@@ -164,7 +165,10 @@ def neural_cross_validation(
     return figures_table(spark, scores, "model string, fold int, test_rows bigint, mse double, baseline_mse double")
 
 
-def _explain(examples: Examples, model: str, network: Network, size: int, centres: int, seed: int) -> DataFrame:
+def _explain(
+    examples: Examples, model: str, network: Network, sample_size: int | None, centres: int, seed: int
+) -> DataFrame:
+    """One network's prediction, base value and attributions in pounds, for a sample or else for all employees."""
     rows, inputs, scale = examples.rows, _inputs_of(model), examples.pay_scale
     values, base_value = F.array().cast("array<double>"), F.lit(None).cast("double")
     with Blocks(rows, inputs) as blocks:
@@ -175,19 +179,37 @@ def _explain(examples: Examples, model: str, network: Network, size: int, centre
             values = shapley_values(network, clusters.means, shares, inputs, seed)
             base_value = scale.undo(F.lit(float(shares @ network.predict(clusters.means))))
 
-    drawn = sample(rows, "employee", size, f"{model} {seed}")
-    drawn = drawn.repartition(rows.sparkSession.sparkContext.defaultParallelism, "employee")
-    explained = drawn.withColumns({"values": values, "prediction": _in_pounds(examples, model, network)})
-    return explained.select("*", F.posexplode("values").alias("slot", "value")).select(
+    chosen = rows if sample_size is None else sample(rows, "employee", sample_size, f"{model} {seed}")
+    tasks = task_count(rows.sparkSession, sample_size or blocks.size, *EXPLAINED_ROWS_PER_TASK)
+    return chosen.repartition(tasks, "employee").withColumn("values", values).select(
         F.lit(model).alias("model"),
         "employee",
-        F.lit(list(INPUTS[model]))[F.col("slot")].alias("feature"),
-        (F.col("value") * scale.unit).alias("attribution"),
+        "actual",
+        _in_pounds(examples, model, network).alias("prediction"),
         base_value.alias("base_value"),
-        "prediction",
+        F.transform("values", lambda value: value * scale.unit).alias("attributions"),
     )
 
 
+def _by_input(explained: DataFrame) -> DataFrame:
+    """A row per ``feature`` and its ``attribution``. The fair inputs come first in both networks."""
+    stacked = explained.select("*", F.posexplode("attributions").alias("slot", "attribution"))
+    return stacked.withColumn("feature", F.lit(list(INPUTS["all"]))[F.col("slot")])
+
+
+def _explain_both(
+    examples: Examples, outputs: Outputs, sample_size: int | None, centres: int, epochs: int, training: Training
+) -> DataFrame:
+    explanations = concurrently(examples.rows.sparkSession, [
+        partial(_explain, examples, model, network, sample_size, centres, training.seed)
+        for model, network in _fit_on_everyone(examples, epochs, training).items()
+    ])
+    explained = checkpoint(stack(explanations))
+    effect = F.avg(F.abs("attribution")).alias("mean_absolute_attribution")
+    outputs.table("mean_effects", _by_input(explained).groupBy("model", "feature").agg(effect))
+    return explained
+
+
 def pay_attribution(
     spark: SparkSession,
     source: str,
@@ -195,19 +217,29 @@ def pay_attribution(
     sample_size: int = 400,
     background_size: int = 40,
     epochs: int = EPOCHS,
-    seed: int = 0,
+    training: Training = Training(),
 ) -> DataFrame:
     """How many pounds each input adds to each network's prediction, for a sample of employees (Shapley values).
 
     The comparison is with k-means centres of all employees. The mean absolute effect of each input is reported.
     """
-    examples = network_examples(spark, source)
-    networks = _fit_on_everyone(examples, epochs, seed)
-    explanations = concurrently(spark, [
-        partial(_explain, examples, model, network, sample_size, background_size, seed)
-        for model, network in networks.items()
-    ])
-    explained = checkpoint(stack(explanations))
-    effects = explained.groupBy("model", "feature").agg(F.avg(F.abs("attribution")).alias("mean_absolute_attribution"))
-    Outputs(spark, output, "pay_attribution").table("mean_effects", effects)
-    return explained
+    outputs = Outputs(spark, output, "pay_attribution")
+    explained = _explain_both(network_examples(spark, source), outputs, sample_size, background_size, epochs, training)
+    return _by_input(explained).select("model", "employee", "feature", "attribution", "base_value", "prediction")
+
+
+def explain_all_employees(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    background_size: int = 40,
+    epochs: int = EPOCHS,
+    training: Training = Training(),
+) -> DataFrame:
+    """Both networks' predictions for every employee, with the pounds that each input adds (Shapley values).
+
+    The report ``inputs`` names the entries of ``attributions``. The mean absolute effect of each is reported too.
+    """
+    outputs = Outputs(spark, output, "explain_all_employees")
+    outputs.figures("inputs", INPUTS)
+    return _explain_both(network_examples(spark, source), outputs, None, background_size, epochs, training)

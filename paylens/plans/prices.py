@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from paylens.operators.cleaning import only_listed
 from paylens.operators.cost_of_living import compare_cities, compare_items, restated, with_price_differences
+from paylens.operators.lookup import join_lookup
 from paylens.plans.studies import MONTHLY_PAY, read_prices
 from paylens.runtime import checkpoint, spread
 from paylens.settings import BASE_CITY
 from paylens.sources.city_documents import (
     DOCUMENT_TABLE,
+    city_prices,
     nest_by_category,
     read_documents,
     to_documents,
@@ -27,22 +29,26 @@ def page_price_rows(spark: SparkSession, source: str) -> DataFrame:
     return price_rows(spread(read_table(spark, source, "price_pages"), "page_id"))
 
 
+def _fetched_prices(spark: SparkSession, source: str, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
+    """Each found city's chosen page, and its prices by category. The cities that were not found are reported."""
+    pages = checkpoint(latest_pages(read_table(spark, source, "price_pages")))
+    cities = checkpoint(choose_pages(fetch_log(pages)))
+    outputs.table("cities_not_found", cities.where(F.col("page_id").isNull()).select("city"))
+    found = cities.dropna(subset=["page_id"])
+    chosen = only_listed(spread(pages, "page_id"), "page_id", found.select("page_id"), spread_by="page_id")
+    return found, checkpoint(nest_by_category(price_rows(chosen)))
+
+
 def build_city_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The current prices of each city by category, also written as one line of JSON per city.
 
     Only each city's chosen page is parsed. Cities for which both addresses were refused are reported. The documents
     are also written as a table, so the output folder can serve as the source of the city comparisons.
     """
-    pages = checkpoint(latest_pages(read_table(spark, source, "price_pages")))
-    cities = checkpoint(choose_pages(fetch_log(pages)))
-    found = cities.dropna(subset=["page_id"])
-    chosen = only_listed(spread(pages, "page_id"), "page_id", found.select("page_id"), spread_by="page_id")
-    categories = checkpoint(nest_by_category(price_rows(chosen)))
-
     outputs = Outputs(spark, output, "build_city_documents")
+    found, categories = _fetched_prices(spark, source, outputs)
     documents = outputs.table(DOCUMENT_TABLE + TABLE_SUFFIX, to_documents(found, categories))
     outputs.lines("documents", documents.select("doc"))
-    outputs.table("cities_not_found", cities.where(F.col("page_id").isNull()).select("city"))
     return categories
 
 
@@ -73,19 +79,11 @@ def compare_city_items(spark: SparkSession, source: str, base_city: str = BASE_C
     return compare_items(read_prices(spark, source), base_city.lower())
 
 
-def cost_of_living_salary(
-    spark: SparkSession, source: str, output: str | None = None, base_city: str = BASE_CITY
-) -> DataFrame:
-    """Client a's monthly salaries restated at the base city's prices, by consumer goods and by rent.
-
-    Locations that lack prices keep their salaries and are reported.
-    """
+def _restated_salaries(spark: SparkSession, source: str, prices: DataFrame, base_city: str, outputs: Outputs) -> DataFrame:
     staff = read_table(spark, source, "staff_a").select("employee", "location", F.col(MONTHLY_PAY).alias("salary"))
-    priced = with_price_differences(staff, read_prices(spark, source), base_city)
+    priced = with_price_differences(staff, prices, base_city)
     lacking = priced.where(F.col("consumer_diff").isNull() | F.col("rent_diff").isNull())
-    Outputs(spark, output, "cost_of_living_salary").table(
-        "locations_without_prices", lacking.groupBy("location", "city_key").agg(F.count("*").alias("employees"))
-    )
+    outputs.table("locations_without_prices", lacking.groupBy("location", "city_key").agg(F.count("*").alias("employees")))
     return priced.select(
         "employee",
         "city_key",
@@ -95,3 +93,36 @@ def cost_of_living_salary(
         restated(F.col("salary"), F.col("consumer_diff")).alias("consumer_salary"),
         restated(F.col("salary"), F.col("rent_diff")).alias("rent_salary"),
     )
+
+
+def cost_of_living_salary(
+    spark: SparkSession, source: str, output: str | None = None, base_city: str = BASE_CITY
+) -> DataFrame:
+    """Client a's monthly salaries restated at the base city's prices, by consumer goods and by rent.
+
+    Locations that lack prices keep their salaries and are reported.
+    """
+    outputs = Outputs(spark, output, "cost_of_living_salary")
+    return _restated_salaries(spark, source, read_prices(spark, source), base_city, outputs)
+
+
+def refresh_cost_of_living(
+    spark: SparkSession, source: str, output: str | None = None, base_city: str = BASE_CITY
+) -> DataFrame:
+    """Refresh the city documents from the stored pages, then restate client a's salaries at the new prices.
+
+    A city whose page has prices gets a wholly new document, and all others keep theirs; ``price_source`` says which.
+    The refreshed documents are written out. Cities that were not found and locations without prices are reported.
+    """
+    outputs = Outputs(spark, output, "refresh_cost_of_living")
+    _, categories = _fetched_prices(spark, source, outputs)
+    pages = categories.groupBy("city").agg(F.max("page_id").alias("page_id"))
+    fetched = to_documents(pages, categories).join(pages, "city")
+    stored = read_documents(spark, source).select("city", "doc").join(pages, "city", "left_anti")
+    documents = outputs.table(DOCUMENT_TABLE + TABLE_SUFFIX, fetched.unionByName(stored, allowMissingColumns=True))
+
+    origin = F.when(F.col("page_id").isNull(), "stored").otherwise("fetched").alias("price_source")
+    origins = documents.select(F.col("city").alias("city_key"), origin, "page_id")
+    salaries = _restated_salaries(spark, source, city_prices(spread(documents, "city")), base_city, outputs)
+    traced = join_lookup(salaries, origins, ["city_key"], "employee").fillna({"price_source": "none"})
+    return traced.select("employee", *origins.columns, *salaries.columns[2:])

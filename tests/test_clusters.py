@@ -1,16 +1,11 @@
 """Clustering jobs against all-pairs versions worked out in memory."""
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from paylens.models.blocks import Blocks
 from paylens.models.cells import METRICS
 from paylens.models.components import connected_components
-from paylens.models.microclusters import MicroClusters
 from paylens.models.mixture import discriminate
 from paylens.models.single_linkage import top_split
 from paylens.plans import clusters
@@ -130,35 +125,16 @@ def test_components_of_a_hub_beside_many_pairs(spark, as_if_large):
     assert groups == [list(range(600)), *([node, node + 1] for node in range(1000, 1600, 2))]
 
 
-@pytest.mark.parametrize("linkage, combine", [("complete", np.max), ("average", np.mean)])
-def test_linkage_trees_are_exact_on_few_distinct_points(spark, linkage, combine):
-    distinct = np.random.default_rng(0).random((30, 3))
-    points = distinct[[*range(30), 0, 0, 0, 7]]
-    with Blocks(as_rows(spark, points), F.col("point"), key="id") as blocks:
-        summary = MicroClusters.of(blocks, distinct)
-    for metric in METRICS.values():
-        gaps, groups = np.linalg.norm(points[:, None] - points, metric.power, axis=2), [[row] for row in range(34)]
-        cuts = summary.tree_cuts(linkage, metric, 6)
-        while len(groups) > 1:
-            first, second = min(combinations(groups, 2), key=lambda pair: combine(gaps[np.ix_(*pair)]))
-            groups = [group for group in groups if group not in (first, second)] + [sorted(first + second)]
-            if len(groups) <= 6:
-                found = cuts[len(groups)][summary.owners(points)]
-                assert sorted(np.flatnonzero(found == number).tolist() for number in set(found)) == sorted(groups)
-
-
-def test_linkage_cuts_describe_the_written_groups(spark, any_source, tmp_path):
-    points, found = figures(any_source, True), clusters.linkage_tree_cuts(spark, any_source, tmp_path).toPandas()
-    sides = pd.read_parquet(tmp_path / "two_groups").sort_values("employee")
-    assert len(found) == 4 * sum(range(1, 11))
-    for (linkage, metric), tree in found.groupby(["linkage", "metric"]):
-        groups, halves = sides[f"{linkage}_{metric}"].to_numpy(), tree[tree.k == 2].sort_values("cluster_no")
-        errors = [points[groups == side].var(axis=0).sum() * np.sum(groups == side) for side in (0, 1)]
-        assert halves.employees.tolist() == np.bincount(groups).tolist()
-        np.testing.assert_allclose(halves.sse, errors, atol=1e-6)
-        np.testing.assert_allclose(halves.silhouette, exact_silhouettes(points, groups).mean(), atol=0.02)
-        assert tree.groupby("k").total_sse.max().is_monotonic_decreasing
-        assert set(tree[tree.is_best].silhouette) == {tree.silhouette.max()}
+def test_bisecting_cuts_describe_the_written_groups(spark, any_source, tmp_path):
+    points, found = figures(any_source, True), clusters.bisecting_tree_cuts(spark, any_source, tmp_path, 5).toPandas()
+    groups = pd.read_parquet(tmp_path / "two_groups").sort_values("employee").cluster_no.to_numpy()
+    halves = found[found.k == 2].sort_values("cluster_no")
+    assert found.groupby("k").employees.agg(["size", "sum"]).values.tolist() == [[k, len(points)] for k in range(2, 6)]
+    assert halves.employees.tolist() == np.bincount(groups).tolist()
+    errors = [points[groups == side].var(axis=0).sum() * np.sum(groups == side) for side in (0, 1)]
+    np.testing.assert_allclose(halves.sse, errors, atol=1e-6)
+    assert found.groupby("k").total_sse.max().is_monotonic_decreasing
+    assert set(found[found.is_best].silhouette) == {found.silhouette.max()}
 
 
 def test_mixtures_beat_the_commonest_label(spark, any_source, tmp_path):

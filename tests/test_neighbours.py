@@ -1,11 +1,15 @@
 """The neighbour join against a comparison of all pairs."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from paylens.models.cells import Metric
-from paylens.models.neighbours import NeighbourIndex, Search
+from paylens.models.neighbours import NeighbourIndex, Search, lowest_copies
+from paylens.models.role_neighbours import candidates, filed_rows, nearest_by_role
 from paylens.models.voting import classify
 from paylens.plans import neighbours
 from paylens.plans.studies import FIGURES_1_5
@@ -57,7 +61,26 @@ def test_level_codes_measure_like_one_hot_slots(spark, as_if_large):
     expected = {
         number: closest_ids(np.linalg.norm(slots - own, axis=1), points.id, 10) for number, own in zip(points.id, slots)
     }
-    assert found_ids(spark, points, points, Search(10, Metric(2, level_axes=2))) == expected
+    rows = spark.createDataFrame(points.assign(label="x"))
+    found = nearest_by_role(rows, rows, columns=2, k=10).collect()
+    assert {row.id: [neighbour.id for neighbour in row.neighbours] for row in found} == expected
+
+
+def test_work_per_role_query_stays_flat_as_teams_multiply(spark, capsys):
+    def work(copies: int) -> float:
+        point = f"array(pmod(hash(id), 40), pmod(hash(id, 1), 4), pmod(hash(id, 2), {20 * copies}))"
+        rows = spark.range(600 * copies).selectExpr("id", f"cast({point} AS array<double>) AS point", "'x' AS label")
+        filed_rows(rows, [F.col("point")[1]], 5).explain()
+        return candidates(rows, rows, columns=2, k=5).count() / rows.count()
+
+    assert work(16) <= 1.1 * work(1) <= 1.1 * 9 * 5
+    # A combination that all rows share must be thinned out before the shuffle.
+    assert re.search(r"WindowGroupLimit .*Partial", capsys.readouterr().out)
+
+
+def test_copies_of_a_point_are_thinned_out_before_the_shuffle(spark, capsys):
+    lowest_copies(spark.range(9).selectExpr("id", "array(id / 5) AS point", "id % 2 AS tag"), 3).explain()
+    assert re.search(r"WindowGroupLimit .*Partial", capsys.readouterr().out)
 
 
 def test_votes_with_ties_and_too_few_neighbours(spark):

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.models.attribution import shapley_values
-from paylens.models.network import HIDDEN_UNITS, Course, Network, loss_gradient, train_networks
+from paylens.models.network import HIDDEN_UNITS, Course, Network, Training, loss_gradient, train_networks
 from paylens.plans import networks
-from tests.tables import load, r_squared
+from tests.tables import load, r_squared, read_figures
 
 
 def random_network(inputs: int) -> Network:
@@ -37,6 +37,16 @@ def test_held_out_rows_never_change_the_weights(spark, as_if_large):
     assert plain.losses[-1][1] < 0.1 < 50 < spoilt.losses[-1][1]
 
 
+def test_a_seed_gives_the_same_network_on_any_cluster(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("id AS employee", "array(id / 5000, id % 7 / 7) AS features", "sin(id) AS target")
+    weights = []
+    for cores in (2, 11):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        (found,) = train_networks(rows.repartition(cores), F.lit(0), [Course([0, 1])], 3, training=Training(batch_rows=50))
+        weights.append(found.network.weights)
+    np.testing.assert_array_equal(*weights)
+
+
 def test_both_networks_come_close_to_least_squares(spark, any_source, tmp_path):
     scored = networks.fair_vs_all_pay(spark, any_source, tmp_path).toPandas()
     pay = load(any_source, "staff_a").set_index("employee").salary_per_month_35ft
@@ -72,7 +82,7 @@ def test_history_ends_when_patience_runs_out(spark, source):
 def test_cross_validation_uses_consecutive_folds(spark, source):
     targets = networks.network_examples(spark, source).rows.toPandas().sort_values("employee").target.to_numpy()
     folds = np.array_split(np.arange(len(targets)), 10)
-    scores = networks.neural_cross_validation(spark, source, epochs=15).toPandas().sort_values("fold")
+    scores = networks.neural_cross_validation(spark, source).toPandas().sort_values("fold")
     assert len(scores) == 20
     for _, own in scores.groupby("model"):
         assert own.test_rows.tolist() == [len(fold) for fold in folds]
@@ -110,3 +120,15 @@ def test_attributions_add_up_to_the_prediction(spark, source, tmp_path):
     assert employees.inputs.value_counts().to_dict() == {20: 400, 30: 400}
     np.testing.assert_allclose(employees.base + employees.total, employees.to, rtol=1e-7)
     assert len(pd.read_parquet(tmp_path / "mean_effects")) == 50
+
+
+def test_every_employee_is_explained(spark, awkward_source, tmp_path):
+    explained = networks.explain_all_employees(spark, awkward_source, tmp_path, epochs=5).toPandas()
+    predicted = networks.fair_vs_all_pay(spark, awkward_source, epochs=5).toPandas().set_index("employee")
+    effects = pd.read_parquet(tmp_path / "mean_effects").set_index(["model", "feature"]).mean_absolute_attribution
+    assert list(explained) == ["model", "employee", "actual", "prediction", "base_value", "attributions"]
+    for model, inputs in read_figures(tmp_path, "inputs").items():
+        own = explained[explained.model == model].set_index("employee")
+        assert own.prediction.to_dict() == predicted[f"{model}_prediction"].to_dict()
+        np.testing.assert_allclose(own.base_value + np.stack(own.attributions).sum(axis=1), own.prediction, rtol=1e-7)
+        np.testing.assert_allclose(effects[model][inputs], np.abs(np.stack(own.attributions)).mean(axis=0))
