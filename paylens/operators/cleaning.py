@@ -25,18 +25,14 @@ def _content(rows: DataFrame, position: str) -> Column:
 def first_copies(rows: DataFrame, position: str, carried: Sequence[str] = ()) -> DataFrame:
     """Of rows that are equal in everything but ``position``, the lowest position, with the ``carried`` columns.
 
-    ``gaps`` has a character for each column of ``rows``, 1 where it is null; see ``is_gap``. The other columns are
-    compared by a 128-bit hash, so they are never shuffled.
+    ``gaps`` names the columns that are null in the row. All other columns are compared by a SHA-256 digest, so they
+    are never shuffled.
     """
-    gaps = F.concat(*[F.when(F.isnull(name), "1").otherwise("0") for name in rows.columns]).alias("gaps")
-    hashes = [F.xxhash64(F.lit(half), _content(rows, position)).alias(f"_hash_{half}") for half in range(2)]
-    narrow = rows.select(position, *carried, gaps, *hashes)
-    return narrow.groupBy(narrow.columns[1:]).agg(F.min(position).alias(position)).select(position, *carried, "gaps")
-
-
-def is_gap(rows: DataFrame, column: str) -> Column:
-    """Whether ``column`` is null, read from the ``gaps`` that ``first_copies`` gives for ``rows``."""
-    return F.substring("gaps", rows.columns.index(column) + 1, 1) == "1"
+    gaps = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in rows.columns]).alias("gaps")
+    digest = F.unhex(F.sha2(F.to_json(_content(rows, position)), 256)).alias("_digest")
+    narrow = rows.select(position, *carried, gaps, digest)
+    firsts = narrow.groupBy(narrow.columns[1:]).agg(F.min(position).alias(position))
+    return firsts.select(position, *carried, F.split("gaps", ",").alias("gaps"))
 
 
 def mark_repeats(rows: DataFrame, position: str, name: str) -> DataFrame:

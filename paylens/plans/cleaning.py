@@ -52,7 +52,7 @@ def clean_client_1_5(
 def clean_client_a(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Client a's lines without repeats, foreign sites and gaps, exported whole, without ethnicity and without tax."""
     extract = read_extract(spark, source, "a")
-    cleaned = written(spread(clients.clean_a(extract, read_table(spark, source, "site_list")), "line_no"), "cleaned-a")
+    cleaned = written(clients.clean_a(extract, read_table(spark, source, "site_list")), "cleaned-a")
     export = clients.with_amount_markers(cleaned)
     outputs = Outputs(spark, output, "clean_client_a")
     outputs.figures("size", {"before": _size(extract), "after": _size(cleaned)})
