@@ -78,7 +78,7 @@ def conversation_digests(parts: DataFrame, conversation: str = "conv_id") -> Dat
     mask with nothing between. SHA-256 cannot be computed in parts, so this audit, unlike the formatting, needs each
     conversation to fit in one row.
     """
-    plain = F.transform(parsed_turns("formatted"), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    plain = F.transform(parsed_turns("formatted"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = F.struct(F.isnull("part"), "part", plain.alias("turns"), F.array_join(loss_texts(), "").alias("loss"))
     whole = parts.groupBy(conversation).agg(
         F.sort_array(F.collect_list(read_back)).alias("parts"), F.sum(F.length("formatted")).alias("formatted_chars")

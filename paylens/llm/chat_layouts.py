@@ -5,6 +5,7 @@ fields it reads, which fixes the fingerprints it serves, so a new dataset takes
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -135,8 +136,8 @@ def recognise_layouts(records: DataFrame, record: str = "record", layouts: Seque
 
         return F.coalesce(*map(read_by, layouts))
 
-    def described(parsed: Column, paths: Column) -> Column:
-        def fields(fingerprint: Column) -> Column:
+    def described(parsed: Column) -> Column:
+        def fields(paths: Column, fingerprint: Column) -> Column:
             return let(chosen(parsed, fingerprint), lambda found: F.struct(
                 paths.alias("field_paths"),
                 fingerprint.alias("fingerprint"),
@@ -144,10 +145,9 @@ def recognise_layouts(records: DataFrame, record: str = "record", layouts: Seque
                 found["turns"].alias("turns"),
             ))
 
-        return let(fingerprint_of(paths), fields)
+        return let(field_paths(parsed), lambda paths: let(fingerprint_of(paths), partial(fields, paths)))
 
-    found = let(F.try_parse_json(record), lambda parsed: let(field_paths(parsed), lambda paths: described(parsed, paths)))
-    return with_fields(records, found)
+    return with_fields(records, let(F.try_parse_json(record), described))
 
 
 def layout_census(recognised: DataFrame) -> DataFrame:
@@ -156,7 +156,10 @@ def layout_census(recognised: DataFrame) -> DataFrame:
 
 
 def canonical_turns(recognised: DataFrame, conversation: str = "conv_id", position: str | None = None) -> DataFrame:
-    """A row (conversation, turn, role, text) per turn. A record's turns count up from its ``position``, or from 0."""
+    """A row (conversation, turn, role, text) per turn. A record's turns count up from its ``position``, or from 0.
+
+    Records without a layout give no turns; ``layout_census`` shows whether there are any.
+    """
     first = (F.col(position) if position else F.lit(0)).cast("long").alias("first")
     exploded = recognised.select(F.col(conversation).alias("id"), first, F.posexplode_outer("turns"))
     return exploded.where(F.col("pos").isNotNull()).select(

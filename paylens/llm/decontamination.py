@@ -79,7 +79,7 @@ def find_contamination(
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
-    """Drop contaminated rows and cut the long spans out of the rest. ``options`` are those of ``find_contamination``."""
+    """Drop contaminated rows and cut the long spans out of the rest. ``options`` go to ``find_contamination``."""
     wrapped = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     kept = find_contamination(wrapped, benchmark, **options).where(~F.col("contaminated"))
     return kept.select(F.col("row").withField(text, F.col("clean_text")).alias("row")).select("row.*")

@@ -10,6 +10,7 @@ its text does not count.
 
 import re
 from collections import Counter
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ SMOOTHING_LINES = 1.0
 MOST_LINK_SHARE = 0.5
 # The share of its own text that a container must add to be taken instead of the one inside it.
 WIDENING_GAIN = 0.25
+# In the vote for a container: what a sparse line's text counts, and the factor for a headline or an article tag.
+SPARSE_WEIGHT = 0.25
+LANDMARK_WEIGHT = 4
 PAGE_TAGS = ("html", "body")
 
 # Tags, ARIA roles and words in class names or ids by which pages mark their furniture.
@@ -37,6 +41,13 @@ FURNITURE_WORDS = frozenset(
 )
 # A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
 DESCRIBING_WORDS = frozenset("has with without no is tag category".split())
+ARTICLE_WORDS = frozenset("article post entry story".split())
+# Headings that open a section of comments or of other pages.
+FURNITURE_HEADING = re.compile(
+    r"\W*\d*\s*(?:(?:reader )?comments?|replies|responses|leave a (?:comment|reply)|kommentare|commentaires|comentarios"
+    r"|(?:related|popular|recent) (?:posts|articles|stories)|you (?:may|might) also like|advertisement)[\W\d]*",
+    re.IGNORECASE,
+)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -65,7 +76,7 @@ def main_text(html: str) -> str:
     ratios = smoothed(chars / np.maximum([line.tags for line in lines], 1), SMOOTHING_LINES)
     # On a log scale, one very long paragraph cannot push all ordinary ones into the sparse cluster.
     is_dense = np.log1p(ratios) > cluster_threshold(np.log1p(ratios))
-    inside = _content_region(lines, elements, chars * is_dense if (chars * is_dense).any() else chars)
+    inside = _content_region(lines, elements, chars, is_dense)
     return " ".join(line.text for line, kept in zip(lines, inside & ~is_furniture) if kept and not _is_link(line))
 
 
@@ -90,14 +101,18 @@ def _is_link(line: Line) -> bool:
     return line.link_chars > len(line.text) * (0.9 if line.block.tag == "p" else MOST_LINK_SHARE)
 
 
-def _is_named_furniture(element: Element) -> bool:
+def _is_named(element: Element, vocabulary: frozenset[str]) -> bool:
     names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split()
     for words in ([word.lower() for word in NAME_WORD.findall(name)] for name in names):
-        if DESCRIBING_WORDS.isdisjoint(words) and not FURNITURE_WORDS.isdisjoint(words):
+        if DESCRIBING_WORDS.isdisjoint(words) and not vocabulary.isdisjoint(words):
             return True
     return False
 
 
+def _is_furniture_heading(line: Line) -> bool:
+    return line.block.tag in HEADINGS - {"h1"} and bool(FURNITURE_HEADING.fullmatch(line.text))
+
+
 def _is_article(element: Element) -> bool:
     return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
 
@@ -114,16 +129,18 @@ def _furniture_lines(lines: list[Line], elements: list[Element], chars: np.ndarr
     for element in elements:
         if _is_article(element) or _is_main(element) or element.parent in in_article:
             in_article.add(element)
-        if element.end <= covered or element.tag in PAGE_TAGS or element.tag in HEADINGS or _is_main(element):
+        if element.end <= max(covered, element.first) or element.tag in (*PAGE_TAGS, *HEADINGS) or _is_main(element):
             continue
         is_marked = element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES
-        if not (is_marked or is_hidden(element.attributes) or _is_named_furniture(element)):
+        opening = lines[element.first]
+        is_marked |= opening.block.parent is element and _is_furniture_heading(opening)
+        if not (is_marked or is_hidden(element.attributes) or _is_named(element, FURNITURE_WORDS)):
             continue
         has_title = titles_before[element.end] > titles_before[element.first]
         is_wrapper = has_title and 2 * (chars_before[element.end] - chars_before[element.first]) > chars_before[-1]
         if element.tag == "header" or not is_wrapper:
             furniture[element.first : element.end], covered = True, element.end
-            if element in in_article and (has_title or element.tag == "header"):
+            if (has_title or element.tag == "header") and (element in in_article or _is_named(element, ARTICLE_WORDS)):
                 headers.append(element)
     # An article's own header holds its title, which belongs to the text.
     for header in headers:
@@ -132,43 +149,45 @@ def _furniture_lines(lines: list[Line], elements: list[Element], chars: np.ndarr
     return furniture
 
 
-def _content_region(lines: list[Line], elements: list[Element], dense_chars: np.ndarray) -> np.ndarray:
-    """Which lines belong to the container that the dense lines point to, or to its title."""
+def _content_region(lines: list[Line], elements: list[Element], chars: np.ndarray, is_dense: np.ndarray) -> np.ndarray:
+    """Which lines belong to the container that the lines vote for with their text, or to its title."""
     holders, articles = {}, {None: None}
     for element in elements:
         holders[element] = element if element.tag in CONTAINERS else holders[element.parent]
         articles[element] = element if _is_article(element) else articles[element.parent]
-    held = Counter()
-    for line, size in zip(lines, dense_chars.tolist()):
-        held[articles[line.block] or holders[line.block]] += size
-
-    # A headline is the first thing in an article, so the text that follows it counts double.
-    title = next((place for place, line in enumerate(lines) if line.block.tag == "h1" and dense_chars[place]), None)
-    if title is not None:
-        following = lines[min(title + 1, len(lines) - 1)].block
-        held[articles[following] or holders[following]] *= 2
-    region = _widened(max(held, key=held.get), elements, offsets_of(dense_chars))
+    votes, titled, is_after_title = Counter(), set(), False
+    for line, weight in zip(lines, (chars * np.where(is_dense, 1, SPARSE_WEIGHT)).tolist()):
+        if weight:
+            holder = articles[line.block] or holders[line.block]
+            votes[holder] += weight
+            titled.update([holder] if is_after_title else [])
+            is_after_title = line.block.tag == "h1"
+    winner = max(votes, key=lambda own: votes[own] * LANDMARK_WEIGHT ** ((own in titled) + (own is articles[own])))
+    introduced = {holders[line.block] for line in compress(lines[: winner.first], chars) if line.block.tag == "p"}
+    region = _widened(winner, elements, offsets_of(chars * is_dense), introduced)
 
     inside = np.zeros(len(lines), bool)
     inside[region.first : region.end] = True
     if region.tag in PAGE_TAGS:
         # With no container around the article, the page's own text blocks are it, and dense lines between them.
-        is_own = np.array([holders[line.block] is region for line in lines])
-        is_block = np.array([line.block.tag in TEXT_BLOCKS for line in lines])
-        first, last = np.flatnonzero(is_own & (dense_chars > 0))[[0, -1]]
-        inside &= is_own & is_block
-        inside[first : last + 1] = (is_own | (dense_chars > 0))[first : last + 1]
+        is_own = np.array([holders[line.block] is region for line in lines]) & (chars > 0)
+        inside &= is_own & (is_dense | [line.block.tag in TEXT_BLOCKS for line in lines])
+        first, last = np.flatnonzero(inside if inside.any() else is_own)[[0, -1]]
+        inside[first : last + 1] = (is_own | is_dense)[first : last + 1]
     elif not any(line.block.tag == "h1" for line in lines[region.first : region.end]):
         for place in range(max(0, region.first - 3), region.first):
             inside[place] = lines[place].block.tag == "h1" and not lines[place].link_chars
     return inside
 
 
-def _widened(region: Element, elements: list[Element], dense_before: np.ndarray) -> Element:
-    """The container that also holds the other parts of an article laid out in several like containers."""
+def _widened(region: Element, elements: list[Element], dense_before: np.ndarray, introduced: set[Element]) -> Element:
+    """The container that also holds the other parts of the article: like containers beside this one, or paragraphs
+    of its own before it, which those in ``introduced`` have.
+    """
 
     def kind(element: Element) -> tuple:
-        return element.parent, element.tag, element.attributes.get("class"), element.attributes.get("id") is None
+        names = [element.attributes.get(name) for name in (["class"] if element.tag == "section" else ["class", "id"])]
+        return element.parent, element.tag, *names
 
     def dense(element: Element) -> int:
         return dense_before[element.end] - dense_before[element.first]
@@ -179,8 +198,9 @@ def _widened(region: Element, elements: list[Element], dense_before: np.ndarray)
     part = region
     while not _is_article(part) and part.parent and part.parent.tag not in PAGE_TAGS:
         outer, alike = part.parent, of_kind[kind(part)] - dense(part)
-        is_named_part = part.tag == "section" or (part.tag != "td" and part.attributes.get("class"))
-        if _is_main(outer) or alike > (0 if is_named_part else WIDENING_GAIN * dense(part)) and part.tag != "td":
+        is_named_part = part.tag == "section" or part.attributes.get("class")
+        is_one_of_several = part.tag != "td" and alike > (0 if is_named_part else WIDENING_GAIN * dense(part))
+        if is_one_of_several or outer in introduced or _is_main(outer):
             region = outer
         elif dense(outer) > dense(part):
             break

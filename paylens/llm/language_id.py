@@ -44,7 +44,7 @@ PREDICTION = pa.struct({
 
 
 class LanguageProfiles(NamedTuple):
-    """The learned ``languages``, most text first, with a column of ``log_likelihoods`` for each and a row per bucket."""
+    """The learned ``languages``, most text first, and ``log_likelihoods`` by bucket and language."""
 
     languages: list[str]
     log_likelihoods: np.ndarray

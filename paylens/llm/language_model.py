@@ -229,9 +229,8 @@ def _train_copy(shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch
         seen += len(stream)
     if seen:
         lengths = np.diff(np.arange(0, len(values), WEIGHTS_PER_ROW), append=len(values))
-        yield pa.record_batch(
-            {"slice": np.arange(len(lengths)), "tokens": np.full(len(lengths), seen), "values": as_lists(values, lengths)}
-        )
+        slices = as_lists(values, lengths)
+        yield pa.record_batch({"slice": np.arange(len(slices)), "tokens": np.full(len(slices), seen), "values": slices})
 
 
 def _partial_scores(shared: Broadcast, texts: pa.Array) -> pa.Array:
@@ -241,12 +240,13 @@ def _partial_scores(shared: Broadcast, texts: pa.Array) -> pa.Array:
     n_tokens = np.diff(np.flatnonzero(stream == END), prepend=-1)
     per_text = partial(np.add.reduceat, indices=offsets_of(n_tokens)[:-1])
     n_common = per_text(places >= 0)
+    log_ratios = per_text(network.log_likelihoods(stream)) - per_text(np.log(lexicon.masses)[stream])
+    log_counts = per_text(np.append(np.log10(lexicon.counts + SMOOTHING), 0)[places])
     return as_struct(
         n_tokens=n_tokens,
         n_common=n_common + int(lexicon.masses[END] > SMOOTHING),
         n_uncommon=n_tokens - 1 - n_common,
-        common_log_counts=per_text(np.append(np.log10(lexicon.counts + SMOOTHING), 0)[places])
-        + np.log10(lexicon.masses[END]),
-        symbol_score=(per_text(network.log_likelihoods(stream)) - per_text(np.log(lexicon.masses)[stream])) / np.log(10),
+        common_log_counts=log_counts + np.log10(lexicon.masses[END]),
+        symbol_score=log_ratios / np.log(10),
         rare_words=as_lists(rare_words, n_tokens - 1 - n_common),
     )

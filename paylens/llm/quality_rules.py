@@ -196,8 +196,8 @@ def _repeated_words(hashes: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        steps = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
-        return total(steps)
+        window = F.lit(REPEAT_WINDOW)
+        return total(F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), window)))
 
     def in_windows(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))

@@ -27,13 +27,13 @@ RECORDS = [
     ({"role": None, "text": None}, "single_turn", [("", "")]),
     ({"messages": [{"role": "user", "content": "Q"}, {"content": "A", "role": "assistant"}]}, "messages", EXCHANGE),
     (
-        {"system": "S", "messages": [{"role": "user", "content": [{"text": "Q"}, {"image": "i"}, "R"]}, {"role": "bot"}]},
+        {"system": "S", "messages": [{"role": "user", "content": [{"text": "Q"}, {"image": 1}, "R"]}, {}]},
         "messages",
-        [("system", "S"), ("user", "Q\nR"), ("assistant", "")],
+        [("system", "S"), ("user", "Q\nR"), ("", "")],
     ),
-    ({"id": 7, "conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", EXCHANGE),
-    ({"contents": [{"role": "user", "parts": [{"text": "Q"}]}, {"role": "model", "parts": ["A"]}]}, "contents", EXCHANGE),
-    ({"instruction": "Q", "output": "A"}, "instruction_output", EXCHANGE),
+    ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", EXCHANGE),
+    ({"contents": [{"role": "user", "parts": ["Q"]}, {"role": "model", "parts": ["A"]}]}, "contents", EXCHANGE),
+    ({"id": 7, "instruction": "Q", "output": "A"}, "instruction_output", EXCHANGE),
     ({"instruction": "Q", "input": "", "output": "A"}, "instruction_output", EXCHANGE),
     ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_response", [("user", "Q\n\nC"), EXCHANGE[1]]),
     ({"prompt": "Q", "completion": "A", "a: b> `": {"answer": [{"role": 1}]}}, "prompt_completion", EXCHANGE),
@@ -71,7 +71,7 @@ def test_a_declaration_is_all_that_a_new_layout_needs(spark):
 def test_no_text_can_forge_a_turn_and_all_come_back(spark):
     draws, pieces = random.Random(0), ["<", "\\", "/", "turn>", "text>", "</turn>", "<turn>", "<text>", "\n", "é", "$1"]
     texts = [*("".join(draws.choices(pieces, k=draws.randint(0, 8))) for _ in range(400)), *ODD_TEXTS[1:]]
-    rows = [(place % 7, place, draws.choice(["user", "assistant", text[:20]]), text) for place, text in enumerate(texts)]
+    rows = [(turn % 7, turn, draws.choice(["user", "assistant", text[:20]]), text) for turn, text in enumerate(texts)]
     parts = format_conversations(with_clashing(figures_table(spark, rows, TURNS), ["part", "id"]), turns_per_part=50)
     found = parts.select("*", parsed_turns("formatted").alias("turns"), loss_texts().alias("loss")).collect()
     assert len(found) == 7 * 9

@@ -37,21 +37,28 @@ PAGES = {
     "title outside": f'<nav>{MENU}</nav><div>{TITLE}<div class="byline">By me</div><div class="x">{BODY}</div></div>',
     "header inside": f"<article><header>{TITLE}<p>By me</p></header>{BODY}<footer>{MENU}</footer></article>",
     "furniture inside": f"""<article>{TITLE}{FIRST}<div class="ad">{BLURB}</div><p>Short.</p><script>"</p>"</script>
-        <form><label>Mail</label><button>Go</button></form><p style="display: none">{LEGAL}</p>{MENU}{REST}</article>""",
+        <form><label>Mail</label><button>Go</button></form><p style="display: none">{LEGAL}</p>
+        {MENU}{REST}</article>""",
     "split article": f"""<div>{MENU}</div><div><div class="t">{TITLE}{FIRST}</div><div class="promo">{BLURB}</div>
         <div class="t"><p>Short.</p>{REST}</div></div><div>{LEGAL}</div>""",
     "a container per block": f"<div>{MENU}</div><div>{TITLE}{BODY.replace('p>', 'div>')}</div><div>{LEGAL}</div>",
     "misleading wrappers": f"""<form><div class="sidebar-layout"><div class="has-ads">{TITLE}{BODY}</div>
         <div class="sidebar">{BLURB}</div></div></form>""",
     "unclosed tags": f"<nav>{MENU}</nav><article>{TITLE}{BODY.replace('</p>', '<b>')}</article><footer>{LEGAL}",
+    "comments under a heading": f"<main>{TITLE}{BODY}<div><h3>6 Comments</h3>{COMMENTS}</div></main>",
+    "introduction and section": f"<div>{TITLE}{FIRST}<section><p>Short.</p>{REST}</section></div><div>{BLURB}</div>",
+    "named title block": f'<div><div class="post-header">{TITLE}<p>By me</p></div><div class="b">{BODY}</div></div>',
+    "different ids": f'<div><div id="x">{TITLE}{BODY}</div><div id="y">{BLURB * 4}</div></div>',
+    "longer text elsewhere": f'<div class="a">{TITLE}{BODY}</div><div class="b">{BLURB * 12}</div>',
     "comments as articles": f"<article>{TITLE}{BODY}</article><div>{COMMENTS.replace('div>', 'article>')}</div>",
 }
+ALL_MARKUP = sorted(set(re.findall(r"<[^>]*>|&\w+;", "".join(PAGES.values()))))
 
 
 @pytest.mark.parametrize("layout", PAGES)
 def test_the_article_and_nothing_else(layout):
-    page = f"<!DOCTYPE html><html><head><title>Tab</title><style>p{{}}</style></head><body>{PAGES[layout]}</body></html>"
-    assert main_text(page) == ARTICLE
+    head = "<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style></head>"
+    assert main_text(f"{head}<body>{PAGES[layout]}</body></html>") == ARTICLE
 
 
 @pytest.mark.parametrize(
@@ -73,7 +80,7 @@ def test_references_white_space_and_broken_markup(page, text):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|&\w+;", "".join(PAGES.values())) + ["word", "<", "<!", "<h1>x"] * 40)))
+@given(st.lists(st.sampled_from(ALL_MARKUP) | st.sampled_from(["word", BLOCKS[0], "<", "<!", "<h1>x", "<body>"])))
 def test_any_soup_of_tags_gives_tidy_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

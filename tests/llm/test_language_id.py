@@ -13,7 +13,8 @@ from tests.tables import load
 def profiles(spark):
     languages = ["aa"] * 30 + ["bb"] * 6 + ["cc"] * 2
     texts = [prose(300, seed, language) for seed, language in enumerate(languages)]
-    return fit_language_profiles(documents(spark, [*texts, None, "123", "unlabelled"], lang=[*languages, "x", "y", None]))
+    docs = documents(spark, [*texts, None, "123", "unlabelled"], lang=[*languages, "x", "y", None])
+    return fit_language_profiles(docs)
 
 
 def test_proportions_reach_the_highest_likelihood():
@@ -21,12 +22,14 @@ def test_proportions_reach_the_highest_likelihood():
     shares, fit = estimate_proportions(evidence, spans, np.array([[True, True, False], [False, True, True]]))
     grid = np.linspace(0, 1, 1001)
     likelihoods = np.log(np.exp(evidence[:300, :2]) @ [grid, 1 - grid]).sum(axis=0)
-    assert shares[0].tolist() == pytest.approx([grid[likelihoods.argmax()], 1 - grid[likelihoods.argmax()], 0], abs=0.01)
+    best = grid[likelihoods.argmax()]
+    assert shares[0].tolist() == pytest.approx([best, 1 - best, 0], abs=0.01)
     assert fit[:300].sum() == pytest.approx(likelihoods.max(), abs=0.01) and shares[1, 0] == 0
 
 
 def test_mixtures_are_recovered_and_pure_texts_stay_pure(spark, profiles):
-    recipes = [{"aa": 200}, {"cc": 8}, {"bb": 150, "aa": 50}, {"cc": 200, "bb": 120, "aa": 60}, {"aa": 30_000, "cc": 40}]
+    recipes = [{"aa": 200}, {"cc": 8}, {"bb": 150, "aa": 50}, {"cc": 200, "bb": 120, "aa": 60}]
+    recipes += [{"aa": 30_000, "cc": 40}]
     parts = [{language: prose(size, 777, language) for language, size in recipe.items()} for recipe in recipes]
     docs = documents(spark, [" ".join(own.values()) for own in parts])
     for row, own in zip(identify_languages(docs, profiles).orderBy("doc_id").collect(), parts):

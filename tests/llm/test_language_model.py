@@ -25,7 +25,8 @@ def step_by_step(network: GatedNetwork, inputs, targets, state) -> list[float]:
     scores = []
     for symbol, target in zip(inputs, targets):
         state = state * (symbol != END)
-        heard, recalled = network.embedding[symbol] @ network.from_input + network.gate_bias[:, 0], state @ network.from_state
+        heard = network.embedding[symbol] @ network.from_input + network.gate_bias[:, 0]
+        recalled = state @ network.from_state
         keep, reset = 1 / (1 + np.exp(-heard[:2] - recalled[:2]))
         state = keep * state + (1 - keep) * np.tanh(heard[2] + reset * recalled[2])
         own = network.class_of[target]
@@ -46,7 +47,8 @@ def test_state_is_carried_through_whole_texts_and_no_further(monkeypatch):
 
 def test_gradient_equals_finite_differences():
     network, draws = random_network(), np.random.default_rng(2)
-    symbols, state, direction = draws.integers(0, 9, (8, 5)), draws.normal(size=(5, 3)), draws.normal(size=network.weights.shape)
+    symbols, state = draws.integers(0, 9, (8, 5)), draws.normal(size=(5, 3))
+    direction = draws.normal(size=network.weights.shape)
     valid = np.arange(7)[:, None] < np.array([7, 7, 7, 6, 2])
 
     def loss(step: float) -> float:
@@ -85,7 +87,8 @@ def test_an_untrained_model_spreads_exactly_one_over_the_first_word(spark):
     training = [prose(150, seed) for seed in range(3)]
     model = fit_language_model(documents(spark, training), settings=ModelSettings(8, 5, 1, epochs=0, common_words=20))
     first_words = ["", "unseen", *set(" ".join(training).split())]
-    end, *others = (row.score for row in score_documents(documents(spark, first_words), model).orderBy("doc_id").collect())
+    scored = score_documents(documents(spark, first_words), model)
+    end, *others = (row.score for row in scored.orderBy("doc_id").collect())
     assert 10**end + sum(10 ** (score - end) for score in others) == pytest.approx(1, abs=1e-5)
 
 

@@ -86,7 +86,8 @@ def test_base_phrases_are_placed_exactly_in_odd_texts(spark):
     texts += [prose(50_000, 0) + " cc by nc" * 20_000] * 2
     docs = with_clashing(documents(spark, texts), ["score", "labels", "fields"])
     for row in scan_licenses(docs).collect():
-        assert (row.n_words, row.n_base, row.first_word, row.last_word, ",".join(row.base_labels)) == base_figures(row.text)
+        found = row.n_words, row.n_base, row.first_word, row.last_word, ",".join(row.base_labels)
+        assert found == base_figures(row.text)
         assert set(row.base_labels) <= set(row.labels) and row.fields == "mine"
     assert scan_licenses(documents(spark, [])).count() == 0
 

@@ -17,7 +17,7 @@ def test_spread_over_sites_decides_and_not_frequency(spark, request, large):
         request.getfixturevalue("as_if_large")
     rows = [
         ("a", "We use cookies\nfirst article\n\nYes.\nWe use cookies", "first article\n\nYes.", 2),
-        ("b", "  We use cookies\r\nsecond article\nYes.\non two sites only", "second article\nYes.\non two sites only", 1),
+        ("b", "  We use cookies\r\nother text\nYes.\non two sites only", "other text\nYes.\non two sites only", 1),
         (None, "We use cookies", "", 1),
         (None, "on two sites only\n\nYes.", "on two sites only\n\nYes.", 0),
         *[("c", "one site's own motto\nYes.", "one site's own motto\nYes.", 0)] * 40,
@@ -36,7 +36,8 @@ def test_spread_over_sites_decides_and_not_frequency(spark, request, large):
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [5, *range(290, 311), 3000]
     docs = spark.range(3000).select(F.col("id").alias("source"), F.explode(F.lit(spreads)).alias("spread"))
-    lines = hashed_lines(docs.where("source < spread").withColumn("text", F.format_string("seen on %d sites", "spread")))
+    text = F.format_string("seen on %d sites", "spread")
+    lines = hashed_lines(docs.where("source < spread").withColumn("text", text))
     found = widespread_lines(lines.union(lines), min_sites=300, sketch_bits=6).collect()
     assert sorted(row.sites for row in found if row.is_exact) == list(range(300, 311))
     assert [row.sites for row in found if not row.is_exact] == [pytest.approx(3000, rel=0.4)]

@@ -116,7 +116,8 @@ def test_odd_documents_are_packed_whole(spark):
 
 def test_nothing_to_pack_gives_no_pieces(spark):
     assert jobs.pack_documents(documents(spark, [])).count() == 0
-    assert pack_examples(figures_table(spark, [(1, None, None), (2, b"", b"")], EXAMPLES), loss_mask="mask").count() == 0
+    without_tokens = figures_table(spark, [(1, None, None), (2, b"", b"")], EXAMPLES)
+    assert pack_examples(without_tokens, loss_mask="mask").count() == 0
     with pytest.raises(ValueError, match="at least 1"):
         pack_examples(figures_table(spark, [], EXAMPLES), SequenceLimits(segments=0))
 

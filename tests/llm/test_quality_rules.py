@@ -63,7 +63,8 @@ def test_cutoffs_are_the_strictest_that_the_corrected_test_allows(spark):
             for name, (size, top) in sizes.items()
             for good in [True] * size + [False] * 10 * size + [None] * 5
         ]
-        return rows, figures_table(spark, rows, "lang string, good boolean, noise double, base_failed boolean, text_hash long")
+        schema = "lang string, good boolean, noise double, base_failed boolean, text_hash long"
+        return rows, figures_table(spark, rows, schema)
 
     rows, holdout = sample()
     cutoffs = calibrate_cutoffs(holdout.union(holdout), "good", rules=rules)
@@ -71,7 +72,7 @@ def test_cutoffs_are_the_strictest_that_the_corrected_test_allows(spark):
     assert set(found) == {"wide", None}
     for name, chosen in found.items():
         good = [noise for stratum, is_good, noise, *_ in rows if stratum == name and is_good]
-        tails = [exact_tail(sum(noise > cutoff for noise in good), len(good)) for cutoff in (chosen.noise, chosen.noise - 0.01)]
+        tails = [exact_tail(sum(noise > chosen.noise - step for noise in good), len(good)) for step in (0, 0.01)]
         assert chosen.p_value == pytest.approx(tails[0]) and tails[0] <= 0.05 / 3 < tails[1]
 
     fresh = apply_cutoffs(with_clashing(sample()[1], ["level", "kept"]), cutoffs, rules=rules).toPandas().fillna("none")

@@ -65,7 +65,8 @@ def test_crowded_buckets_lose_no_link(spark, request, large):
 
 def test_odd_rows_are_grouped_like_any_other(spark):
     texts = [*ODD_TEXTS, prose(900, 1), prose(900, 1).upper() + " more", prose(900, 2)]
-    found = near_duplicate_groups(with_clashing(documents(spark, texts), ["fingerprint", "id"])).orderBy("doc_id").collect()
+    docs = with_clashing(documents(spark, texts), ["fingerprint", "id"])
+    found = near_duplicate_groups(docs).orderBy("doc_id").collect()
     prints = list(map(plain_fingerprint, texts))
     assert [row.fingerprint % 2**64 for row in found] == prints
     assert [row.component_id for row in found] == plain_groups(prints)
