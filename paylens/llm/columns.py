@@ -31,7 +31,8 @@ def spare_name(rows: DataFrame, name: str) -> str:
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns. They replace columns of the same name; all others stay."""
     name = spare_name(rows, "fields")
-    rows = rows.withColumn(name, struct)
+    # Behind a generator, a later filter on one field cannot make the optimizer compute the struct a second time.
+    rows = rows.withColumn(name, F.explode(F.array(struct)))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 

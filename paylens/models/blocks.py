@@ -93,7 +93,7 @@ class Blocks:
     """
 
     def __init__(
-        self, rows: DataFrame, point: Column, key: str = "employee", pack: Callable = np.asarray, tasks: int | None = None
+        self, rows: DataFrame, point: Column, key: str = "employee", pack: Callable = np.asarray, tasks: int = 0
     ):
         self.size = rows.count()
         self._tasks = tasks or task_count(rows.sparkSession, self.size, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)

@@ -145,7 +145,13 @@ class NeighbourIndex:
 
 
 def _search_home(
-    search: Search, cuts: Broadcast, boxes: Broadcast, shards: int, thoroughness: float, queries: pa.Table, points: pa.Table
+    search: Search,
+    cuts: Broadcast,
+    boxes: Broadcast,
+    shards: int,
+    thoroughness: float,
+    queries: pa.Table,
+    points: pa.Table,
 ) -> pa.Table:
     """Search the first shard of the queries' own cell and list the ``further`` shards that may hold nearer points."""
     found = _search_cell(search, queries, points)

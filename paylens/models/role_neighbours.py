@@ -34,7 +34,7 @@ def nearest_by_role(train: DataFrame, queries: DataFrame, columns: int, k: int)
 
 
 def candidates(train: DataFrame, queries: DataFrame, columns: int, k: int) -> DataFrame:
-    """(query, id, label, squared): at most k rows for each of a query's combinations, among them its true neighbours."""
+    """(query, id, label, squared): at most k rows per combination of a query, its true neighbours among them."""
     codes, number = [F.col("point")[place].cast("long") for place in range(1, columns + 1)], F.col("point")[0]
     choices = [[(code, 0), (F.when(code > 0, 0), 1), (F.lit(ANY), F.least(code, F.lit(1)) + 1)] for code in codes]
     lookups = [
@@ -52,7 +52,7 @@ def candidates(train: DataFrame, queries: DataFrame, columns: int, k: int) -> Da
 
 
 def filed_rows(train: DataFrame, codes: list[Column], k: int) -> DataFrame:
-    """Per combination and number, the ``entries`` with the k lowest ids. Each task drops the rest before the shuffle."""
+    """Per combination and number, the ``entries`` with the k lowest ids. The rest go before the shuffle."""
     keys = [F.array(*chosen) for chosen in product(*[(code, F.when(code > 0, ANY).otherwise(code)) for code in codes])]
     filed = train.select("id", "label", F.col("point")[0].alias("number"), F.explode(F.array_distinct(F.array(*keys))))
     place = F.row_number().over(Window.partitionBy("col", "number").orderBy("id"))
@@ -66,7 +66,8 @@ def _nearest_on_line(line: DataFrame, k: int) -> DataFrame:
     by_number = Window.partitionBy("key").orderBy("number")
     counted = line.withColumn("so_far", F.sum(F.coalesce(F.array_size("entries"), F.lit(0))).over(by_number))
     # No row has more than k entries, so this frame holds whole rows with at least k entries on either side.
-    around = F.flatten(F.collect_list("entries").over(Window.partitionBy("key").orderBy("so_far").rangeBetween(-k, 2 * k)))
+    frame = Window.partitionBy("key").orderBy("so_far").rangeBetween(-k, 2 * k)
+    around = F.flatten(F.collect_list("entries").over(frame))
     gaps = F.transform("around", lambda entry: F.struct(
         F.abs(entry["number"] - F.col("number")).alias("gap"), entry["id"].alias("id"), entry["label"].alias("label")
     ))

@@ -117,7 +117,8 @@ def extract_to_gender_ratio(
 ) -> DataFrame:
     """From client a's raw extract to gender pay ratios per division, before and after allowing for cost of living."""
     needed = ["division", "gender", "hourly_equivalent", "total_bonus_amount"]
-    cleaned = canonical_a(*kept_lines_a(read_extract(spark, source, "a"), read_table(spark, source, "site_list"), needed))
+    extract, sites = read_extract(spark, source, "a"), read_table(spark, source, "site_list")
+    cleaned = canonical_a(*kept_lines_a(extract, sites, needed))
     lines = cleaned.select(F.col("line_no").alias("employee"), "division", "gender", "location", MONTHLY_PAY)
     target = Target(MONTHLY_PAY, location="location", base_city=base_city)
     adjusted = checkpoint(with_target(lines, target, read_prices(spark, source))[0])

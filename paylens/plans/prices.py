@@ -79,11 +79,14 @@ def compare_city_items(spark: SparkSession, source: str, base_city: str = BASE_C
     return compare_items(read_prices(spark, source), base_city.lower())
 
 
-def _restated_salaries(spark: SparkSession, source: str, prices: DataFrame, base_city: str, outputs: Outputs) -> DataFrame:
+def _restated_salaries(
+    spark: SparkSession, source: str, prices: DataFrame, base_city: str, outputs: Outputs
+) -> DataFrame:
     staff = read_table(spark, source, "staff_a").select("employee", "location", F.col(MONTHLY_PAY).alias("salary"))
     priced = with_price_differences(staff, prices, base_city)
     lacking = priced.where(F.col("consumer_diff").isNull() | F.col("rent_diff").isNull())
-    outputs.table("locations_without_prices", lacking.groupBy("location", "city_key").agg(F.count("*").alias("employees")))
+    by_location = lacking.groupBy("location", "city_key").agg(F.count("*").alias("employees"))
+    outputs.table("locations_without_prices", by_location)
     return priced.select(
         "employee",
         "city_key",

@@ -64,7 +64,7 @@ def score_and_cluster_1_5(
     scored = score_against_peers(read_table(spark, source, "staff_1_5"), "annual_salary", peer_columns)
     rows = checkpoint(scored.select("employee", "pay_label", *variables).dropna(subset=variables))
     (first, _), (second, _), *_ = components(rows, variables, of_sample=True)
-    placed = with_two_clusters(rows, variables, "quasi_predicted", Outputs(spark, output, "score_and_cluster_1_5"), seed)
-    return placed.select(
+    outputs = Outputs(spark, output, "score_and_cluster_1_5")
+    return with_two_clusters(rows, variables, "quasi_predicted", outputs, seed).select(
         "employee", "quasi_predicted", "pay_label", first.alias("pc_1"), second.alias("pc_2"), "cluster_no", "distance"
     )

@@ -85,7 +85,10 @@ BENCHMARK_STUDY_EXTRA = Study(
 GROUP_STUDY_EXTRA = replace(
     BENCHMARK_STUDY_EXTRA,
     features=Features(
-        one_hot=("main_band_range",), numeric=("service_start_date", "pay_point"), scale_numeric=False, one_hot_nulls=False
+        one_hot=("main_band_range",),
+        numeric=("service_start_date", "pay_point"),
+        scale_numeric=False,
+        one_hot_nulls=False,
     ),
 )
 

@@ -182,5 +182,7 @@ def test_outlier_fences(spark, table, tmp_path):
     salaries = [None, 70.0, 90.0, 100.0, 105.0, 110.0, 115.0, 120.0, 179.0, 180.0]
     folder = table("staff_a", "employee salary_per_month_35ft", *enumerate(salaries))
     flagged = preparation.tukey_outliers(spark, folder, tmp_path / "out").where("possible")
-    assert picked(flagged, "salary q1 q3 probable") == [(70, 100, 120, False), (179, 100, 120, False), (180, 100, 120, True)]
+    assert picked(flagged, "salary q1 q3 probable") == [
+        (70, 100, 120, False), (179, 100, 120, False), (180, 100, 120, True)
+    ]
     assert sorted(pd.read_parquet(tmp_path / "out" / "without_probable_outliers").employee) == list(range(9))

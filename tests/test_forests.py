@@ -134,24 +134,24 @@ def mixed_rows() -> pd.DataFrame:
     features = random.integers(0, [5, 12, 12], (900, 3)).astype(float)
     features[::3] = features[0]
     target = 9 * (features[:, 0] == 2) + features[:, 1] * np.sin(features[:, 2]) + random.normal(size=900)
-    return pd.DataFrame({"employee": range(900), "features": list(features), "target": target, "label": target // 4}).astype(
-        {"label": str}
-    )
+    labels = (target // 4).astype(str)
+    return pd.DataFrame({"employee": range(900), "features": list(features), "target": target, "label": labels})
 
 
 def test_a_single_tree_is_the_greedy_tree_on_one_hot_slots(spark, mixed_rows):
     features = np.stack(mixed_rows.features)
     slots = np.column_stack([np.eye(5)[features[:, 0].astype(int), 1:], features[:, 1:]])
     for depth in (4, None):
-        scored = regress(spark.createDataFrame(mixed_rows), everyone(), Forest(1, depth), Encoding(1, 4)).rows.toPandas()
+        scored = regress(spark.createDataFrame(mixed_rows), everyone(), Forest(1, depth), Encoding(1, 4)).rows
         expected = greedy_tree(slots, mixed_rows.target.to_numpy(), depth or 999)
-        np.testing.assert_allclose(scored.sort_values("employee").predicted, expected, atol=1e-9)
+        np.testing.assert_allclose(scored.toPandas().sort_values("employee").predicted, expected, atol=1e-9)
 
 
 @pytest.mark.parametrize("learn, forest", [(regress, Forest(3)), (classify, Forest(3, depth=5, subset="sqrt"))])
 def test_trees_are_the_same_wherever_their_nodes_are_split(spark, mixed_rows, monkeypatch, learn, forest):
     rows = spark.createDataFrame(mixed_rows)
-    lessons = [Lesson(F.expr("employee % 4 > 0"), F.lit(True)), Lesson(F.expr("employee < 90"), F.expr("employee > 850"))]
+    lessons = [Lesson(F.expr("employee % 4 > 0"), F.lit(True))]
+    lessons += [Lesson(F.expr("employee < 90"), F.expr("employee > 850"))]
     in_tasks = learn(rows, lessons, forest, Encoding(1, 4))
     monkeypatch.setattr("paylens.models.forests.NODE_ROWS", 200)
     by_spark = learn(rows.repartition(3), lessons, forest, Encoding(1, 4))
@@ -182,7 +182,7 @@ def test_twelve_thousand_teams(spark, source, tmp_path):
     scored["category"] = staff.category[scored.employee].to_numpy()
     check_against_group_means(scored[~scored.is_test], scored[scored.is_test], "category")
     ranges = forests.salary_range_forest(spark, tmp_path, forest=Forest(8, subset="sqrt")).toPandas()
-    assert (ranges.actual_range == ranges.predicted_range).mean() > ranges.actual_range.value_counts(normalize=True).max()
+    assert (ranges.actual_range == ranges.predicted_range).sum() > ranges.actual_range.value_counts().max()
 
 
 def test_a_group_study_selects_compares_and_scores_on_the_men_only(spark, source, tmp_path):
@@ -204,13 +204,15 @@ def test_a_group_study_selects_compares_and_scores_on_the_men_only(spark, source
     centred = features[scored.is_train].astype(float).pipe(lambda own: own - own.mean())
     report = read_figures(tmp_path / "out", "selection")
     for fit in report["fits"][4:]:
-        weights = np.linalg.solve(centred.T @ centred + fit["alpha"] * np.eye(len(centred.T)), centred.T @ men.actual[men.is_train])
+        penalised = centred.T @ centred + fit["alpha"] * np.eye(len(centred.T))
+        weights = np.linalg.solve(penalised, centred.T @ men.actual[men.is_train])
         np.testing.assert_allclose([fit["fit"][name] for name in features], weights, rtol=1e-6, atol=1e-6)
     assert {tuple(names) for names in scored.selected_features} == {tuple(sorted(report["selected"]))}
 
 
 def test_a_group_study_without_test_rows_selects_and_predicts_nothing(spark, small_source, tmp_path):
-    load(small_source, "staff_extra").query("employee % 4 != 0").to_parquet(tmp_path / "staff_extra.parquet", index=False)
+    staff = load(small_source, "staff_extra").query("employee % 4 != 0")
+    staff.to_parquet(tmp_path / "staff_extra.parquet", index=False)
     scored = forests.benchmark_group_study(spark, tmp_path, tmp_path / "out", **QUICK_COMPARISON)
     assert scored.select("selected_features", "predicted", "status").distinct().collect() == [([], None, None)]
     assert read_figures(tmp_path / "out", "selection")["selected"] == []

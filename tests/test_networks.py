@@ -38,11 +38,11 @@ def test_held_out_rows_never_change_the_weights(spark, as_if_large):
 
 
 def test_a_seed_gives_the_same_network_on_any_cluster(spark, monkeypatch):
-    rows = spark.range(5000).selectExpr("id AS employee", "array(id / 5000, id % 7 / 7) AS features", "sin(id) AS target")
+    rows = spark.range(5000).selectExpr("id AS employee", "array(id / 5000, cos(id)) AS features", "sin(id) AS target")
     weights = []
     for cores in (2, 11):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        (found,) = train_networks(rows.repartition(cores), F.lit(0), [Course([0, 1])], 3, training=Training(batch_rows=50))
+        (found,) = train_networks(rows.repartition(cores), F.lit(0), [Course([0, 1])], 3, training=Training(seed=5))
         weights.append(found.network.weights)
     np.testing.assert_array_equal(*weights)
 

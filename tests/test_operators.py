@@ -164,14 +164,15 @@ def test_feature_matrix_follows_its_settings(spark):
 
 
 def test_compact_features_stay_narrow_and_spell_out_the_same_slots(spark):
-    staff = spark.range(24_000).selectExpr("id AS employee", "1D AS pay", "id % 3 AS grade", "id % 12000 AS team", "id AS age")
+    staff = spark.range(24_000).selectExpr("id employee", "1D pay", "id % 3 grade", "id % 12000 team", "id age")
     matrix = feature_matrix(staff, Target("pay"), Features(["grade", "team"], ["age"], scale_numeric=False))
     assert len(matrix.slots) == 2 + 11_999 + 1
     assert matrix.rows.where("employee = 5").first().features == [2, 7, 5]
     dense = matrix.dense_rows.where("employee = 5").first().features
-    assert {slot: value for slot, value in zip(matrix.slots, dense, strict=True) if value} == {"grade_2": 1, "team_5": 1, "age": 5}
-    narrowed = matrix.only(["team_6", "grade_2", "team_4"]).dense_rows.where("employee IN (4, 5, 6)").orderBy("employee")
-    assert [row.features for row in narrowed.collect()] == [[0, 1, 0], [1, 0, 0], [0, 0, 1]]
+    filled = {slot: value for slot, value in zip(matrix.slots, dense, strict=True) if value}
+    assert filled == {"grade_2": 1, "team_5": 1, "age": 5}
+    narrowed = matrix.only(["team_6", "grade_2", "team_4"]).dense_rows.where("employee IN (4, 5, 6)")
+    assert [row.features for row in narrowed.orderBy("employee").collect()] == [[0, 1, 0], [1, 0, 0], [0, 0, 1]]
 
 
 @pytest.mark.parametrize(

@@ -22,10 +22,12 @@ def test_fresh_labels_of_the_loaded_table_are_learned(spark, any_source, tmp_pat
     points = scored[[*FIGURES_1_5, *scored.filter(like="norm_salary"), "quasi_predicted"]].dropna()
     train = points[points.index % 4 != 0]
     labels, known = scored.pay_label[train.index].to_numpy(), train.to_numpy()
-    ballots = [labels[np.linalg.norm(known - point, axis=1).round(6).argsort(kind="stable")[:3]] for point in points.values]
+    distances = (np.linalg.norm(known - point, axis=1).round(6) for point in points.values)
+    ballots = [labels[own.argsort(kind="stable")[:3]] for own in distances]
     expected = pd.Series([max(sorted(ballot), key=list(ballot).count) for ballot in ballots], points.index)
 
-    found = reviews.load_score_classify_1_5(spark, any_source, tmp_path / "out").toPandas().set_index("employee").sort_index()
+    found = reviews.load_score_classify_1_5(spark, any_source, tmp_path / "out").toPandas()
+    found = found.set_index("employee").sort_index()
     assert list(found) == ["load_action", "gender", "quasi_predicted", "pay_label", "is_test", "predicted_label"]
     assert found.pay_label.equals(scored.pay_label) and found.predicted_label.dropna().equals(expected)
     assert found.load_action.equals(loaded.set_index("employee").load_action[found.index])
@@ -44,7 +46,8 @@ def test_the_scored_table_is_split_and_projected(spark, any_source, tmp_path):
         np.testing.assert_allclose(found[name], points @ axis * np.sign(axis[np.abs(axis).argmax()]), atol=1e-7)
 
     means = points.groupby(found.cluster_no).mean()
-    np.testing.assert_allclose(found.distance, np.linalg.norm(points - means.values[found.cluster_no], axis=1), atol=1e-7)
+    offsets = points - means.values[found.cluster_no]
+    np.testing.assert_allclose(found.distance, np.linalg.norm(offsets, axis=1), atol=1e-7)
     assert means.quasi_predicted[0] < means.quasi_predicted[1]
     at_mean = points - points.groupby(points.quasi_predicted > 0).transform("mean")
     assert np.square(found.distance).sum() <= np.square(at_mean.values).sum()
