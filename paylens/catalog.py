@@ -1,5 +1,7 @@
 """The jobs that can be run by name, grouped by what they are for."""
 
+from collections.abc import Callable, Mapping, Sequence
+
 from paylens.plans import (
     cleaning,
     clusters,
@@ -155,4 +157,9 @@ SECTIONS = {
     ),
 }
 
-JOBS = {job.__name__: job for jobs in SECTIONS.values() for job in jobs}
+
+def by_name(sections: Mapping[str, Sequence[Callable]]) -> dict[str, Callable]:
+    return {job.__name__: job for jobs in sections.values() for job in jobs}
+
+
+JOBS = by_name(SECTIONS)

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
-from paylens.catalog import JOBS, SECTIONS
+from paylens.catalog import SECTIONS, by_name
 from paylens.plans.studies import STUDIES
 from paylens.runtime import build_session
 from paylens.settings import SettingsError, Study, require
@@ -45,11 +45,11 @@ def default_settings(job: Callable) -> dict:
     return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
 
 
-def _list_jobs() -> None:
-    for section, jobs in SECTIONS.items():
+def _list_jobs(sections: Mapping[str, Sequence[Callable]]) -> None:
+    for section, jobs in sections.items():
         print(section)
         for job in jobs:
-            print(f"  {job.__name__:<28}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"  {job.__name__:<31}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _describe(job: Callable) -> None:
@@ -86,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job and show the first rows of its result")
     tables = commands.add_parser("tables", help="list the tables in a source")
     for command in (describe, run):
-        command.add_argument("job", help="a name from 'paylens list'")
+        command.add_argument("job", help="one of the names that 'list' shows")
     for command in (run, tables):
         command.add_argument("--source", required=True, help="the folder with the input tables, or a JDBC address")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -96,20 +96,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, sections: Mapping[str, Sequence[Callable]] = SECTIONS) -> None:
+    """Run one command on the jobs in ``sections``, by default those on pay."""
+    parser, jobs = _parser(), by_name(sections)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("paylens").setLevel(logging.INFO)
     try:
-        require("job" not in options or options.job in JOBS, "no such job; see 'paylens list'")
+        require("job" not in options or options.job in jobs, "no such job; 'list' shows them all")
         if options.command == "list":
-            _list_jobs()
+            _list_jobs(sections)
         elif options.command == "tables":
             print(*list_tables(build_session(options.master), options.source), sep="\n")
         elif options.command == "describe":
-            _describe(JOBS[options.job])
+            _describe(jobs[options.job])
         else:
-            _run(JOBS[options.job], options)
+            _run(jobs[options.job], options)
     except (SettingsError, FileNotFoundError, FileExistsError, json.JSONDecodeError) as error:
         parser.error(str(error))
