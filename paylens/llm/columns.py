@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.operators.lookup import join_lookup
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often array functions inside ``body`` refer to it."""
@@ -39,3 +41,18 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def row_key(*columns: Column | str) -> Column:
     """A 16-byte hash that stands for the values of ``columns`` in joins. It is never null."""
     return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), *columns)), 16, "0") for half in range(2))))
+
+
+def row_draw(rows: DataFrame) -> Column:
+    """A hash of a row's whole-number and text columns, which spreads the copies of one text over tasks."""
+    return F.hash(*(rows[place] for place, (_, kind) in enumerate(rows.dtypes) if kind in ("int", "bigint", "string")))
+
+
+def join_by_text(docs: DataFrame, text: str, per_text: DataFrame) -> DataFrame:
+    """Add to all ``docs`` the other columns of a stored table whose ``text_key`` is the ``row_key`` of a text.
+
+    However many copies a text has, they overload no task.
+    """
+    key, draw = spare_name(docs, "text_key"), spare_name(docs, "draw")
+    keyed = docs.withColumns({key: row_key(text), draw: row_draw(docs)})
+    return join_lookup(keyed, per_text.withColumnRenamed("text_key", key), [key], draw).drop(key, draw)

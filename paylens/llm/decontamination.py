@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from paylens.llm.batches import over_texts
-from paylens.llm.columns import row_key, spare_name, with_fields
+from paylens.llm.columns import join_by_text, row_key, spare_name, with_fields
 from paylens.llm.suffix_automaton import SuffixAutomaton
 from paylens.llm.words import AT_PUNCTUATION, Words
 from paylens.operators.upsert import stack
+from paylens.runtime import written
 
 SHARD_BYTES = 2 << 20
 
@@ -66,12 +67,12 @@ def find_contamination(
     One shard needs no shuffle. Each further one costs a scan, and its hits are joined to the documents.
     """
     first, *others = _broadcast_shards(benchmark, item_id, item_text, limits.window, shard_bytes)
-    key, elsewhere = spare_name(docs, "text_key"), spare_name(docs, "elsewhere")
+    elsewhere = spare_name(docs, "elsewhere")
     if others:
         scans = [over_texts(partial(_matches_in_shard, shard), MATCHES)(text).alias("matches") for shard in others]
-        hits = stack([docs.select(row_key(text).alias(key), scan) for scan in scans]).dropna().distinct()
-        gathered = hits.groupBy(key).agg(F.collect_list("matches").alias(elsewhere))
-        docs = docs.join(gathered, row_key(text) == F.col(key), "left").drop(key)
+        hits = stack([docs.select(row_key(text).alias("text_key"), scan) for scan in scans]).dropna().distinct()
+        gathered = hits.groupBy("text_key").agg(F.collect_list("matches").alias(elsewhere))
+        docs = join_by_text(docs, text, written(gathered, "matches"))
     else:
         docs = docs.withColumn(elsewhere, F.lit(None).cast(from_arrow_type(pa.list_(MATCHES))))
     found = with_fields(docs, over_texts(partial(_findings, first, limits), FINDINGS)(text, elsewhere))

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.columns import let, row_key, spare_name, with_fields
+from paylens.llm.columns import join_by_text, let, row_draw, row_key, spare_name, with_fields
 from paylens.operators.lookup import join_lookup
 from paylens.operators.upsert import stack
 from paylens.runtime import written
@@ -42,11 +42,9 @@ def remove_boilerplate(
     boilerplate = written(widespread_lines(lines, min_sites, sketch_bits), "boilerplate")
     marked = join_lookup(lines, boilerplate, ["line"], "occurrence").where(F.col("sites").isNotNull())
 
-    key, unwanted, draw = (spare_name(docs, name) for name in ("text_key", "unwanted", "draw"))
-    removals = marked.groupBy(F.col("text_key").alias(key)).agg(F.collect_set("place").alias(unwanted))
-    keyed = docs.withColumns({key: row_key(text), draw: _row_draw(docs)})
-    matched = join_lookup(keyed, written(removals, "removals"), [key], draw)
-    return with_fields(matched, _without_lines(text, F.col(unwanted))).drop(key, unwanted, draw)
+    unwanted = spare_name(docs, "unwanted")
+    removals = written(marked.groupBy("text_key").agg(F.collect_set("place").alias(unwanted)), "removals")
+    return with_fields(join_by_text(docs, text, removals), _without_lines(text, F.col(unwanted))).drop(unwanted)
 
 
 def hashed_lines(docs: DataFrame, site: Column | str = "source", text: str = "text", min_chars: int = 10) -> DataFrame:
@@ -54,7 +52,7 @@ def hashed_lines(docs: DataFrame, site: Column | str = "source", text: str = "te
     keyed = docs.select(
         row_key(text).alias("text_key"),
         F.xxhash64(site).alias("site"),
-        _row_draw(docs).alias("draw"),
+        row_draw(docs).alias("draw"),
         F.split(text, "\n").alias("lines"),
     )
     lines = keyed.select("text_key", "site", "draw", F.posexplode_outer("lines").alias("place", "line"))
@@ -87,11 +85,6 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
     return counted.withColumn("is_exact", F.lit(True)).unionByName(certain.withColumn("is_exact", F.lit(False)))
 
 
-def _row_draw(docs: DataFrame) -> Column:
-    """A hash of a row's whole-number and text columns, which spreads the copies of one text over tasks."""
-    return F.hash(*(docs[place] for place, (_, kind) in enumerate(docs.dtypes) if kind in ("int", "bigint", "string")))
-
-
 def _without_lines(text: str, unwanted: Column) -> Column:
     def rest(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), unwanted)

@@ -2,11 +2,12 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from paylens.llm import jobs
 from paylens.llm.decontamination import ContaminationLimits, decontaminate, find_contamination
@@ -74,6 +75,14 @@ def test_findings_are_exact_in_one_shard_or_many(spark, shard_bytes):
         assert (row.n_hit or row.clean_text == text) and row.elsewhere == row.text_key == "mine"
 
 
+def test_copies_of_a_text_are_spread_when_hits_are_joined_back(spark, as_if_large):
+    items = [(number, prose(13, number)) for number in range(2)]
+    docs = documents(spark, [" ".join(text for _, text in items)] * 400)
+    found = find_contamination(docs, figures_table(spark, items, ITEMS), shard_bytes=1)
+    rows = found.select(F.spark_partition_id().alias("task"), "n_hit").collect()
+    assert [row.n_hit for row in rows] == [26] * 400 and max(Counter(row.task for row in rows).values()) < 100
+
+
 def test_covered_documents_go_and_long_spans_are_cut_from_the_rest(spark):
     item, filler = prose(13, 0, "bb"), prose(247, 1)
     benchmark = figures_table(spark, [(1, item), (2, "short item")], ITEMS)
