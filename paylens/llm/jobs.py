@@ -15,7 +15,7 @@ from paylens.llm.language_id import fit_language_profiles, identify_languages
 from paylens.llm.language_model import fit_language_model, score_documents
 from paylens.llm.licenses import scan_licenses
 from paylens.llm.line_dedup import remove_boilerplate
-from paylens.llm.packing import SequenceLimits, pack_texts
+from paylens.llm.packing import SequenceLimits, assemble_sequences, pack_texts
 from paylens.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, measure_quality
 from paylens.llm.simhash import near_duplicate_groups
 from paylens.runtime import written
@@ -23,6 +23,7 @@ from paylens.sources.tables import read_table
 
 FOLDS = 5
 SEQUENCE_LIMITS = SequenceLimits(tokens=1024, segments=128, loss_tokens=1024)
+CHAT_LIMITS = SequenceLimits(tokens=4096, segments=32, loss_tokens=2560)
 MOST_PADDING = 8
 
 
@@ -37,6 +38,13 @@ def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
     return format_conversations(canonical_turns(recognise_layouts(records), position="turn"))
 
 
+def packed_conversations(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The formatted conversations as padded sequences of 4,096 tokens, in which only the assistant's bear loss."""
+    parts = formatted_conversations(spark, source).withColumn("example", F.struct("conv_id", "part"))
+    pieces = pack_texts(parts, CHAT_LIMITS, "example", "formatted", tokenizer_file, loss_spans="loss_spans")
+    return assemble_sequences(pieces, CHAT_LIMITS.tokens)
+
+
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     texts = extract_main_text(read_table(spark, source, "pages"))

@@ -74,8 +74,12 @@ def pack_texts(
     tokenizer_file: str | None = None,
     end_id: int = 0,
     most_padding: int | None = None,
+    loss_spans: str | None = None,
 ) -> DataFrame:
-    """``pack_examples`` for plain texts, each ended by ``end_id``; a null text is just that end.
+    """``pack_examples`` for texts, each ended by ``end_id``; a null text is just that end.
+
+    All tokens bear loss, unless ``loss_spans`` names a column of (start, length) spans as the chat formatter gives
+    them. Then only the tokens inside those do, and none of a row whose spans are null.
 
     The worker that packs also tokenizes, so a task needs one worker and the ids cross to the JVM only once.
     """
@@ -84,10 +88,14 @@ def pack_texts(
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = new_encoder()
         for batch in sliced(batches, "text", SLICE_BYTES):
-            ids, masks = encoder.encode(batch["text"]), pa.nulls(len(batch), pa.binary())
+            if loss_spans:
+                ids, masks = encoder.encode_with_mask(batch["text"], batch["spans"])
+            else:
+                ids, masks = encoder.encode(batch["text"]), pa.nulls(len(batch), pa.binary())
             yield pa.record_batch({"id": batch["id"], "task": batch["task"], "token_ids": ids, "loss_mask": masks})
 
-    rows = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(text).alias("text"))
+    spans = [F.col(loss_spans).alias("spans")] if loss_spans else []
+    rows = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(text).alias("text"), *spans)
     return _packed(rows, tokenized, limits, most_padding).withColumnRenamed("id", id_column)
 
 

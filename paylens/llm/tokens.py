@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from paylens.llm.batches import as_binary, bounded_runs, byte_lengths, joined_bytes, offsets_of
+from paylens.llm.batches import as_binary, bounded_runs, byte_lengths, joined_bytes, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -62,11 +62,30 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        return pc.binary_join_element_wise(self._encode_unended(texts), self._end, b"")
+
+    def encode_with_mask(self, texts: pa.Array, spans: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The ids, and a byte for each that is 1 inside a text's ordered (start, length) ``spans`` of code points.
+
+        Texts are cut at the ends of the spans, so no token lies half inside one. The end id lies in none.
+        """
+        stretches, counts = [], np.zeros(len(texts), np.int64)
+        for place, (text, own) in enumerate(zip(texts.fill_null("").to_pylist(), spans.to_pylist())):
+            cuts = [cut for span in own or [] for cut in (span["start"], span["start"] + span["length"])]
+            stretches += [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+            counts[place] = len(cuts) + 1
+        ids = self._encode_unended(pa.array(stretches, pa.string()))
+        lengths = byte_lengths(ids) // ID_TYPE.itemsize
+        is_inside = np.repeat(ranges(np.zeros_like(counts), counts) % 2, lengths).astype(np.uint8)
+        bounds = offsets_of(lengths)[offsets_of(counts)]
+        whole = as_binary(joined_bytes(ids), bounds * ID_TYPE.itemsize).cast(pa.binary())
+        masks = as_binary(is_inside, bounds).cast(pa.binary())
+        return pc.binary_join_element_wise(whole, self._end, b""), pc.binary_join_element_wise(masks, b"\0", b"")
+
+    def _encode_unended(self, texts: pa.Array) -> pa.Array:
         if self._by_chunk:
-            ids = self._encode_by_chunk(texts).cast(pa.binary())
-        else:
-            ids = pa.array([self._ids(text or "").tobytes() for text in texts.to_pylist()], pa.binary())
-        return pc.binary_join_element_wise(ids, self._end, b"")
+            return self._encode_by_chunk(texts).cast(pa.binary())
+        return pa.array([self._ids(text or "").tobytes() for text in texts.to_pylist()], pa.binary())
 
     def _encode_by_chunk(self, texts: pa.Array) -> pa.Array:
         if len(self._chunks) > REMEMBERED_CHUNKS:

@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
 
@@ -62,6 +62,28 @@ def test_other_kinds_of_tokenizer_get_whole_texts(spark):
     assert [row[0] for row in found] == [plain_ids(text, name) for text in texts]
 
 
+def text_under(mask: bytes, ids: bytes) -> str:
+    chosen = np.frombuffer(ids, "<u4")[np.frombuffer(mask, bool)]
+    return tokenizer().decode(chosen.tolist(), skip_special_tokens=False)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(st.text(), st.lists(TRICKY).map("".join)), max_size=3), min_size=1, max_size=3))
+def test_the_mask_covers_exactly_the_tokens_of_the_spans(rows):
+    texts, spans = ["".join(prompt + answer for prompt, answer in row) for row in rows], []
+    for row in rows:
+        cuts = offsets_of([len(text) for exchange in row for text in exchange]).tolist()
+        spans.append([{"start": start, "length": end - start} for start, end in zip(cuts[1::2], cuts[2::2])])
+    ids, masks = (column.to_pylist() for column in encoder().encode_with_mask(pa.array(texts), pa.array(spans)))
+    assert list(map(text_under, masks, ids)) == ["".join(answer for _, answer in row) for row in rows]
+    assert [text_under(b"\1" * (len(mask) - 1) + b"\0", own) for mask, own in zip(masks, ids)] == texts
+
+
+def test_null_texts_and_spans_bear_no_loss():
+    ids, masks = encoder().encode_with_mask(pa.array([None, "a"]), pa.nulls(2))
+    assert ids.to_pylist() == [plain_ids(None), plain_ids("a")] and masks.to_pylist() == [bytes(1), bytes(2)]
+
+
 def check_sequences(pieces, limits: SequenceLimits) -> int:
     """The number of sequences, after making sure that each is gapless and within all limits."""
     sequences = defaultdict(list)
@@ -132,3 +154,13 @@ def test_the_job_wastes_little_and_shuffles_nothing(spark, source, capsys):
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start : 4 * (piece.start + piece.length)])
         assert piece.doc_tokens == len(ids[piece.doc_id]) // 4
+
+
+def test_packed_conversations_bear_loss_on_the_assistants_texts_only(spark, small_source):
+    sequences, limits = jobs.packed_conversations(spark, small_source).collect(), jobs.CHAT_LIMITS
+    for sequence in sequences:
+        assert len(sequence.token_ids) // 4 == len(sequence.loss_mask) == limits.tokens
+        assert len(sequence.segment_lengths) <= limits.segments and sum(sequence.loss_mask) <= limits.loss_tokens
+    answers = load(small_source, "conversations").query("role == 'assistant'").text
+    learned = "".join(text_under(sequence.loss_mask, sequence.token_ids) for sequence in sequences)
+    assert Counter(learned) == Counter("".join(answers))
