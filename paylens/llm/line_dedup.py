@@ -8,15 +8,20 @@ sketch, and counted exactly for the lines whose estimate is too close to the thr
 import math
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.llm.batches import limit_batches, offsets_of
 from paylens.llm.columns import join_by_text, let, row_draw, row_key, spare_name, with_fields
-from paylens.operators.lookup import join_lookup
+from paylens.models.blocks import as_lists
+from paylens.operators.lookup import fits_broadcast, join_lookup
 from paylens.operators.upsert import stack
 from paylens.runtime import written
 
 WHITE_SPACE = " \t\x0b\x0c\r"
+HASH_BYTES = 8
 SKETCH_BITS = 10
 DOUBT_IN_STANDARD_ERRORS = 6
 
@@ -37,14 +42,20 @@ def remove_boilerplate(
     Every row is returned, also one that loses all its lines, as a text copied whole to that many sites does. A null
     text stays null and has no lines. All rows without a site count as one site together, and repeated rows add no
     site. Columns with the two names are replaced.
+
+    No text is shuffled while the hashes of the boilerplate lines fit a broadcast, which four million do, however many
+    documents hold them. Beyond that, the places to remove are joined to the texts, with the same result.
     """
     lines = written(hashed_lines(docs, site, text, min_chars), "lines")
     boilerplate = written(widespread_lines(lines, min_sites, sketch_bits), "boilerplate")
-    marked = join_lookup(lines, boilerplate, ["line"], "occurrence").where(F.col("sites").isNotNull())
-
     unwanted = spare_name(docs, "unwanted")
-    removals = written(marked.groupBy("text_key").agg(F.collect_set("place").alias(unwanted)), "removals")
-    return with_fields(join_by_text(docs, text, removals), _without_lines(text, F.col(unwanted))).drop(unwanted)
+    if fits_broadcast(HASH_BYTES * boilerplate.count()):
+        marked = docs.withColumn(unwanted, _places_of(boilerplate, text))
+    else:
+        found = join_lookup(lines, boilerplate, ["line"], "occurrence").where(F.col("sites").isNotNull())
+        removals = written(found.groupBy("text_key").agg(F.collect_set("place").alias(unwanted)), "removals")
+        marked = join_by_text(docs, text, removals)
+    return with_fields(marked, _without_lines(text, F.col(unwanted))).drop(unwanted)
 
 
 def hashed_lines(docs: DataFrame, site: Column | str = "source", text: str = "text", min_chars: int = 10) -> DataFrame:
@@ -56,7 +67,7 @@ def hashed_lines(docs: DataFrame, site: Column | str = "source", text: str = "te
         F.split(text, "\n").alias("lines"),
     )
     lines = keyed.select("text_key", "site", "draw", F.posexplode_outer("lines").alias("place", "line"))
-    trimmed = F.btrim("line", F.lit(WHITE_SPACE))
+    trimmed = _trimmed(F.col("line"))
     return lines.where(F.length(trimmed) >= max(1, min_chars)).select(
         "text_key", "place", "site", F.xxhash64(trimmed).alias("line"), F.hash("draw", "place").alias("occurrence")
     )
@@ -85,13 +96,32 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
     return counted.withColumn("is_exact", F.lit(True)).unionByName(certain.withColumn("is_exact", F.lit(False)))
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE))
+
+
+def _places_of(boilerplate: DataFrame, text: str) -> Column:
+    """The places of a text's ``boilerplate`` lines, looked up in a broadcast of their sorted hashes."""
+    spark = boilerplate.sparkSession
+    known = spark.sparkContext.broadcast(np.sort(boilerplate.select("line").toArrow()["line"].to_numpy()))
+
+    def places(hashes: pa.Array) -> pa.Array:
+        lines, firsts = hashes.flatten().to_numpy(), offsets_of(hashes.value_lengths().fill_null(0).to_numpy())
+        found = np.flatnonzero(known.value.searchsorted(lines, "right") > known.value.searchsorted(lines, "left"))
+        counts = np.diff(found.searchsorted(firsts))
+        return as_lists((found - np.repeat(firsts[:-1], counts)).astype(np.int32), counts)
+
+    limit_batches(spark)
+    return F.arrow_udf(places, "array<int>")(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(_trimmed(line))))
+
+
 def _without_lines(text: str, unwanted: Column) -> Column:
     def rest(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), unwanted)
         return F.array_join(F.transform(places, lambda place: lines[place]), "\n")
 
     return F.struct(
-        F.when(unwanted.isNull(), F.col(text)).otherwise(let(F.split(text, "\n"), rest)).alias(text),
+        F.when(F.array_size(unwanted) > 0, let(F.split(text, "\n"), rest)).otherwise(F.col(text)).alias(text),
         F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size(unwanted), F.lit(0)).cast("long").alias("n_removed"),
     )

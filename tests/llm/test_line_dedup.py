@@ -33,6 +33,20 @@ def test_spread_over_sites_decides_and_not_frequency(spark, request, large):
     assert {row.unwanted for row in found} == {"mine"}
 
 
+def test_texts_stay_in_place_however_many_hold_boilerplate(spark, monkeypatch):
+    monkeypatch.setattr("paylens.operators.lookup.BROADCAST_BYTES", 1000)
+    text = F.format_string("article number %d\nWe use cookies", "id")
+    cleaned = remove_boilerplate(spark.range(5000).withColumns({"source": F.col("id") % 50, "text": text}))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert cleaned.where(F.col("text") == F.format_string("article number %d", "id")).count() == 5000
+
+
+def test_without_boilerplate_every_text_stays_as_it_is(spark):
+    cleaned = remove_boilerplate(documents(spark, ODD_TEXTS)).orderBy("doc_id").collect()
+    assert [(row.text, row.n_removed) for row in cleaned] == [(text, 0) for text in ODD_TEXTS]
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [5, *range(290, 311), 3000]
     docs = spark.range(3000).select(F.col("id").alias("source"), F.explode(F.lit(spreads)).alias("spread"))
