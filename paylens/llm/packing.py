@@ -83,10 +83,10 @@ def pack_texts(
 
     The worker that packs also tokenizes, so a task needs one worker and the ids cross to the JVM only once.
     """
-    new_encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
+    own_encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = new_encoder()
+        encoder = own_encoder()
         for batch in sliced(batches, "text", SLICE_BYTES):
             if loss_spans:
                 ids, masks = encoder.encode_with_mask(batch["text"], batch["spans"])

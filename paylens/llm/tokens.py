@@ -1,6 +1,7 @@
 """Token ids of texts, stored as little-endian unsigned 32-bit integers in a binary column."""
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -20,24 +21,34 @@ SLICE_BYTES = 4 << 20
 CHUNKS_PER_CALL = 256
 REMEMBERED_CHUNKS = 500_000
 
+# What is known of a character. All kinds from VISIBLE on are certain not to be white space.
+UNKNOWN, SPACE, LINE_FEED, VISIBLE, ALPHANUMERIC, PUNCTUATION = range(6)
+
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None, end_id: int = 0) -> Callable[[], "Encoder"]:
-    """A function with which each task makes its own ``Encoder``.
+    """A function that gives a task its worker's ``Encoder``, which remembers words from task to task.
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library, by default one in the folder ``$TOKENIZER_DIR``. It is
     read where the session runs and broadcast, so executors need no copy.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
-    definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    return lambda: Encoder(Tokenizer.from_str(definition.value), end_id)
+    shared = spark.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
+
+    def of_worker() -> Encoder:
+        # A worker keeps its own copy of a broadcast for as long as its tasks use it, and the encoder goes with that.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Tokenizer.from_str(shared.value["definition"]), end_id)
+        return shared.value["encoder"]
+
+    return of_worker
 
 
 def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str | None = None, end_id: int = 0) -> Column:
     """The ids of each whole text, without added special tokens, followed by ``end_id``. Null counts as empty."""
-    new_encoder = shared_encoder(spark, tokenizer_file, end_id)
+    own_encoder = shared_encoder(spark, tokenizer_file, end_id)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = new_encoder()
+        encoder = own_encoder()
         for texts in batches:
             yield from (encoder.encode(texts[run]) for run in bounded_runs(byte_lengths(texts), SLICE_BYTES))
 
@@ -47,8 +58,8 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str | Non
 class Encoder:
     """Gives the tokenizer's own ids, but asks it about each different word only once.
 
-    A byte-level pre-tokenizer always starts a token at a space that follows a visible character. Texts are cut there
-    into chunks, and the ids of recent chunks are remembered. Other kinds of tokenizer get the texts as they are.
+    Texts are cut into chunks at places where a byte-level pre-tokenizer always starts a token, and the ids of a
+    bounded number of chunks are remembered. Other kinds of tokenizer get the texts as they are.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
@@ -57,6 +68,7 @@ class Encoder:
         self._tokenizer, self._by_chunk = tokenizer, _splits_before_spaces(tokenizer)
         self._chunks = self._chunk_ids = pa.array([], pa.large_binary())
         self._end = np.array([end_id], ID_TYPE).tobytes()
+        self._added = [added.content.encode() for added in tokenizer.get_added_tokens_decoder().values()]
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -92,13 +104,13 @@ class Encoder:
             # The chunks that were met first are mostly the common ones.
             self._chunks, self._chunk_ids = (kept[: REMEMBERED_CHUNKS // 2] for kept in (self._chunks, self._chunk_ids))
         data, text_bounds, known = joined_bytes(texts), offsets_of(byte_lengths(texts)), len(self._chunks)
-        cuts = _safe_cuts(data)
+        cuts = _safe_cuts(data, self._added)
         cuts[text_bounds] = True
         bounds = np.flatnonzero(cuts)
 
         coded = pa.concat_arrays([self._chunks, as_binary(data, bounds)]).dictionary_encode()
-        self._chunks = coded.dictionary
-        self._chunk_ids = pa.concat_arrays([self._chunk_ids, self._encode_chunks(self._chunks[known:])])
+        new_ids = self._encode_chunks(coded.dictionary[known:])
+        self._chunks, self._chunk_ids = coded.dictionary, pa.concat_arrays([self._chunk_ids, new_ids])
         ids = self._chunk_ids.take(coded.indices[known:])
         return as_binary(joined_bytes(ids), offsets_of(byte_lengths(ids))[np.searchsorted(bounds, text_bounds)])
 
@@ -108,7 +120,8 @@ class Encoder:
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk. Chunks with a safe cut between them share a call and are told apart by their bytes."""
         data, bounds = joined_bytes(chunks), offsets_of(byte_lengths(chunks))
-        calls = bounds[~_safe_cuts(data)[bounds] | (np.arange(len(bounds)) % CHUNKS_PER_CALL == 0)].tolist()
+        is_safe = _safe_cuts(data, self._added)[bounds]
+        calls = bounds[~is_safe | (np.arange(len(bounds)) % CHUNKS_PER_CALL == 0)].tolist()
         parts = [self._ids(data[start:end].decode()) for start, end in pairwise(calls)]
         ids = np.concatenate([np.zeros(0, ID_TYPE), *parts])
         return as_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds) * ID_TYPE.itemsize)
@@ -132,13 +145,29 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _safe_cuts(text: bytes) -> np.ndarray:
-    """For each byte and for the end, whether it is a space after a character that cannot be white space.
+def _safe_cuts(text: bytes, added_tokens: list[bytes]) -> np.ndarray:
+    """For each byte and for the end, whether the text before it and the text from it on are tokenized independently.
 
-    In UTF-8, every white-space character ends in a byte up to 0x20 or between 0x80 and 0xAF.
+    That holds between a visible character and a space or line feed, between a letter or digit and ASCII punctuation,
+    and after a lone line feed between visible characters, but never inside one of the ``added_tokens``.
     """
-    data = np.frombuffer(text, np.uint8)
-    visible = (data > 0x20) & (data < 0x7F) | (data > 0xAF)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & (data[1:] == 0x20)
+    kind_of = np.full(256, UNKNOWN, np.uint8)
+    kind_of[list(b" \n")] = SPACE, LINE_FEED
+    kind_of[list((string.ascii_letters + string.digits).encode())] = ALPHANUMERIC
+    kind_of[list(string.punctuation.encode())] = PUNCTUATION
+    # In UTF-8, no white space holds one of these bytes, and 0xC3 starts only letters and the signs × and ÷.
+    kind_of[0xB0:0xC0] = kind_of[0xC3:0xE0] = VISIBLE
+    data, kinds = np.frombuffer(text, np.uint8), np.frombuffer(bytearray(text).translate(kind_of.tobytes()), np.uint8)
+    seconds = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] < 0xE0)) + 1
+    is_letter = (data[seconds - 1] == 0xC3) & (data[seconds] != 0x97) & (data[seconds] != 0xB7)
+    kinds[seconds] = np.where(is_letter, ALPHANUMERIC, VISIBLE)
+
+    cuts, visible, feed = np.zeros(len(data) + 1, bool), kinds >= VISIBLE, kinds == LINE_FEED
+    cuts[1:-1] = visible[:-1] & ((kinds[1:] == SPACE) | feed[1:])
+    cuts[1:-1] |= (kinds[:-1] == ALPHANUMERIC) & (kinds[1:] == PUNCTUATION)
+    cuts[2:-1] |= visible[:-2] & feed[1:-1] & visible[2:]
+    for token in added_tokens:
+        start = -1
+        while (start := text.find(token, start + 1)) >= 0:
+            cuts[start + 1 : start + len(token)] = False
     return cuts

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -50,6 +51,12 @@ def test_remembered_chunks_give_the_tokenizers_ids(texts):
     assert encoder().encode(pa.array(texts)).to_pylist() == list(map(plain_ids, texts))
 
 
+def test_every_short_run_of_character_kinds_gives_the_tokenizers_ids():
+    parts = [" ", "\n", "\t", "\xa0", "s", "à", "×", "я", "1", ".", "'", "<|endoftext", "|>"]
+    texts = list(map("".join, product(parts, repeat=4)))
+    assert Encoder(tokenizer(), end_id=0).encode(pa.array(texts)).to_pylist() == list(map(plain_ids, texts))
+
+
 def test_forgetting_chunks_changes_nothing(monkeypatch):
     monkeypatch.setattr("paylens.llm.tokens.REMEMBERED_CHUNKS", 50)
     for text in (prose(600, seed) for seed in range(4)):
