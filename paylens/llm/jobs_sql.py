@@ -8,7 +8,8 @@ WITH docs AS MATERIALIZED (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed
     FROM (SELECT row_no, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM docs)
 ), boilerplate AS (
-    SELECT trimmed FROM lines WHERE length(trimmed) >= 10 GROUP BY trimmed HAVING count(DISTINCT [source]) >= 10
+    SELECT trimmed FROM lines WHERE trimmed <> '' GROUP BY trimmed
+    HAVING count(DISTINCT [source]) >= CASE WHEN length(trimmed) < 10 THEN 15 ELSE 10 END
 ), kept AS (
     SELECT row_no, count(*) AS n_kept, string_agg(line, chr(10) ORDER BY place) AS rest
     FROM lines ANTI JOIN boilerplate USING (trimmed) GROUP BY row_no

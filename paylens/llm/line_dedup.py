@@ -24,6 +24,9 @@ WHITE_SPACE = " \t\x0b\x0c\r"
 HASH_BYTES = 8
 SKETCH_BITS = 10
 DOUBT_IN_STANDARD_ERRORS = 6
+# Lines of fewer characters coincide by chance more often, so they must reach this many times the sites.
+SHORT_CHARS = 10
+SHORT_SPREAD = 1.5
 
 
 def remove_boilerplate(
@@ -31,13 +34,12 @@ def remove_boilerplate(
     site: Column | str = "source",
     text: str = "text",
     min_sites: int = 10,
-    min_chars: int = 10,
     sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Take the lines found on at least ``min_sites`` sites out of ``text``, and add ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds and are compared without surrounding white space. Those shorter than ``min_chars``, blank
-    ones included, coincide by chance and always stay. What stays keeps its order and spelling.
+    Lines end at line feeds and are compared without surrounding white space. Those under ``SHORT_CHARS`` must
+    reach ``SHORT_SPREAD`` times as many sites, and blank ones stay. What stays keeps its order and spelling.
 
     Every row is returned, also one that loses all its lines, as a text copied whole to that many sites does. A null
     text stays null and has no lines. All rows without a site count as one site together, and repeated rows add no
@@ -46,7 +48,7 @@ def remove_boilerplate(
     No text is shuffled while the hashes of the boilerplate lines fit a broadcast, which four million do, however many
     documents hold them. Beyond that, the places to remove are joined to the texts, with the same result.
     """
-    lines = written(hashed_lines(docs, site, text, min_chars), "lines")
+    lines = written(hashed_lines(docs, site, text), "lines")
     boilerplate = written(widespread_lines(lines, min_sites, sketch_bits), "boilerplate")
     unwanted = spare_name(docs, "unwanted")
     if fits_broadcast(HASH_BYTES * boilerplate.count()):
@@ -58,8 +60,8 @@ def remove_boilerplate(
     return with_fields(marked, _without_lines(text, F.col(unwanted))).drop(unwanted)
 
 
-def hashed_lines(docs: DataFrame, site: Column | str = "source", text: str = "text", min_chars: int = 10) -> DataFrame:
-    """A narrow row for each line that is long enough: its text, its ``place`` there, and hashes of line and site."""
+def hashed_lines(docs: DataFrame, site: Column | str = "source", text: str = "text") -> DataFrame:
+    """A narrow row for each non-blank line: its text, its ``place`` there, hashes of line and site, ``is_short``."""
     keyed = docs.select(
         row_key(text).alias("text_key"),
         F.xxhash64(site).alias("site"),
@@ -68,31 +70,39 @@ def hashed_lines(docs: DataFrame, site: Column | str = "source", text: str = "te
     )
     lines = keyed.select("text_key", "site", "draw", F.posexplode_outer("lines").alias("place", "line"))
     trimmed = _trimmed(F.col("line"))
-    return lines.where(F.length(trimmed) >= max(1, min_chars)).select(
-        "text_key", "place", "site", F.xxhash64(trimmed).alias("line"), F.hash("draw", "place").alias("occurrence")
+    return lines.where(trimmed != "").select(
+        "text_key",
+        "place",
+        "site",
+        F.xxhash64(trimmed).alias("line"),
+        (F.length(trimmed) < SHORT_CHARS).alias("is_short"),
+        F.hash("draw", "place").alias("occurrence"),
     )
 
 
 def site_sketches(lines: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """(line, sketch of its sites). Each task sends one sketch per line, however often the line occurs."""
-    return lines.groupBy("line").agg(F.hll_sketch_agg("site", sketch_bits).alias("sketch"))
+    """(line, is_short, sketch of its sites). Each task sends one sketch per line, however often the line occurs."""
+    return lines.groupBy("line", "is_short").agg(F.hll_sketch_agg("site", sketch_bits).alias("sketch"))
 
 
 def merge_sketches(tables: Iterable[DataFrame]) -> DataFrame:
     """The sketches of several crawls as if they had been one."""
-    return stack(list(tables)).groupBy("line").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return stack(list(tables)).groupBy("line", "is_short").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """(line, sites, is_exact) for the ``hashed_lines`` that reach ``min_sites`` sites."""
+    """(line, sites, is_exact) for the ``hashed_lines`` that reach ``min_sites`` sites, or more if short."""
+    needed = F.when(F.col("is_short"), math.ceil(SHORT_SPREAD * min_sites)).otherwise(min_sites)
     doubt = 1 + DOUBT_IN_STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
-    estimates = site_sketches(lines, sketch_bits).select("line", F.hll_sketch_estimate("sketch").alias("sites"))
-    candidates = written(estimates.where(F.col("sites") >= math.floor(min_sites / doubt)), "candidates")
-    is_certain = F.col("sites") > math.ceil(min_sites * doubt)
-
-    doubtful = join_lookup(lines, candidates.where(~is_certain), ["line"], "occurrence").dropna(subset=["sites"])
-    counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites)
-    certain = candidates.where(is_certain)
+    estimates = site_sketches(lines, sketch_bits).withColumn("sites", F.hll_sketch_estimate("sketch")).drop("sketch")
+    candidates = written(estimates.where(F.col("sites") >= F.floor(needed / doubt)), "candidates")
+    is_certain = F.col("sites") > F.ceil(needed * doubt)
+
+    uncertain = candidates.where(~is_certain).drop("is_short")
+    doubtful = join_lookup(lines, uncertain, ["line"], "occurrence").dropna(subset=["sites"])
+    counts = doubtful.groupBy("line", "is_short").agg(F.count_distinct("site").alias("sites"))
+    counted = counts.where(F.col("sites") >= needed).drop("is_short")
+    certain = candidates.where(is_certain).drop("is_short")
     return counted.withColumn("is_exact", F.lit(True)).unionByName(certain.withColumn("is_exact", F.lit(False)))
 
 

@@ -33,6 +33,17 @@ def test_spread_over_sites_decides_and_not_frequency(spark, request, large):
     assert {row.unwanted for row in found} == {"mine"}
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_short_lines_go_at_a_wider_spread(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    # Made-up pages: "Share" is on 15 sites, "Yes." on 14 and a blank line on all 20.
+    kept = [f"article number {number}\n" + "\nYes." * (number < 14) for number in range(20)]
+    texts = [text + "\n Share" * (number < 15) for number, text in enumerate(kept)]
+    cleaned = remove_boilerplate(documents(spark, texts, source=[f"site {number}" for number in range(20)]))
+    assert [row.text for row in cleaned.orderBy("doc_id").collect()] == kept
+
+
 def test_texts_stay_in_place_however_many_hold_boilerplate(spark, monkeypatch):
     monkeypatch.setattr("paylens.operators.lookup.BROADCAST_BYTES", 1000)
     text = F.format_string("article number %d\nWe use cookies", "id")
