@@ -32,9 +32,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many sources share, and drop the documents that held nothing else."""
+    """Take out the lines that many sources share, and drop the documents that held nothing else.
+
+    A group of near duplicates counts as one text, so a much copied article reaches the next stage whole.
+    """
     rest = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != "text")).alias("rest")
-    stripped = remove_boilerplate(docs.select(rest, "doc_id", "source", "text"))
+    originals = keep_one_of_each_group(spark, docs.select("doc_id", "source", "text"), sf_dir)
+    stripped = remove_boilerplate(docs.select(rest, "doc_id", "source", "text"), originals=originals)
     kept = stripped.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return _recounted(kept.select("rest.*", "text")).to(docs.schema.toNullable())
 

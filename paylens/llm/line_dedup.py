@@ -3,6 +3,8 @@
 How often a line occurs says little, since one site may repeat its own lines without end. What marks cookie notices,
 share buttons and licence footers is their spread over sites. That is estimated for every line with a HyperLogLog
 sketch, and counted exactly for the lines whose estimate is too close to the threshold to decide.
+
+An article copied to many sites is spread as widely, so a line must also stand in as many different texts.
 """
 
 import math
@@ -35,21 +37,26 @@ def remove_boilerplate(
     text: str = "text",
     min_sites: int = 10,
     sketch_bits: int = SKETCH_BITS,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """Take the lines found on at least ``min_sites`` sites out of ``text``, and add ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are compared without surrounding white space. Those under ``SHORT_CHARS`` must
     reach ``SHORT_SPREAD`` times as many sites, and blank ones stay. What stays keeps its order and spelling.
 
-    Every row is returned, also one that loses all its lines, as a text copied whole to that many sites does. A null
-    text stays null and has no lines. All rows without a site count as one site together, and repeated rows add no
-    site. Columns with the two names are replaced.
+    A line must also stand in as many different texts as it needs sites, so copying a text does not make boilerplate
+    of it. For near copies to count once too, pass as ``originals`` one row of ``docs`` for each group of them.
+
+    Every row is returned, also one that loses all its lines. A null text stays null and has no lines. All rows without
+    a site count as one site together, and repeated rows add no site. Columns with the two names are replaced.
 
     No text is shuffled while the hashes of the boilerplate lines fit a broadcast, which four million do, however many
     documents hold them. Beyond that, the places to remove are joined to the texts, with the same result.
     """
     lines = written(hashed_lines(docs, site, text), "lines")
-    boilerplate = written(widespread_lines(lines, min_sites, sketch_bits), "boilerplate")
+    widespread = written(widespread_lines(lines, min_sites, sketch_bits), "widespread")
+    original_lines = lines if originals is None else hashed_lines(originals, site, text)
+    boilerplate = written(_in_many_texts(original_lines, widespread, min_sites, sketch_bits), "boilerplate")
     unwanted = spare_name(docs, "unwanted")
     if fits_broadcast(HASH_BYTES * boilerplate.count()):
         marked = docs.withColumn(unwanted, _places_of(boilerplate, text))
@@ -106,6 +113,13 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
     return counted.withColumn("is_exact", F.lit(True)).unionByName(certain.withColumn("is_exact", F.lit(False)))
 
 
+def _in_many_texts(lines: DataFrame, widespread: DataFrame, min_texts: int, sketch_bits: int) -> DataFrame:
+    """The ``widespread`` lines that still are so when each different text in ``lines`` stands for one site."""
+    held = join_lookup(lines, widespread, ["line"], "occurrence").dropna(subset=["sites"])
+    by_text = held.select("line", "is_short", "occurrence", F.xxhash64("text_key").alias("site"))
+    return widespread_lines(written(by_text, "held"), min_texts, sketch_bits)
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE_SPACE))
 

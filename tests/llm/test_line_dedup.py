@@ -44,6 +44,16 @@ def test_short_lines_go_at_a_wider_spread(spark, request, large):
     assert [row.text for row in cleaned.orderBy("doc_id").collect()] == kept
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_copies_of_an_article_lose_only_what_other_texts_share(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    kept = ["a much copied article\nEnd."] * 20 + [f"article number {number}" for number in range(9)]
+    texts, sites = [f"{text}\nWe use cookies" for text in kept], [f"site {number}" for number in range(29)]
+    cleaned = remove_boilerplate(documents(spark, texts, source=sites))
+    assert [row.text for row in cleaned.orderBy("doc_id").collect()] == kept
+
+
 def test_texts_stay_in_place_however_many_hold_boilerplate(spark, monkeypatch):
     monkeypatch.setattr("paylens.operators.lookup.BROADCAST_BYTES", 1000)
     text = F.format_string("article number %d\nWe use cookies", "id")

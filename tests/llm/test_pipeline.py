@@ -34,6 +34,17 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, folder):
     assert found == {doc_id: plain_ids(text) for doc_id, text in expected.items()}
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_an_article_copied_to_twenty_sources_comes_out_once_and_whole(spark, folder, edited):
+    article = "\n".join(prose(400, seed) for seed in range(5))
+    texts = [article, *(f"{article} {prose(1, seed)}" if edited else article for seed in range(19))]
+    sites = [f"site {number}" for number in range(20)]
+    documents(spark, texts, source=sites).write.parquet(f"{folder}/documents.parquet")
+
+    pieces = corpus_pipeline.run(spark, folder).toPandas().sort_values("start")
+    assert pieces.groupby("doc_id").token_ids.agg(b"".join).to_dict() == {0: plain_ids(article)}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_failed_tasks_and_no_rows(spark, folder, name, stage):
     texts = [*ODD_TEXTS, prose(50, 1), prose(50, 1), prose(50, 2)]
