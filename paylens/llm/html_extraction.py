@@ -2,7 +2,8 @@
 
 Running text has many characters per tag, and page furniture has few. Each line's ratio is smoothed with a Gaussian
 kernel, and the lines fall into a dense and a sparse cluster on either side of a threshold. The dense lines show which
-container holds the article. That region is kept as a whole, so its headings and short paragraphs are not lost.
+container holds the core of the article, and every other run of them that continues it is added. Containers bound those
+runs and are kept as a whole, so headings and short paragraphs are not lost.
 
 Wordy furniture, such as comments and notices, is as dense as an article. Where the markup names it for what it is,
 its text does not count.
@@ -10,7 +11,7 @@ its text does not count.
 
 import re
 from collections import Counter
-from itertools import compress
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,10 @@ FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
 DESCRIBING_WORDS = frozenset("has with without no is tag category".split())
 ARTICLE_WORDS = frozenset("article post entry story".split())
+# Names of the parts of an article: those that open it, and all of them.
+OPENING_WORDS = frozenset("lead lede intro introduction standfirst summary abstract".split())
+PART_WORDS = OPENING_WORDS | frozenset("text body content section chapter part continued conclusion".split())
+COPYRIGHT_NOTICE = re.compile(r"©|copyright\s+(?:©|\(c\)|\d{4})", re.IGNORECASE)
 # Headings that open a section of comments or of other pages.
 FURNITURE_HEADING = re.compile(
     r"\W*\d*\s*(?:(?:reader )?comments?|replies|responses|leave a (?:comment|reply)|kommentare|commentaires|comentarios"
@@ -76,7 +81,8 @@ def main_text(html: str) -> str:
     ratios = smoothed(chars / np.maximum([line.tags for line in lines], 1), SMOOTHING_LINES)
     # On a log scale, one very long paragraph cannot push all ordinary ones into the sparse cluster.
     is_dense = np.log1p(ratios) > cluster_threshold(np.log1p(ratios))
-    inside = _content_region(lines, elements, chars, is_dense)
+    core, inside = _core(lines, elements, chars, is_dense)
+    inside = _continued(core, inside, lines, elements, chars * is_dense, is_furniture)
     return " ".join(line.text for line, kept in zip(lines, inside & ~is_furniture) if kept and not _is_link(line))
 
 
@@ -149,8 +155,10 @@ def _furniture_lines(lines: list[Line], elements: list[Element], chars: np.ndarr
     return furniture
 
 
-def _content_region(lines: list[Line], elements: list[Element], chars: np.ndarray, is_dense: np.ndarray) -> np.ndarray:
-    """Which lines belong to the container that the lines vote for with their text, or to its title."""
+def _core(
+    lines: list[Line], elements: list[Element], chars: np.ndarray, is_dense: np.ndarray
+) -> tuple[Element, np.ndarray]:
+    """The container that the lines vote for with their text, and which lines belong to it or to its title."""
     holders, articles = {}, {None: None}
     for element in elements:
         holders[element] = element if element.tag in CONTAINERS else holders[element.parent]
@@ -177,7 +185,68 @@ def _content_region(lines: list[Line], elements: list[Element], chars: np.ndarra
     elif not any(line.block.tag == "h1" for line in lines[region.first : region.end]):
         for place in range(max(0, region.first - 3), region.first):
             inside[place] = lines[place].block.tag == "h1" and not lines[place].link_chars
-    return inside
+    return region, inside
+
+
+def _continued(
+    core: Element,
+    inside: np.ndarray,
+    lines: list[Line],
+    elements: list[Element],
+    dense_chars: np.ndarray,
+    is_furniture: np.ndarray,
+) -> np.ndarray:
+    """``inside`` with every dense run that continues the article, and the sparse runs between them.
+
+    A run is the text of an element beside the core or beside one of its ancestors. Lists of links, other columns of a
+    table and copyright notices continue nothing. Before the title, or beside a container that holds a whole article,
+    a run must be marked up as another part of it.
+    """
+    inner, around_article, child = {core: None}, set(), core
+    while child.parent:
+        inner[child.parent] = child
+        if _is_article(child) or _is_main(child) or child in around_article:
+            around_article.add(child.parent)
+        child = child.parent
+    parts = {}
+    for element in elements:
+        parts[element] = element if element in inner or element.parent in inner else parts[element.parent]
+
+    own, rest = np.flatnonzero(inside & ~is_furniture).tolist(), np.flatnonzero(~inside & ~is_furniture).tolist()
+    earlier = [place for place in reversed(rest) if place < own[0] and not lines[place].link_chars]
+    title = next((place for place in own + earlier if lines[place].block.tag == "h1"), -1)
+    dense_before, kept, between = offsets_of(dense_chars), inside.copy(), np.zeros(len(lines), bool)
+    for part, places in groupby(rest, lambda place: parts[lines[place].block]):
+        run, outer = list(places), part if part in inner else part.parent
+        beside, links = inner[outer], [_is_link(lines[place]) for place in run]
+        dense = sum(dense_chars[place] for place in run if not COPYRIGHT_NOTICE.match(lines[place].text))
+        is_link_list = 2 * sum(links) >= len(run) and not (dense and _is_part(part, PART_WORDS))
+        if is_link_list or (part.tag == "td" and part is not outer):
+            continue
+        is_whole = beside and beside.first <= title < beside.end and not _is_part(beside, OPENING_WORDS)
+        follows_title = 0 <= title <= run[-1] < own[-1]
+        if not follows_title and (run[-1] < title or is_whole or outer in around_article):
+            is_named = _is_part(part, PART_WORDS) and outer not in around_article and run[0] > title
+            is_long = beside and dense > WIDENING_GAIN * (dense_before[beside.end] - dense_before[beside.first])
+            if not (is_named or (beside and _is_alike(part, beside, is_long))):
+                continue
+        between[run], kept[run] = True, dense > 0 or title in run
+    first, last = np.flatnonzero(kept)[[0, -1]]
+    kept[first:last] |= between[first:last]
+    return kept
+
+
+def _is_part(element: Element, vocabulary: frozenset[str]) -> bool:
+    return element.tag == "section" or _is_named(element, vocabulary)
+
+
+def _is_alike(part: Element, other: Element, is_long: bool) -> bool:
+    """Whether two siblings are parts of one text. Bare containers are alike on any page, so length must tell."""
+    if part.tag != other.tag or part.attributes.get("class") != other.attributes.get("class"):
+        return False
+    if part.tag == "section" or _is_article(part) or part.attributes.get("class"):
+        return True
+    return is_long and part.attributes == other.attributes
 
 
 def _widened(region: Element, elements: list[Element], dense_before: np.ndarray, introduced: set[Element]) -> Element:

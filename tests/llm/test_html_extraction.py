@@ -51,6 +51,16 @@ PAGES = {
     "different ids": f'<div><div id="x">{TITLE}{BODY}</div><div id="y">{BLURB * 4}</div></div>',
     "longer text elsewhere": f'<div class="a">{TITLE}{BODY}</div><div class="b">{BLURB * 12}</div>',
     "comments as articles": f"<article>{TITLE}{BODY}</article><div>{COMMENTS.replace('div>', 'article>')}</div>",
+    "sections in the body": f"{TITLE}<section>{FIRST}</section><section><p>Short.</p>{REST}</section>{MENU}{LEGAL}",
+    "title in a section": f'<section class="a">{TITLE}{FIRST}</section><section><p>Short.</p>{REST}</section>',
+    "different classes": f"""<div class="w">{BLURB}</div><div>{TITLE}<div class="x">{FIRST}</div><div>Short.</div>
+        <div class="ad">{BLURB}</div><div class="y">{REST}</div><div>{COMMENTS}</div></div><div>{BLURB}</div>""",
+    "title in the lead": f'<div><div class="lead">{TITLE}{FIRST}</div><div class="text">Short.{REST}</div></div>',
+    "parts at different depths": f"""{TITLE}<div class="x"><div>{FIRST}</div></div>{MENU}<h2>Short.</h2>
+        <div class="y"><div><div>{REST}</div></div></div><div>{LEGAL}</div>""",
+    "loose text and a section": f"{MENU}{TITLE}{FIRST}<section><p>Short.</p>{REST}</section><div>{LEGAL}</div>",
+    "lead before the article": f"{TITLE}<div>{FIRST}</div><article><p>Short.</p>{REST}</article><div>{BLURB}</div>",
+    "two article tags": f"<article>{TITLE}{FIRST}</article><article><p>Short.</p>{REST}</article><div>{BLURB}</div>",
 }
 ALL_MARKUP = sorted(set(re.findall(r"<[^>]*>|&\w+;", "".join(PAGES.values()))))
 
@@ -61,6 +71,13 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(f"{head}<body>{PAGES[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("sizes", [(30, 200), (200, 30)])
+def test_parts_without_a_title_are_all_kept(sizes):
+    lead, text = (prose(size, size) for size in sizes)
+    assert main_text(f"<div><div class='lead'>{lead}</div><div class='text'>{text}</div></div>") == f"{lead} {text}"
+    assert main_text(f"<body><h1/><section>{lead}</section><section>{text}</section></body>") == f"{lead} {text}"
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
