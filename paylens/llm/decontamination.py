@@ -4,18 +4,20 @@ The normalised test items form a generalised suffix automaton. The words of each
 while the longest match is tracked, and wherever that covers a window of an item, the window's words are hit.
 """
 
+import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -25,6 +27,7 @@ from paylens.llm.suffix_automaton import SuffixAutomaton
 from paylens.llm.words import AT_PUNCTUATION, Words
 from paylens.operators.upsert import stack
 from paylens.runtime import written
+from paylens.sources.tables import figures_table
 
 SHARD_BYTES = 2 << 20
 
@@ -42,6 +45,15 @@ class ContaminationLimits(NamedTuple):
     coverage: float = 0.05
 
 
+class _Pickled(NamedTuple):
+    """Pickled bytes that reach a worker as the value they hold, so the sender need not unpack them."""
+
+    data: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.data,)
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -63,8 +75,8 @@ def find_contamination(
     Null and empty texts have no words, and a null text stays null. Wordless items are ignored, repeated ones count
     once, and one without an id marks words but is not listed. An empty benchmark hits nothing.
 
-    An automaton is broadcast for every ``shard_bytes`` of items; it takes about seventy times that in each worker.
-    One shard needs no shuffle. Each further one costs a scan, and its hits are joined to the documents.
+    A task builds an automaton for every ``shard_bytes`` of items; it takes about seventy times that in each worker.
+    With one shard no text is shuffled. Each further one costs a scan, and its hits are joined to the documents.
     """
     first, *others = _broadcast_shards(benchmark, item_id, item_text, limits.window, shard_bytes)
     elsewhere = spare_name(docs, "elsewhere")
@@ -89,25 +101,43 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", **o
 def _broadcast_shards(
     benchmark: DataFrame, item_id: str, item_text: str, window: int, shard_bytes: int
 ) -> Iterator[Broadcast]:
-    """At least one automaton. The items are streamed, and no more than one shard of them is held at a time."""
-
-    def broadcast(items: list[tuple[str, str]]) -> Broadcast:
-        words = Words.of(pa.array([text for _, text in items], pa.string()), AT_PUNCTUATION)
-        codes, vocabulary = words.encoded()
-        automaton = SuffixAutomaton.of([codes[start:end].tolist() for start, end in pairwise(words.firsts)], window)
-        shortest = int(words.counts[words.counts > 0].min(initial=window))
-        shard = [name for name, _ in items], vocabulary, shortest, tuple(automaton)
-        return benchmark.sparkSession.sparkContext.broadcast(shard)
-
-    distinct = benchmark.where(F.col(item_text) != "").select(F.col(item_id).cast("string"), item_text).distinct()
-    items, size = [], 0
-    for name, text in distinct.toLocalIterator():
-        if items and size + len(text.encode()) > shard_bytes:
-            yield broadcast(items)
-            items, size = [], 0
-        items.append((name, text))
-        size += len(text.encode())
-    yield broadcast(items)
+    """At least one automaton. Tasks build and store them, and their bytes are broadcast one shard at a time."""
+
+    def build(items: pa.Table) -> pa.Table:
+        built = _built(items["name"].to_pylist(), items["text"].combine_chunks(), window)
+        return pa.table({"shard": items["shard"][:1], "built": pa.array([built], pa.binary())})
+
+    context = benchmark.sparkSession.sparkContext
+    items = benchmark.select(F.col(item_id).cast("string").alias("name"), F.col(item_text).alias("text"))
+    items = written(items.where(F.col("text") != "").distinct(), "items")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0]
+    if not size:
+        yield context.broadcast(_Pickled(_built([], pa.array([], pa.string()), window)))
+        return
+    count = math.ceil(size / shard_bytes)
+    groups = _with_shards(items, count, shard_bytes).repartition(count, "shard").groupBy("shard")
+    stored = written(groups.applyInArrow(build, "shard long, built binary"), "automata")
+    for row in stored.select("shard").collect():
+        yield context.broadcast(_Pickled(stored.where(F.col("shard") == row.shard).first().built))
+
+
+def _with_shards(items: DataFrame, buckets: int, shard_bytes: int) -> DataFrame:
+    """Add ``shard``: with all items end to end, bucket by bucket, the stretch of ``shard_bytes`` where each starts."""
+    sized = items.withColumns({"bucket": F.pmod(F.xxhash64("name", "text"), buckets), "size": F.octet_length("text")})
+    sizes = dict(sized.groupBy("bucket").sum("size").collect())
+    starts = figures_table(items.sparkSession, zip(sizes, accumulate([0, *sizes.values()])), "bucket long, start long")
+    before = F.sum("size").over(Window.partitionBy("bucket").orderBy("name", "text")) - F.col("size")
+    shard = F.floor((F.col("start") + before) / shard_bytes).alias("shard")
+    return sized.join(F.broadcast(starts), "bucket").select("name", "text", shard)
+
+
+def _built(names: list[str | None], texts: pa.Array, window: int) -> bytes:
+    """The pickled names, vocabulary, shortest window and automaton of one shard's items."""
+    words = Words.of(texts, AT_PUNCTUATION)
+    codes, vocabulary = words.encoded()
+    automaton = SuffixAutomaton.of([codes[start:end].tolist() for start, end in pairwise(words.firsts)], window)
+    shortest = int(words.counts[words.counts > 0].min(initial=window))
+    return pickle.dumps((names, vocabulary, shortest, tuple(automaton)))
 
 
 def _search(shard: Broadcast, words: Words) -> dict[int, dict]:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from paylens.llm import jobs
@@ -93,6 +94,21 @@ def test_covered_documents_go_and_long_spans_are_cut_from_the_rest(spark):
     assert [row.text for row in kept.orderBy("doc_id").collect()] == [f"É, «  ! {filler}", *texts[2:]]
 
 
+def test_automata_are_built_in_tasks(spark, monkeypatch):
+    build = SuffixAutomaton.of.__func__
+
+    def only_in_a_task(cls, sequences, window):
+        if TaskContext.get() is None:
+            raise RuntimeError("built outside a task")
+        return build(cls, sequences, window)
+
+    monkeypatch.setattr(SuffixAutomaton, "of", classmethod(only_in_a_task))
+    items = [(number, prose(13, number)) for number in range(4)]
+    docs = documents(spark, [text for _, text in items])
+    found = find_contamination(docs, figures_table(spark, items, ITEMS), shard_bytes=200).orderBy("doc_id")
+    assert [row.item_ids for row in found.collect()] == [["0"], ["1"], ["2"], ["3"]]
+
+
 def test_empty_tables_hit_nothing(spark):
     assert find_contamination(documents(spark, ["some text"]), figures_table(spark, [], ITEMS)).first().n_hit == 0
     assert find_contamination(documents(spark, []), figures_table(spark, [(1, "item")], ITEMS)).count() == 0
