@@ -60,6 +60,12 @@ def test_a_modest_difference_between_categories_survives_feature_selection(spark
     np.testing.assert_allclose(scored.predicted, scored.actual)
 
 
+def test_a_rare_role_is_not_pooled_with_others(spark):
+    rows = spark.range(3000).selectExpr("id employee", "array(double(id < 3)) features", "if(id < 3, 200D, 50D) target")
+    scored = regress(rows, everyone(), forests.PAY_FOREST).rows.toPandas()
+    np.testing.assert_allclose(scored.predicted, scored.target, rtol=0.1)
+
+
 def test_benchmark_learns_from_men_only(spark, source):
     scored = forests.male_benchmark_pay_status(spark, source).toPandas()
     scored = scored.merge(load(source, "staff_extra").drop(columns="gender"))
