@@ -47,7 +47,8 @@ def top_split(rows: DataFrame, metric: Metric) -> DataFrame:
         links.append(exits)
         gap = max(gap, _longest(exits))
         groups = _merged(groups, exits)
-    groups = _merged(fragments, _shorter(stack(links), gap)).select("id", "tag").join(distinct, "id")
+    groups = _merged(fragments, _shorter(stack(links), gap)).select("id", "tag")
+    groups = _shuffled_join(groups, distinct, "id")
 
     sizes = groups.groupBy("tag").agg(F.sum("copies").alias("size"), F.min("id").alias("first"))
     largest = sizes.orderBy(F.desc("size"), "first").first().tag
@@ -55,6 +56,11 @@ def top_split(rows: DataFrame, metric: Metric) -> DataFrame:
     return join_lookup(rows, outside, ["point"], "id").fillna({"cluster_no": 0}).withColumn("gap", F.lit(gap.distance))
 
 
+def _shuffled_join(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
+    """The optimizer sizes a point as one compressed number, so left to itself it would broadcast millions of them."""
+    return first.join(second.hint("merge"), key)
+
+
 def _longest(edges: DataFrame) -> _Length:
     return _Length(*edges.agg(F.max("rounded"), F.max("distance")).first())
 
@@ -96,7 +102,8 @@ def _ways_out(index: NeighbourIndex, points: DataFrame, floor: _Length) -> DataF
     askers = points.where(F.col("tag") != largest.tag).select("id", "point", "cell", "tag")
 
     # A group's tag is the id of one of its members, who goes first. That settles small and well-connected groups.
-    scouted = checkpoint(_shortest_per_group(index, askers.where(F.col("id") == F.col("tag"))).join(groups, "tag"))
+    scouted = _shortest_per_group(index, askers.where(F.col("id") == F.col("tag")))
+    scouted = checkpoint(_shuffled_join(scouted, groups, "tag"))
     is_settled = (F.col("count") == 1) | (F.col("rounded") < floor.rounded)
     exits, doubtful = scouted.where(is_settled).drop("count"), scouted.where(~is_settled)
     if not doubtful.isEmpty():
@@ -114,7 +121,7 @@ def _shortest_per_group(index: NeighbourIndex, askers: DataFrame) -> DataFrame:
     finds = index.nearest(askers).select("tag", F.inline("neighbours"))
     shortest = finds.groupBy("tag").agg(F.min(F.struct("rounded", "distance", "id")).alias("edge"))
     ends = index.points.select("id", F.col("tag").alias("target"), F.col("point").alias("found"))
-    return shortest.select("tag", "edge.*").join(ends, "id").drop("id")
+    return _shuffled_join(shortest.select("tag", "edge.*"), ends, "id").drop("id")
 
 
 def _distance(first: Column, second: Column, metric: Metric) -> Column:

@@ -10,6 +10,7 @@ from paylens.models.mixture import discriminate
 from paylens.models.single_linkage import top_split
 from paylens.plans import clusters
 from paylens.plans.studies import FIGURES_1_5
+from paylens.runtime import checkpoint
 from tests.tables import load, read_figures
 
 
@@ -105,6 +106,17 @@ def test_top_split_of_hard_shapes(spark, as_if_large, points):
     np.testing.assert_allclose(found.gap, gap)
 
 
+def test_points_are_never_broadcast_on_the_optimizers_estimate(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    monkeypatch.setattr("paylens.models.single_linkage.checkpoint", explained)
+    top_split(as_rows(spark, np.array([[0], [1], [5]])), METRICS["euclidean"])
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin [id#" in plans and "BroadcastHashJoin [id#" not in plans
+
+
 def test_one_distinct_point_is_not_split(spark):
     found = top_split(as_rows(spark, np.ones((5, 2))), METRICS["manhattan"])
     assert found.select("cluster_no", "gap").collect() == [(0, 0.0)] * 5
