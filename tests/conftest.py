@@ -1,4 +1,5 @@
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work}/derby.log",
         "spark.sql.warehouse.dir": f"{work}/warehouse",
+        "spark.local.dir": f"{work}/local",
         CHECKPOINT_SETTING: f"{work}/shared",
     })
     session.sparkContext.setLogLevel("ERROR")
@@ -65,6 +67,22 @@ def session_setting(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def bytes_left(spark):
+    """A function giving the size of the shuffle files and intermediate tables that the test has left on disk."""
+
+    def files() -> dict[Path, int]:
+        found = {}
+        for folder, _, names in Path(spark.conf.get(CHECKPOINT_SETTING)).parent.walk():
+            for name in names:
+                with suppress(FileNotFoundError):
+                    found[folder / name] = (folder / name).stat().st_size
+        return found
+
+    before = files()
+    return lambda: sum(size for path, size in files().items() if path not in before)
+
+
 @pytest.fixture
 def as_if_large(monkeypatch, session_setting):
     """Make small tables take the ways meant for large ones: no broadcast lookups, many ranges, cells and tiers."""

@@ -165,6 +165,13 @@ def test_trees_are_the_same_wherever_their_nodes_are_split(spark, mixed_rows, mo
     np.testing.assert_allclose(in_tasks.importances, by_spark.importances)
 
 
+def test_rows_are_not_stored_once_for_each_tree(spark, monkeypatch, bytes_left):
+    monkeypatch.setattr("paylens.models.forests.NODE_ROWS", 4000)
+    rows = spark.range(6000).selectExpr("id employee", "array(double(id % 4)) features", "features[0] target")
+    assert regress(rows, everyone(), Forest(100)).rows.where("abs(predicted - target) < 1e-9").count() == 6000
+    assert bytes_left() < 6000 * 1000
+
+
 def test_the_bootstrap_draws_employees_one_by_one():
     weights = bootstrap_weights(5, np.arange(100_000))
     assert (weights.mean(), weights.var(), np.mean(weights == 0)) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
