@@ -172,6 +172,14 @@ def test_rows_are_not_stored_once_for_each_tree(spark, monkeypatch, bytes_left):
     assert bytes_left() < 6000 * 1000
 
 
+def test_waves_of_trees_leave_only_their_summed_votes_on_disk(spark, monkeypatch, bytes_left):
+    monkeypatch.setattr("paylens.models.forests.NODE_ROWS", 3000)
+    monkeypatch.setattr("paylens.models.forests.NODES_PER_WAVE", 40)
+    rows = spark.range(4000).selectExpr("id employee", "array(id % 2, id % 41, id % 53D) features", "id % 2D target")
+    assert regress(rows, everyone(), Forest(60)).rows.where("abs(predicted - target) < 1e-9").count() == 4000
+    assert bytes_left() < 4000 * 500
+
+
 def test_the_bootstrap_draws_employees_one_by_one():
     weights = bootstrap_weights(5, np.arange(100_000))
     assert (weights.mean(), weights.var(), np.mean(weights == 0)) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
