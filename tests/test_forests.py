@@ -180,6 +180,13 @@ def test_waves_of_trees_leave_only_their_summed_votes_on_disk(spark, monkeypatch
     assert bytes_left() < 4000 * 500
 
 
+def test_rows_are_not_stored_once_for_each_fold(spark, bytes_left):
+    rows = spark.range(6000).selectExpr("id employee", "array(double(id % 7)) features", "features[0] target")
+    lessons = [Lesson(F.col("employee") % 30 != fold, F.col("employee") % 30 == fold) for fold in range(30)]
+    assert regress(rows, lessons, Forest(2)).rows.where("abs(predicted - target) < 1e-9").count() == 6000
+    assert bytes_left() < 6000 * 1000
+
+
 def test_the_bootstrap_draws_employees_one_by_one():
     weights = bootstrap_weights(5, np.arange(100_000))
     assert (weights.mean(), weights.var(), np.mean(weights == 0)) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
