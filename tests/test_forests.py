@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paylens.models.boosting import Boosting
 from paylens.models.forests import Forest, Lesson, classify, regress
-from paylens.models.splits import bootstrap_weights
+from paylens.models.splits import bootstrap_weights, histogram
 from paylens.operators.features import Encoding
 from paylens.plans import forests
 from paylens.plans.studies import FIGURES_1_5
@@ -187,6 +187,18 @@ def test_rows_are_not_stored_once_for_each_fold(spark, bytes_left):
     assert bytes_left() < 6000 * 1000
 
 
+@pytest.mark.parametrize("levels", [5, 100_000])
+def test_histograms_are_counted_without_an_indirect_sort(monkeypatch, levels):
+    random = np.random.default_rng(0)
+    nodes, codes, weights = random.integers(0, 9, 400), random.integers(0, [3, levels], (400, 2)), random.random(400)
+    cells = pd.DataFrame({"node": nodes.repeat(2), "column": [0, 1] * 400, "code": codes.ravel()})
+    expected = cells.assign(weight=weights.repeat(2)).groupby(list(cells), as_index=False).sum()
+    monkeypatch.delattr(np, "unique")
+    found = histogram(nodes, codes, weights, nodes % 2, weights, 2)
+    np.testing.assert_allclose(np.column_stack(found[:4]), expected)
+    np.testing.assert_allclose(found.outputs, np.eye(2)[found.node % 2] * found.weight[:, None])
+
+
 def test_the_bootstrap_draws_employees_one_by_one():
     weights = bootstrap_weights(5, np.arange(100_000))
     assert (weights.mean(), weights.var(), np.mean(weights == 0)) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
