@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.models.attribution import shapley_values
+from paylens.models.attribution import mean_credits, shapley_values
 from paylens.models.network import HIDDEN_UNITS, Course, Network, Training, loss_gradient, train_networks
 from paylens.plans import networks
 from tests.tables import load, r_squared, read_figures
@@ -109,6 +109,23 @@ def test_attributions_are_close_to_exact_shapley_values(spark):
     assert not found[:, 5].any()
 
 
+def walked_credits(network: Network, origin: np.ndarray, orders: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    credits = np.zeros(rows.shape)
+    for order in orders:
+        mixed = np.tile(origin, (len(rows), 1))
+        for slot in order:
+            before = network.predict(mixed)
+            mixed[:, slot] = rows[:, slot]
+            credits[:, slot] += (network.predict(mixed) - before) / len(orders)
+    return credits
+
+
+def test_following_only_switching_units_credits_inputs_as_whole_walks_do():
+    random, network = np.random.default_rng(3), random_network(6)
+    walks = (network, random.random(6), random.random((8, 6)).argsort(axis=1), random.random((1100, 6)))
+    np.testing.assert_allclose(mean_credits(*walks), walked_credits(*walks), atol=1e-11)
+
+
 def test_attributions_add_up_to_the_prediction(spark, source, tmp_path):
     explained = networks.pay_attribution(spark, source, tmp_path, epochs=10).toPandas()
     employees = explained.groupby(["model", "employee"]).agg(
