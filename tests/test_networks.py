@@ -1,12 +1,14 @@
 """Networks against numeric gradients and simple baselines, and attributions against exact Shapley values."""
 
 from itertools import permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from paylens.models import network as training_steps
 from paylens.models.attribution import mean_credits, shapley_values
 from paylens.models.network import HIDDEN_UNITS, Course, Network, Training, loss_gradient, train_networks
 from paylens.plans import networks
@@ -47,6 +49,23 @@ def test_a_seed_gives_the_same_network_on_any_cluster(spark, monkeypatch):
     np.testing.assert_array_equal(*weights)
 
 
+def copy_rows() -> np.ndarray:
+    """One copy's share of a table: target, fold and three inputs."""
+    inputs = np.random.default_rng(4).random((2000, 3))
+    return np.column_stack([inputs.mean(axis=1), np.arange(2000) % 7, inputs]).astype(np.float32)
+
+
+def test_folds_step_together_and_end_as_they_would_alone(monkeypatch):
+    courses = [Course(range(2 + fold % 2), fold) for fold in range(7)]
+    work = [(course, training_steps._initial_state(len(course.slots), 0)) for course in courses]
+    alone = [training_steps._local_pass([own], Training(), False, 0, copy_rows())[0] for own in work]
+    monkeypatch.setattr(training_steps, "loss_gradient", steps := Mock(wraps=loss_gradient))
+    together = training_steps._local_pass(work, Training(), False, 0, copy_rows())
+    assert steps.call_count < 2000 / 16
+    for (_, _, expected), (_, _, found) in zip(alone, together):
+        np.testing.assert_allclose(found[0], expected[0], atol=1e-5)
+
+
 def test_both_networks_come_close_to_least_squares(spark, any_source, tmp_path):
     scored = networks.fair_vs_all_pay(spark, any_source, tmp_path).toPandas()
     pay = load(any_source, "staff_a").set_index("employee").salary_per_month_35ft
