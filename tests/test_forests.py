@@ -199,6 +199,17 @@ def test_histograms_are_counted_without_an_indirect_sort(monkeypatch, levels):
     np.testing.assert_allclose(found.outputs, np.eye(2)[found.node % 2] * found.weight[:, None])
 
 
+@pytest.mark.parametrize("learn", [regress, classify])
+def test_pooled_rows_give_the_same_trees(spark, mixed_rows, monkeypatch, learn):
+    rows, forest = spark.createDataFrame(mixed_rows), Forest(9, subset="sqrt")
+    lessons = [Lesson(F.expr(trains), F.expr("employee % 2 = 0")) for trains in ("employee % 2 = 1", "employee = 7")]
+    one_by_one = learn(rows, lessons, forest, Encoding(1, 4))
+    monkeypatch.setattr("paylens.models.forests.ROWS_PER_POOL", 0)
+    pooled = learn(rows, lessons, forest, Encoding(1, 4))
+    assert_same_rows(one_by_one.rows, pooled.rows)
+    np.testing.assert_allclose(one_by_one.importances, pooled.importances)
+
+
 def test_the_bootstrap_draws_employees_one_by_one():
     weights = bootstrap_weights(5, np.arange(100_000))
     assert (weights.mean(), weights.var(), np.mean(weights == 0)) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
