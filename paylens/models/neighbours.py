@@ -24,12 +24,14 @@ from paylens.operators.sampling import draw
 from paylens.runtime import checkpoint, shuffle_partitions, task_count
 
 FEWEST_POINTS_PER_CELL = 1000
-MOST_POINTS_PER_CELL = 100_000
+MOST_POINTS_PER_CELL = 32_000
 MAX_CELLS = 32_768
 SAMPLE_PER_CELL = 48
-QUERIES_PER_TASK = 200_000
+QUERIES_PER_TASK = 64_000
 QUERIES_PER_STEP = 16_384
 LEAF_POINTS = 96
+# Distances are measured for so many pairs at a time, however many queries meet at a leaf.
+PAIRS_PER_STEP = 32_768
 
 NEIGHBOURS = "array<struct<rounded: double, id: bigint, distance: double, label: string>>"
 NO_NEIGHBOURS = pa.list_(pa.struct({"rounded": "double", "id": "int64", "distance": "double", "label": "string"}))
@@ -202,6 +204,11 @@ def _closest(
 
     def offer(leaf: int, asking: np.ndarray) -> None:
         members = leaves[leaf]
+        at_once = math.ceil(PAIRS_PER_STEP / len(members))
+        for first in range(0, len(asking), at_once):
+            compare(members, asking[first : first + at_once])
+
+    def compare(members: np.ndarray, asking: np.ndarray) -> None:
         distances = search.metric.between(origins[asking, None], targets[None, members])
         eligible = (distances <= reach[asking, None]) & (own_tags[asking, None] != tags[members])
         gaining = eligible.any(axis=1)

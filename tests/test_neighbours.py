@@ -1,14 +1,17 @@
 """The neighbour join against a comparison of all pairs."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from paylens.models.blocks import as_lists
 from paylens.models.cells import Metric
-from paylens.models.neighbours import NeighbourIndex, Search, lowest_copies
+from paylens.models.neighbours import NeighbourIndex, Search, _search_cell, lowest_copies
 from paylens.models.role_neighbours import candidates, filed_rows, nearest_by_role
 from paylens.models.voting import classify
 from paylens.plans import neighbours
@@ -54,6 +57,28 @@ def test_points_with_the_same_tag_are_never_found(spark, as_if_large):
     assert found_ids(spark, points, points, Search(3)) == expected
 
 
+def search_megabytes(k: int, origins: np.ndarray, targets: np.ndarray) -> float:
+    """The most working memory that the search of one cell takes."""
+
+    def as_table(points: np.ndarray, tag: int) -> pa.Table:
+        constants = {"tag": tag, "reach": np.inf, "label": "x"}
+        rows = {"id": np.arange(len(points)), "point": as_lists(points.ravel(), np.full(*points.shape))}
+        return pa.table(rows | {name: np.full(len(points), value) for name, value in constants.items()})
+
+    queries, points = as_table(origins, 0), as_table(targets, 1)
+    tracemalloc.start()
+    try:
+        _search_cell(Search(k), queries, points)
+        return tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_many_queries_at_one_leaf_take_little_memory():
+    random = np.random.default_rng(4)
+    assert search_megabytes(3, random.random((16_000, 2)), random.random((96, 2))) < 20
+
+
 def test_level_codes_measure_like_one_hot_slots(spark, as_if_large):
     coded = np.random.default_rng(3).integers(0, [8, 4, 30], (700, 3))
     slots = np.hstack([coded[:, :1], np.eye(4)[coded[:, 1], 1:], np.eye(30)[coded[:, 2], 1:]])
