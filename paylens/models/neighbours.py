@@ -179,10 +179,13 @@ def _search_cell(search: Search, queries: pa.Table, points: pa.Table) -> pa.Tabl
 
     filled = np.isfinite(best.real)
     places = best.imag[filled].astype(np.intp)
+    askers, distances = np.repeat(np.arange(len(best)), filled.sum(axis=1)), np.empty(len(places))
+    for pairs in (slice(first, first + PAIRS_PER_STEP) for first in range(0, len(places), PAIRS_PER_STEP)):
+        distances[pairs] = search.metric.between(origins[askers[pairs]], targets[places[pairs]])
     fields = {
         "rounded": best.real[filled],
         "id": points["id"].chunk(0).take(places),
-        "distance": search.metric.between(origins[np.nonzero(filled)[0]], targets[places]),
+        "distance": distances,
         "label": points["label"].chunk(0).take(places),
     }
     neighbours = as_lists(pa.StructArray.from_arrays(list(fields.values()), list(fields)), filled.sum(axis=1))
@@ -225,7 +228,8 @@ def _closest(
         for leaf, asking in extents.near(origins[step], own_tags[step], bounds, search.metric):
             offer(leaf, step[asking])
             bounds[asking] = reach[step[asking]]
-    return np.sort(best, axis=1)
+    best.sort(axis=1)
+    return best
 
 
 def others_only(found: DataFrame, k: int) -> DataFrame:

@@ -79,6 +79,11 @@ def test_many_queries_at_one_leaf_take_little_memory():
     assert search_megabytes(3, random.random((16_000, 2)), random.random((96, 2))) < 20
 
 
+def test_coordinates_are_not_copied_for_every_neighbour():
+    random = np.random.default_rng(5)
+    assert search_megabytes(24, random.random((10_000, 18)), random.random((30, 18))) < 30
+
+
 def test_level_codes_measure_like_one_hot_slots(spark, as_if_large):
     coded = np.random.default_rng(3).integers(0, [8, 4, 30], (700, 3))
     slots = np.hstack([coded[:, :1], np.eye(4)[coded[:, 1], 1:], np.eye(30)[coded[:, 2], 1:]])
