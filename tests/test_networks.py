@@ -66,6 +66,18 @@ def test_folds_step_together_and_end_as_they_would_alone(monkeypatch):
         np.testing.assert_allclose(found[0], expected[0], atol=1e-5)
 
 
+def test_units_that_no_row_fires_are_skipped_without_changing_the_network():
+    course, start = Course(range(3)), training_steps._initial_state(3, 0)
+    Network(start.weights).layers[1][20:] = -5
+    (state,) = training_steps._adam_epoch([(course, start)], copy_rows(), Training(), 0)
+    assert state.alive[:20].any() and not state.alive[20:].any()
+    (skipping,), (whole,) = (
+        training_steps._adam_epoch([(course, state._replace(alive=alive))], copy_rows(), Training(), 1)
+        for alive in (state.alive, start.alive)
+    )
+    np.testing.assert_allclose(skipping.weights, whole.weights, atol=1e-6)
+
+
 def test_both_networks_come_close_to_least_squares(spark, any_source, tmp_path):
     scored = networks.fair_vs_all_pay(spark, any_source, tmp_path).toPandas()
     pay = load(any_source, "staff_a").set_index("employee").salary_per_month_35ft
