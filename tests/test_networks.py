@@ -157,6 +157,14 @@ def test_following_only_switching_units_credits_inputs_as_whole_walks_do():
     np.testing.assert_allclose(mean_credits(*walks), walked_credits(*walks), atol=1e-11)
 
 
+def test_a_unit_that_fires_only_between_origin_and_row_is_credited():
+    network = Network(np.zeros(4 * HIDDEN_UNITS + 1))
+    hidden, hidden_bias, output, _ = network.layers
+    hidden[:, 0], hidden_bias[0], output[0] = (2, -2), -1, 1
+    found = mean_credits(network, np.zeros(2), np.array([[0, 1], [1, 0]]), np.ones((1, 2)))
+    assert found.tolist() == [[0.5, -0.5]]
+
+
 def test_attributions_add_up_to_the_prediction(spark, source, tmp_path):
     explained = networks.pay_attribution(spark, source, tmp_path, epochs=10).toPandas()
     employees = explained.groupby(["model", "employee"]).agg(
