@@ -84,6 +84,12 @@ def test_coordinates_are_not_copied_for_every_neighbour():
     assert search_megabytes(24, random.random((10_000, 18)), random.random((30, 18))) < 30
 
 
+def test_a_further_query_takes_little_more_memory_than_its_neighbours():
+    random = np.random.default_rng(6)
+    few, many = (search_megabytes(10, random.random((size, 9)), random.random((50, 9))) for size in (5_000, 15_000))
+    assert (many - few) * 2**20 / 10_000 < 10 * 80
+
+
 def test_level_codes_measure_like_one_hot_slots(spark, as_if_large):
     coded = np.random.default_rng(3).integers(0, [8, 4, 30], (700, 3))
     slots = np.hstack([coded[:, :1], np.eye(4)[coded[:, 1], 1:], np.eye(30)[coded[:, 2], 1:]])
