@@ -1,13 +1,15 @@
 """Forest jobs against simple baselines on held-out rows."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from paylens.models.boosting import Boosting
-from paylens.models.forests import Forest, Lesson, classify, regress
-from paylens.models.splits import bootstrap_weights, histogram
+from paylens.models.forests import Forest, Lesson, _Growth, _leaves, classify, regress
+from paylens.models.splits import SplitRule, bootstrap_weights, histogram
 from paylens.operators.features import Encoding
 from paylens.plans import forests
 from paylens.plans.studies import FIGURES_1_5
@@ -210,6 +212,20 @@ def test_pooled_rows_give_the_same_trees(spark, mixed_rows, monkeypatch, learn):
     np.testing.assert_allclose(one_by_one.importances, pooled.importances)
 
 
+def test_a_subtree_is_grown_in_parts_that_take_little_memory(monkeypatch):
+    random, weights = np.random.default_rng(0), np.ones(100_000)
+    codes, outputs = random.integers(0, 256, (100_000, 10), np.uint8), random.integers(0, 3, 100_000)
+    growth = _Growth(Forest(1, depth=6), None, SplitRule(Encoding(), 1, 1.0), 3)
+    tracemalloc.start()
+    in_parts = _leaves(growth, codes, weights, outputs, weights, 1, 0, np.zeros(10))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 25 * 2**20
+    monkeypatch.setattr("paylens.models.forests.NUMBERS_PER_STEP", 10**9)
+    at_once = _leaves(growth, codes, weights, outputs, weights, 1, 0, np.zeros(10))
+    np.testing.assert_array_equal(pd.factorize(in_parts)[0], pd.factorize(at_once)[0])
+
+
 def test_the_bootstrap_draws_employees_one_by_one():
     weights = bootstrap_weights(5, np.arange(100_000))
     assert (weights.mean(), weights.var(), np.mean(weights == 0)) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
