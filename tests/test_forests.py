@@ -182,6 +182,13 @@ def test_waves_of_trees_leave_only_their_summed_votes_on_disk(spark, monkeypatch
     assert bytes_left() < 4000 * 500
 
 
+def test_rows_that_are_only_scored_are_neither_stored_nor_shuffled(spark, bytes_left):
+    rows = spark.range(200_000).selectExpr("xxhash64(id) employee", "array(id % 4D) features", "id % 4D target", "id")
+    scored = regress(rows, [Lesson(F.expr("id < 1000"), F.lit(True))], Forest(4)).rows
+    assert scored.where("abs(predicted - target) < 1e-9").count() == 200_000
+    assert bytes_left() < 200_000 * 4
+
+
 def test_rows_are_not_stored_once_for_each_fold(spark, bytes_left):
     rows = spark.range(6000).selectExpr("id employee", "array(double(id % 7)) features", "features[0] target")
     lessons = [Lesson(F.col("employee") % 30 != fold, F.col("employee") % 30 == fold) for fold in range(30)]
