@@ -31,6 +31,7 @@ from paylens.plans.studies import (
     PACKAGE_1_4,
     ROLE_STUDY_1_4,
     measured_staff_1_5,
+    prepare,
 )
 from paylens.runtime import checkpoint, concurrently
 from paylens.settings import Study
@@ -148,8 +149,9 @@ def salary_range_forest(
     forest: Forest = RANGE_FOREST,
 ) -> DataFrame:
     """The salary range of every even employee as learnt from the odd ones. Reports how well each range is found."""
-    matrix, is_test = stored_matrix(spark, source, study), every_nth("employee", 2)
-    rows, lesson = matrix.rows.withColumn("label", narrow_range(F.col("target"))), Lesson(_trains(is_test), is_test)
+    matrix, is_test = prepare(spark, source, study), every_nth("employee", 2)
+    label, lesson = narrow_range(F.col("target")).alias("label"), Lesson(_trains(is_test), is_test)
+    rows = checkpoint(matrix.rows.select("employee", label, "features", "in_group"))
     scored = checkpoint(classify(rows, [lesson], forest, matrix.encoding).rows.drop("features"))
     Outputs(spark, output, "salary_range_forest").table("class_report", class_report(scored))
     return scored.select("employee", F.col("label").alias("actual_range"), F.col("predicted").alias("predicted_range"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paylens.models.boosting import Boosting
 from paylens.models.forests import Forest, Lesson, _Growth, _leaves, classify, regress
-from paylens.models.splits import SplitRule, bootstrap_weights, histogram
+from paylens.models.splits import POISSON_STEPS, SplitRule, bootstrap_weights, histogram, scrambled, uniform
 from paylens.operators.features import Encoding
 from paylens.plans import forests
 from paylens.plans.studies import FIGURES_1_5
@@ -239,6 +239,21 @@ def test_the_bootstrap_draws_employees_one_by_one():
     assert abs(np.corrcoef(weights, bootstrap_weights(6, np.arange(100_000)))[0, 1]) < 0.02
 
 
+def test_draws_looked_up_by_leading_bits_equal_those_of_the_whole_hash():
+    employees = np.arange(-100_000, 100_000)
+    expected = (POISSON_STEPS[:, None] < uniform(scrambled(5, 2), employees)).sum(axis=0)
+    np.testing.assert_array_equal(bootstrap_weights(5, employees), expected)
+
+
+def test_a_class_is_chosen_once_for_all_rows_with_the_same_features(spark, bytes_left):
+    rows = spark.range(60_000).selectExpr(
+        "xxhash64(id) employee", "array(id % 3D) features", "string(if(id % 2 = 0, id % 3, id % 31)) label"
+    )
+    scored, before = classify(rows, everyone(), Forest(4)).rows, bytes_left()
+    assert scored.where("double(predicted) = features[0]").count() == 60_000
+    assert bytes_left() - before < 60_000
+
+
 def test_each_folds_forest_learns_from_all_other_folds_and_never_its_own(spark):
     rows = spark.range(1200).selectExpr("id AS employee", "array(double(id % 7)) AS features", "id % 6 AS fold")
     lessons = [Lesson(F.col("fold") != fold, F.col("fold") == fold) for fold in range(6)]
