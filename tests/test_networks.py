@@ -1,5 +1,6 @@
 """Networks against numeric gradients and simple baselines, and attributions against exact Shapley values."""
 
+import tracemalloc
 from itertools import permutations
 from unittest.mock import Mock
 
@@ -78,6 +79,22 @@ def test_units_that_no_row_fires_are_skipped_without_changing_the_network():
     np.testing.assert_allclose(skipping.weights, whole.weights, atol=1e-6)
 
 
+def test_training_steps_reuse_their_arrays(monkeypatch):
+    peaks = []
+
+    def traced(*arguments) -> np.ndarray:
+        tracemalloc.start()
+        gradient = loss_gradient(*arguments)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return gradient
+
+    monkeypatch.setattr(training_steps, "loss_gradient", traced)
+    training_steps._adam_epoch([(Course(range(3)), training_steps._initial_state(3, 0))], copy_rows(), Training(), 0)
+    assert len(peaks) == 2000 / 16
+    assert max(peaks) < np.zeros((16, HIDDEN_UNITS), np.float32).nbytes
+
+
 def test_both_networks_come_close_to_least_squares(spark, any_source, tmp_path):
     scored = networks.fair_vs_all_pay(spark, any_source, tmp_path).toPandas()
     pay = load(any_source, "staff_a").set_index("employee").salary_per_month_35ft
