@@ -9,8 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from paylens.models import kmeans
 from paylens.models import network as training_steps
 from paylens.models.attribution import mean_credits, shapley_values
+from paylens.models.blocks import Blocks, distinct_sample
 from paylens.models.network import HIDDEN_UNITS, Course, Network, Training, loss_gradient, train_networks
 from paylens.plans import networks
 from tests.tables import load, r_squared, read_figures
@@ -182,6 +184,21 @@ def test_a_unit_that_fires_only_between_origin_and_row_is_credited():
     assert found.tolist() == [[0.5, -0.5]]
 
 
+def test_both_backgrounds_share_one_copy_of_the_table_and_end_as_they_would_alone(spark, monkeypatch):
+    features = list(np.random.default_rng(5).random((3000, 30)))
+    rows = spark.createDataFrame(pd.DataFrame({"employee": range(3000), "features": features}))
+    monkeypatch.setattr(networks, "Blocks", copies := Mock(wraps=Blocks))
+    together = networks._backgrounds(rows, 4, seed=0)
+    assert copies.call_count == 1
+    for model in networks.INPUTS:
+        inputs = networks._inputs_of(model)
+        start = kmeans.starting_centres(distinct_sample(rows, inputs, kmeans.START_SAMPLE), 4)
+        with Blocks(rows, inputs) as blocks:
+            (alone,) = kmeans.fit_kmeans(blocks, [start], order_axis=0, tolerance=1e-3)
+        np.testing.assert_array_equal(together[model].sizes, alone.sizes)
+        np.testing.assert_allclose(together[model].means, alone.means)
+
+
 def test_attributions_add_up_to_the_prediction(spark, source, tmp_path):
     explained = networks.pay_attribution(spark, source, tmp_path, epochs=10).toPandas()
     employees = explained.groupby(["model", "employee"]).agg(
